@@ -1,0 +1,9 @@
+SELECT
+    unnest(['null_id', 'repeated_id', 'null_name', 'long_name']) AS rule,
+    unnest([
+        count(*) - count(agent_id),
+        count(agent_id) - count(DISTINCT agent_id),
+        count(*) - count(agent_name),
+        count(*) FILTER (length(agent_name) > 100)
+    ]) AS violations
+FROM support_agents

@@ -1,0 +1,37 @@
+"""Working storage that outlives any executor: the folder named by `spark.checkpoint.dir`."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without the setting."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(spark.conf.get(SETTING, None) or _temporary_folder(context.master))
+    return context.getCheckpointDir()
+
+
+def _temporary_folder(master: str) -> str:
+    if master.split("[")[0] != "local":
+        raise RuntimeError(f"Set {SETTING} to a folder that every machine of {master} can reach")
+    folder = tempfile.mkdtemp(prefix="deskpulse-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def new_run_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+
+
+def materialized(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage with a reliable checkpoint."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
