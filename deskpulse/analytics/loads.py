@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import fields, times
-from deskpulse.functions.columns import is_true, named, or_zero
+from deskpulse.functions.columns import is_true, named
 from deskpulse.functions.ratios import percent
 from deskpulse.operators import ordered
-from deskpulse.operators.joins import team_only
+from deskpulse.operators.joins import restrict, team_only
 from deskpulse.operators.versions import latest, load_order
 from deskpulse.sources.schemas import DOCUMENTED_VALUES
 from deskpulse.sources.shared_folder import materialized
@@ -27,21 +27,32 @@ def audit_loads(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("id").isNull()).alias("null_ids"),
         F.max(times.whole_seconds_between("_sdc_extracted_at", "_sdc_batched_at")).alias("max_delay_seconds"),
     )
-    identified = rows.where(F.col("id").isNotNull()).select("id", "_sdc_sequence", "_sdc_extracted_at", "load_date")
-    deliveries = ordered.scan(identified.distinct(), ["id"], ["_sdc_sequence"], newest=ordered.max_before(load_order()))
-    classes = deliveries.groupBy("load_date").agg(
-        F.count("*").alias("deliveries"),
-        F.count_if(F.col("newest").isNull()).alias("new_ids"),
+    versions = rows.where(F.col("id").isNotNull()).select("id", "_sdc_sequence", "_sdc_extracted_at", "load_date")
+    # Most ids are delivered once and need only be counted. The others keep their id, to be put in order.
+    reloaded_id = F.when(F.min("_sdc_sequence") < F.max("_sdc_sequence"), F.col("id"))
+    debuts = materialized(
+        versions.groupBy("id")
+        .agg(F.min_by("load_date", "_sdc_sequence").alias("load_date"), reloaded_id.alias("reloaded_id"))
+        .groupBy("load_date", F.col("reloaded_id").alias("id"))
+        .count()
+    )
+    reloads = ordered.scan(
+        restrict(versions, debuts.select("id").dropna()).distinct(),
+        ["id"],
+        ["_sdc_sequence"],
+        newest=ordered.max_before(load_order()),
+    )
+    redelivered = reloads.groupBy("load_date").agg(
         F.count_if(F.col("newest") > load_order()).alias("stale"),
         F.count_if(F.col("newest") < load_order()).alias("updates"),
     )
-    return days.join(classes, "load_date", "left").select(
-        "load_date",
-        "loaded",
-        "null_ids",
-        (F.col("loaded") - F.col("null_ids") - or_zero("deliveries")).alias("copies"),
-        *(or_zero(name).alias(name) for name in ("new_ids", "stale", "updates")),
-        "max_delay_seconds",
+    classes = ["new_ids", "stale", "updates"]
+    copies = F.col("loaded") - F.col("null_ids") - F.col("new_ids") - F.col("stale") - F.col("updates")
+    return (
+        days.join(debuts.groupBy("load_date").agg(F.sum("count").alias("new_ids")), "load_date", "left")
+        .join(redelivered, "load_date", "left")
+        .fillna(0, classes)
+        .select("load_date", "loaded", "null_ids", copies.alias("copies"), *classes, "max_delay_seconds")
     )
 
 

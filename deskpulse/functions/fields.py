@@ -23,31 +23,25 @@ BOT = "bot"
 LOW_RATINGS = (1, 2)
 
 # Nearly every author and assignee is written in this layout. Text that matches it is valid JSON without
-# escapes, so its two members can be cut out directly, several times faster than parsing. Other text is parsed.
-_PLAIN_PARTY = r'\A\{"id": (?:"[0-9a-z]++"|[1-9][0-9]{0,17}+), "type": "[a-z]++"\}\z'
+# escapes, so its members can be cut out directly, several times faster than by parsing. Other text is parsed.
+_PLAIN_AUTHOR = r'\A\{"id": "\w++", "type": "\w++"\}\z'
+_PLAIN_ASSIGNEE = r'\A\{"id": [1-9]\d*+, "type": "\w++"\}\z'
 
 
-def _is_plain(party: str) -> Column:
-    return F.col(party).rlike(_PLAIN_PARTY)
-
-
-def _plain_id(party: str) -> Column:
-    return F.btrim(F.substring_index(F.substring_index(party, ",", 1), " ", -1), F.lit('"'))
-
-
-def _plain_type(party: str) -> Column:
-    return F.substring_index(F.substring_index(party, '"', -2), '"', 1)
+def _piece(text: str, separator: str, number: int) -> Column:
+    return F.substring_index(F.substring_index(text, separator, number), separator, -1)
 
 
 def _integer_id(party: str, accept_bare: bool) -> Column:
-    cases = F.when(_is_plain(party), _plain_id(party).try_cast("long"))
-    cases = cases.when(F.col(party).contains("{"), json_text.integer_member(party, "id"))
-    return cases.otherwise(F.col(party).try_cast("long")) if accept_bare else cases
+    member = F.when(F.col(party).contains("{"), json_text.integer_member(party, "id"))
+    return member.otherwise(F.col(party).try_cast("long")) if accept_bare else member
 
 
 def assignee_id(accept_bare: bool = False) -> Column:
     """The id of the agent or inbox holding a conversation; `accept_bare` also reads a lone integer."""
-    return _integer_id("assignee", accept_bare).alias("assignee_id")
+    digits = F.substring_index(_piece("assignee", " ", 2), ",", 1)
+    plain = F.when(F.col("assignee").rlike(_PLAIN_ASSIGNEE), digits.try_cast("long"))
+    return plain.otherwise(_integer_id("assignee", accept_bare)).alias("assignee_id")
 
 
 def is_priority() -> Column:
@@ -94,14 +88,14 @@ def topic() -> Column:
 
 def author_type() -> Column:
     """What kind of party wrote an event, with its case kept."""
-    parsed = json_text.string_member("author", "type")
-    return F.when(_is_plain("author"), _plain_type("author")).otherwise(parsed).alias("author_type")
+    plain = F.when(F.col("author").rlike(_PLAIN_AUTHOR), _piece("author", '"', 8))
+    return plain.otherwise(json_text.string_member("author", "type")).alias("author_type")
 
 
 def author_id() -> Column:
     """The id of an event's author, as text."""
-    parsed = json_text.identifier_member("author", "id")
-    return F.when(_is_plain("author"), _plain_id("author")).otherwise(parsed).alias("author_id")
+    plain = F.when(F.col("author").rlike(_PLAIN_AUTHOR), _piece("author", '"', 4))
+    return plain.otherwise(json_text.identifier_member("author", "id")).alias("author_id")
 
 
 def is_kind(*kinds: str) -> Column:

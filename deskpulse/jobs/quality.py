@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from deskpulse.catalog import job
 from deskpulse.functions import fields, json_text, times
 from deskpulse.functions.columns import ColumnLike, as_column, is_true, or_zero
-from deskpulse.operators.joins import lookup
+from deskpulse.operators.joins import restrict
 from deskpulse.plans import default
 from deskpulse.sources.schemas import DOCUMENTED_VALUES
+from deskpulse.sources.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse
 
@@ -65,7 +66,8 @@ def find_failures(conversations: DataFrame, events: DataFrame) -> DataFrame:
         .withColumnsRenamed({"conversation_id": "id", "newest": "_sdc_sequence"})
         .withColumn("frt_seconds", times.whole_seconds_between("first_user_at", "first_admin_at"))
     )
-    placed = lookup(events.where(F.col("conversation_id").isNotNull()), known, "conversation_id")
+    unknown = events.select("conversation_id").dropna().distinct().join(known, "conversation_id", "left")
+    orphans = restrict(events, materialized(unknown.where(F.col("newest").isNull()).drop("newest")))
     findings = [
         _failing(
             conversations,
@@ -83,7 +85,7 @@ def find_failures(conversations: DataFrame, events: DataFrame) -> DataFrame:
         ),
         _repeats(conversations, "conversation_repeated_id"),
         _repeats(events, "event_repeated_id"),
-        _failing(placed, event_orphan=(F.col("newest").isNull(), "conversation_id")),
+        _failing(orphans, event_orphan=(F.lit(True), "conversation_id")),
         _failing(responses, negative_frt=(F.col("frt_seconds") < 0, "frt_seconds")),
     ]
     return reduce(DataFrame.union, findings)

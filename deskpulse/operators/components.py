@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.operators.joins import lookup
-from deskpulse.sources.shared_folder import materialized
+from deskpulse.sources.shared_folder import spooled
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         if edges.isEmpty():
             break
-        renaming = materialized(_lowest_neighbours(edges, step))
+        renaming = spooled(_lowest_neighbours(edges, step))
         edges = _simplified(renamed(renamed(edges, "source", renaming), "target", renaming))
         renamings.append(renaming)
 
@@ -43,7 +43,7 @@ def renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
-    return materialized(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
+    return spooled(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

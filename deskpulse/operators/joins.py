@@ -1,12 +1,17 @@
 """Lookups in the roster and in tables that grow with the data.
 
-No join carries a broadcast hint. Spark broadcasts a side once it has checked its size against
+Joins to the roster carry no broadcast hint. Spark broadcasts a side once it has checked its size against
 `spark.sql.autoBroadcastJoinThreshold`, which a stored roster passes easily, and shuffles it otherwise.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 1_000_000
+
+# Ids that differ only in this many final characters are neighbours.
+_NEIGHBOURHOOD_DIGITS = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Add the columns of `table`, which has one row per key, to rows whose keys may be very skewed.
@@ -20,6 +25,36 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return rows.join(entries, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Keep the rows whose key, null included, occurs in `wanted`, a frame of just that key column.
+
+    This is a semi-join that spares a large table the shuffle. It measures `wanted` first, so `wanted` should be
+    cheap to compute again. The range of the keys goes to the scan, which skips other row groups. Up to
+    `max_broadcast` keys are broadcast. Of more keys only their neighbourhoods are, if those are few enough, and
+    the rows that remain are shuffled. Ids that are issued in order make those few; any ids give the right rows.
+    """
+    (name,) = wanted.columns
+    key, text = F.col(name), F.col(name).cast("string")
+    neighbourhood = F.left(text, F.length(text) - _NEIGHBOURHOOD_DIGITS)
+
+    def values(of: Column) -> DataFrame:
+        return wanted.select(of.alias("_wanted"))
+
+    def keep(candidates: DataFrame, value: Column, allowed: DataFrame) -> DataFrame:
+        return candidates.join(allowed, value.eqNullSafe(F.col("_wanted")), "left_semi")
+
+    size, *ends = wanted.agg(F.count("*"), F.min(key).cast("string"), F.max(key).cast("string")).first()
+    if size == 0:
+        return rows.limit(0)
+    rows = rows.where(key.isNull() | key.between(*(F.lit(end).cast(rows.schema[name].dataType) for end in ends)))
+    if size <= max_broadcast:
+        return keep(rows, key, F.broadcast(values(key)))
+    neighbourhoods = values(neighbourhood).distinct()
+    if neighbourhoods.count() <= max_broadcast:
+        rows = keep(rows, neighbourhood, F.broadcast(neighbourhoods))
+    return keep(rows, key, values(key).distinct())
+
+
 def with_agent(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Keep the rows whose `assignee_id` is in the roster, and add `agent_id` and `agent_name`."""
     return rows.join(roster.select("agent_id", "agent_name"), F.col("assignee_id") == F.col("agent_id"))

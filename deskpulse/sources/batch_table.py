@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.operators.joins import restrict
 from deskpulse.operators.versions import latest
 from deskpulse.sources.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ class BatchTable:
     Attributes:
         schema: The columns, as DDL.
         keys: A row replaces earlier rows with the same keys. Without keys, batches only append.
-        fold_every: After this many batches the rows are written out in full, which keeps reading cheap.
+        fold_every: After this many batches the rows are written out in full and in order, which keeps reads cheap.
     """
 
     warehouse: Warehouse
@@ -41,7 +42,8 @@ class BatchTable:
         A row whose optional `DELETED` flag is set removes its key, unless the batch also writes that key.
         """
         if sum(folder.startswith(_CHANGES) for folder in self._folders(batch - 1)) >= self.fold_every:
-            self.replace(batch - 1, self.read(batch - 1))
+            content = self.read(batch - 1)
+            self.replace(batch - 1, content.orderBy(*(self.keys or content.columns)))
         return self._store(_CHANGES, batch, rows)
 
     def replace(self, batch: int, rows: DataFrame) -> DataFrame:
@@ -51,17 +53,15 @@ class BatchTable:
     def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The content after batch `through`, or after the newest one.
 
-        `among` keeps the rows that equal one of its rows in all its columns, null included, before versions are
-        merged. If it has a column that is no key, a batch that changes that column must delete the old row.
+        `among` is a frame of one column; only rows with one of its values are read and merged. If that column is
+        no key, a batch that changes a row's value in it must also delete the old row.
         """
         paths = [self._path(folder) for folder in self._folders(through)]
         reader = self.warehouse.spark.read.schema(f"{self.schema}, {DELETED} boolean, {_BATCH} long")
         stored = reader.parquet(*paths) if paths else reader.parquet().limit(0)
         columns = stored.columns[:-2]
-        if among is not None:
-            wanted = among.toDF(*(f"_wanted_{name}" for name in among.columns)).distinct()
-            matches = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in among.columns]
-            stored = stored.join(wanted, matches, "left_semi")
+        if paths and among is not None:
+            stored = restrict(stored, among)
         is_live = ~F.col(DELETED)
         if not self.keys or len(paths) <= 1:
             return stored.where(is_live).select(columns)

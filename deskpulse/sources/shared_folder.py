@@ -35,3 +35,14 @@ def materialized(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def spooled(frame: DataFrame) -> DataFrame:
+    """Cut a frame's lineage by writing it to the shared folder as a table, whose true size Spark then knows.
+
+    Loops need this. A checkpoint keeps its plan's size estimate, which every join multiplies, and after a dozen
+    iterations the arithmetic on that number takes longer than the work.
+    """
+    path = new_run_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

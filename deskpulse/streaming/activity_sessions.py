@@ -15,8 +15,7 @@ from deskpulse.sources.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming.live_job import LiveJob
-
-BREAK_SECONDS = 30 * times.MINUTE
+from deskpulse.targets import DEFAULTS, Targets
 
 _ACTION = "period long, agent_id long, created_at timestamp_ntz, event_id string, conversation_id string"
 _SESSION = "agent_id long, started_at timestamp_ntz, ended_at timestamp_ntz, actions long, conversations long"
@@ -31,19 +30,18 @@ class ActivitySessions(LiveJob):
     """
 
     name = "live_activity"
+    break_seconds = 30 * times.MINUTE
     feeds = {"raw_parts": ["id", "conversation_id", "author", "created_at"]}
 
-    def __init__(self, warehouse: Warehouse, roster: DataFrame, break_seconds: int = BREAK_SECONDS) -> None:
-        super().__init__(warehouse)
-        self.roster = roster
-        self.break_seconds = break_seconds
+    def __init__(self, desk: HelpDesk, warehouse: Warehouse, targets: Targets = DEFAULTS) -> None:
+        super().__init__(desk, warehouse, targets)
         self.actions = self.table("actions", _ACTION)
         self.sessions = self.table("sessions", _SESSION, "agent_id", "started_at")
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         events = streams["raw_parts"].dropna(subset=["id", "created_at"])
         by_agents = with_parsed(events.where(fields.author_type().eqNullSafe(fields.AGENT)), fields.author_id())
-        return with_authoring_agent(by_agents, self.roster).select(
+        return with_authoring_agent(by_agents, self.desk.roster).select(
             times.period_number("created_at", self.break_seconds).alias("period"),
             "agent_id",
             "created_at",
@@ -91,5 +89,4 @@ class ActivitySessions(LiveJob):
 @job
 def stream_activity_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive from each agent's stream of actions the periods in which they were actually working."""
-    desk = HelpDesk(spark, data_dir)
-    return ActivitySessions(Warehouse(spark, output_dir), desk.roster).replay(desk)
+    return ActivitySessions(HelpDesk(spark, data_dir), Warehouse(spark, output_dir)).replay()

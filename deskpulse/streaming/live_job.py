@@ -19,19 +19,22 @@ from deskpulse.sources.batch_table import BatchTable
 from deskpulse.sources.schemas import SCHEMAS
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse, side_by_side
+from deskpulse.targets import DEFAULTS, Targets
 
 DELIVERIES = 3
 
 
 class LiveJob(ABC):
-    """A streaming query that keeps a stored result up to date."""
+    """A streaming query that keeps a result in `warehouse` up to date. Static tables come from `desk`."""
 
     name: ClassVar[str]
     feeds: ClassVar[Mapping[str, Sequence[str]]]
     """The raw tables that the job follows, each with the columns that it needs."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, desk: HelpDesk, warehouse: Warehouse, targets: Targets = DEFAULTS) -> None:
+        self.desk = desk
         self.warehouse = warehouse
+        self.targets = targets
 
     @abstractmethod
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -69,14 +72,14 @@ class LiveJob(ABC):
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def replay(self, desk: HelpDesk, deliveries: int = DELIVERIES) -> DataFrame:
+    def replay(self, deliveries: int = DELIVERIES) -> DataFrame:
         """Feed the stored raw tables through the query in the loader's order, and return the result.
 
         Deliveries that have landed are not repeated, so a replay that was stopped can simply be run again.
         """
         spark = self.warehouse.spark
         landing = Warehouse(spark, self.warehouse.path(f"{self.name}_landing"))
-        cut = [partial(_cut_by_sequence, desk.table(feed), deliveries) for feed in self.feeds]
+        cut = [partial(_cut_by_sequence, self.desk.table(feed), deliveries) for feed in self.feeds]
         for number, parts in enumerate(zip(*side_by_side(spark, *cut), strict=True)):
             folder = f"delivery-{number}"
             landing.replace_all(

@@ -12,6 +12,7 @@ from deskpulse.operators.parsing import with_parsed
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming.live_job import LiveJob
+from deskpulse.targets import DEFAULTS, Targets
 
 _ALERT = "conversation_id string, agent_id long, agent_name string, stars int, remark string, alerted_at timestamp_ntz"
 
@@ -25,9 +26,8 @@ class LowRatingAlerts(LiveJob):
     name = "live_low_ratings"
     feeds = {"raw_conversations": ["id", "assignee", "conversation_rating", "_sdc_batched_at", "_sdc_sequence"]}
 
-    def __init__(self, warehouse: Warehouse, roster: DataFrame) -> None:
-        super().__init__(warehouse)
-        self.roster = roster
+    def __init__(self, desk: HelpDesk, warehouse: Warehouse, targets: Targets = DEFAULTS) -> None:
+        super().__init__(desk, warehouse, targets)
         self.alerts = self.table("alerts", _ALERT)
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,7 +40,7 @@ class LowRatingAlerts(LiveJob):
             fields.remark(),
             F.col("_sdc_batched_at").alias("alerted_at"),
         )
-        return with_agent(low, self.roster).select(F.col("id").alias("conversation_id"), "_sdc_sequence", alert.alias("alert"))
+        return with_agent(low, self.desk.roster).select(F.col("id").alias("conversation_id"), "_sdc_sequence", alert.alias("alert"))
 
     def update(self, rows: DataFrame, batch: int) -> None:
         firsts = rows.groupBy("conversation_id").agg(F.min_by("alert", "_sdc_sequence").alias("alert"))
@@ -54,5 +54,4 @@ class LowRatingAlerts(LiveJob):
 @job
 def stream_low_rating_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert the team lead once per conversation as soon as a one- or two-star rating arrives."""
-    desk = HelpDesk(spark, data_dir)
-    return LowRatingAlerts(Warehouse(spark, output_dir), desk.roster).replay(desk)
+    return LowRatingAlerts(HelpDesk(spark, data_dir), Warehouse(spark, output_dir)).replay()

@@ -11,6 +11,7 @@ from deskpulse.operators.parsing import with_parsed
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming.live_job import LiveJob
+from deskpulse.targets import DEFAULTS, Targets
 
 _SLOT = ["hour_start", "author_type"]
 _SLOT_COLUMNS = "hour_start timestamp_ntz, author_type string"
@@ -29,8 +30,8 @@ class MessageVolume(LiveJob):
     name = "live_volume"
     feeds = {"raw_parts": ["id", "conversation_id", "part_group", "author", "created_at"]}
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
+    def __init__(self, desk: HelpDesk, warehouse: Warehouse, targets: Targets = DEFAULTS) -> None:
+        super().__init__(desk, warehouse, targets)
         self.counted = self.table("counted", f"{_SLOT_COLUMNS}, figure string, member string")
         self.hours = self.table("hours", f"{_SLOT_COLUMNS}, messages long, conversations long", *_SLOT)
 
@@ -62,4 +63,4 @@ class MessageVolume(LiveJob):
 @job
 def stream_message_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count customers' and agents' messages per hour as they arrive, unaffected by redeliveries."""
-    return MessageVolume(Warehouse(spark, output_dir)).replay(HelpDesk(spark, data_dir))
+    return MessageVolume(HelpDesk(spark, data_dir), Warehouse(spark, output_dir)).replay()

@@ -12,6 +12,7 @@ from deskpulse.sources.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming.live_job import LiveJob
+from deskpulse.targets import DEFAULTS, Targets
 
 _FIRST_BATCHES = "first_event_batch timestamp_ntz, first_conversation_batch timestamp_ntz"
 _ARRIVAL = f"conversation_id string, event_id string, {_FIRST_BATCHES}"
@@ -26,11 +27,11 @@ class OrphanEvents(LiveJob):
     """
 
     name = "live_orphans"
+    grace_seconds = times.DAY
     feeds = {"raw_conversations": ["id", "_sdc_batched_at"], "raw_parts": ["id", "conversation_id", "_sdc_batched_at"]}
 
-    def __init__(self, warehouse: Warehouse, grace_seconds: int = times.DAY) -> None:
-        super().__init__(warehouse)
-        self.grace_seconds = grace_seconds
+    def __init__(self, desk: HelpDesk, warehouse: Warehouse, targets: Targets = DEFAULTS) -> None:
+        super().__init__(desk, warehouse, targets)
         self.arrivals = self.table("arrivals", _ARRIVAL)
         self.findings = self.table("findings", _FINDING, "conversation_id")
 
@@ -69,4 +70,4 @@ class OrphanEvents(LiveJob):
 @job
 def stream_orphan_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch both feeds for events whose conversation arrives more than a day later, or never."""
-    return OrphanEvents(Warehouse(spark, output_dir)).replay(HelpDesk(spark, data_dir))
+    return OrphanEvents(HelpDesk(spark, data_dir), Warehouse(spark, output_dir)).replay()

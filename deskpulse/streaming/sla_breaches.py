@@ -32,9 +32,8 @@ class SlaBreaches(LiveJob):
     name = "live_breaches"
     feeds = {"raw_parts": ["conversation_id", "part_group", "author", "created_at"]}
 
-    def __init__(self, warehouse: Warehouse, targets: Targets = DEFAULTS) -> None:
-        super().__init__(warehouse)
-        self.targets = targets
+    def __init__(self, desk: HelpDesk, warehouse: Warehouse, targets: Targets = DEFAULTS) -> None:
+        super().__init__(desk, warehouse, targets)
         self.clock = self.table("clock", "now timestamp_ntz")
         self.not_yet_due = self.table("not_yet_due", _WAIT)
         self.breaches = self.table("list", _WAIT, "conversation_id")
@@ -74,4 +73,4 @@ def stream_sla_breaches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, targets: Targets = DEFAULTS
 ) -> DataFrame:
     """Keep a live list of the customers who waited too long for a first human reply, or still do."""
-    return SlaBreaches(Warehouse(spark, output_dir), targets).replay(HelpDesk(spark, data_dir))
+    return SlaBreaches(HelpDesk(spark, data_dir), Warehouse(spark, output_dir), targets).replay()

@@ -25,9 +25,9 @@ class WeeklyKpis(LiveJob):
         "raw_parts": [*_VERSIONED, "conversation_id", "part_group", "author"],
     }
 
-    def __init__(self, warehouse: Warehouse, roster: DataFrame, targets: Targets = DEFAULTS) -> None:
-        super().__init__(warehouse)
-        self.model = IncrementalModel(warehouse, self.name, roster, targets)
+    def __init__(self, desk: HelpDesk, warehouse: Warehouse, targets: Targets = DEFAULTS) -> None:
+        super().__init__(desk, warehouse, targets)
+        self.model = IncrementalModel(warehouse, self.name, desk.roster, targets)
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         messages = streams["raw_parts"].where(fields.is_kind(fields.MESSAGE))
@@ -46,5 +46,4 @@ def stream_weekly_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, targets: Targets = DEFAULTS
 ) -> DataFrame:
     """Keep each agent's weekly counts live, including late ratings, replies and reassignments."""
-    desk = HelpDesk(spark, data_dir)
-    return WeeklyKpis(Warehouse(spark, output_dir), desk.roster, targets).replay(desk)
+    return WeeklyKpis(HelpDesk(spark, data_dir), Warehouse(spark, output_dir), targets).replay()
