@@ -47,15 +47,13 @@ def find_agent_spells(events: DataFrame, roster: DataFrame) -> DataFrame:
 def weekly_workload(spells: DataFrame) -> DataFrame:
     """Assignments, conversations and hours held per week and agent. A spell is split where weeks change."""
     monday = F.col("week_start")
-    first_week = times.week_start("started_at")
-    weeks = F.sequence(first_week, times.week_start("ended_at"), F.expr("INTERVAL 7 DAYS"))
     held = times.exact_seconds_between(
         F.greatest("started_at", times.midnight(monday)),
         F.least("ended_at", times.midnight(F.date_add(monday, 7))),
     )
-    pieces = spells.withColumn("week_start", F.explode(weeks))
     return (
-        pieces.withColumns({"is_start": monday == first_week, "held": held})
+        spells.withColumn("week_start", F.explode(times.mondays("started_at", "ended_at")))
+        .withColumns({"is_start": monday == times.week_start("started_at"), "held": held})
         .where(F.col("is_start") | (F.col("held") > 0))
         .groupBy("week_start", "agent_id")
         .agg(

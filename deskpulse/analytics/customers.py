@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import fields, times
-from deskpulse.functions.columns import is_true
+from deskpulse.functions.columns import ColumnLike, is_true
 from deskpulse.functions.ratios import percent
 from deskpulse.operators.components import connected_components, renamed
 from deskpulse.operators.joins import flag_team, lookup
@@ -21,6 +21,11 @@ from deskpulse.sources.tables import HelpDesk
 
 FOLLOW_UP_SECONDS = times.WEEK
 
+_SUBJECT = ["customer_id", "tag"]
+
+# No tag name is empty, so the empty name can stand for any topic.
+_ANY_TAG = ""
+
 
 def find_customers(messages: DataFrame) -> DataFrame:
     """Each conversation's `customer_id`: the author of its first customer message that names one."""
@@ -29,40 +34,40 @@ def find_customers(messages: DataFrame) -> DataFrame:
     return named.groupBy("conversation_id").agg(first_author.alias("customer_id"))
 
 
-def _in_periods(tagged: DataFrame, period_seconds: int) -> DataFrame:
-    """Add `period`, a struct of the customer, the tag and the number of the period of creation."""
-    number = times.period_number("created_at", period_seconds).alias("number")
-    return tagged.withColumn("period", F.struct("customer_id", "tag", number))
+def _mentions(contacts: DataFrame, tags: ColumnLike, period_seconds: int) -> DataFrame:
+    """One row per contact and `tag`, with the `period` of its creation."""
+    return contacts.select(
+        "*", F.explode(tags).alias("tag"), times.period_number("created_at", period_seconds).alias("period")
+    )
 
 
 def repeat_contacts(
     conversations: DataFrame, customers: DataFrame, roster: DataFrame, within_seconds: int = FOLLOW_UP_SECONDS
 ) -> DataFrame:
     """Per week, the team's conversations after which the same customer soon opened another one."""
-    contacts = flag_team(conversations, roster).join(customers, "conversation_id")
-    # No tag name is empty, so the empty tag can stand for any topic.
-    tags = F.explode(F.array_append("tag_names", ""))
-    mentions = _in_periods(materialized(contacts).withColumn("tag", tags), within_seconds)
-    in_order = Window.partitionBy("period.customer_id", "period.tag").orderBy("period.number")
+    contacts = materialized(flag_team(conversations, roster).join(customers, "conversation_id"))
+    mentions = _mentions(contacts, F.array_append("tag_names", _ANY_TAG), within_seconds)
     periods = (
-        mentions.groupBy("period")
+        mentions.groupBy(*_SUBJECT, "period")
         .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
-        .select("period", "last_at", F.lead("first_at").over(in_order).alias("next_at"))
+        .withColumn("next_at", F.lead("first_at").over(Window.partitionBy(*_SUBJECT).orderBy("period")))
     )
-    created_at = F.col("created_at")
-    is_followed = is_true(
-        (F.col("last_at") > created_at) | (F.col("next_at") <= created_at + times.seconds(within_seconds))
-    )
-    judged = (
-        lookup(mentions.where("is_support"), periods, "period")
+    deadline = F.col("created_at") + times.seconds(within_seconds)
+    is_followed = is_true((F.col("last_at") > F.col("created_at")) | (F.col("next_at") <= deadline))
+    weeks = (
+        lookup(mentions.where("is_support"), periods, *_SUBJECT, "period")
         .groupBy("conversation_id", "week_start", "customer_id")
-        .agg(F.max(is_followed).alias("on_any_tag"), F.max(is_followed & (F.col("tag") != "")).alias("on_same_tag"))
-    )
-    weeks = judged.groupBy("week_start").agg(
-        F.count("*").alias("conversations"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_if("on_any_tag").alias("followed"),
-        F.count_if("on_same_tag").alias("followed_same_tag"),
+        .agg(
+            F.bool_or(is_followed).alias("on_any_tag"),
+            F.bool_or(is_followed & (F.col("tag") != _ANY_TAG)).alias("on_same_tag"),
+        )
+        .groupBy("week_start")
+        .agg(
+            F.count("*").alias("conversations"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.count_if("on_any_tag").alias("followed"),
+            F.count_if("on_same_tag").alias("followed_same_tag"),
+        )
     )
     return weeks.withColumn("repeat_pct", percent("followed", "conversations"))
 
@@ -73,23 +78,21 @@ def _chains(contacts: DataFrame, within_seconds: int) -> DataFrame:
     A chain is a run of two or more conversations of one customer with one tag, each close to the one before. It
     is named after its smallest conversation id.
     """
-    linkable = contacts.dropna(subset=["customer_id", "created_at"])
-    mentions = _in_periods(linkable.withColumn("tag", F.explode("tag_names")), within_seconds)
-    periods = mentions.groupBy("period").agg(
+    mentions = _mentions(contacts.dropna(subset=["customer_id", "created_at"]), "tag_names", within_seconds)
+    periods = mentions.groupBy(*_SUBJECT, "period").agg(
         F.min("created_at").alias("started_at"),
         F.max("created_at").alias("ended_at"),
         F.min("conversation_id").alias("first_id"),
         F.count("*").alias("size"),
     )
-    subject = ["period.customer_id", "period.tag"]
-    run = Window.partitionBy(*subject, "run")
+    run = Window.partitionBy(*_SUBJECT, "run")
     chained = (
-        number_runs(periods, subject, within_seconds, bridge_exact_gap=True)
-        .select("period", F.min("first_id").over(run).alias("chain"), F.sum("size").over(run).alias("size"))
-        .where(F.col("size") > 1)
+        number_runs(periods, _SUBJECT, within_seconds, bridge_exact_gap=True)
+        .withColumns({"chain": F.min("first_id").over(run), "chain_size": F.sum("size").over(run)})
+        .where(F.col("chain_size") > 1)
     )
-    members = lookup(mentions, chained, "period", "inner")
-    return members.groupBy("conversation_id").agg(F.collect_set("chain").alias("chains"))
+    members = lookup(mentions, chained, *_SUBJECT, "period", how="inner")
+    return members.groupBy("conversation_id", "created_at").agg(F.collect_set("chain").alias("chains"))
 
 
 def group_issues(conversations: DataFrame, customers: DataFrame, within_seconds: int = FOLLOW_UP_SECONDS) -> DataFrame:
@@ -98,18 +101,17 @@ def group_issues(conversations: DataFrame, customers: DataFrame, within_seconds:
     linked = materialized(_chains(contacts, within_seconds)).withColumn("group", F.array_min("chains"))
     # Only a conversation in several chains joins anything further, so the graph left to solve is small.
     bridges = linked.select(F.col("group").alias("source"), F.explode("chains").alias("target"))
-    groups = renamed(linked.drop("chains"), "group", connected_components(bridges))
-    members = materialized(
-        contacts.join(groups, "conversation_id", "left").select(
-            "conversation_id", "created_at", F.coalesce("group", "conversation_id").alias("group")
-        )
-    )
+    members = materialized(renamed(linked.drop("chains"), "group", connected_components(bridges)))
     issues = members.groupBy("group").agg(
-        F.min("conversation_id").alias("issue_id"),
-        F.count("*").alias("issue_size"),
-        F.min("created_at").alias("issue_started_at"),
+        F.min("conversation_id").alias("first_id"), F.count("*").alias("size"), F.min("created_at").alias("first_at")
+    )
+    grouped = lookup(members.drop("created_at"), issues, "group")
+    return contacts.join(grouped, "conversation_id", "left").select(
+        "conversation_id",
+        F.coalesce("first_id", "conversation_id").alias("issue_id"),
+        F.coalesce("size", F.lit(1)).alias("issue_size"),
+        F.coalesce("first_at", "created_at").alias("issue_started_at"),
     )
-    return lookup(members, issues, "group").drop("created_at", "group")
 
 
 def _load_customers(desk: HelpDesk) -> DataFrame:

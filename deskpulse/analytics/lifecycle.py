@@ -56,7 +56,7 @@ def _with_previous_state(events: DataFrame) -> DataFrame:
 def _since_creation(events: DataFrame, conversations: DataFrame) -> DataFrame:
     """The events of these conversations that do not precede the creation, which is added as `opened_at`."""
     creations = conversations.select("conversation_id", F.col("created_at").alias("opened_at"))
-    return lookup(events, creations, "conversation_id", "inner").where(F.col("created_at") >= F.col("opened_at"))
+    return lookup(events, creations, "conversation_id", how="inner").where(F.col("created_at") >= F.col("opened_at"))
 
 
 def workload_with_reopenings(conversations: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 -- uses: parsed_conversations
 WITH extractions AS (
-    SELECT conversation_id, _sdc_extracted_at AS valid_from, struct_pack(state, priority, assignee_id, rating) AS tracked
+    SELECT
+        conversation_id,
+        _sdc_extracted_at AS valid_from,
+        struct_pack(state, priority, assignee_id, rating) AS tracked
     FROM parsed_conversations
     WHERE id IS NOT NULL AND _sdc_extracted_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id, _sdc_extracted_at ORDER BY _sdc_sequence DESC) = 1

@@ -56,14 +56,12 @@ def pair_tags(conversations: DataFrame, min_together: int = 2) -> DataFrame:
     rare to reach the minimum are removed before pairs are formed, which changes no result. A long set is paired
     one tag at a time, straight into a partial count.
     """
-    tagged = conversations.where(F.size("tag_names") > 0)
-    sets = materialized(
-        tagged.groupBy("tag_names").agg(F.count("*").alias("weight")).withColumn("set_id", F.monotonically_increasing_id())
-    )
+    weighted = conversations.where(F.size("tag_names") > 0).groupBy("tag_names").agg(F.count("*").alias("weight"))
+    sets = materialized(weighted.withColumn("set_id", F.monotonically_increasing_id()))
     members = sets.select("set_id", "weight", F.explode("tag_names").alias("tag"))
     frequent = members.groupBy("tag").agg(F.sum("weight").alias("count")).where(F.col("count") >= min_together)
     reduced = (
-        lookup(members, frequent, "tag", "inner")
+        lookup(members, frequent, "tag", how="inner")
         .groupBy("set_id", "weight")
         .agg(F.sort_array(F.collect_list(F.struct("tag", "count"))).alias("tags"))
     )

@@ -50,7 +50,7 @@ def count_messages(conversations: DataFrame, messages: DataFrame) -> DataFrame:
     )
     # One pass yields a row per conversation and a row per author, which are then simply counted.
     members = (
-        lookup(per_author, conversations.select("conversation_id"), "conversation_id", "inner")
+        lookup(per_author, conversations.select("conversation_id"), "conversation_id", how="inner")
         .groupingSets([[*keys, "conversation_id"], [*keys, "author_id"]], *keys, "conversation_id", "author_id")
         .agg(F.sum("messages").alias("messages"), F.sum("with_attachments").alias("with_attachments"))
     )

@@ -8,7 +8,7 @@ from deskpulse.functions.columns import ColumnLike, as_column
 # Quantifiers are possessive, so a long field costs neither backtracking nor stack.
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
 
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ZONE = rf"(?:Z|[+-]{_CLOCK})"
 _TIME = rf"\A({_DATE}[ T]{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?){_ZONE}?\z"

@@ -73,6 +73,11 @@ def week_start(time: ColumnLike = "created_at") -> Column:
     return F.trunc(day(time), "week").alias("week_start")
 
 
+def mondays(first: ColumnLike, last: ColumnLike) -> Column:
+    """The starts of all weeks from that of one time through that of a later one."""
+    return F.sequence(week_start(first), week_start(last), F.expr("INTERVAL 7 DAYS"))
+
+
 def hour_start(time: ColumnLike = "created_at") -> Column:
     """A time cut down to its hour."""
     return (midnight(day(time)) + F.make_dt_interval(hours=F.hour(time))).alias("hour_start")

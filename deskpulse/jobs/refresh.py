@@ -1,6 +1,7 @@
 """Keeping the default model's facts and weekly counts up to date without rebuilding them."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,115 +13,108 @@ from deskpulse.jobs.increments import Increment, Ledger, batch_range
 from deskpulse.operators.versions import latest, load_order
 from deskpulse.plans import default
 from deskpulse.sources.batch_table import DELETED, BatchTable
+from deskpulse.sources.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
-from deskpulse.sources.warehouse import Warehouse, side_by_side
+from deskpulse.sources.warehouse import Warehouse
 from deskpulse.targets import DEFAULTS, Targets
 
 _VERSION = "version struct<_sdc_extracted_at: timestamp_ntz, _sdc_sequence: long>"
-_CONVERSATION = """
-    conversation_id string, created_at timestamp_ntz, assignee_id long, csat_rating int, priority string,
-    state string
-"""
-_MESSAGE = "event_id string, conversation_id string, created_at timestamp_ntz, author_type string"
-_FIRSTS = "first_user_at timestamp_ntz, first_admin_at timestamp_ntz"
-_MEASURES = """
-    frt_seconds long, frt_minutes double, has_reply boolean, sla_met boolean, csat_positive boolean,
-    is_support boolean, week_start date, day_of_week int, hour_of_day int
+_MESSAGE = f"event_id string, conversation_id string, created_at timestamp_ntz, author_type string, {_VERSION}"
+_FACT = f"""
+    conversation_id string, created_at timestamp_ntz, assignee_id long, csat_rating int, priority string, state string,
+    first_user_at timestamp_ntz, first_admin_at timestamp_ntz, frt_seconds long, frt_minutes double, has_reply boolean,
+    sla_met boolean, csat_positive boolean, is_support boolean, week_start date, day_of_week int, hour_of_day int,
+    {_VERSION}
 """
 _AGENT_WEEK = "week_start date, agent_id long, " + ", ".join(f"{name} long" for name in default.COUNTS)
 
-_SAID = ["conversation_id", "created_at", "author_type"]
+# What a message contributes to the facts. A reload that changes any of it is a correction.
+_EVIDENCE = ["conversation_id", "created_at", "author_type"]
 
 
 class IncrementalModel:
-    """The default model as five stored tables, of which a batch rewrites only the rows that it touches.
+    """The default model as three stored tables, of which a batch rewrites only the rows that it touches.
+
+    `messages` has the latest version of every human message. `conversations` has the latest version of every
+    conversation with its facts; while only its messages have arrived, its `version` is null. `agent_weeks` has the
+    team's counts.
 
     The tables always equal a full build over all rows applied so far, in whatever order those came. Facts keep
     the roster and targets that they were built with; start in a new folder when either changes.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, roster: DataFrame, targets: Targets = DEFAULTS) -> None:
-        def table(suffix: str, schema: str, *keys: str) -> BatchTable:
-            return BatchTable(warehouse, f"{name}_{suffix}", schema, keys)
-
         self.roster = roster
         self.targets = targets
-        self.conversations = table("conversations", f"{_CONVERSATION}, {_VERSION}", "conversation_id")
-        self.messages = table("messages", f"{_MESSAGE}, {_VERSION}", "event_id")
-        self.firsts = table("first_messages", f"conversation_id string, {_FIRSTS}", "conversation_id")
-        self.facts = table("facts", f"{_CONVERSATION}, {_FIRSTS}, {_MEASURES}", "conversation_id")
-        self.agent_weeks = table("agent_weeks", _AGENT_WEEK, "week_start", "agent_id")
+        self.messages = BatchTable(warehouse, f"{name}_messages", _MESSAGE, ["event_id"])
+        self.conversations = BatchTable(warehouse, f"{name}_conversations", _FACT, ["conversation_id"])
+        self.agent_weeks = BatchTable(warehouse, f"{name}_agent_weeks", _AGENT_WEEK, ["week_start", "agent_id"])
 
     def apply(self, batch: int, raw_conversations: DataFrame, raw_events: DataFrame) -> None:
         """Apply new rows of both raw tables. After a failure, call it again with the same batch number."""
-        conversations, firsts = side_by_side(
-            self.roster.sparkSession,
-            lambda: self._merge_conversations(batch, raw_conversations),
-            lambda: self._update_firsts(batch, self._merge_messages(batch, raw_events)),
-        )
-        touched = conversations.select("conversation_id").union(firsts.select("conversation_id"))
-        staged = self.conversations.read(batch, touched).drop("version")
-        facts = default.build_facts(staged, self.firsts.read(batch, touched), self.roster, self.targets)
-        self._update_counts(batch, self.facts.write(batch, facts))
-
-    def _merge_conversations(self, batch: int, raw: DataFrame) -> DataFrame:
-        known = self.conversations.read(batch - 1, raw.select(F.col("id").alias("conversation_id")))
-        versions = known.unionByName(default.stage_conversations(raw, load_order()))
-        return self.conversations.write(batch, latest(versions, ["conversation_id"], known.columns[1:], "version"))
-
-    def _merge_messages(self, batch: int, raw: DataFrame) -> DataFrame:
-        """Store new and newer messages. A correction also leaves what it replaces, flagged as deleted."""
+        changes = self.messages.write(batch, self._message_changes(batch, raw_events))
+        changes = changes.where(F.col("conversation_id").isNotNull())
+        touched = changes.select("conversation_id").union(raw_conversations.select("id"))
+        old_facts = materialized(self.conversations.read(batch - 1, touched))
+
+        arrived = default.stage_conversations(raw_conversations, load_order())
+        versions = arrived.union(old_facts.select(arrived.columns))
+        staged = latest(versions, ["conversation_id"], arrived.columns[1:], order="version")
+        joined = staged.join(self._first_messages(batch, old_facts, changes), "conversation_id", "full")
+        new_facts = self.conversations.write(batch, default.derive_facts(joined, self.roster, self.targets))
+
+        self.agent_weeks.write(batch, self._count_changes(batch, old_facts, new_facts.drop(DELETED)))
+
+    def facts(self) -> DataFrame:
+        """The facts of all conversations that have arrived."""
+        return self.conversations.read().where(F.col("version").isNotNull()).drop("version")
+
+    def _message_changes(self, batch: int, raw: DataFrame) -> DataFrame:
+        """The new and newer messages. A correction comes with what it replaces, flagged as deleted."""
         known = self.messages.read(batch - 1, raw.select(F.col("id").alias("event_id")))
         arrived = default.stage_messages(raw, load_order())
         versions = known.withColumn(DELETED, F.lit(True)).unionByName(arrived.withColumn(DELETED, F.lit(False)))
-        message = F.struct("version", DELETED, F.struct(*_SAID).alias("said"))
-        new, old = F.col("new"), F.col("old")
-        changes = (
+        message = F.struct("version", DELETED, F.struct(*_EVIDENCE).alias("evidence"))
+        winner, stored = F.col("winner"), F.col("stored")
+        return (
             versions.groupBy("event_id")
-            .agg(F.max(message).alias("new"), F.max(F.when(F.col(DELETED), message)).alias("old"))
-            .where(~new[DELETED])
-            .select("event_id", F.inline(F.array(new, F.when(old["said"] != new["said"], old))))
+            .agg(F.max(message).alias("winner"), F.max(F.when(F.col(DELETED), message)).alias("stored"))
+            .where(~winner[DELETED])
+            .select("event_id", F.inline(F.array(winner, F.when(stored["evidence"] != winner["evidence"], stored))))
             .where(F.col(DELETED).isNotNull())
+            .select("event_id", "evidence.*", "version", DELETED)
         )
-        return self.messages.write(batch, changes.select("event_id", "said.*", "version", DELETED))
 
-    def _update_firsts(self, batch: int, changes: DataFrame) -> DataFrame:
-        """Lower the stored first times by the new messages.
+    def _first_messages(self, batch: int, old_facts: DataFrame, changes: DataFrame) -> DataFrame:
+        """The touched conversations' first times: the stored ones, unless a changed message is earlier.
 
         A conversation's older messages are read only if the very message that was first has been corrected, so a
         runaway conversation is not read again with every batch.
         """
-        changes = changes.where(F.col("conversation_id").isNotNull())
-        stored = self.firsts.read(batch - 1, changes.select("conversation_id")).unpivot(
-            "conversation_id",
-            [F.col("first_user_at").alias(fields.CUSTOMER), F.col("first_admin_at").alias(fields.AGENT)],
-            "author_type",
-            "created_at",
-        )
-        withdrawn = changes.where(DELETED).select(_SAID).distinct()
-        recount = stored.join(withdrawn, _SAID, "left_semi").select("conversation_id")
-        # A withdrawn message stays without its time, so a conversation that lost all messages is written too.
-        arrived = changes.withColumn("created_at", F.when(~F.col(DELETED), F.col("created_at"))).select(_SAID)
-        candidates = arrived.unionByName(stored.join(withdrawn, _SAID, "left_anti")).unionByName(
-            self.messages.read(batch, recount).select(_SAID)
-        )
-        return self.firsts.write(batch, default.find_first_messages(candidates))
-
-    def _update_counts(self, batch: int, new_facts: DataFrame) -> None:
-        """Take the touched conversations out of the weeks and agents they had, and add them where they are now."""
+        ends = [F.col("first_user_at").alias(fields.CUSTOMER), F.col("first_admin_at").alias(fields.AGENT)]
+        withdrawn = changes.where(DELETED).select(*_EVIDENCE, DELETED).distinct()
+        stored = old_facts.unpivot("conversation_id", ends, "author_type", "created_at")
+        checked = stored.join(withdrawn, _EVIDENCE, "left")
+        evidence = [
+            checked.withColumn("created_at", F.when(F.col(DELETED).isNull(), F.col("created_at"))),
+            self.messages.read(batch, checked.where(DELETED).select("conversation_id")),
+            changes.where(~F.col(DELETED)),
+        ]
+        return default.find_first_messages(reduce(DataFrame.union, (rows.select(_EVIDENCE) for rows in evidence)))
+
+    def _count_changes(self, batch: int, old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
+        """The counts of the weeks and agents that the touched conversations leave, stay in or enter."""
         keys = self.agent_weeks.keys
-        old_facts = self.facts.read(batch - 1, new_facts.select("conversation_id"))
-        signed = new_facts.drop(DELETED).withColumn("sign", F.lit(1)).unionByName(old_facts.withColumn("sign", F.lit(-1)))
+        signed = new_facts.withColumn("sign", F.lit(1)).unionByName(old_facts.withColumn("sign", F.lit(-1)))
         steps = default.dated_team_facts(signed).groupBy(*keys, "sign").agg(*named(default.counts()))
-        stored = self.agent_weeks.read(batch - 1)
         sums = {name: F.sum(F.col(name) * F.coalesce("sign", F.lit(1))) for name in default.COUNTS}
-        counts = (
-            steps.unionByName(stored, allowMissingColumns=True)
+        return (
+            steps.unionByName(self.agent_weeks.read(batch - 1), allowMissingColumns=True)
             .groupBy(*keys)
             .agg(*named(sums), F.count("sign").alias("steps"))
             .where(F.col("steps") > 0)
+            .select(*keys, *sums, (F.col("conversations") == 0).alias(DELETED))
         )
-        self.agent_weeks.write(batch, counts.drop("steps").withColumn(DELETED, F.col("conversations") == 0))
 
 
 def compare_weeks(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -23,10 +23,10 @@ _STORED_COLUMNS = """
 class ConversationStore:
     """Each conversation's latest version. Reloads, late old versions and repeated increments do no harm."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.table = BatchTable(warehouse, "current_conversations", _STORED_COLUMNS, ["conversation_id"])
-        self.quarantine = BatchTable(warehouse, "current_conversations_quarantine", SCHEMAS["raw_conversations"].toDDL())
-        self.ledger = Ledger(warehouse, "current_conversations_increments")
+    def __init__(self, warehouse: Warehouse, name: str = "current_conversations") -> None:
+        self.table = BatchTable(warehouse, name, _STORED_COLUMNS, ["conversation_id"])
+        self.quarantine = BatchTable(warehouse, f"{name}_quarantine", SCHEMAS["raw_conversations"].toDDL())
+        self.ledger = Ledger(warehouse, f"{name}_increments")
 
     def apply(self, batch: int, raw: DataFrame) -> None:
         """Merge raw rows into the table, writing only their ids, and quarantine the rows without an id."""
@@ -57,7 +57,8 @@ class ConversationStore:
 
     def catch_up(self, raw: DataFrame, increments: int = 1) -> None:
         """Apply what the raw table holds beyond the ledger, cutting its whole history into `increments`."""
-        self.ledger.catch_up(even_cuts(raw, increments), lambda increment: self.apply(increment.number, increment.of(raw)))
+        cuts = even_cuts(raw, increments)
+        self.ledger.catch_up(cuts, lambda increment: self.apply(increment.number, increment.of(raw)))
 
     def read(self) -> DataFrame:
         """One row per conversation, with the sequence number of its version and when it was loaded."""

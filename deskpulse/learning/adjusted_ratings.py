@@ -48,9 +48,24 @@ def _by_topic(cells: DataFrame, agent_ids: Sequence[int], *totals: str) -> DataF
 
 def _sum_per_agent(topics: DataFrame, amount: Column) -> np.ndarray:
     """For each agent, the sum over their ratings of an amount that depends on the rating's topic."""
-    terms = topics.select(amount.alias("amount"), "ratings").select("amount", F.posexplode("ratings"))
-    sums = terms.groupBy("pos").agg(F.sum(F.col("amount") * F.col("col")))
-    return np.array([total for _position, total in sorted(sums.collect())])
+    sums = (
+        topics.withColumn("amount", amount)
+        .select("amount", F.posexplode("ratings").alias("agent", "own"))
+        .groupBy("agent")
+        .agg(F.sum(F.col("amount") * F.col("own")))
+    )
+    return np.array([total for _agent, total in sorted(sums.collect())])
+
+
+def _overlaps(topics: DataFrame, weight: Column, size: int) -> np.ndarray:
+    """The weighted Gram matrix of the topics' `ratings`: how much any two agents' topics have in common."""
+    matrix_rows = (
+        topics.select(weight.alias("weight"), "ratings", F.posexplode("ratings").alias("agent", "own"))
+        .where(F.col("own") > 0)
+        .groupBy("agent")
+        .agg(Summarizer.sum(array_to_vector(F.col("ratings")), F.col("weight") * F.col("own")))
+    )
+    return np.array([row.toArray() for _agent, row in sorted(matrix_rows.collect())]).reshape(size, size)
 
 
 def rake_weekly(conversations: DataFrame, targets: Targets = DEFAULTS, sweeps: int = RAKING_SWEEPS) -> DataFrame:
@@ -66,8 +81,8 @@ def rake_weekly(conversations: DataFrame, targets: Targets = DEFAULTS, sweeps: i
             F.count_if(F.col("rating") >= targets.positive_rating).alias("positive"),
         )
     )
-    rated_agents = cells.groupBy("agent_id").agg(F.sum("conversations"), F.sum("rated").alias("rated")).where(F.col("rated") > 0)
-    volumes = {agent_id: volume for agent_id, volume, _rated in sorted(rated_agents.collect())}
+    agents = cells.groupBy("agent_id").agg(F.sum("conversations"), F.sum("rated"))
+    volumes = {agent_id: volume for agent_id, volume, rated in sorted(agents.collect()) if rated}
     topics = _by_topic(cells, list(volumes), "conversations")
 
     topic_factor = F.lit(1.0)
@@ -109,10 +124,10 @@ def separate_effects(conversations: DataFrame, penalty: float = EFFECT_PENALTY)
     system = np.diag(rated + penalty) - _overlaps(topics, damping, len(agent_ids))
     effects = _vector(np.linalg.solve(system, points - mean * rated - _sum_per_agent(topics, damping * surplus)))
 
-    def report(levels: DataFrame, factor: str, level: Column, effect: Column) -> DataFrame:
+    def report(levels: DataFrame, factor: str, level: str, effect: Column) -> DataFrame:
         return levels.select(
             F.lit(factor).alias("factor"),
-            level.cast("string").alias("level"),
+            F.col(level).cast("string").alias("level"),
             "rated",
             (F.col("points") / F.col("rated")).alias("avg_rating"),
             (mean + effect).alias("adjusted_rating"),
@@ -120,14 +135,7 @@ def separate_effects(conversations: DataFrame, penalty: float = EFFECT_PENALTY)
 
     agent_effect = F.map_from_arrays(_vector(agent_ids, "long"), effects)[F.col("agent_id")]
     topic_effect = damping * (surplus - _dot("ratings", effects))
-    return report(agents, "agent", F.col("agent_id"), agent_effect).union(report(topics, "topic", F.col("topic"), topic_effect))
-
-
-def _overlaps(topics: DataFrame, weight: Column, size: int) -> np.ndarray:
-    """The weighted Gram matrix of the topics' `ratings`: how much any two agents' topics have in common."""
-    entries = topics.select(weight.alias("weight"), array_to_vector(F.col("ratings")).alias("vector"), F.posexplode("ratings"))
-    sums = entries.where(F.col("col") > 0).groupBy("pos").agg(Summarizer.sum(F.col("vector"), F.col("weight") * F.col("col")))
-    return np.array([row.toArray() for _position, row in sorted(sums.collect())]).reshape(size, size)
+    return report(agents, "agent", "agent_id", agent_effect).union(report(topics, "topic", "topic", topic_effect))
 
 
 @job

@@ -18,7 +18,7 @@ from deskpulse.sources.warehouse import Warehouse
 HELD_OUT_WEEKS = 4
 UNINFORMED_RISK = 0.5
 
-# A trait gets a weight of its own once this many training examples have it.
+# A trait gets a weight of its own once this many training examples, or a tenth of them, have it.
 MIN_EXAMPLES_PER_TRAIT = 20
 
 # The penalty on the weights counts as much as about this many examples without any signal.
@@ -37,7 +37,8 @@ def traits(**values: ColumnLike) -> Column:
 
 def fit(training: DataFrame, size: int) -> PipelineModel:
     """Fit the model to `size` labelled examples."""
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", binary=True, minDF=min(MIN_EXAMPLES_PER_TRAIT, max(size // 10, 1)))
+    min_examples = min(MIN_EXAMPLES_PER_TRAIT, size // 10 + 1)
+    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", binary=True, minDF=min_examples)
     regression = LogisticRegression(regParam=PRIOR_EXAMPLES / 4 / size, maxIter=50, tol=1e-5)
     return Pipeline(stages=[vectorizer, regression]).fit(training.withColumn("label", F.col("label").cast("double")))
 
@@ -68,7 +69,9 @@ def measure_quality(scored: DataFrame) -> DataFrame:
     ).fillna(0, ["examples", "true_labels"])
 
 
-def train_and_test(examples: DataFrame, warehouse: Warehouse, name: str, held_out_weeks: int = HELD_OUT_WEEKS) -> DataFrame:
+def train_and_test(
+    examples: DataFrame, warehouse: Warehouse, name: str, held_out_weeks: int = HELD_OUT_WEEKS
+) -> DataFrame:
     """Learn from all but the newest calendar weeks, and return those weeks' examples with their `risk`.
 
     Stores `<name>_model`, `<name>_scores` and `<name>_quality`. The scores come from the stored model. Without

@@ -1,7 +1,8 @@
 """Forecasting hourly arrivals.
 
-A forecast is the usual volume of its local weekday and hour, scaled on holidays by how past holidays compared,
-and scaled again by the median of how the most recent weeks compared. After the first count, all work is on one row per hour.
+A forecast is the usual volume of its local weekday and hour. On a holiday it is scaled by how past holidays
+compared with the usual, and always by the median of how the most recent weeks did. After the first count, all
+work is on one row per hour, so the calendar bounds it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from deskpulse.catalog import job
 from deskpulse.functions import times
 from deskpulse.functions.columns import or_zero
 from deskpulse.plans import current
+from deskpulse.plans.opening_hours import find_holidays
 from deskpulse.sources.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse
@@ -19,7 +21,7 @@ from deskpulse.targets import DEFAULTS, Targets
 HORIZON_WEEKS = 2
 RECENT_WEEKS = 6
 
-# Until past holidays were expected to bring about this many arrivals, a holiday is treated much like any day.
+# Until past holidays would usually have brought about this many arrivals, a holiday counts much like any day.
 HOLIDAY_PRIOR = 50
 
 
@@ -29,51 +31,46 @@ def hourly_arrivals(conversations: DataFrame, weeks_ahead: int = 0) -> DataFrame
     `actual` counts the hour's new conversations. `weeks_back` is 0 in the last creation week, and negative after.
     """
     counts = materialized(conversations.groupBy(times.hour_start()).agg(F.count("*").alias("actual")))
-    span = counts.agg(times.week_start(F.min("hour_start")).alias("first"), times.week_start(F.max("hour_start")).alias("last"))
-    weeks = span.select("last", F.explode(F.sequence("first", F.date_add("last", 7 * weeks_ahead), F.expr("INTERVAL 7 DAYS"))).alias("monday"))
-    hours = weeks.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(7 * 24 - 1)))).select(
-        (times.midnight("monday") + times.seconds(F.col("hour") * times.HOUR)).alias("hour_start"),
-        (F.datediff("last", "monday") / 7).cast("int").alias("weeks_back"),
+    week = times.week_start("hour_start")
+    hours = (
+        counts.agg(F.min(week).alias("first"), F.max(week).alias("last"))
+        .withColumn("monday", F.explode(times.mondays("first", F.date_add("last", 7 * weeks_ahead))))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(7 * 24 - 1))))
+        .select(
+            (times.midnight("monday") + times.seconds(F.col("hour") * times.HOUR)).alias("hour_start"),
+            (F.datediff("last", "monday") / 7).cast("int").alias("weeks_back"),
+        )
     )
     return hours.join(counts, "hour_start", "left").fillna(0, ["actual"])
 
 
-def find_holidays(calendar: DataFrame) -> DataFrame:
-    """Each `local_date` within the calendar on which the team is off although it mostly works on that weekday."""
-    working = calendar.where(F.col("opens_at") < F.col("closes_at")).select("local_date").distinct()
-    span = working.agg(F.sequence(F.min("local_date"), F.max("local_date")).alias("dates"))
-    days = span.select(F.explode("dates").alias("local_date")).join(working.withColumn("works", F.lit(1)), "local_date", "left")
-    usually = F.avg(or_zero("works")).over(Window.partitionBy(F.weekday("local_date")))
-    return days.withColumn("usually", usually).where(F.col("works").isNull() & (F.col("usually") > 0.5)).select("local_date")
+def predict(hours: DataFrame, calendar: DataFrame, zone: str, held_out_weeks: int = 0) -> DataFrame:
+    """Forecast the `hourly_arrivals` of the held-out weeks and beyond, from the earlier ones alone.
 
-
-def predict(hours: DataFrame, calendar: DataFrame, zone: str, known_from: int = 0) -> DataFrame:
-    """Learn from the `hourly_arrivals` at least `known_from` weeks back, and forecast all later ones.
-
-    `baseline`, the mean of the known hours, is what the forecast has to beat.
+    `baseline`, the mean of the earlier hours, is what the forecast has to beat.
     """
     local = times.wall_time("hour_start", zone)
-    is_known, is_holiday = F.col("weeks_back") >= known_from, F.col("holiday").isNotNull()
-    holidays = find_holidays(calendar).toDF("holiday")
-    dated = hours.join(holidays, times.day(local) == F.col("holiday"), "left").withColumn("known", F.when(is_known, F.col("actual")))
-
+    is_past, is_holiday = F.col("weeks_back") >= held_out_weeks, F.col("holiday").isNotNull()
+    is_recent = F.col("weeks_back") < held_out_weeks + RECENT_WEEKS
     same_slot = Window.partitionBy(F.weekday(times.day(local)), F.hour(local))
-    same_week, everything = Window.partitionBy("weeks_back"), Window.partitionBy()
+    same_week, all_hours = Window.partitionBy("weeks_back"), Window.partitionBy()
 
     def on_past_holidays(name: str) -> Column:
-        return or_zero(F.sum(F.when(is_known & is_holiday, F.col(name))).over(everything)) + HOLIDAY_PRIOR
+        return or_zero(F.sum(F.when(is_past & is_holiday, F.col(name))).over(all_hours)) + HOLIDAY_PRIOR
 
     holiday_factor = F.when(is_holiday, on_past_holidays("known") / on_past_holidays("usual")).otherwise(1)
-    is_recent = F.col("weeks_back") < known_from + RECENT_WEEKS
     week_level = F.try_divide(F.sum("known").over(same_week), F.sum("expected").over(same_week))
-    fitted = (
-        dated.withColumn("usual", or_zero(F.avg(F.when(~is_holiday, F.col("known"))).over(same_slot)))
+    return (
+        hours.join(find_holidays(calendar), times.day(local) == F.col("holiday"), "left")
+        .withColumn("known", F.when(is_past, F.col("actual")))
+        .withColumn("usual", or_zero(F.avg(F.when(~is_holiday, F.col("known"))).over(same_slot)))
         .withColumn("expected", F.col("usual") * holiday_factor)
         .withColumn("level", F.when(is_recent, week_level))
-        .withColumn("forecast", F.col("expected") * F.coalesce(F.median("level").over(everything), F.lit(1)))
-        .withColumn("baseline", or_zero(F.avg("known").over(everything)))
+        .withColumn("forecast", F.col("expected") * F.coalesce(F.median("level").over(all_hours), F.lit(1)))
+        .withColumn("baseline", or_zero(F.avg("known").over(all_hours)))
+        .where(~is_past)
+        .select("hour_start", "actual", F.round("forecast", 6).alias("forecast"), "baseline")
     )
-    return fitted.where(~is_known).select("hour_start", "actual", F.round("forecast", 6).alias("forecast"), "baseline")
 
 
 def measure_errors(forecasts: DataFrame) -> DataFrame:

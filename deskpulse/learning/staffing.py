@@ -27,8 +27,9 @@ HANDLING_PRIOR = 20
 
 
 def handling_times(events: DataFrame) -> DataFrame:
-    """Per conversation and hour, the `work_seconds` that agents spent: the time leading up to each action."""
-    paced = current.in_event_order(events, before=ordered.previous("created_at"))
+    """Per conversation and hour, the `work_seconds` that agents spent: the time since a person last acted."""
+    by_people = events.where(F.col("author_type").isin(fields.CUSTOMER, fields.AGENT))
+    paced = current.in_event_order(by_people, before=ordered.previous("created_at"))
     effort = F.least(times.whole_seconds_between("before", "created_at"), F.lit(ATTENTION_SECONDS))
     actions = paced.where(F.col("author_type") == fields.AGENT)
     return actions.groupBy("conversation_id", times.hour_start()).agg(F.sum(effort).alias("work_seconds"))
@@ -56,7 +57,11 @@ def smallest_team(load: Column, target_in_handling_times: Column, goal: float) -
 
 
 def plan_staff(
-    conversations: DataFrame, events: DataFrame, calendar: DataFrame, targets: Targets = DEFAULTS, goal: float = SERVICE_GOAL
+    conversations: DataFrame,
+    events: DataFrame,
+    calendar: DataFrame,
+    targets: Targets = DEFAULTS,
+    goal: float = SERVICE_GOAL,
 ) -> DataFrame:
     """One row per local weekday and hour with its demand, the agents it needs and how much of it is open now."""
 

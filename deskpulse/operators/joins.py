@@ -13,16 +13,18 @@ MAX_BROADCAST_KEYS = 1_000_000
 _NEIGHBOURHOOD_DIGITS = 4
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Add the columns of `table`, which has one row per key, to rows whose keys may be very skewed.
 
     Adaptive execution splits a hot join partition only if both sides come straight from a shuffle and nothing
-    later relies on the join's partitioning. A plain join to an aggregate on the same key meets neither
-    condition. Null-safe equality partitions differently from the bare key, and so meets both. Null keys still
+    later relies on the join's partitioning. A plain join to an aggregate on the same keys meets neither
+    condition. Null-safe equality partitions differently from the bare keys, and so meets both. Null keys still
     match nothing.
     """
-    entries = table.withColumnRenamed(key, "_key").where(F.col("_key").isNotNull())
-    return rows.join(entries, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
+    aliases = {key: f"_{key}" for key in keys}
+    entries = table.dropna(subset=keys).withColumnsRenamed(aliases)
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(entries, matches, how).drop(*aliases.values())
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:

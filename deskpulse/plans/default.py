@@ -63,19 +63,12 @@ def find_first_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def build_facts(
-    conversations: DataFrame, firsts: DataFrame, roster: DataFrame, targets: Targets = DEFAULTS
-) -> DataFrame:
-    """Add response time, flags and calendar columns to staged conversations."""
-    timed = (
-        flag_team(conversations, roster)
-        .join(firsts, "conversation_id", "left")
-        .withColumn("frt_seconds", times.whole_seconds_between("first_user_at", "first_admin_at"))
-    )
+def derive_facts(conversations: DataFrame, roster: DataFrame, targets: Targets = DEFAULTS) -> DataFrame:
+    """Add response time, flags and calendar columns to staged conversations that have their first messages."""
+    response_time = times.whole_seconds_between("first_user_at", "first_admin_at")
+    timed = flag_team(conversations, roster).withColumn("frt_seconds", response_time)
     return timed.select(
         *conversations.columns,
-        "first_user_at",
-        "first_admin_at",
         "frt_seconds",
         (tenths_of_minutes("frt_seconds") / 10).alias("frt_minutes"),
         F.col("first_admin_at").isNotNull().alias("has_reply"),
@@ -88,6 +81,13 @@ def build_facts(
     )
 
 
+def build_facts(
+    conversations: DataFrame, firsts: DataFrame, roster: DataFrame, targets: Targets = DEFAULTS
+) -> DataFrame:
+    """One fact per staged conversation. Both sides of the join have one row per id, so no key is hot."""
+    return derive_facts(conversations.join(firsts, "conversation_id", "left"), roster, targets)
+
+
 def load_facts(desk: HelpDesk, targets: Targets = DEFAULTS, *extra: ColumnLike) -> DataFrame:
     """The facts of all conversations, straight from the raw tables."""
     firsts = find_first_messages(stage_messages(desk.events))

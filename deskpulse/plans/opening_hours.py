@@ -1,4 +1,4 @@
-"""A clock that only runs while the team is available."""
+"""The business calendar: a clock that only runs while the team is available, and the team's holidays."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,3 +54,17 @@ def with_business_clock(rows: DataFrame, calendar: DataFrame, **readings: str) -
         placed = rows.withColumn("_second", clamped).join(timeline, is_within, "left")
         rows = placed.withColumn(name, reading).drop("_second", *timeline.columns)
     return rows
+
+
+def find_holidays(calendar: DataFrame) -> DataFrame:
+    """Each `holiday`: a local date within the calendar on which the team is off, unlike on most such weekdays."""
+    working = calendar.where(F.col("opens_at") < F.col("closes_at")).select("local_date").distinct()
+    days = working.agg(F.sequence(F.min("local_date"), F.max("local_date")).alias("dates"))
+    is_off = F.col("local_date").isNull()
+    return (
+        days.select(F.explode("dates").alias("date"))
+        .join(working, F.col("date") == F.col("local_date"), "left")
+        .withColumn("off_share", F.avg(is_off.cast("int")).over(Window.partitionBy(F.weekday("date"))))
+        .where(is_off & (F.col("off_share") < 0.5))
+        .select(F.col("date").alias("holiday"))
+    )

@@ -99,15 +99,19 @@ def review_edits(edits: DataFrame, roster: DataFrame) -> DataFrame:
 
 def plan_changes(roster: DataFrame, edits: DataFrame) -> DataFrame:
     """Every agent who is in the roster before or after their last valid edit, with the `change` that it makes."""
-    old_name, new_name = F.col("agent_name"), F.when(F.col("last_edit.edit_kind") == UPSERT, F.col("last_edit.agent_name"))
+    kind = F.col("last_edit.edit_kind")
+    old_name, new_name = F.col("agent_name"), F.when(kind == UPSERT, F.col("last_edit.agent_name"))
     change = (
-        F.when(F.col("last_edit.edit_kind") == REMOVE, "removed")
+        F.when(kind == REMOVE, "removed")
         .when(old_name.isNull(), "added")
         .when(old_name != new_name, "renamed")
         .otherwise("unchanged")
     )
-    agents = roster.join(_last_valid_edits(edits), "agent_id", "full").where(old_name.isNotNull() | new_name.isNotNull())
-    return agents.select("agent_id", F.coalesce(new_name, old_name).alias("agent_name"), change.alias("change"))
+    return (
+        roster.join(_last_valid_edits(edits), "agent_id", "full")
+        .where(old_name.isNotNull() | new_name.isNotNull())
+        .select("agent_id", F.coalesce(new_name, old_name).alias("agent_name"), change.alias("change"))
+    )
 
 
 def after_changes(changes: DataFrame) -> DataFrame:

@@ -121,4 +121,5 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The records that could not be read, with the reason and their text."""
-    return parsed.where(F.col("status").isin(*REJECTED)).select("record_id", F.col("status").alias("reason"), "csv_text")
+    status = F.col("status")
+    return parsed.where(status.isin(*REJECTED)).select("record_id", status.alias("reason"), "csv_text")

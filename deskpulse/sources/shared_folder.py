@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,9 @@ SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SETTING, None) or _temporary_folder(context.master))
+    named, in_use = spark.conf.get(SETTING, None), context.getCheckpointDir()
+    if in_use is None or (named and urlparse(named).path not in in_use):
+        context.setCheckpointDir(named or _temporary_folder(context.master))
     return context.getCheckpointDir()
 
 

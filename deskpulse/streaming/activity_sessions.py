@@ -57,7 +57,10 @@ class ActivitySessions(LiveJob):
             self.actions.read(batch, periods.select("period"))
             .join(periods, ["period", "agent_id"])
             .groupBy(*_SPAN)
-            .agg(F.count_distinct("event_id").alias("actions"), F.count_distinct("conversation_id").alias("conversations"))
+            .agg(
+                F.count_distinct("event_id").alias("actions"),
+                F.count_distinct("conversation_id").alias("conversations"),
+            )
         )
         replaced = touched.select("agent_id", F.explode("replaces").alias("started_at"), F.lit(True).alias(DELETED))
         changes = recounted.withColumn(DELETED, F.lit(False)).unionByName(replaced, allowMissingColumns=True)

@@ -40,12 +40,16 @@ class LowRatingAlerts(LiveJob):
             fields.remark(),
             F.col("_sdc_batched_at").alias("alerted_at"),
         )
-        return with_agent(low, self.desk.roster).select(F.col("id").alias("conversation_id"), "_sdc_sequence", alert.alias("alert"))
+        identified = with_agent(low, self.desk.roster).withColumnRenamed("id", "conversation_id")
+        return identified.select("conversation_id", "_sdc_sequence", alert.alias("alert"))
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        firsts = rows.groupBy("conversation_id").agg(F.min_by("alert", "_sdc_sequence").alias("alert"))
-        raised = self.alerts.read(batch - 1, rows.select("conversation_id"))
-        self.alerts.write(batch, firsts.join(raised, "conversation_id", "left_anti").select("conversation_id", "alert.*"))
+        new_alerts = (
+            rows.groupBy("conversation_id")
+            .agg(F.min_by("alert", "_sdc_sequence").alias("alert"))
+            .join(self.alerts.read(batch - 1, rows.select("conversation_id")), "conversation_id", "left_anti")
+        )
+        self.alerts.write(batch, new_alerts.select("conversation_id", "alert.*"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -37,7 +37,9 @@ class OrphanEvents(LiveJob):
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         row_id, batched_at = F.col("id"), F.col("_sdc_batched_at")
-        events = streams["raw_parts"].select("conversation_id", row_id.alias("event_id"), batched_at.alias("first_event_batch"))
+        events = streams["raw_parts"].select(
+            "conversation_id", row_id.alias("event_id"), batched_at.alias("first_event_batch")
+        )
         conversations = streams["raw_conversations"].select(
             row_id.alias("conversation_id"), batched_at.alias("first_conversation_batch")
         )
@@ -45,23 +47,25 @@ class OrphanEvents(LiveJob):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         mentioned = self.arrivals.write(batch, rows).select("conversation_id")
-        event_batch, conversation_batch = F.col("first_event_batch"), F.col("first_conversation_batch")
-        is_late = conversation_batch > event_batch + times.seconds(self.grace_seconds)
-        judged = materialized(
-            self.arrivals.read(batch, mentioned)
-            .groupBy("conversation_id")
-            .agg(F.min(event_batch).alias("first_event_batch"), F.min(conversation_batch).alias("first_conversation_batch"))
-            .where(event_batch.isNotNull())
-            .withColumn("status", F.when(conversation_batch.isNull(), "missing").when(is_late, "late"))
-        )
-        found, in_time = judged.where(F.col("status").isNotNull()), judged.where(F.col("status").isNull())
+        statuses = materialized(self._statuses(self.arrivals.read(batch, mentioned)))
+        orphaned = statuses.where(F.col("status").isNotNull())
         sizes = (
-            self.arrivals.read(batch, found.select("conversation_id"))
+            self.arrivals.read(batch, orphaned.select("conversation_id"))
             .groupBy("conversation_id")
             .agg(F.count_distinct("event_id").alias("event_count"))
         )
-        withdrawn = self.findings.read(batch - 1, in_time.select("conversation_id")).withColumn(DELETED, F.lit(True))
-        self.findings.write(batch, withdrawn.unionByName(found.join(sizes, "conversation_id").withColumn(DELETED, F.lit(False))))
+        found = orphaned.join(sizes, "conversation_id").withColumn(DELETED, F.lit(False))
+        in_time = statuses.where(F.col("status").isNull()).select("conversation_id")
+        withdrawn = self.findings.read(batch - 1, in_time).withColumn(DELETED, F.lit(True))
+        self.findings.write(batch, withdrawn.unionByName(found))
+
+    def _statuses(self, arrivals: DataFrame) -> DataFrame:
+        """Per conversation with events, both first batches and a `status` that is null if all is well."""
+        firsts = [F.min(name).alias(name) for name in ("first_event_batch", "first_conversation_batch")]
+        delay = F.col("first_conversation_batch") - F.col("first_event_batch")
+        status = F.when(delay.isNull(), "missing").when(delay > times.seconds(self.grace_seconds), "late")
+        conversations = arrivals.groupBy("conversation_id").agg(*firsts)
+        return conversations.dropna(subset=["first_event_batch"]).withColumn("status", status)
 
     def result(self) -> DataFrame:
         return self.findings.read()

@@ -64,8 +64,9 @@ class SlaBreaches(LiveJob):
 
     def result(self) -> DataFrame:
         # Open waits grow with the clock, so their length is worked out here instead of being rewritten.
+        waited = _waited_seconds(self.clock.read())
         status = F.when(F.col("answered_at").isNull(), "waiting").otherwise("answered_late")
-        return self.breaches.read().withColumns({"waited_seconds": _waited_seconds(self.clock.read()), "status": status})
+        return self.breaches.read().withColumns({"waited_seconds": waited, "status": status})
 
 
 @job

@@ -98,6 +98,7 @@ _ANCHORS = [
 _OFFSETS = [0, 0, 0, -1e-6, 0.4, 0.9, 3, 9, 60, 120, 300, 300.5, 301, 483, 1799.999999, 1800, 3600, 86400, 604800]
 
 _AGENTS = [101, 101, 101, 102, 103, 105, 900]
+_RATINGS = [1, 2, 3, 4, 5, 5, "4", 2.0, 3.5, 4.5, 0, -1.5, 10, "top", None]
 _TAGS = ["Billing", "Billing", "Login", "Login", "billing", " Login", "Été", "E\u0301te\u0301", "💡", "\uffee", "a,b"]
 _ODD_ASSIGNEES = [None, "", "101", '{"id": "102"}', '{"id": 101', "{'id': 101}", '{"id": 1.5}', "[101]", "null"]
 _ODD_RATINGS = ["", "{}", '{"rating": 5', '{"rating": 4} or so', "5", '{\n  "rating": 2\n}']
@@ -122,7 +123,7 @@ def awkward_desk(seed: int, conversations: int = 260) -> Desk:
         return {"_sdc_extracted_at": mostly(near(time), None), "_sdc_batched_at": near(time) + delay}
 
     def add_version(conversation_id: str, start: datetime) -> None:
-        rating = rated(chance.choice([1, 2, 3, 4, 5, 5, "4", 2.0, 3.5, 4.5, 0, -1.5, 10, "top", None]), chance.choice(_REMARKS))
+        rating = rated(chance.choice(_RATINGS), chance.choice(_REMARKS))
         names = [mostly(chance.choice(_TAGS), "", "\t", "\u00a0", None, 5) for _ in range(chance.randrange(4))]
         desk.conversation(
             mostly(conversation_id, conversation_id, conversation_id, None),

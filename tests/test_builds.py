@@ -1,7 +1,6 @@
 """What the full builds, the roster jobs and the data tests leave behind."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from deskpulse import HelpDesk
 from deskpulse.jobs import builds, quality, roster_updates
@@ -44,7 +43,8 @@ def test_both_models_share_a_folder_and_recover_from_a_stop(spark, awkward_dir,
 
 def test_a_broken_roster_stops_a_build_before_it_writes(spark, awkward_dir, warehouse):
     agents = roster.roster_of(spark, {1: "x" * 101, 2: None, None: "x" * 100}).union(roster.roster_of(spark, {1: "A"}))
-    assert_rows(roster.count_violations(agents), [("null_id", 1), ("repeated_id", 1), ("null_name", 1), ("long_name", 1)])
+    expected = [("null_id", 1), ("repeated_id", 1), ("null_name", 1), ("long_name", 1)]
+    assert_rows(roster.count_violations(agents), expected)
     with pytest.raises(roster.InvalidRosterError, match="repeated_id"):
         builds.build_layered_model(HelpDesk(spark, awkward_dir), agents, warehouse)
     assert warehouse.finished_tables("") == []
@@ -54,7 +54,13 @@ def test_roster_edits_apply_once(spark, tmp_path, warehouse):
     rows = Desk({101: "Agent A", 102: "Agent B"})
     rows.conversation("1", assignee='{"id": 900}')
     rows.conversation("2", assignee='{"id": 102}')
-    edits = [("upsert", 101, "Early"), ("upsert", 101, " Late"), ("remove", 102, None), ("upsert", 900, "New"), ("upsert", None, None)]
+    edits = [
+        ("upsert", 101, "Early"),
+        ("upsert", 101, " Late"),
+        ("remove", 102, None),
+        ("upsert", 900, "New"),
+        ("upsert", None, None),
+    ]
     rows.tables["roster_edits"] = [
         {"edit_id": number, "edited_at": at(), "edit_kind": kind, "agent_id": agent_id, "agent_name": name}
         for number, (kind, agent_id, name) in enumerate(edits)

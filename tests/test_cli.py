@@ -43,6 +43,7 @@ def test_run_refuses_files_that_the_job_would_ignore(data_dir, capsys):
 
 
 def test_follow_catches_up_with_landed_files(spark, data_dir, tmp_path, warehouse, capsys):
-    HelpDesk(spark, data_dir).events.write.parquet(str(tmp_path / "landing/raw_parts/today"))
-    main(["follow", "live_breaches", "--data", data_dir, "--landing", str(tmp_path / "landing"), "--output", warehouse.root])
+    landing = str(tmp_path / "landing")
+    HelpDesk(spark, data_dir).events.write.parquet(f"{landing}/raw_parts/today")
+    main(["follow", "live_breaches", "--data", data_dir, "--landing", landing, "--output", warehouse.root])
     assert "answered_late" in capsys.readouterr().out

@@ -51,7 +51,8 @@ def test_rating_keeps_or_rounds_fractions(spark):
 
 def test_remark_is_whole_and_decoded(spark):
     long = "é " * 20_000
-    cases = {f'{{"remark": "{long}"}}': long, '{"remark": "\\u00e9\\n"}': "é\n", '{"remark": ""}': "", '{"remark": {}}': None}
+    remarks = {f'"{long}"': long, '"\\u00e9\\n"': "é\n", '""': "", "{}": None}
+    cases = {f'{{"remark": {text}}}': remark for text, remark in remarks.items()}
     check(spark, fields.remark(), "conversation_rating string", cases)
 
 
@@ -95,7 +96,8 @@ def test_times_ignore_the_session_zone(spark):
 
 def test_weekday_numberings(spark):
     numbers = F.array(times.weekday_from_monday(), times.weekday_from_sunday(), times.iso_weekday())
-    check(spark, numbers, "created_at timestamp_ntz", {datetime(2025, 1, 6): [0, 1, 1], datetime(2025, 1, 5): [6, 0, 7]})
+    monday, sunday = datetime(2025, 1, 6), datetime(2025, 1, 5)
+    check(spark, numbers, "created_at timestamp_ntz", {monday: [0, 1, 1], sunday: [6, 0, 7]})
 
 
 @pytest.mark.parametrize(
@@ -148,7 +150,8 @@ def test_csv_records(spark):
 
 def test_csv_ids(spark):
     cases = {" 0042.0": "42", "00": "0", "100.000 ": "100", "9" * 50: "9" * 50}
-    check(spark, csv_text.normalized_id("id"), "id string", cases | dict.fromkeys(["4.5", "-4", "4 2", ".0", " ", "1e3"]))
+    invalid = ["4.5", "-4", "4 2", ".0", " ", "1e3"]
+    check(spark, csv_text.normalized_id("id"), "id string", cases | dict.fromkeys(invalid))
 
 
 def test_csv_times(spark):

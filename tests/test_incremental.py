@@ -26,7 +26,7 @@ def test_upsert_resumes_and_ignores_repeated_increments(spark, awkward_dir, ware
     assert_rows(store.read(), expected)
 
 
-@pytest.mark.parametrize("stop", ["first_messages/changes-1", "increments/changes-1"])
+@pytest.mark.parametrize("stop", ["conversations/changes-1", "increments/changes-1"])
 def test_refresh_resumes_and_repeats(spark, awkward_dir, warehouse, stop):
     expected = defined("weekly_marts_incremental_refresh", awkward_dir).fetchall()
     with stopping_at(stop):
@@ -51,9 +51,24 @@ def test_a_batch_rewrites_only_what_it_touches(spark, tmp_path, warehouse):
         model.apply(batch, desk.conversations.where(condition), desk.events.where(condition))
 
     weeks = [at(days=7 * week).date() for week in range(5)]
-    assert_rows(model.facts.read(), default.load_facts(desk).collect())
+    assert_rows(model.facts(), default.load_facts(desk).collect())
     assert_rows(
         model.agent_weeks.read().select("week_start", "conversations", "replied", "within_sla"),
         [(weeks[0], 1, 0, 0), (weeks[3], 1, 0, 0), (weeks[4], 2, 1, 1)],
     )
     assert {row.week_start for row in warehouse.read("model_agent_weeks/changes-1").collect()} == set(weeks[1:])
+
+
+def test_messages_can_leave_a_conversation_before_it_arrives(spark, tmp_path, warehouse):
+    rows = Desk()
+    for batch, key in enumerate(["1", None]):
+        for sender in ("user", "admin"):
+            rows.message(key, sender, at(), id=sender, _sdc_table_version=batch)
+    rows.conversation("1", _sdc_table_version=2)
+    desk = HelpDesk(spark, rows.save(tmp_path))
+
+    model = IncrementalModel(warehouse, "model", desk.roster)
+    for batch in range(3):
+        in_batch = f"_sdc_table_version = {batch}"
+        model.apply(batch, desk.conversations.where(in_batch), desk.events.where(in_batch))
+    assert_rows(model.facts().select("conversation_id", "first_user_at", "has_reply"), [("1", None, False)])

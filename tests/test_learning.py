@@ -19,14 +19,15 @@ TOPIC = "coalesce(tag_names[1], '')"
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_raking_equals_scaling_every_weight(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    rows = defined("team_conversations", data_dir, f"agent_id, {TOPIC}, week_start, rating", "week_start NOTNULL").fetchall()
+    columns = f"agent_id, {TOPIC}, week_start, rating"
+    rows = defined("team_conversations", data_dir, columns, "week_start NOTNULL").fetchall()
     ratings = [row for row in rows if row[3] is not None]
-    weights = [1.0] * len(ratings)
+    weights = np.ones(len(ratings))
     for margin in [0, 1] * 20:
         wanted, reached = Counter(row[margin] for row in rows), Counter()
         for row, weight in zip(ratings, weights, strict=True):
             reached[row[margin]] += weight
-        weights = [weight * wanted[row[margin]] / reached[row[margin]] for row, weight in zip(ratings, weights, strict=True)]
+        weights *= [wanted[row[margin]] / reached[row[margin]] for row in ratings]
 
     weeks = defaultdict(list)
     for (_, _, week, rating), weight in zip(ratings, weights, strict=True):
@@ -41,9 +42,11 @@ def test_raking_equals_scaling_every_weight(request, spark, tables):
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_effects_equal_a_dense_ridge_regression(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    rows = defined("team_conversations", data_dir, f"agent_id::VARCHAR, {TOPIC}, rating", "rating BETWEEN 1 AND 5").fetchall()
-    levels = sorted({("agent", agent) for agent, _, _ in rows} | {("topic", topic) for _, topic, _ in rows})
-    design = np.array([[level in (("agent", agent), ("topic", topic)) for level in levels] for agent, topic, _ in rows], float)
+    columns = f"agent_id::VARCHAR, {TOPIC}, rating"
+    rows = defined("team_conversations", data_dir, columns, "rating BETWEEN 1 AND 5").fetchall()
+    own_levels = [{("agent", agent), ("topic", topic)} for agent, topic, _ in rows]
+    levels = sorted(set.union(*own_levels))
+    design = np.array([[level in own for level in levels] for own in own_levels], float)
     ratings = np.array([rating for _, _, rating in rows])
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(len(levels)), design.T @ (ratings - ratings.mean()))
 
@@ -55,7 +58,8 @@ def test_effects_equal_a_dense_ridge_regression(request, spark, tables):
 
 
 @pytest.mark.parametrize(
-    ("model", "name", "least_auc"), [(risks.sla_miss_model, "sla_miss", 0.65), (risks.dissatisfaction_model, "dissatisfaction", 0.63)]
+    ("model", "name", "least_auc"),
+    [(risks.sla_miss_model, "sla_miss", 0.65), (risks.dissatisfaction_model, "dissatisfaction", 0.63)],
 )
 def test_risks_rank_held_out_conversations(spark, data_root, warehouse, model, name, least_auc):
     scores = model(spark, str(data_root / "sf0.1"), warehouse.root).collect()
@@ -71,9 +75,9 @@ def test_risks_rank_held_out_conversations(spark, data_root, warehouse, model, n
 def desk_with_ratings(earlier, held_out):
     rows = Desk()
     for number in range(80):
-        rating = (earlier if number < 60 else held_out)[number % 2]
-        created_at = at(days=0 if number < 60 else 28)
-        rows.conversation(str(number), created_at=created_at, assignee=party(101 + number % 2), conversation_rating=rated(rating))
+        ratings, created_at = (earlier, at()) if number < 60 else (held_out, at(days=28))
+        agent, rating = party(101 + number % 2), rated(ratings[number % 2])
+        rows.conversation(str(number), created_at=created_at, assignee=agent, conversation_rating=rating)
     return rows
 
 

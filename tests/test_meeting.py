@@ -65,6 +65,7 @@ def test_agent_changes(spark):
         (monday(1), 1, 4, 80, 4.3, 50, 5.9),
         (monday(2), 1, 0, None, None, None, None),
     ]
-    changes = meeting.compare_agent_weeks(spark.createDataFrame(rows, ["week_start", "agent_id", *meeting.AGENT_METRICS]))
-    judged = {tuple(row) for row in changes.dropna(subset=["trend"]).select("metric", "delta", "trend").collect()}
-    assert judged == {("conv", -1, "worse"), ("csat", 0, "stable"), ("score", 0.2, "better"), ("frt_med", -0.1, "better")}
+    agent_weeks = spark.createDataFrame(rows, ["week_start", "agent_id", *meeting.AGENT_METRICS])
+    changes = meeting.compare_agent_weeks(agent_weeks).dropna(subset=["trend"]).select("metric", "delta", "trend")
+    expected = [("conv", -1, "worse"), ("csat", 0, "stable"), ("frt_med", -0.1, "better"), ("score", 0.2, "better")]
+    assert sorted(changes.collect()) == expected

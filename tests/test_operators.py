@@ -70,7 +70,8 @@ def test_scan_equals_one_pass_per_key(spark, block_width):
 @pytest.mark.parametrize("block_width", [None, 2.5])
 def test_quantiles_equal_numpy(spark, block_width):
     chance = random.Random(4)
-    groups = {size: [chance.choice([-1.5, 7.0, chance.uniform(-9, 40)]) for _ in range(size)] for size in (0, 1, 2, 11, 500)}
+    sizes = (0, 1, 2, 11, 500)
+    groups = {size: [chance.choice([-1.5, 7.0, chance.uniform(-9, 40)]) for _ in range(size)] for size in sizes}
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     fractions = {"low": 0.0, "median": 0.5, "p90": 0.9, "high": 1.0}
     frame = spark.createDataFrame(rows, "size int, value double")
@@ -112,7 +113,8 @@ def test_members_appear_in_every_observed_week(spark):
 
 def test_lookup_lets_spark_split_a_hot_key(spark):
     rows = spark.range(0, 60_000, numPartitions=8).select(
-        F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 10, F.col("id")).alias("key"), F.md5(F.col("id").cast("string")).alias("text")
+        F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 10, F.col("id")).alias("key"),
+        F.md5(F.col("id").cast("string")).alias("text"),
     )
     table = rows.groupBy("key").count()
     small_limits = {

@@ -2,7 +2,6 @@
 
 import math
 from collections import defaultdict
-from datetime import timedelta
 from itertools import product
 
 import pytest
@@ -31,7 +30,8 @@ def assert_ranks_are_close(estimates, responses):
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_percentiles_of_small_groups(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = defined("team_facts", data_dir, "week_start, agent_id, frt_seconds", "frt_seconds > 0 AND week_start NOTNULL")
+    is_timed = "frt_seconds > 0 AND week_start NOTNULL"
+    exact = defined("team_facts", data_dir, "week_start, agent_id, frt_seconds", is_timed)
     assert_ranks_are_close(sketches.approx_response_percentiles(spark, data_dir).collect(), exact.fetchall())
 
 
@@ -50,30 +50,39 @@ def test_percentiles_of_large_groups(spark):
 def test_distinct_customers(spark, data_root, size):
     data_dir = str(data_root / size)
     columns = "DISTINCT date_trunc('week', created_at)::DATE, author_id"
-    seen = defined("parsed_events", data_dir, columns, "sender = 'user' AND author_id NOTNULL AND created_at NOTNULL").fetchall()
+    is_counted = "sender = 'user' AND author_id NOTNULL AND created_at NOTNULL"
+    seen = defined("parsed_events", data_dir, columns, is_counted).fetchall()
     estimates = sketches.approx_distinct_customers(spark, data_dir).collect()
 
     assert {row.week_start for row in estimates} == {week for week, _ in seen}
     for row, (name, weeks) in product(estimates, {"customers": 1, "customers_4w": 4, "customers_to_date": 99}.items()):
-        exact = len({customer for week, customer in seen if timedelta() <= row.week_start - week < timedelta(weeks=weeks)})
+        exact = len({customer for week, customer in seen if 0 <= (row.week_start - week).days < 7 * weeks})
         assert row[name] == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_many_distinct_customers_with_a_gap_in_the_weeks(spark):
     week = F.explode(F.array(F.lit(0), F.when(F.col("id") < 50_000, 4).otherwise(0)))
-    events = spark.range(200_000).select(F.format_string('{"id": "%x", "type": "user"}', "id").alias("author"), week.alias("week"))
-    dated = events.withColumns({"part_group": F.lit("Message"), "created_at": times.literal(MONDAY) + times.seconds(F.col("week") * times.WEEK)})
-    _, later = sorted(sketches.estimate_customers(dated).collect())
+    events = (
+        spark.range(200_000)
+        .withColumn("week", week)
+        .select(
+            F.lit("Message").alias("part_group"),
+            F.format_string('{"id": "%x", "type": "user"}', "id").alias("author"),
+            (times.literal(MONDAY) + times.seconds(F.col("week") * times.WEEK)).alias("created_at"),
+        )
+    )
+    _, later = sorted(sketches.estimate_customers(events).collect())
     assert later[1:] == pytest.approx((50_000, 50_000, 200_000), rel=0.05)
 
 
 def test_frequent_tags_among_many_one_offs(spark):
-    lot = F.col("id") % 1000
-    name = F.when(lot < 330, "hot").when(lot < 340, "one percent").when(lot < 344, "rare").otherwise(F.col("id").cast("string"))
+    lot, one_off = F.col("id") % 1000, F.col("id").cast("string")
+    name = F.when(lot < 330, "hot").when(lot < 340, "one percent").when(lot < 344, "rare").otherwise(one_off)
     conversations = spark.range(0, 300_000, numPartitions=7).select(F.array(name).alias("tag_names"))
     reported = sketches.estimate_frequent_tags(conversations).collect()
 
-    assert {row.tag_name: row.estimate for row in reported} == pytest.approx({"hot": 99_000, "one percent": 3000}, abs=1500)
+    estimates = {row.tag_name: row.estimate for row in reported}
+    assert estimates == pytest.approx({"hot": 99_000, "one percent": 3000}, abs=1500)
     assert {row.total_occurrences for row in reported} == {300_000}
 
 

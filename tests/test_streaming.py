@@ -48,7 +48,7 @@ def after(spark, tmp_path_factory, warehouse):
 
 
 @pytest.mark.parametrize(("job_type", "definition", "last_table"), JOBS)
-def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, awkward_dir, warehouse, job_type, definition, last_table):
+def test_resuming_after_a_stop_within_a_batch(spark, awkward_dir, warehouse, job_type, definition, last_table):
     desk = HelpDesk(spark, awkward_dir)
     with stopping_at(f"{last_table}/changes-1"):
         job_type(desk, warehouse).replay()
