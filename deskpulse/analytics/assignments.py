@@ -1,6 +1,6 @@
 """Who held each conversation when, rebuilt from the event log instead of from the final assignee."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
@@ -35,6 +35,7 @@ def find_spells(events: DataFrame) -> DataFrame:
 
 def find_agent_spells(events: DataFrame, roster: DataFrame) -> DataFrame:
     """The spells of roster agents. Those still open end at the newest event of any kind."""
+    events = materialized(events)
     now = events.agg(F.max("created_at")).scalar()
     return team_only(find_spells(events), roster, "holder_id").select(
         "conversation_id",
@@ -67,40 +68,25 @@ def weekly_workload(spells: DataFrame) -> DataFrame:
 def daily_peaks(spells: DataFrame) -> DataFrame:
     """Per agent and day, the most spells held at once and the first instant at which that happened.
 
-    Starts count +1 and ends -1. The running total is taken within each hour, and only one row per hour goes on
-    to the task that carries an agent's total through the calendar.
+    Starts count +1 and ends -1. Their running total holds from one change until just before the next, which may
+    be days later.
     """
     ends = F.array(
         F.struct(F.col("started_at").alias("at"), F.lit(1).alias("step")),
         F.struct(F.col("ended_at").alias("at"), F.lit(-1).alias("step")),
     )
-    steps = spells.select("agent_id", F.inline(ends)).groupBy("agent_id", "at").agg(F.sum("step").alias("step"))
-    hours = (
-        steps.withColumn("hour", times.period_number("at", times.HOUR))
-        .withColumn("drop", -F.sum("step").over(Window.partitionBy("agent_id", "hour").orderBy("at")))
-        .groupBy("agent_id", "hour")
-        .agg(F.sum("step").alias("net"), F.min("at").alias("first_at"), F.min(F.struct("drop", "at")).alias("top"))
-    )
-
-    in_order = Window.partitionBy("agent_id").orderBy("hour")
-    # The level after an hour's last change holds until just before the next change, perhaps days later.
-    holds_until = F.lead("first_at").over(in_order) - F.expr("INTERVAL 1 MICROSECOND")
-    levels = hours.withColumns(
-        {"level": F.sum("net").over(in_order), "last_day": times.day(F.coalesce(holds_until, "first_at"))}
-    )
-    days = levels.withColumn("work_date", F.explode(F.sequence(times.day("first_at"), "last_day")))
-    is_carried = F.col("work_date") > times.day("first_at")
-    level = F.col("level")
-    candidates = days.withColumns(
-        {
-            "held": F.when(is_carried, level).otherwise(level - F.col("net") - F.col("top.drop")),
-            "at": F.when(is_carried, times.midnight("work_date")).otherwise(F.col("top.at")),
-        }
+    changes = spells.select("agent_id", F.inline(ends)).groupBy("agent_id", "at").agg(F.sum("step").alias("step"))
+    levels = ordered.scan(
+        changes, ["agent_id"], ["at"], before=ordered.sum_before("step"), until=ordered.following("at")
     )
+    days = F.sequence(times.day("at"), times.day(F.col("until") - F.expr("INTERVAL 1 MICROSECOND")))
+    reached_at = F.greatest("at", times.midnight("work_date"))
     return (
-        candidates.where(F.col("held") > 0)
+        levels.withColumn("held", F.col("before") + F.col("step"))
+        .where(F.col("held") > 0)
+        .withColumn("work_date", F.explode(days))
         .groupBy("agent_id", "work_date")
-        .agg(F.max("held").alias("peak"), F.min_by("at", F.struct(-F.col("held"), "at")).alias("peak_at"))
+        .agg(F.max("held").alias("peak"), F.min_by(reached_at, F.struct(-F.col("held"), "at")).alias("peak_at"))
     )
 
 
@@ -110,7 +96,7 @@ def find_handoffs(events: DataFrame) -> DataFrame:
         events.where(F.col("target_id").isNotNull()), from_id=ordered.previous("target_id")
     )
     changes = current.in_event_order(
-        materialized(assignments.where(~F.col("target_id").eqNullSafe(F.col("from_id")))),
+        assignments.where(~F.col("target_id").eqNullSafe(F.col("from_id"))),
         held_since=ordered.previous("created_at"),
         next_id=ordered.following("target_id"),
     )
@@ -128,7 +114,7 @@ def summarize_handoffs(handoffs: DataFrame, roster: DataFrame) -> DataFrame:
     handoffs = materialized(handoffs)
     pair = ["from_id", "to_id"]
     totals = {"handoffs": F.count("*"), "returned": F.count_if("is_returned")}
-    timing = summarize(handoffs, pair, totals, F.col("seconds"), {"median_seconds": 0.5}, block_width=10)
+    timing = summarize(handoffs, pair, totals, F.col("seconds"), {"median_seconds": 0.5}, fine_grained=True)
     reach = handoffs.groupBy(*pair).agg(F.count_distinct("conversation_id").alias("conversations"))
     matrix = timing.join(reach, pair).select(*pair, "handoffs", "conversations", "returned", "median_seconds")
     return flag_team(flag_team(matrix, roster, "from_id", "from_team"), roster, "to_id", "to_team")

@@ -11,7 +11,6 @@ from deskpulse.operators import ordered
 from deskpulse.operators.joins import flag_team, lookup
 from deskpulse.operators.quantiles import summarize
 from deskpulse.plans import current
-from deskpulse.sources.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 
 OLD_AFTER_DAYS = 7
@@ -32,7 +31,7 @@ def find_waits(messages: DataFrame) -> DataFrame:
     )
     outcome = ["customer_messages", "answered_at", "responder_id"]
     waits = exchanges.where(F.col("customer_messages") > 0).select("conversation_id", "first.*", *outcome)
-    return current.in_event_order(materialized(waits), earlier=ordered.rows_before()).select(
+    return current.in_event_order(waits, earlier=ordered.rows_before()).select(
         "event_id",
         "conversation_id",
         (F.col("earlier") + 1).alias("wait_no"),
@@ -99,11 +98,9 @@ def time_to_close(conversations: DataFrame, events: DataFrame) -> DataFrame:
         "stayed_closed": F.count_if(F.col("closed_at") == F.greatest("closed_at", "last_asked_at")),
     }
     minutes = times.seconds_between("created_at", "closed_at") / times.MINUTE
-    resolutions = conversations.join(endings, "conversation_id", "left").select(
-        *keys, "closed_at", "last_asked_at", minutes.alias("minutes")
-    )
+    resolutions = conversations.join(endings, "conversation_id", "left")
     quantiles = {"median_minutes": 0.5, "p90_minutes": 0.9}
-    return summarize(materialized(resolutions), keys, totals, F.col("minutes"), quantiles, block_width=0.25)
+    return summarize(resolutions, keys, totals, minutes, quantiles, fine_grained=True)
 
 
 def backlog_by_day(conversations: DataFrame, events: DataFrame) -> DataFrame:
@@ -159,12 +156,8 @@ def waiting_queues(raw: DataFrame, roster: DataFrame) -> DataFrame:
     waiting = current.conversations(
         raw, fields.assignee_id(), fields.is_priority(), "waiting_since", snoozed_until, keep=is_waiting
     )
-    queued = ordered.scan(
-        waiting.withColumn("queue", F.struct("assignee_id")),
-        ["queue"],
-        [~F.col("is_priority"), "waiting_since", "conversation_id"],
-        ahead=ordered.rows_before(),
-    )
+    queue_order = [~F.col("is_priority"), "waiting_since", "conversation_id"]
+    queued = ordered.scan(waiting, ["assignee_id"], queue_order, ahead=ordered.rows_before())
     dated = queued.withColumn("now", raw.agg(F.max("_sdc_batched_at")).scalar())
     return flag_team(dated, roster).select(
         "conversation_id",

@@ -84,9 +84,9 @@ def build_history(raw: DataFrame) -> DataFrame:
         [F.struct("state", "priority", fields.assignee_id(), fields.rating()).alias("tracked")],
         order="_sdc_sequence",
     )
-    timeline = (["conversation_id"], ["valid_from"], times.period_number("valid_from", times.HOUR))
+    timeline = (["conversation_id"], ["valid_from"])
     compared = ordered.scan(extractions, *timeline, before=ordered.previous("tracked"))
-    changes = materialized(compared.where(~F.col("tracked").eqNullSafe(F.col("before"))).drop("before"))
+    changes = compared.where(~F.col("tracked").eqNullSafe(F.col("before"))).drop("before")
     periods = ordered.scan(changes, *timeline, earlier=ordered.rows_before(), valid_to=ordered.following("valid_from"))
     return periods.select(
         "conversation_id",

@@ -10,6 +10,7 @@ from deskpulse.functions import fields, times
 from deskpulse.functions.columns import is_true
 from deskpulse.functions.fields import AGENT, BOT, CUSTOMER
 from deskpulse.functions.ratios import percent
+from deskpulse.operators import ordered
 from deskpulse.operators.joins import flag_team, with_authoring_agent
 from deskpulse.operators.quantiles import summarize
 from deskpulse.plans import current, default
@@ -84,28 +85,20 @@ def sweep_targets(
 def first_answer_waits(messages: DataFrame) -> DataFrame:
     """Per conversation in which a customer wrote, the seconds until a human and until anyone answered.
 
-    An answer is a message in a later second than the customer's first. Within each hour of a conversation only
-    two messages per author type can be that answer: the hour's first, and the first after the customer's first
-    of that hour. Only those go on to the task that sees the whole conversation.
+    An answer is a message in a later second than the customer's first, so a greeting before it is none.
     """
-    second = F.col("second")
-    asked = F.min(F.when(fields.sent_by(CUSTOMER), second))
-    timed = messages.where(fields.sent_by(CUSTOMER, AGENT, BOT)).withColumns(
-        {"second": times.clock_seconds("created_at"), "hour": times.period_number("created_at", times.HOUR)}
+    is_question = fields.sent_by(CUSTOMER)
+    placed = current.in_event_order(
+        messages.where(fields.sent_by(CUSTOMER, AGENT, BOT)),
+        asked_at=ordered.min_before(F.when(is_question, F.col("created_at"))),
     )
-    candidates = (
-        timed.withColumn("is_later", second > asked.over(Window.partitionBy("conversation_id", "hour")))
-        .groupBy("conversation_id", "hour", "sender", "is_later")
-        .agg(F.min(second).alias("second"))
-        .withColumn("wait", second - asked.over(Window.partitionBy("conversation_id")))
-    )
-    wait = F.when(F.col("wait") > 0, F.col("wait"))
     return (
-        candidates.where(F.col("wait").isNotNull())
+        placed.withColumn("wait", times.whole_seconds_between("asked_at", "created_at"))
+        .where(is_question | (F.col("wait") > 0))
         .groupBy("conversation_id")
         .agg(
-            F.min(F.when(fields.sent_by(AGENT), wait)).alias("human_wait"),
-            F.min(F.when(fields.sent_by(AGENT, BOT), wait)).alias("any_wait"),
+            F.min(F.when(fields.sent_by(AGENT), F.col("wait"))).alias("human_wait"),
+            F.min(F.when(~is_question, F.col("wait"))).alias("any_wait"),
         )
     )
 

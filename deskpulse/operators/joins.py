@@ -7,6 +7,8 @@ Joins to the roster carry no broadcast hint. Spark broadcasts a side once it has
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.sources.shared_folder import materialized
+
 MAX_BROADCAST_KEYS = 1_000_000
 
 # Ids that differ only in this many final characters are neighbours.
@@ -37,24 +39,26 @@ def restrict(rows: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_BROADC
     """
     (name,) = wanted.columns
     key, text = F.col(name), F.col(name).cast("string")
-    neighbourhood = F.left(text, F.length(text) - _NEIGHBOURHOOD_DIGITS)
-
-    def values(of: Column) -> DataFrame:
-        return wanted.select(of.alias("_wanted"))
-
-    def keep(candidates: DataFrame, value: Column, allowed: DataFrame) -> DataFrame:
-        return candidates.join(allowed, value.eqNullSafe(F.col("_wanted")), "left_semi")
 
     size, *ends = wanted.agg(F.count("*"), F.min(key).cast("string"), F.max(key).cast("string")).first()
     if size == 0:
         return rows.limit(0)
     rows = rows.where(key.isNull() | key.between(*(F.lit(end).cast(rows.schema[name].dataType) for end in ends)))
+    if size > max_broadcast:
+        wanted = materialized(wanted.distinct())
+        size = wanted.count()
     if size <= max_broadcast:
-        return keep(rows, key, F.broadcast(values(key)))
-    neighbourhoods = values(neighbourhood).distinct()
+        return _keep(rows, key, F.broadcast(wanted))
+
+    neighbourhood = F.left(text, F.length(text) - _NEIGHBOURHOOD_DIGITS)
+    neighbourhoods = wanted.select(neighbourhood).distinct()
     if neighbourhoods.count() <= max_broadcast:
-        rows = keep(rows, neighbourhood, F.broadcast(neighbourhoods))
-    return keep(rows, key, values(key).distinct())
+        rows = _keep(rows, neighbourhood, F.broadcast(neighbourhoods))
+    return _keep(rows, key, wanted)
+
+
+def _keep(rows: DataFrame, value: Column, allowed: DataFrame) -> DataFrame:
+    return rows.join(allowed.toDF("_allowed"), value.eqNullSafe(F.col("_allowed")), "left_semi")
 
 
 def with_agent(rows: DataFrame, roster: DataFrame) -> DataFrame:

@@ -1,26 +1,43 @@
-"""Window functions for keys that are too large for one task.
+"""Window functions for keys that may be too large for one task.
 
 `Window.partitionBy(key)` sends all rows of a key to one task, and one runaway conversation can hold a third of
-the event log. `scan` gives the same answers in three steps:
+the event log. `scan` uses such a window only for ordinary keys. For hot keys it gets the same answers in steps:
 
-1. cut each key's ordered rows into consecutive blocks and apply the window function inside every block;
-2. reduce every block to one summary row and apply the function again over a key's summaries;
-3. join what step 2 found about the other blocks back to the rows, which are already partitioned for it.
+1. a range shuffle cuts their ordered rows into even blocks, however the rows bunch up in time;
+2. the function is applied inside every block, and again over one summary row per key and block;
+3. what the summaries say about the other blocks is broadcast and combined with each row's own result.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deskpulse.functions.columns import ColumnLike, or_zero
+from deskpulse.functions.columns import ColumnLike, named, or_zero
 from deskpulse.sources.shared_folder import materialized
 
+# The session setting for about how many rows make a key hot. It never changes a result.
+HOT_ROWS_SETTING = "spark.deskpulse.hotKeyRows"
+DEFAULT_HOT_ROWS = 20_000
+
+# Only the largest keys take the longer route. Any other holds less than a ten-thousandth of the rows.
+_MAX_HOT_KEYS = 10_000
+
+_SAMPLED_ROWS_OF_A_HOT_KEY = 100
+_BLOCKS_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function that can be put together from blocks."""
+    """A window function that can be put together from blocks.
+
+    Attributes:
+        over: The function of a value over an ordered window.
+        summarize: The aggregate, of a value and the order, that stands for a block's values.
+        combine: A row's result from `over` within its block and from `over` across the summaries.
+    """
 
     value: ColumnLike
     over: Callable[[ColumnLike, WindowSpec], Column]
@@ -28,10 +45,6 @@ class Scan:
     combine: Callable[[Column, Column], Column]
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def previous(value: ColumnLike) -> Scan:
     """The value of the row before; null for a key's first row. Wrap a nullable value in a struct."""
     return Scan(value, lambda column, window: F.lag(column).over(window), F.max_by, F.coalesce)
@@ -42,13 +55,32 @@ def following(value: ColumnLike) -> Scan:
     return Scan(value, lambda column, window: F.lead(column).over(window), F.min_by, F.coalesce)
 
 
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def sum_before(value: ColumnLike) -> Scan:
     """The sum over all earlier rows; 0 for a key's first row."""
     return Scan(
         value,
-        over=lambda column, window: F.sum(column).over(_earlier(window)),
+        over=lambda column, window: or_zero(F.sum(column).over(_earlier(window))),
         summarize=lambda column, _order: F.sum(column),
-        combine=lambda inside, outside: or_zero(inside) + or_zero(outside),
+        combine=lambda inside, outside: inside + outside,
+    )
+
+
+def rows_before() -> Scan:
+    """A row's position within its key, counted from 0."""
+    return sum_before(F.lit(1))
+
+
+def min_before(value: ColumnLike) -> Scan:
+    """The least value among all earlier rows; null if they have none."""
+    return Scan(
+        value,
+        over=lambda column, window: F.min(column).over(_earlier(window)),
+        summarize=lambda column, _order: F.min(column),
+        combine=F.least,
     )
 
 
@@ -73,41 +105,57 @@ def total(value: ColumnLike) -> Scan:
     )
 
 
-def rows_before() -> Scan:
-    """A row's position within its key, counted from 0."""
-    return sum_before(F.lit(1))
+def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], **outputs: Scan) -> DataFrame:
+    """Add one column per output, computed over each key's rows in ascending `order`, which must tell them apart.
 
+    `rows` are computed once, when this is called.
+    """
+    rows = materialized(rows)
+    settings = rows.sparkSession.conf
+    hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    key_hash = F.xxhash64(F.struct(*keys))
+    sizes = _estimate_hot_keys(rows.select(key_hash.alias("key")), hot_rows)
+    if not sizes:
+        return scan_small_keys(rows, keys, order, **outputs)
 
-def scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnLike],
-    block: Column | None = None,
-    **outputs: Scan,
-) -> DataFrame:
-    """Add one column per output, computed over each key's rows in ascending `order`.
+    most_blocks = _BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    blocks = min(math.ceil(sum(sizes.values()) / hot_rows), most_blocks)
+    is_hot = key_hash.isin(list(sizes))
+    ordinary = scan_small_keys(rows.where(~is_hot), keys, order, **outputs)
+    return ordinary.unionByName(_scan_in_blocks(rows.where(is_hot), keys, order, blocks, outputs))
+
+
+def scan_small_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], **outputs: Scan) -> DataFrame:
+    """`scan` as a plain, lazy window, for keys whose rows are known to be bounded."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: step.over(step.value, window) for name, step in outputs.items()})
+
+
+def _estimate_hot_keys(keys: DataFrame, hot_rows: int) -> dict[int, float]:
+    """The rough sizes of the largest keys. A sample is enough, since it only chooses a key's route."""
+    fraction = min(_SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows, 1.0)
+    sizes = keys.sample(fraction, seed=0).groupBy("key").agg((F.count("*") / fraction).alias("size"))
+    return dict(sizes.where(F.col("size") > hot_rows).orderBy(F.desc("size")).take(_MAX_HOT_KEYS))
 
-    `keys` must not be null, and `order` must tell a key's rows apart. `block` must not be null nor fall as
-    `order` rises; the hour of an event is a typical one. Where no such expression spreads the rows, leave it
-    out: the blocks are then the partitions of a range shuffle, which are even for any data but cost that
-    shuffle and a checkpoint.
-    """
-    if block is None:
-        # Range bounds are sampled. The checkpoint makes the rows and their summaries see the same ones.
-        blocks = materialized(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
-    else:
-        blocks = rows.withColumn("_block", block)
-    block_key = [*keys, "_block"]
-    in_block = Window.partitionBy(*block_key).orderBy(*order)
-    across_blocks = Window.partitionBy(*keys).orderBy("_block")
-    outside = {name: f"_outside_{name}" for name in outputs}
 
-    scanned = blocks.withColumns({name: step.over(step.value, in_block) for name, step in outputs.items()})
+def _scan_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], count: int, outputs: Mapping[str, Scan]
+) -> DataFrame:
+    # Range bounds are sampled. The checkpoint makes the rows and their summaries see the same ones.
+    blocks = materialized(rows.repartitionByRange(count, *keys, *order).withColumn("_block", F.spark_partition_id()))
+    block_key = [*keys, "_block"]
     summaries = blocks.groupBy(*block_key).agg(
-        *(step.summarize(step.value, F.struct(*order)).alias(name) for name, step in outputs.items())
+        *named({name: step.summarize(step.value, F.struct(*order)) for name, step in outputs.items()})
     )
+    across_blocks = Window.partitionBy(*keys).orderBy("_block")
+    # Keys follow each other through the blocks, so there are fewer summaries than blocks plus hot keys.
     carried = summaries.select(
-        *block_key, *(step.over(name, across_blocks).alias(outside[name]) for name, step in outputs.items())
-    ).dropna(how="all", subset=list(outside.values()))
-    combined = {name: step.combine(F.col(name), F.col(outside[name])) for name, step in outputs.items()}
-    return scanned.join(carried, block_key, "left").withColumns(combined).drop("_block", *outside.values())
+        F.struct(*block_key).alias("_for"),
+        F.struct(*named({name: step.over(name, across_blocks) for name, step in outputs.items()})).alias("_outside"),
+    )
+    return (
+        scan_small_keys(blocks, block_key, order, **outputs)
+        .join(F.broadcast(carried), F.struct(*block_key) == F.col("_for"))
+        .withColumns({name: step.combine(F.col(name), F.col("_outside")[name]) for name, step in outputs.items()})
+        .drop("_block", "_for", "_outside")
+    )

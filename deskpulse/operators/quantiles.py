@@ -7,7 +7,7 @@ of whole seconds or tenths of minutes is bounded by the time that the data spans
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.columns import named, or_zero
@@ -24,7 +24,7 @@ def summarize(
     quantiles: Mapping[str, float] = MEDIAN,
     *,
     subtotals: Sequence[Sequence[str]] | None = None,
-    block_width: float | None = None,
+    fine_grained: bool = False,
     cell: Column | None = None,
 ) -> DataFrame:
     """One row per group with its `totals` and the linearly interpolated `quantiles` of its non-null values.
@@ -33,8 +33,8 @@ def summarize(
         totals: Aggregates that can be added up again, such as counts and sums. They are 0 over no rows.
         subtotals: Grouping sets to report instead of `keys` alone. A key that a set leaves out is null, so the
             keys themselves must not be.
-        block_width: For values so fine that nearly all differ. The histogram is then cut into ranges of this
-            width, which separate tasks work through.
+        fine_grained: For values so fine that nearly all differ. A histogram then grows with the rows, so large
+            ones are split between tasks.
         cell: For a median that will be rounded. Values with the same `cell` share a histogram row; it must not
             fall as `value` rises. The median is exact if the middle values lie in two cells, and otherwise lies
             in their cell, so it rounds correctly as long as all values of a cell round alike.
@@ -47,17 +47,10 @@ def summarize(
         histogram = histogram.groupingSets([[*subset, "_cell"] for subset in subtotals], *keys, "_cell").agg(
             F.sum("_count").alias("_count"), F.min("_low").alias("_low"), F.max("_high").alias("_high"), *sums
         )
+    scan = ordered.scan if fine_grained else ordered.scan_small_keys
+    ranked = scan(histogram, keys, ["_cell"], _before=ordered.sum_before("_count"), _size=ordered.total("_count"))
     picks = named({name: _quantile(fraction) for name, fraction in quantiles.items()})
-    return _with_ranks(histogram, keys, block_width).groupBy(*keys).agg(*sums, *picks)
-
-
-def _with_ranks(histogram: DataFrame, keys: Sequence[str], block_width: float | None) -> DataFrame:
-    ranks = {"_before": ordered.sum_before("_count"), "_size": ordered.total("_count")}
-    if block_width is not None:
-        block = F.struct(F.floor(F.col("_cell") / block_width))
-        return ordered.scan(histogram, keys, ["_cell"], block, **ranks)
-    in_group = Window.partitionBy(*keys).orderBy("_cell")
-    return histogram.withColumns({name: or_zero(rank.over(rank.value, in_group)) for name, rank in ranks.items()})
+    return ranked.groupBy(*keys).agg(*sums, *picks)
 
 
 def _quantile(fraction: float) -> Column:

@@ -68,6 +68,5 @@ def last_sent_by(*author_types: str) -> Column:
 
 
 def in_event_order(rows: DataFrame, **outputs: ordered.Scan) -> DataFrame:
-    """Scan each conversation's events in order. A task sees one hour of a conversation at a time."""
-    hour = times.period_number("created_at", times.HOUR)
-    return ordered.scan(rows, ["conversation_id"], EVENT_ORDER, hour, **outputs)
+    """Scan each conversation's events in order, splitting runaway conversations between tasks."""
+    return ordered.scan(rows, ["conversation_id"], EVENT_ORDER, **outputs)

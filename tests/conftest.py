@@ -8,13 +8,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from deskpulse import Warehouse
+from deskpulse.operators.ordered import HOT_ROWS_SETTING
 from deskpulse.session import build_session
 from tests.desks import Desk, awkward_desk
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session, on purpose in a zone with clock changes that is neither UTC nor the team's."""
+    """A local session.
+
+    Its zone has clock changes and is neither UTC nor the team's. Keys count as hot early, so that small tables take
+    the same routes as large ones.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
@@ -24,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.checkpoint.dir": str(folder / "shared"),
+            HOT_ROWS_SETTING: "25",
             "spark.ui.showConsoleProgress": "false",
         }
     )

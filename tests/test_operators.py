@@ -1,7 +1,7 @@
 """The general operators against brute force, with one key holding most of the rows."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -18,8 +18,6 @@ from deskpulse.operators.versions import latest
 from tests.checks import assert_rows, final_plan, settings
 from tests.desks import at, party
 
-KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 def test_latest_version(spark):
     rows = spark.createDataFrame(
@@ -37,10 +35,10 @@ def test_latest_version(spark):
     assert_rows(latest(rows, ["id"], ["value"], keep=F.col("value") > 1), [(None, 5)])
 
 
-@pytest.mark.parametrize("block_width", [1, 16, 10_000, None])
-def test_scan_equals_one_pass_per_key(spark, block_width):
+@pytest.mark.parametrize("hot_rows", [1, 100, 10_000])
+def test_scan_equals_one_pass_per_key(spark, hot_rows):
     chance = random.Random(3)
-    rows = [(chance.choice("aaaaabcd"), step, chance.choice([None, -4, 1, 9, step])) for step in range(400)]
+    rows = [(chance.choice([*"aaaaabc", None]), step, chance.choice([None, -4, 1, 9, step])) for step in range(400)]
     rows.append(("alone", 0, None))
     expected = []
     for key, step, value in rows:
@@ -48,18 +46,19 @@ def test_scan_equals_one_pass_per_key(spark, block_width):
         earlier = [number for _, other, number in own if other < step and number is not None]
         before = [other for _, other, _ in own if other < step]
         after = min((other for _, other, _ in own if other > step), default=None)
-        figures = (max(before, default=None), after, sum(earlier), max(earlier, default=None), len(before), len(own))
+        extremes = (min(earlier, default=None), max(earlier, default=None))
+        figures = (max(before, default=None), after, sum(earlier), *extremes, len(before), len(own))
         expected.append((key, step, value, *figures))
 
-    with settings(spark, KEEP_PARTITIONS):
+    with settings(spark, {ordered.HOT_ROWS_SETTING: str(hot_rows)}):
         scanned = ordered.scan(
             spark.createDataFrame(rows, "key string, step int, value int"),
             ["key"],
             ["step"],
-            F.floor(F.col("step") / block_width) if block_width else None,
             before=ordered.previous("step"),
             after=ordered.following("step"),
             sum=ordered.sum_before("value"),
+            min=ordered.min_before("value"),
             max=ordered.max_before("value"),
             place=ordered.rows_before(),
             size=ordered.total(F.lit(1)),
@@ -67,8 +66,18 @@ def test_scan_equals_one_pass_per_key(spark, block_width):
         assert_rows(scanned, expected)
 
 
-@pytest.mark.parametrize("block_width", [None, 2.5])
-def test_quantiles_equal_numpy(spark, block_width):
+def test_scan_spreads_a_key_whose_rows_all_share_one_instant(spark):
+    key = F.greatest(F.col("id") - 30_000, F.lit(0)).alias("key")
+    rows = spark.range(40_000).select("id", key, F.lit(0).alias("instant"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scanned = ordered.scan(rows, ["key"], ["instant", "id"], place=ordered.rows_before())
+        placed = scanned.withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.place == (row.id if row.key == 0 else 0) for row in placed)
+    assert max(Counter(row.task for row in placed).values()) < 10_000
+
+
+@pytest.mark.parametrize("fine_grained", [False, True])
+def test_quantiles_equal_numpy(spark, fine_grained):
     chance = random.Random(4)
     sizes = (0, 1, 2, 11, 500)
     groups = {size: [chance.choice([-1.5, 7.0, chance.uniform(-9, 40)]) for _ in range(size)] for size in sizes}
@@ -76,7 +85,7 @@ def test_quantiles_equal_numpy(spark, block_width):
     fractions = {"low": 0.0, "median": 0.5, "p90": 0.9, "high": 1.0}
     frame = spark.createDataFrame(rows, "size int, value double")
     assert_rows(
-        summarize(frame, ["size"], {"rows": F.count("*")}, F.col("value"), fractions, block_width=block_width),
+        summarize(frame, ["size"], {"rows": F.count("*")}, F.col("value"), fractions, fine_grained=fine_grained),
         [
             (size, size + 1, *(float(np.quantile(values, p)) if values else None for p in fractions.values()))
             for size, values in groups.items()
