@@ -1,4 +1,4 @@
-"""Explaining why two published figures disagree."""
+"""Setting side by side what ought to agree: the models, the export and its source, the roster and reality."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from deskpulse.functions import fields
 from deskpulse.functions.columns import named, or_zero
 from deskpulse.operators.joins import lookup
 from deskpulse.operators.versions import load_order
-from deskpulse.plans import dashboard, default, layered
+from deskpulse.plans import current, dashboard, default, layered
 from deskpulse.sources import exports
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.targets import DEFAULTS, Targets
@@ -58,6 +58,24 @@ def check_export(exported: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def check_roster(roster: DataFrame, conversations: DataFrame, messages: DataFrame) -> DataFrame:
+    """Everyone who is in the roster, holds a conversation or writes as an agent, with what that makes them."""
+    members = roster.select(F.col("agent_id").cast("string").alias("party_id"), "agent_name")
+    holders = conversations.groupBy(F.col("assignee_id").cast("string").alias("party_id"))
+    writers = messages.where(fields.sent_by(fields.AGENT)).groupBy(F.col("author_id").alias("party_id"))
+    is_listed, writes = F.col("agent_name").isNotNull(), F.col("messages") > 0
+    status = (
+        F.when(is_listed & writes, "active_member")
+        .when(is_listed, "silent_member")
+        .when(writes, "unlisted_agent")
+        .otherwise("inbox_or_bot")
+    )
+    held = holders.agg(F.count("*").alias("conversations"))
+    written = writers.agg(F.count("*").alias("messages"), F.max("created_at").alias("last_message_at"))
+    parties = members.join(held, "party_id", "full").join(written, "party_id", "full")
+    return parties.dropna(subset=["party_id"]).fillna(0).withColumn("status", status)
+
+
 @job
 def definition_reconciliation(spark: SparkSession, data_dir: str, targets: Targets = DEFAULTS) -> DataFrame:
     """The default, layered and dashboard definitions side by side for each week."""
@@ -72,3 +90,11 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export checked against the raw table, to find conversations that are unknown or out of date."""
     desk = HelpDesk(spark, data_dir)
     return check_export(exports.accepted(exports.load(desk, exports.CONVERSATIONS)), desk.conversations)
+
+
+@job
+def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster checked against who really works, since an unlisted agent's work is in no team figure."""
+    desk = HelpDesk(spark, data_dir)
+    conversations = current.conversations(desk.conversations, fields.assignee_id())
+    return check_roster(desk.roster, conversations, current.messages(desk.events, fields.author_id()))

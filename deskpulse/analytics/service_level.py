@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import fields, times
-from deskpulse.functions.columns import is_true
+from deskpulse.functions.columns import is_true, named
 from deskpulse.functions.fields import AGENT, BOT, CUSTOMER
 from deskpulse.functions.ratios import percent
 from deskpulse.operators import ordered
@@ -82,6 +82,41 @@ def sweep_targets(
     )
 
 
+def service_by_asking_hour(facts: DataFrame, targets: Targets = DEFAULTS) -> DataFrame:
+    """The team's service level per local weekday and hour of the first customer message."""
+    local = times.wall_time("first_user_at", targets.time_zone)
+    asked = facts.where(F.col("is_support") & F.col("first_user_at").isNotNull())
+    slots = asked.drop("hour_of_day").select("*", times.iso_weekday(local), times.hour_of_day(local))
+    keys = ["day_of_week_iso", "hour_of_day"]
+    misses = F.col("replied") - F.col("within_sla")
+    return summarize(slots, keys, default.counts(), default.timed_seconds()).select(
+        *keys,
+        "conversations",
+        "replied",
+        "within_sla",
+        percent("within_sla", "replied").alias("sla_pct"),
+        F.col("median").alias("median_frt_seconds"),
+        percent(misses, F.sum(misses).over(Window.partitionBy())).alias("share_of_misses_pct"),
+    )
+
+
+def progress_in_year(facts: DataFrame, targets: Targets = DEFAULTS) -> DataFrame:
+    """For each week, the team's counts and rates since its ISO year began, and whether they meet the goals."""
+    weeks = default.dated_team_facts(facts).groupBy("week_start").agg(*named(default.counts()))
+    year = F.date_part(F.lit("YEAROFWEEK"), "week_start")
+    so_far = Window.partitionBy(year).orderBy("week_start")
+    running = {name: F.sum(name).over(so_far) for name in default.COUNTS}
+    csat, sla = percent("positive", "rated"), percent("within_sla", "replied")
+    return weeks.select(year.alias("year"), "week_start", *named(running)).withColumns(
+        {
+            "positive_pct": csat,
+            "sla_pct": sla,
+            "meets_csat_goal": csat >= targets.csat_goal_pct,
+            "meets_sla_goal": sla >= targets.sla_goal_pct,
+        }
+    )
+
+
 def first_answer_waits(messages: DataFrame) -> DataFrame:
     """Per conversation in which a customer wrote, the seconds until a human and until anyone answered.
 
@@ -197,6 +232,18 @@ def sla_threshold_sweep(spark: SparkSession, data_dir: str, targets: Targets = D
     return sweep_targets(default.conversation_facts(spark, data_dir, targets), targets)
 
 
+@job
+def sla_by_asking_hour(spark: SparkSession, data_dir: str, targets: Targets = DEFAULTS) -> DataFrame:
+    """At which hours of the week customers wait longest, and where most missed targets come from."""
+    return service_by_asking_hour(default.conversation_facts(spark, data_dir, targets), targets)
+
+
+@job
+def year_to_date_goals(spark: SparkSession, data_dir: str, targets: Targets = DEFAULTS) -> DataFrame:
+    """Satisfaction and service level for the year so far, set against the goals instead of the week before."""
+    return progress_in_year(default.conversation_facts(spark, data_dir, targets), targets)
+
+
 @job
 def bot_inclusive_sla(spark: SparkSession, data_dir: str, targets: Targets = DEFAULTS) -> DataFrame:
     """The team's weekly service level with and without the bot's answer as a first response."""

@@ -1,13 +1,7 @@
--- uses: team_conversations
--- Paris is two hours ahead from 01:00 UTC on March's last Sunday to the same on October's, and otherwise one.
+-- uses: team_conversations, summer_time
 WITH clocks AS (
-    SELECT
-        make_date(year(created_at), 3, 31) AS march,
-        make_date(year(created_at), 10, 31) AS october,
-        created_at >= march - dayofweek(march)::INTEGER + INTERVAL 1 HOUR
-            AND created_at < october - dayofweek(october)::INTEGER + INTERVAL 1 HOUR AS is_summer,
-        created_at + to_hours(if(is_summer, 2, 1)) AS wall_time
-    FROM team_conversations
+    SELECT created_at + to_hours(if(starts_at IS NULL, 1, 2)) AS wall_time
+    FROM team_conversations LEFT JOIN summer_time ON created_at >= starts_at AND created_at < ends_at
     WHERE created_at IS NOT NULL
 )
 SELECT

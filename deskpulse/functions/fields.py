@@ -22,26 +22,34 @@ BOT = "bot"
 # Ratings that call for a review.
 LOW_RATINGS = (1, 2)
 
-# Nearly every author and assignee is written in this layout. Text that matches it is valid JSON without
-# escapes, so its members can be cut out directly, several times faster than by parsing. Other text is parsed.
-_PLAIN_AUTHOR = r'\A\{"id": "\w++", "type": "\w++"\}\z'
-_PLAIN_ASSIGNEE = r'\A\{"id": [1-9]\d*+, "type": "\w++"\}\z'
+# The layouts in which the loader writes most values of the busiest JSON columns. Text that matches is valid JSON
+# without escapes, so its members can be cut out directly, which is faster than parsing. All other text is parsed.
+_TAG = r'\{"type": "tag", "id": "\d++", "name": "[^"\\\x00-\x1f]*+"\}'
+_PLAIN_LAYOUTS = {
+    "author": r'\{"id": "\w++", "type": "\w++"\}',
+    "assignee": r'\{"id": [1-9]\d*+, "type": "\w++"\}',
+    "tags": rf"\[(?:{_TAG}(?:, {_TAG})*+)?\]",
+}
 
 
-def _piece(text: str, separator: str, number: int) -> Column:
-    return F.substring_index(F.substring_index(text, separator, number), separator, -1)
+def _read(column: str, cut_out: Column, parsed: Column) -> Column:
+    return F.when(F.col(column).rlike(rf"\A{_PLAIN_LAYOUTS[column]}\z"), cut_out).otherwise(parsed)
 
 
-def _integer_id(party: str, accept_bare: bool) -> Column:
-    member = F.when(F.col(party).contains("{"), json_text.integer_member(party, "id"))
-    return member.otherwise(F.col(party).try_cast("long")) if accept_bare else member
+def _quoted(column: str, number: int) -> Column:
+    """The content of a plain value's first, second, ... pair of quotes, where names of members count too."""
+    return F.substring_index(F.substring_index(column, '"', 2 * number), '"', -1)
+
+
+def _party_id(column: str, accept_bare: bool) -> Column:
+    member = F.when(F.col(column).contains("{"), json_text.integer_member(column, "id"))
+    return member.otherwise(F.col(column).try_cast("long")) if accept_bare else member
 
 
 def assignee_id(accept_bare: bool = False) -> Column:
     """The id of the agent or inbox holding a conversation; `accept_bare` also reads a lone integer."""
-    digits = F.substring_index(_piece("assignee", " ", 2), ",", 1)
-    plain = F.when(F.col("assignee").rlike(_PLAIN_ASSIGNEE), digits.try_cast("long"))
-    return plain.otherwise(_integer_id("assignee", accept_bare)).alias("assignee_id")
+    digits = F.substring_index(F.substring_index("assignee", ",", 1), " ", -1).try_cast("long")
+    return _read("assignee", digits, _party_id("assignee", accept_bare)).alias("assignee_id")
 
 
 def is_priority() -> Column:
@@ -71,7 +79,8 @@ def is_visible(name: Column) -> Column:
 
 def tag_names(keep_blank: bool = False) -> Column:
     """A conversation's non-empty tag names in order, untrimmed and with repeats; never null."""
-    names = json_text.string_members("tags", "name")
+    cut_out = F.regexp_extract_all("tags", F.lit('"name": "([^"]*+)"'), 1)
+    names = _read("tags", cut_out, json_text.string_members("tags", "name"))
     kept = F.filter(names, lambda name: name != "" if keep_blank else is_visible(name))
     return F.coalesce(kept, F.array()).alias("tag_names")
 
@@ -88,14 +97,12 @@ def topic() -> Column:
 
 def author_type() -> Column:
     """What kind of party wrote an event, with its case kept."""
-    plain = F.when(F.col("author").rlike(_PLAIN_AUTHOR), _piece("author", '"', 8))
-    return plain.otherwise(json_text.string_member("author", "type")).alias("author_type")
+    return _read("author", _quoted("author", 4), json_text.string_member("author", "type")).alias("author_type")
 
 
 def author_id() -> Column:
     """The id of an event's author, as text."""
-    plain = F.when(F.col("author").rlike(_PLAIN_AUTHOR), _piece("author", '"', 4))
-    return plain.otherwise(json_text.identifier_member("author", "id")).alias("author_id")
+    return _read("author", _quoted("author", 2), json_text.identifier_member("author", "id")).alias("author_id")
 
 
 def is_kind(*kinds: str) -> Column:
@@ -115,7 +122,7 @@ def sent_by(*author_types: str) -> Column:
 
 def target_id() -> Column:
     """The agent or inbox that an assignment hands the conversation to; null for other events."""
-    return F.when(is_kind(ASSIGNMENT), _integer_id("assigned_to", accept_bare=True)).alias("target_id")
+    return F.when(is_kind(ASSIGNMENT), _party_id("assigned_to", accept_bare=True)).alias("target_id")
 
 
 def has_attachments() -> Column:

@@ -9,6 +9,7 @@ from deskpulse.catalog import job
 from deskpulse.functions import fields, json_text, times
 from deskpulse.functions.columns import ColumnLike, as_column, is_true, or_zero
 from deskpulse.operators.joins import restrict
+from deskpulse.operators.parsing import with_parsed
 from deskpulse.plans import default
 from deskpulse.sources.schemas import DOCUMENTED_VALUES
 from deskpulse.sources.shared_folder import materialized
@@ -70,13 +71,13 @@ def find_failures(conversations: DataFrame, events: DataFrame) -> DataFrame:
     orphans = restrict(events, materialized(unknown.where(F.col("newest").isNull()).drop("newest")))
     findings = [
         _failing(
-            conversations,
+            with_parsed(conversations, fields.rating()),
             conversation_null_id=(F.col("id").isNull(), "id"),
             conversation_null_time=(F.col("created_at").isNull(), "created_at"),
             unknown_state=(_is_undocumented(F.col("state"), "state"), "state"),
             broken_rating_json=(_is_broken_json("conversation_rating"), "conversation_rating"),
             broken_tags_json=(_is_broken_json("tags"), "tags"),
-            rating_out_of_range=(~fields.rating().between(1, 5), "conversation_rating"),
+            rating_out_of_range=(~F.col("rating").between(1, 5), "conversation_rating"),
         ),
         _failing(
             events,

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import fields, times
-from deskpulse.functions.columns import or_zero
+from deskpulse.functions.columns import ColumnLike, or_zero
+from deskpulse.functions.ratios import percent
 from deskpulse.learning.forecast import hourly_arrivals
 from deskpulse.operators import ordered
+from deskpulse.operators.joins import lookup
 from deskpulse.plans import current
 from deskpulse.plans.opening_hours import with_business_clock
 from deskpulse.sources.tables import HelpDesk
@@ -19,20 +21,27 @@ SERVICE_GOAL = 0.8
 # The longest that an agent is taken to work on one message or action. The rest of a pause is idle time.
 ATTENTION_SECONDS = 5 * times.MINUTE
 
-# Work after this long belongs to later contacts, or to a runaway loop, not to the hour of arrival.
-CONTACT_SECONDS = times.WEEK
-
-# A slot's handling time leans on the overall mean until it has about this many handled conversations.
+# A slot's handling time leans on the overall mean until it has about this many handled contacts.
 HANDLING_PRIOR = 20
 
 
-def handling_times(events: DataFrame) -> DataFrame:
-    """Per conversation and hour, the `work_seconds` that agents spent: the time since a person last acted."""
-    by_people = events.where(F.col("author_type").isin(fields.CUSTOMER, fields.AGENT))
-    paced = current.in_event_order(by_people, before=ordered.previous("created_at"))
+def find_contacts(events: DataFrame) -> DataFrame:
+    """One row per stretch of a conversation up to a closure, with its start and the agents' `work_seconds`.
+
+    `contact` is 0 for a new conversation and counts its reopenings. The work for an agent's action is the time
+    since the step before it, up to `ATTENTION_SECONDS`; it is null if no agent took a step.
+    """
+    is_close = fields.is_kind(fields.CLOSE)
+    steps = current.in_event_order(
+        events.where(is_close | F.col("author_type").isin(fields.CUSTOMER, fields.AGENT)),
+        before=ordered.previous("created_at"),
+        contact=ordered.sum_before(is_close.cast("int")),
+    )
     effort = F.least(times.whole_seconds_between("before", "created_at"), F.lit(ATTENTION_SECONDS))
-    actions = paced.where(F.col("author_type") == fields.AGENT)
-    return actions.groupBy("conversation_id", times.hour_start()).agg(F.sum(effort).alias("work_seconds"))
+    return steps.groupBy("conversation_id", "contact").agg(
+        F.min("created_at").alias("started_at"),
+        F.sum(F.when(F.col("author_type") == fields.AGENT, effort)).alias("work_seconds"),
+    )
 
 
 def smallest_team(load: Column, target_in_handling_times: Column, goal: float) -> Column:
@@ -56,53 +65,59 @@ def smallest_team(load: Column, target_in_handling_times: Column, goal: float) -
     return F.aggregate(sizes, state(F.lit(1.0), F.lit(0).cast("long"), F.lit(0.0)), grow).dropFields("inverse")
 
 
-def plan_staff(
-    conversations: DataFrame,
-    events: DataFrame,
-    calendar: DataFrame,
-    targets: Targets = DEFAULTS,
-    goal: float = SERVICE_GOAL,
-) -> DataFrame:
-    """One row per local weekday and hour with its demand, the agents it needs and how much of it is open now."""
+def measure_demand(conversations: DataFrame, contacts: DataFrame, calendar: DataFrame, zone: str) -> DataFrame:
+    """Per local weekday and hour: how much of it is open, how often work arrives and how long that takes."""
 
-    def slot(time: str) -> list[Column]:
-        local = times.wall_time(time, targets.time_zone)
+    def slot(time: ColumnLike) -> list[Column]:
+        local = times.wall_time(time, zone)
         return [times.iso_weekday(local), times.hour_of_day(local)]
 
     hours = hourly_arrivals(conversations).withColumn("hour_end", F.col("hour_start") + times.seconds(times.HOUR))
-    demand = (
+    slots = (
         with_business_clock(hours, calendar, start="hour_start", end="hour_end")
         .groupBy(*slot("hour_start"))
         .agg(
             (F.avg(F.col("end.open_seconds") - F.col("start.open_seconds")) / times.HOUR).alias("open_share"),
             F.avg("actual").alias("arrivals_per_hour"),
+            F.count("*").alias("hours"),
         )
     )
+    is_reopening = F.col("contact") > 0
     work = (
-        handling_times(events)
-        .join(conversations, "conversation_id")
-        .where(F.col("hour_start") < F.col("created_at") + times.seconds(CONTACT_SECONDS))
-        .groupBy(*slot("created_at"))
-        .agg(F.sum("work_seconds").alias("work"), F.count_distinct("conversation_id").alias("handled"))
+        lookup(contacts, conversations, "conversation_id", how="inner")
+        .groupBy(*slot(F.when(is_reopening, F.col("started_at")).otherwise(F.col("created_at"))))
+        .agg(
+            F.count_if(is_reopening).alias("reopenings"),
+            F.count("work_seconds").alias("handled"),
+            F.sum("work_seconds").alias("work"),
+        )
+    )
+
+    all_slots = Window.partitionBy()
+    overall = F.try_divide(F.nullif(F.sum("work").over(all_slots), F.lit(0)), F.sum("handled").over(all_slots))
+    prior_work = F.coalesce(overall, F.lit(ATTENTION_SECONDS)) * HANDLING_PRIOR
+    demand = slots.join(work, ["day_of_week_iso", "hour_of_day"], "left").fillna(0)
+    return demand.select(
+        *slots.drop("hours").columns,
+        (F.col("reopenings") / F.col("hours")).alias("reopenings_per_hour"),
+        ((F.col("work") + prior_work) / (F.col("handled") + HANDLING_PRIOR)).alias("handling_seconds"),
     )
 
-    everything = Window.partitionBy()
-    overall = F.try_divide(F.nullif(F.sum("work").over(everything), F.lit(0)), F.sum("handled").over(everything))
-    prior = F.coalesce(overall, F.lit(ATTENTION_SECONDS)) * HANDLING_PRIOR
+
+def plan_staff(demand: DataFrame, targets: Targets = DEFAULTS, goal: float = SERVICE_GOAL) -> DataFrame:
+    """Add each slot's load, the agents that it needs, and the service level and occupancy to expect from them."""
     handling, load = F.col("handling_seconds"), F.col("load_erlangs")
-    slots = (
-        demand.join(work, ["day_of_week_iso", "hour_of_day"], "left")
-        .withColumn("handling_seconds", (or_zero("work") + prior) / (or_zero("handled") + HANDLING_PRIOR))
-        .withColumn("load_erlangs", F.col("arrivals_per_hour") * handling / times.HOUR)
+    contacts_per_second = (F.col("arrivals_per_hour") + F.col("reopenings_per_hour")) / times.HOUR
+    return (
+        demand.withColumn("load_erlangs", contacts_per_second * handling)
         .withColumn("team", F.when(load > 0, smallest_team(load, targets.sla_seconds / handling, goal)))
-    )
-    return slots.select(
-        *demand.columns,
-        handling,
-        load,
-        or_zero("team.agents").alias("agents_needed"),
-        (F.col("team.service_level") * 100).alias("expected_sla_pct"),
-        (load / F.col("team.agents") * 100).alias("occupancy_pct"),
+        .select(
+            *demand.columns,
+            load,
+            or_zero("team.agents").alias("agents_needed"),
+            (F.col("team.service_level") * 100).alias("expected_sla_pct"),
+            percent(load, "team.agents").alias("occupancy_pct"),
+        )
     )
 
 
@@ -110,5 +125,6 @@ def plan_staff(
 def staffing_plan(spark: SparkSession, data_dir: str, targets: Targets = DEFAULTS) -> DataFrame:
     """The agents needed in each local weekday and hour to answer four in five customers within the target."""
     desk = HelpDesk(spark, data_dir)
-    events = current.events(desk.events, fields.author_type())
-    return plan_staff(current.dated_team_conversations(desk), events, desk.calendar, targets)
+    contacts = find_contacts(current.events(desk.events, "part_group", fields.author_type()))
+    demand = measure_demand(current.dated_team_conversations(desk), contacts, desk.calendar, targets.time_zone)
+    return plan_staff(demand, targets)

@@ -5,11 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.catalog import job
 from deskpulse.functions.columns import is_true, named, or_zero
 from deskpulse.operators.joins import flag_team
 from deskpulse.sources.schemas import SCHEMAS
-from deskpulse.sources.tables import HelpDesk
 
 MAX_NAME_LENGTH = 100
 UPSERT, REMOVE = "upsert", "remove"
@@ -117,9 +115,3 @@ def plan_changes(roster: DataFrame, edits: DataFrame) -> DataFrame:
 def after_changes(changes: DataFrame) -> DataFrame:
     """The roster that `plan_changes` leads to."""
     return changes.where(F.col("change") != "removed").drop("change")
-
-
-@job
-def roster_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many roster rows lack an id or a name, repeat an id or have an overlong name."""
-    return count_violations(HelpDesk(spark, data_dir).roster)

@@ -13,7 +13,12 @@ from deskpulse.sources.shared_folder import new_run_folder
 Result = TypeVar("Result")
 
 _MARKER = "_SUCCESS"
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    "ignoreNullFields": False,
+    # Narrow tables compress so well that a row group of the usual size would be too much work for one task.
+    "parquet.block.row.count.limit": 250_000,
+}
 
 
 class Warehouse:

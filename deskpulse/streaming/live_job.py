@@ -23,6 +23,8 @@ from deskpulse.targets import DEFAULTS, Targets
 
 DELIVERIES = 3
 
+_THROUGH = "through-sequence-"
+
 
 class LiveJob(ABC):
     """A streaming query that keeps a result in `warehouse` up to date. Static tables come from `desk`."""
@@ -75,23 +77,24 @@ class LiveJob(ABC):
     def replay(self, deliveries: int = DELIVERIES) -> DataFrame:
         """Feed the stored raw tables through the query in the loader's order, and return the result.
 
-        Deliveries that have landed are not repeated, so a replay that was stopped can simply be run again.
+        Only rows beyond the last sequence number that has landed are delivered. Running it again therefore resumes
+        a replay that was stopped, or follows tables that have grown.
         """
-        spark = self.warehouse.spark
-        landing = Warehouse(spark, self.warehouse.path(f"{self.name}_landing"))
-        cut = [partial(_cut_by_sequence, self.desk.table(feed), deliveries) for feed in self.feeds]
-        for number, parts in enumerate(zip(*side_by_side(spark, *cut), strict=True)):
-            folder = f"delivery-{number}"
-            landing.replace_all(
-                {
-                    f"{feed}/{folder}": rows.select(*self.feeds[feed])
-                    for feed, rows in zip(self.feeds, parts, strict=True)
-                    if folder not in landing.finished_tables(feed)
-                }
-            )
+        landing = Warehouse(self.warehouse.spark, self.warehouse.path(f"{self.name}_landing"))
+        cuts = {feed: _even_cuts(self.desk.table(feed), deliveries) for feed in self.feeds}
+        for number in range(deliveries):
+            side_by_side(landing.spark, *(partial(self._land, landing, feed, cuts[feed][number]) for feed in cuts))
             self.start(self.read_feeds(landing.root)).awaitTermination()
         return self.result()
 
+    def _land(self, landing: Warehouse, feed: str, through: int) -> None:
+        landed = max((int(folder.removeprefix(_THROUGH)) for folder in landing.finished_tables(feed)), default=None)
+        if landed is None or landed < through:
+            sequence = F.col("_sdc_sequence")
+            is_due = sequence <= through if landed is None else sequence.between(landed + 1, through)
+            rows = self.desk.table(feed).where(is_due).select(*self.feeds[feed])
+            landing.replace(f"{feed}/{_THROUGH}{through}", rows)
+
     def _process(self, rows: DataFrame, batch: int) -> None:
         rows.persist()
         try:
@@ -100,8 +103,7 @@ class LiveJob(ABC):
             rows.unpersist()
 
 
-def _cut_by_sequence(raw: DataFrame, count: int) -> list[DataFrame]:
-    sequence = F.col("_sdc_sequence")
-    first, last = (bound or 0 for bound in raw.agg(F.min(sequence), F.max(sequence)).first())
-    starts = [first + (last + 1 - first) * step // count for step in range(count + 1)]
-    return [raw.where(sequence.between(start, end - 1)) for start, end in zip(starts, starts[1:], strict=False)]
+def _even_cuts(raw: DataFrame, count: int) -> list[int]:
+    """The last sequence numbers of `count` equally wide ranges that cover a raw table."""
+    first, last = (bound or 0 for bound in raw.agg(F.min("_sdc_sequence"), F.max("_sdc_sequence")).first())
+    return [first + (last - first) * step // count for step in range(1, count + 1)]

@@ -29,11 +29,11 @@ def party(party_id: object, kind: str = "admin") -> str:
 
 
 def rated(rating: object, remark: object = None) -> str:
-    return json.dumps({"rating": rating, "remark": remark})
+    return json.dumps({"rating": rating, "remark": remark, "created_at": 1735549200}, ensure_ascii=False)
 
 
 def tagged(*names: object) -> str:
-    return json.dumps([{"type": "tag", "name": name} for name in names])
+    return json.dumps([{"type": "tag", "id": "7", "name": name} for name in names])
 
 
 def csv_record(values: Sequence[object]) -> str:

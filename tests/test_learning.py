@@ -154,12 +154,22 @@ def test_staffing_plan(spark, tmp_path):
         rows.message(key, "user", start)
         rows.message(key, "admin", start + timedelta(hours=3))
         rows.event(key, "Close", start + timedelta(hours=3, minutes=1))
+    rows.message("0-0", "user", at(days=1))
+    rows.message("0-0", "admin", at(150, days=1))
     rows.opening(at(), at(1800))
 
     slots = staffing.staffing_plan(spark, rows.save(tmp_path)).collect()
-    level = 100 * erlang_service_level(3, 2.0, 300 / 360)
+    prior_work = staffing.HANDLING_PRIOR * (40 * 360 + 150) / 41
+    monday = (40 * 360 + prior_work) / (40 + staffing.HANDLING_PRIOR)
+    tuesday = (150 + prior_work) / (1 + staffing.HANDLING_PRIOR)
+
+    def plan(contacts_per_hour, seconds, agents):
+        load = contacts_per_hour * seconds / 3600
+        return seconds, load, agents, 100 * erlang_service_level(agents, load, 300 / seconds), 100 * load / agents
+
+    expected = [(1, 10, 0.25, 20.0, 0.0, *plan(20, monday, 3)), (2, 10, 0.0, 0.0, 0.5, *plan(0.5, tuesday, 1))]
     assert len(slots) == 168
-    assert_rows([slot for slot in slots if slot.agents_needed], [(1, 10, 0.25, 20.0, 360.0, 2.0, 3, level, 200 / 3)])
+    assert_rows([slot for slot in slots if slot.agents_needed], expected)
 
 
 def test_planted_themes_are_found_in_varied_wording(spark, tmp_path):

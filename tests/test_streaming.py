@@ -69,6 +69,14 @@ def test_order_of_arrival_and_redeliveries_do_not_matter(spark, awkward_dir, war
     side_by_side(spark, *(partial(check, *case) for case in JOBS if case[0] is not LowRatingAlerts))
 
 
+def test_a_replay_follows_tables_that_have_grown(spark, tmp_path, warehouse):
+    rows = Desk()
+    for key in "12":
+        rows.conversation(key, conversation_rating=rated(1))
+        alerts = LowRatingAlerts(HelpDesk(spark, rows.save(tmp_path / key)), warehouse).replay(deliveries=1)
+    assert_rows(alerts.select("conversation_id"), [("1",), ("2",)])
+
+
 def test_a_silent_conversation_breaches_and_a_late_answer_withdraws_it(after):
     asked, elsewhere, answered = Desk(), Desk(), Desk()
     asked.message("1", "user", at())
