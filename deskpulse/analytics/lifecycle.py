@@ -7,8 +7,8 @@ from deskpulse.catalog import job
 from deskpulse.functions import fields, times
 from deskpulse.functions.columns import is_true, or_zero
 from deskpulse.functions.fields import AGENT, CLOSE, CUSTOMER, MESSAGE
-from deskpulse.operators import ordered
-from deskpulse.operators.joins import flag_team, lookup
+from deskpulse.operators import ordered, series
+from deskpulse.operators.joins import flag_team
 from deskpulse.operators.quantiles import summarize
 from deskpulse.plans import current
 from deskpulse.sources.tables import HelpDesk
@@ -48,21 +48,25 @@ def state_events(raw: DataFrame) -> DataFrame:
     return events.where(F.col("is_close") | fields.sent_by(CUSTOMER)).drop("sender")
 
 
-def _with_previous_state(events: DataFrame) -> DataFrame:
-    return current.in_event_order(events, before=ordered.previous(F.struct("is_close", "created_at")))
+def _lives(conversations: DataFrame, events: DataFrame) -> DataFrame:
+    """Each conversation's creation and its state events from then on, with `opened_at` and the state before.
 
-
-def _since_creation(events: DataFrame, conversations: DataFrame) -> DataFrame:
-    """The events of these conversations that do not precede the creation, which is added as `opened_at`."""
-    creations = conversations.select("conversation_id", F.col("created_at").alias("opened_at"))
-    return lookup(events, creations, "conversation_id", how="inner").where(F.col("created_at") >= F.col("opened_at"))
+    The creation joins the events as a row of its own. It has no event id, so it comes first within its instant.
+    """
+    creations = conversations.select("conversation_id", "created_at", "agent_id", F.lit(False).alias("is_close"))
+    rows = events.unionByName(creations, allowMissingColumns=True).withColumn("is_creation", F.col("event_id").isNull())
+    creation_time = F.when(F.col("is_creation"), F.col("created_at"))
+    placed = current.in_event_order(
+        rows, opened_at=ordered.min_before(creation_time), was_closed=ordered.previous("is_close")
+    )
+    return placed.withColumn("opened_at", F.coalesce(creation_time, "opened_at")).dropna(subset=["opened_at"])
 
 
 def workload_with_reopenings(conversations: DataFrame, events: DataFrame) -> DataFrame:
     """Weekly creations, and reopenings: customer messages that directly follow a closure."""
     reopenings = (
-        _with_previous_state(events)
-        .where(F.col("before.is_close") & ~F.col("is_close"))
+        current.in_event_order(events, was_closed=ordered.previous("is_close"))
+        .where(F.col("was_closed") & ~F.col("is_close"))
         .groupBy("conversation_id", times.week_start())
         .count()
     )
@@ -83,24 +87,24 @@ def workload_with_reopenings(conversations: DataFrame, events: DataFrame) -> Dat
 
 def time_to_close(conversations: DataFrame, events: DataFrame) -> DataFrame:
     """Per creation week and agent, the time to the first closure and whether the customer came back."""
-    endings = (
-        _since_creation(events, conversations)
-        .groupBy("conversation_id")
+    resolutions = (
+        _lives(conversations, events)
+        .groupBy("conversation_id", "opened_at")
         .agg(
+            F.max("agent_id").alias("agent_id"),
             F.min(F.when(F.col("is_close"), F.col("created_at"))).alias("closed_at"),
             F.max(F.when(~F.col("is_close"), F.col("created_at"))).alias("last_asked_at"),
         )
+        .select("*", times.week_start("opened_at"))
     )
-    keys = ["week_start", "agent_id"]
     totals = {
         "conversations": F.count("*"),
         "resolved": F.count("closed_at"),
-        "stayed_closed": F.count_if(F.col("closed_at") == F.greatest("closed_at", "last_asked_at")),
+        "stayed_closed": F.count_if(F.col("last_asked_at") <= F.col("closed_at")),
     }
-    minutes = times.seconds_between("created_at", "closed_at") / times.MINUTE
-    resolutions = conversations.join(endings, "conversation_id", "left")
+    minutes = times.seconds_between("opened_at", "closed_at") / times.MINUTE
     quantiles = {"median_minutes": 0.5, "p90_minutes": 0.9}
-    return summarize(resolutions, keys, totals, minutes, quantiles, fine_grained=True)
+    return summarize(resolutions, ["week_start", "agent_id"], totals, minutes, quantiles, fine_grained=True)
 
 
 def backlog_by_day(conversations: DataFrame, events: DataFrame) -> DataFrame:
@@ -109,36 +113,24 @@ def backlog_by_day(conversations: DataFrame, events: DataFrame) -> DataFrame:
     Each opening counts +1 and each closing -1 on its date, and the dates are summed up in order. The work does
     not depend on how long conversations stay open.
     """
-    turns = _with_previous_state(events).where(F.col("is_close") | F.col("before.is_close"))
-    was_closed = is_true(F.col("before.is_close") & (F.col("before.created_at") >= F.col("opened_at")))
-    changes = _since_creation(turns, conversations).select(
-        times.day("created_at").alias("date"),
-        times.day("opened_at").alias("creation_date"),
-        F.lit(0).alias("created"),
-        (was_closed.cast("int") - F.col("is_close").cast("int")).alias("step"),
-    )
-    creations = conversations.select(times.day("created_at"), times.day("created_at"), F.lit(1), F.lit(1))
-
-    # A change reaches the count of old conversations on its own date, or else once the conversation is old.
-    old_from = F.greatest("date", F.date_add("creation_date", OLD_AFTER_DAYS + 1))
-    is_old = F.col("pos") == 1
+    is_creation, date = F.col("is_creation"), times.day("created_at")
+    step = F.when(is_creation, 1).otherwise(F.col("was_closed").cast("int") - F.col("is_close").cast("int"))
+    # A step reaches the count of old conversations on its own date, or else once the conversation is old.
+    old_from = F.greatest(date, F.date_add(times.day("opened_at"), OLD_AFTER_DAYS + 1))
+    entries = F.stack(F.lit(2), date, is_creation, step, F.lit(0), old_from, F.lit(False), F.lit(0), step)
     dates = (
-        changes.union(creations)
-        .select("created", "step", F.posexplode(F.array("date", old_from)).alias("pos", "date"))
+        _lives(conversations, events)
+        .select(entries.alias("date", "is_creation", "step", "old_step"))
         .groupBy("date")
-        .agg(
-            or_zero(F.sum(F.when(~is_old, F.col("created")))).alias("created"),
-            F.sum(F.when(~is_old, F.col("step"))).alias("step"),
-            F.sum(F.when(is_old, F.col("step"))).alias("old_step"),
-        )
+        .agg(F.count_if(is_creation).alias("created"), F.sum("step").alias("step"), F.sum("old_step").alias("old_step"))
     )
 
     in_order = Window.orderBy("date")
-    last_creation = F.max(F.when(F.col("created") > 0, F.col("date"))).over(Window.partitionBy())
+    last_creation = series.largest(F.when(F.col("created") > 0, F.col("date")))
     levels = dates.withColumns(
         {
             "open_at_end": F.sum("step").over(in_order),
-            "open_over_week": or_zero(F.sum("old_step").over(in_order)),
+            "open_over_week": F.sum("old_step").over(in_order),
             "holds_until": F.least(F.date_sub(F.lead("date").over(in_order), 1), last_creation),
         }
     )

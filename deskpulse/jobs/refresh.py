@@ -46,7 +46,7 @@ class IncrementalModel:
     def __init__(self, warehouse: Warehouse, name: str, roster: DataFrame, targets: Targets = DEFAULTS) -> None:
         self.roster = roster
         self.targets = targets
-        self.messages = BatchTable(warehouse, f"{name}_messages", _MESSAGE, ["event_id"])
+        self.messages = BatchTable(warehouse, f"{name}_messages", _MESSAGE, ["event_id", "conversation_id"])
         self.conversations = BatchTable(warehouse, f"{name}_conversations", _FACT, ["conversation_id"])
         self.agent_weeks = BatchTable(warehouse, f"{name}_agent_weeks", _AGENT_WEEK, ["week_start", "agent_id"])
 

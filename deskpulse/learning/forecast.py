@@ -98,7 +98,10 @@ def hourly_volume_forecast(
 
 @job
 def hourly_volume_outlook(spark: SparkSession, data_dir: str, targets: Targets = DEFAULTS) -> DataFrame:
-    """The team's expected arrivals in each hour of the two weeks after the newest one, for planning shifts."""
+    """The team's expected arrivals in each hour of the two weeks after the newest one, for planning shifts.
+
+    The newest week is usually still running, so the forecast does not learn from it.
+    """
     desk = HelpDesk(spark, data_dir)
-    hours = hourly_arrivals(current.dated_team_conversations(desk), HORIZON_WEEKS)
-    return predict(hours, desk.calendar, targets.time_zone).select("hour_start", "forecast")
+    hours = hourly_arrivals(current.dated_team_conversations(desk), HORIZON_WEEKS).where(F.col("weeks_back") != 0)
+    return predict(hours, desk.calendar, targets.time_zone, held_out_weeks=1).select("hour_start", "forecast")

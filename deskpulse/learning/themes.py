@@ -1,9 +1,9 @@
 """Recurring themes in customers' remarks, found without a list of keywords or stop words.
 
-One remark often makes several points, so remarks are cut into clauses, and a remark has the themes of its
-clauses. Clauses are vectors of their words, in which words that turn up in many different clauses weigh less.
-They are clustered by spherical k-means, written as joins so that the vocabulary needs no limit. It starts from the
-most frequent clauses rather than from random ones, so the same remarks always give the same themes.
+One remark often makes several points, so remarks are cut into clauses, and a remark has the themes of its clauses.
+A clause is a vector of its words, in which words that turn up in many different clauses weigh less. Clauses are
+clustered by spherical k-means, written as joins so that the vocabulary needs no limit. It starts from frequent
+clauses rather than from random ones, so the same remarks always give the same themes.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,81 +18,98 @@ from deskpulse.sources.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 
 THEMES = 40
-REFINEMENTS = 3
 OTHER = "(other)"
 
-# A theme is described by its heaviest words, so all themes together have at most THEMES times this many rows.
-WORDS_PER_THEME = 50
+_REFINEMENTS = 3
+_CANDIDATES_PER_THEME = 5
 
-# A clause whose cosine with every theme is below this belongs to none.
-MIN_SIMILARITY = 0.3
+# A theme is described by its heaviest words, which gives the themes a fixed size that is safe to broadcast.
+_WORDS_PER_THEME = 50
 
-_CLAUSE_END = r"[,.;:!?…()\r\n]+"
+# Cosines from which a clause belongs to a theme, and from which it is too alike to start a theme of its own.
+_BELONGS = 0.3
+_ALIKE = 0.5
+
+_CLAUSE = r"[^\s,.;:!?…()][^,.;:!?…()\r\n]*+"
 
 
 def split_clauses(conversations: DataFrame) -> DataFrame:
-    """One row per conversation and different clause of its whole remark, as the clause's words in order."""
-    clauses = F.transform(
-        F.split("text", _CLAUSE_END), lambda clause: F.array_join(words.distinct_terms(clause), " ")
+    """One row per conversation and different `wording` in its whole remark. `clause` is only its words."""
+    wordings = F.array_distinct(F.regexp_extract_all("text", F.lit(_CLAUSE), 0))
+    return (
+        conversations.where(F.col("remark") != "")
+        .withColumn("text", words.folded("remark"))
+        .select("conversation_id", "week_start", "rating", F.explode(wordings).alias("wording"))
+        .withColumn("clause", F.array_join(words.distinct_terms("wording"), " "))
+        .where(F.col("clause") != "")
     )
-    remarks = conversations.where(F.col("remark") != "").withColumn("text", words.folded("remark"))
-    clause = F.explode(F.array_distinct(F.array_remove(clauses, ""))).alias("clause")
-    return remarks.select("conversation_id", "week_start", "rating", clause)
 
 
 def vectorize(clauses: DataFrame) -> DataFrame:
-    """Each different clause with its number of `mentions` and its unit `vector`, an array of word and weight."""
-    distinct = clauses.groupBy("clause").agg(F.count("*").alias("mentions"))
-    uses = distinct.withColumn("word", F.explode(F.split("clause", " ")))
-    rarity = F.log1p(distinct.agg(F.count("*")).scalar() / F.col("count"))
-    weights = uses.groupBy("word").count().select("word", rarity.alias("weight"))
-    return _unit_vectors(lookup(uses, weights, "word"), "clause", "mentions")
+    """Each different clause with its `mentions`, its shortest `wording` and its unit `vector` of weighted words."""
+    shortest = F.trim(F.min_by("wording", F.struct(F.length("wording"), "wording")))
+    distinct = materialized(clauses.groupBy("clause").agg(F.count("*").alias("mentions"), shortest.alias("wording")))
+    uses = distinct.select(F.sha1("clause").alias("clause_id"), F.explode(F.split("clause", " ")).alias("word"))
+    weights = uses.groupBy("word").agg(F.log1p(distinct.count() / F.count("*")).alias("weight"))
+    vectors = _unit_vectors(lookup(uses, weights, "word"), "clause_id")
+    return distinct.join(vectors, F.sha1("clause") == F.col("clause_id"))
 
 
-def _unit_vectors(entries: DataFrame, *keys: str) -> DataFrame:
-    vectors = entries.groupBy(*keys).agg(
+def _unit_vectors(entries: DataFrame, key: str) -> DataFrame:
+    vectors = entries.groupBy(key).agg(
         F.collect_list(F.struct("word", "weight")).alias("vector"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
     )
     scaled = F.transform("vector", lambda entry: entry.withField("weight", entry["weight"] / F.col("length")))
-    return vectors.select(*keys, scaled.alias("vector"))
-
+    return vectors.select(key, scaled.alias("vector"))
 
-def _assign(vectors: DataFrame, themes: DataFrame) -> DataFrame:
-    """The clauses that are close enough to a theme, with the closest one."""
-    centres = themes.select("theme_id", F.inline("vector").alias("word", "theme_weight"))
-    # Rounding lets ties fall the same way in whatever order the terms were added.
-    similarity = F.round(F.sum(F.col("weight") * F.col("theme_weight")), 9)
-    closest = (
-        vectors.select("clause", F.inline("vector"))
-        .join(F.broadcast(centres), "word")
-        .groupBy("clause", "theme_id")
-        .agg(similarity.alias("similarity"))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
-        .groupBy("clause")
-        .agg(F.min_by("theme_id", F.struct(-F.col("similarity"), "theme_id")).alias("theme_id"))
-    )
-    return vectors.join(closest, "clause")
 
+def _similarities(vectors: DataFrame, members: DataFrame) -> DataFrame:
+    """The cosine of each clause with the centre of each theme that shares a word with it.
 
-def _centres(members: DataFrame) -> DataFrame:
-    sums = (
+    Sums are rounded, so that ties fall the same way in whatever order their terms were added.
+    """
+    # Spark applies a limit on row_number before the shuffle, so no task sees all words of a theme.
+    place = F.row_number().over(Window.partitionBy("theme_id").orderBy(F.desc("weight"), "word"))
+    heaviest = (
         members.select("theme_id", "mentions", F.inline("vector"))
         .groupBy("theme_id", "word")
-        .agg(F.round(F.sum(F.col("mentions") * F.col("weight")), 9).alias("weight"))
+        .agg(F.round(F.sum(F.col("mentions") * F.col("weight")), 6).alias("weight"))
+        .withColumn("place", place)
+        .where(F.col("place") <= _WORDS_PER_THEME)
     )
-    # Spark applies a limit on row_number before the shuffle, so no task sees all words of a theme.
-    place = F.row_number().over(Window.partitionBy("theme_id").orderBy(F.desc("weight"), "word"))
-    heaviest = sums.withColumn("place", place).where(F.col("place") <= WORDS_PER_THEME)
-    return materialized(_unit_vectors(heaviest, "theme_id"))
+    centres = _unit_vectors(heaviest, "theme_id").select("theme_id", F.inline("vector").alias("word", "centre"))
+    return (
+        vectors.select("clause_id", F.inline("vector"))
+        .join(F.broadcast(centres), "word")
+        .groupBy("clause_id", "theme_id")
+        .agg(F.round(F.sum(F.col("weight") * F.col("centre")), 6).alias("similarity"))
+    )
+
+
+def _most_mentioned(vectors: DataFrame, limit: int) -> DataFrame:
+    order = [F.desc("mentions"), "wording"]
+    return vectors.orderBy(*order).limit(limit).withColumn("theme_id", series.position(*order))
+
+
+def _first_members(vectors: DataFrame, themes: int) -> DataFrame:
+    """One clause per theme: the most mentioned ones that resemble no clause mentioned more."""
+    candidates = materialized(_most_mentioned(vectors.where(F.col("mentions") > 1), _CANDIDATES_PER_THEME * themes))
+    alike = _similarities(candidates, candidates).where(F.col("similarity") >= _ALIKE)
+    first_alike = alike.groupBy("clause_id").agg(F.min("theme_id").alias("theme_id"))
+    return _most_mentioned(candidates.join(first_alike, ["clause_id", "theme_id"]), themes)
 
 
-def cluster(vectors: DataFrame, themes: int = THEMES, refinements: int = REFINEMENTS) -> DataFrame:
+def cluster(vectors: DataFrame, themes: int = THEMES) -> DataFrame:
     """The clauses that belong to one of at most `themes` themes, with its `theme_id`."""
-    order = [F.desc("mentions"), "clause"]
-    recurring = vectors.where(F.col("mentions") > 1).orderBy(*order).limit(themes)
-    members = recurring.withColumn("theme_id", series.position(*order))
-    for _ in range(refinements):
-        members = _assign(vectors, _centres(members))
+    members = _first_members(vectors, themes)
+    for _ in range(_REFINEMENTS):
+        closest = (
+            _similarities(vectors, members)
+            .where(F.col("similarity") >= _BELONGS)
+            .groupBy("clause_id")
+            .agg(F.min_by("theme_id", F.struct(-F.col("similarity"), "theme_id")).alias("theme_id"))
+        )
+        members = materialized(vectors.join(closest, "clause_id"))
     return members
 
 
@@ -102,8 +119,8 @@ def weekly_themes(conversations: DataFrame, themes: int = THEMES) -> DataFrame:
     A theme is named after its most frequent clause. Clauses that fit no theme are reported together as theme 0.
     """
     clauses = materialized(split_clauses(conversations))
-    members = materialized(cluster(materialized(vectorize(clauses)), themes).drop("vector"))
-    names = members.groupBy("theme_id").agg(F.min_by("clause", F.struct(-F.col("mentions"), "clause")).alias("theme"))
+    members = cluster(materialized(vectorize(clauses)), themes)
+    names = members.groupBy("theme_id").agg(F.min_by("wording", F.struct(-F.col("mentions"), "wording")).alias("theme"))
     weeks = (
         lookup(clauses, members.select("clause", "theme_id"), "clause")
         .select("week_start", "theme_id", "conversation_id", "rating")

@@ -1,8 +1,8 @@
 """Appends and upserts on plain Parquet, for jobs that must survive being stopped at any moment.
 
-A batch writes only the rows that it changes, to a folder named after its number, and reads only what earlier
-batches left. Running it again therefore replaces its own output with the same rows. A folder counts once Spark
-has marked it as finished. Nothing else is ever removed; `superseded` lists what may be cleaned up.
+A batch writes only the rows that it changes, to a folder named after its number, and builds only on what earlier
+batches left. Running it again therefore replaces its own output with the same rows. A folder counts once Spark has
+marked it as finished. Nothing else is ever removed; `superseded` lists what may be cleaned up.
 """
 
 from collections.abc import Sequence
@@ -17,77 +17,94 @@ from deskpulse.sources.warehouse import Warehouse
 
 DELETED = "_deleted"
 _BATCH = "_batch"
-_CHANGES, _FULL = "changes", "full"
+
+# The first and the last batch whose changes a folder holds.
+_Span = tuple[int, int]
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A stored table that numbered batches change.
+    """A stored table that batches, numbered from 0, change.
 
     Attributes:
         schema: The columns, as DDL.
         keys: A row replaces earlier rows with the same keys. Without keys, batches only append.
-        fold_every: After this many batches the rows are written out in full and in order, which keeps reads cheap.
+        fold_size: This many folders are folded into one sorted folder, and so are as many of those in turn. Both
+            the folders to read and the rewrites of a row then grow only with the logarithm of the batches.
     """
 
     warehouse: Warehouse
     name: str
     schema: str
     keys: Sequence[str] = ()
-    fold_every: int = 32
+    fold_size: int = 16
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return the stored copy.
 
         A row whose optional `DELETED` flag is set removes its key, unless the batch also writes that key.
         """
-        if sum(folder.startswith(_CHANGES) for folder in self._folders(batch - 1)) >= self.fold_every:
-            content = self.read(batch - 1)
-            self.replace(batch - 1, content.orderBy(*(self.keys or content.columns)))
-        return self._store(_CHANGES, batch, rows)
+        self._fold_before(batch)
+        return self._store((batch, batch), rows)
 
     def replace(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the table's whole content as of a batch and return the stored copy."""
-        return self._store(_FULL, batch, rows)
+        return self._store((0, batch), rows)
 
     def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The content after batch `through`, or after the newest one.
 
-        `among` is a frame of one column; only rows with one of its values are read and merged. If that column is
-        no key, a batch that changes a row's value in it must also delete the old row.
+        `among` is a frame of one column, a key if the table has any. Only rows with one of its values are read.
         """
-        paths = [self._path(folder) for folder in self._folders(through)]
-        reader = self.warehouse.spark.read.schema(f"{self.schema}, {DELETED} boolean, {_BATCH} long")
-        stored = reader.parquet(*paths) if paths else reader.parquet().limit(0)
-        columns = stored.columns[:-2]
-        if paths and among is not None:
-            stored = restrict(stored, among)
-        is_live = ~F.col(DELETED)
-        if not self.keys or len(paths) <= 1:
-            return stored.where(is_live).select(columns)
-        values = [name for name in columns if name not in self.keys]
-        return latest(stored, self.keys, values, order=F.struct(_BATCH, is_live), keep=is_live).select(columns)
+        return self._changes(self._spans(through), among).where(~F.col(DELETED)).drop(DELETED)
 
     def superseded(self) -> list[str]:
         """The folders that neither reading nor repeating the newest batch needs any more."""
         finished = self._finished()
-        newest = max(finished.values(), default=0)
-        needed = {*self._folders(newest), *self._folders(newest - 1)}
-        return sorted(self._path(folder) for folder in finished if folder not in needed)
+        newest = max((last for _, last in finished), default=0)
+        needed = {*self._spans(newest), *self._spans(newest - 1)}
+        return [self.warehouse.path(self._folder(span)) for span in sorted(set(finished) - needed)]
 
-    def _store(self, kind: str, batch: int, rows: DataFrame) -> DataFrame:
+    def _changes(self, spans: Sequence[_Span], among: DataFrame | None = None) -> DataFrame:
+        """What some folders change together, with deletions still as rows."""
+        reader = self.warehouse.spark.read.schema(f"{self.schema}, {DELETED} boolean, {_BATCH} long")
+        if not spans:
+            return reader.parquet().limit(0).drop(_BATCH)
+        stored = reader.parquet(*(self.warehouse.path(self._folder(span)) for span in spans))
+        if among is not None:
+            stored = restrict(stored, among)
+        columns = [name for name in stored.columns if name != _BATCH]
+        if self.keys and len(spans) > 1:
+            values = [name for name in columns if name not in self.keys]
+            stored = latest(stored, self.keys, values, order=F.struct(_BATCH, ~F.col(DELETED)))
+        return stored.select(columns)
+
+    def _fold_before(self, batch: int) -> None:
+        length = 1
+        while batch > 0 and batch % (length * self.fold_size) == 0:
+            length *= self.fold_size
+        spans = [span for span in self._spans(batch - 1) if span[0] >= batch - length] if length > 1 else []
+        if len(spans) > 1:
+            changes = self._changes(spans)
+            kept = changes.where(~F.col(DELETED)) if length == batch else changes
+            self._store((batch - length, batch - 1), kept.orderBy(*(self.keys or kept.columns)))
+
+    def _store(self, span: _Span, rows: DataFrame) -> DataFrame:
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        numbered = flagged.withColumn(_BATCH, F.lit(batch).cast("long"))
-        return self.warehouse.replace(f"{self.name}/{kind}-{batch}", numbered).drop(_BATCH)
-
-    def _path(self, folder: str) -> str:
-        return self.warehouse.path(f"{self.name}/{folder}")
-
-    def _finished(self) -> dict[str, int]:
-        return {folder: int(folder.partition("-")[2]) for folder in self.warehouse.finished_tables(self.name)}
-
-    def _folders(self, through: int | None) -> list[str]:
-        """The newest full copy up to a batch, and the changes after it."""
-        batches = {folder: batch for folder, batch in self._finished().items() if through is None or batch <= through}
-        start = max((batch for folder, batch in batches.items() if folder.startswith(_FULL)), default=-1)
-        return [folder for folder, batch in batches.items() if batch > start or folder == f"{_FULL}-{start}"]
+        numbered = flagged.withColumn(_BATCH, F.lit(span[1]).cast("long"))
+        return self.warehouse.replace(self._folder(span), numbered).drop(_BATCH)
+
+    def _folder(self, span: _Span) -> str:
+        return f"{self.name}/batches-{span[0]}-{span[1]}"
+
+    def _finished(self) -> list[_Span]:
+        names = (folder.split("-") for folder in self.warehouse.finished_tables(self.name))
+        return [(int(first), int(last)) for _, first, last in names]
+
+    def _spans(self, through: int | None) -> list[_Span]:
+        """The fewest folders that hold all batches up to one, newest first."""
+        chosen: list[_Span] = []
+        for first, last in sorted(self._finished(), key=lambda span: (-span[1], span[0])):
+            if (through is None or last <= through) and (not chosen or last < chosen[-1][0]):
+                chosen.append((first, last))
+        return chosen

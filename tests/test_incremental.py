@@ -14,7 +14,7 @@ def test_upsert_resumes_and_ignores_repeated_increments(spark, awkward_dir, ware
     raw, store = HelpDesk(spark, awkward_dir).conversations, ConversationStore(warehouse)
     expected = defined("conversations_upsert", awkward_dir).fetchall()
 
-    with stopping_at("increments/changes-2"):
+    with stopping_at("increments/batches-2-2"):
         conversations_upsert(spark, awkward_dir, warehouse.root, increments=7)
     assert store.ledger.last().number == 1
     for _ in range(2):
@@ -26,7 +26,7 @@ def test_upsert_resumes_and_ignores_repeated_increments(spark, awkward_dir, ware
     assert_rows(store.read(), expected)
 
 
-@pytest.mark.parametrize("stop", ["conversations/changes-1", "increments/changes-1"])
+@pytest.mark.parametrize("stop", ["conversations/batches-1-1", "increments/batches-1-1"])
 def test_refresh_resumes_and_repeats(spark, awkward_dir, warehouse, stop):
     expected = defined("weekly_marts_incremental_refresh", awkward_dir).fetchall()
     with stopping_at(stop):
@@ -56,7 +56,7 @@ def test_a_batch_rewrites_only_what_it_touches(spark, tmp_path, warehouse):
         model.agent_weeks.read().select("week_start", "conversations", "replied", "within_sla"),
         [(weeks[0], 1, 0, 0), (weeks[3], 1, 0, 0), (weeks[4], 2, 1, 1)],
     )
-    assert {row.week_start for row in warehouse.read("model_agent_weeks/changes-1").collect()} == set(weeks[1:])
+    assert {row.week_start for row in warehouse.read("model_agent_weeks/batches-1-1").collect()} == set(weeks[1:])
 
 
 def test_messages_can_leave_a_conversation_before_it_arrives(spark, tmp_path, warehouse):

@@ -173,12 +173,12 @@ def test_staffing_plan(spark, tmp_path):
 
 
 def test_planted_themes_are_found_in_varied_wording(spark, tmp_path):
-    # Made-up remarks: a complaint or a praise, mostly with one more word, and one with both after a long preamble.
+    # Made-up remarks: a complaint or a praise, some with one more word, and one with both after a long preamble.
     chance, rows = random.Random(5), Desk()
     phrases = {"attente trop longue": 1, "réponse claire précise": 5}
     for number in range(120):
         phrase, rating = list(phrases.items())[number % 2]
-        extra = "".join(chance.choices("bcdfgh", k=8)) if number % 3 else ""
+        extra = chance.choice(["", "", "", "vraiment", "".join(chance.choices("bcdfgh", k=8))])
         remark = f"{phrase.upper() if number % 5 else phrase} {extra}!"
         rows.conversation(str(number), conversation_rating=rated(rating, remark))
     both = "bla, " * 5000 + ". ".join(phrases)

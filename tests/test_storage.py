@@ -37,9 +37,9 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("fold_every", [2, 32])
-def test_batches_upsert_and_delete(spark, warehouse, fold_every):
-    table = BatchTable(warehouse, "things", COLUMNS, ["key"], fold_every)
+@pytest.mark.parametrize("fold_size", [2, 16])
+def test_batches_upsert_and_delete(spark, warehouse, fold_size):
+    table = BatchTable(warehouse, "things", COLUMNS, ["key"], fold_size)
     assert_rows(table.read(), [])
     table.write(0, changes(spark, ("a", 1, False), ("b", 1, False), (None, 1, False)))
     table.write(1, changes(spark, ("a", None, False), ("b", 1, True)))
@@ -50,13 +50,21 @@ def test_batches_upsert_and_delete(spark, warehouse, fold_every):
     assert_rows(table.read(), [("a", None), ("b", 4), (None, 3)])
     assert_rows(table.read(1), [("a", None), (None, 1)])
     assert_rows(table.read(among=spark.createDataFrame([(None,), ("b",)], "key string")), [("b", 4), (None, 3)])
-    superseded = [Path(folder).name for folder in table.superseded()]
-    assert superseded == (["changes-0", "changes-1"] if fold_every == 2 else [])
+
+
+def test_folding_keeps_the_deletions_of_older_rows(spark, warehouse):
+    table = BatchTable(warehouse, "things", COLUMNS, ["key"], fold_size=2)
+    for batch in range(7):
+        table.write(batch, changes(spark, (str(batch), batch, False), (str(batch - 3), 0, True)))
+
+    assert_rows(table.read(), [("4", 4), ("5", 5), ("6", 6)])
+    needed = set(warehouse.finished_tables("things")) - {Path(folder).name for folder in table.superseded()}
+    assert needed == {"batches-0-3", "batches-4-5", "batches-6-6"}
 
 
 def test_batches_without_keys_append(spark, warehouse):
-    table = BatchTable(warehouse, "log", COLUMNS, fold_every=2)
-    for batch in range(3):
+    table = BatchTable(warehouse, "log", COLUMNS, fold_size=2)
+    for batch in (0, 1, 2, 2):
         table.write(batch, changes(spark, ("a", 1, False)).drop(DELETED))
     assert_rows(table.read(), [("a", 1)] * 3)
 
@@ -65,5 +73,5 @@ def test_an_unfinished_batch_is_invisible(spark, warehouse):
     table = BatchTable(warehouse, "things", COLUMNS, ["key"])
     table.write(0, changes(spark, ("a", 1, False)))
     unmarked = changes(spark, ("b", 2, False)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(warehouse.path("things/changes-1"))
+    unmarked.parquet(warehouse.path("things/batches-1-1"))
     assert_rows(table.read(), [("a", 1)])

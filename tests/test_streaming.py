@@ -50,7 +50,7 @@ def after(spark, tmp_path_factory, warehouse):
 @pytest.mark.parametrize(("job_type", "definition", "last_table"), JOBS)
 def test_resuming_after_a_stop_within_a_batch(spark, awkward_dir, warehouse, job_type, definition, last_table):
     desk = HelpDesk(spark, awkward_dir)
-    with stopping_at(f"{last_table}/changes-1"):
+    with stopping_at(f"{last_table}/batches-1-1"):
         job_type(desk, warehouse).replay()
     assert_rows(job_type(desk, warehouse).replay(), defined(definition, awkward_dir).fetchall())
 
@@ -116,4 +116,4 @@ def test_a_low_rating_alerts_once(after, warehouse):
 
     for rows in (first, second):
         assert_rows(after(LowRatingAlerts, rows), [("1", 101, "Agent A", 2, "slow", at(1))])
-    assert warehouse.read("live_low_ratings_alerts/changes-1").isEmpty()
+    assert warehouse.read("live_low_ratings_alerts/batches-1-1").isEmpty()
