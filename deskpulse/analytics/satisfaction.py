@@ -17,14 +17,14 @@ Z_95 = 1.96
 RESPONSE_BANDS = {"within_5m": 300, "within_15m": 900, "within_1h": 3600, "within_8h": 28800}
 
 
-def list_low_ratings(conversations: DataFrame, events: DataFrame) -> DataFrame:
-    """The conversations rated one or two stars, with how much each side wrote and how often they moved."""
+def prepare_for_review(conversations: DataFrame, events: DataFrame) -> DataFrame:
+    """Rated conversations with how much each side wrote and how often they changed hands."""
     counts = {
         "customer_messages": F.count_if(fields.sent_by(fields.CUSTOMER)),
         "agent_messages": F.count_if(fields.sent_by(fields.AGENT)),
         "assignments": F.count_if(fields.is_kind(fields.ASSIGNMENT)),
     }
-    low = conversations.where(F.col("rating").isin(*fields.LOW_RATINGS)).select(
+    listed = conversations.select(
         "conversation_id",
         times.week_start(),
         "agent_id",
@@ -34,7 +34,7 @@ def list_low_ratings(conversations: DataFrame, events: DataFrame) -> DataFrame:
         "tag_names",
     )
     activity = events.groupBy("conversation_id").agg(*named(counts))
-    return low.join(activity, "conversation_id", "left").fillna(0, list(counts))
+    return listed.join(activity, "conversation_id", "left").fillna(0, list(counts))
 
 
 def wilson_interval(successes: Column, trials: Column, z: float = Z_95) -> tuple[Column, Column]:
@@ -109,8 +109,9 @@ def rate_terms(conversations: DataFrame, targets: Targets = DEFAULTS) -> DataFra
 def low_rating_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team's one- and two-star conversations with remark, topics, agent and how the exchange went."""
     desk = HelpDesk(spark, data_dir)
-    conversations = current.team_conversations(desk, "created_at", fields.rating(), fields.remark(), fields.tag_set())
-    return list_low_ratings(conversations, current.events(desk.events, "part_group", fields.sender()))
+    columns = ["created_at", fields.rating(), fields.remark(), fields.tag_set()]
+    low = current.team_conversations(desk, *columns, keep=fields.rating().isin(*fields.LOW_RATINGS))
+    return prepare_for_review(low, current.events(desk.events, "part_group", fields.sender()))
 
 
 @job

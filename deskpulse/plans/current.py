@@ -28,9 +28,9 @@ def dated_conversations(raw: DataFrame, *columns: ColumnLike) -> DataFrame:
     return dated.select("*", times.week_start())
 
 
-def team_conversations(desk: HelpDesk, *columns: ColumnLike) -> DataFrame:
+def team_conversations(desk: HelpDesk, *columns: ColumnLike, keep: Column | None = None) -> DataFrame:
     """The current conversations that a roster agent holds, with `agent_id` and `agent_name`."""
-    return with_agent(conversations(desk.conversations, fields.assignee_id(), *columns), desk.roster)
+    return with_agent(conversations(desk.conversations, fields.assignee_id(), *columns, keep=keep), desk.roster)
 
 
 def dated_team_conversations(desk: HelpDesk, *columns: ColumnLike) -> DataFrame:
