@@ -1,16 +1,14 @@
 """Keeping the default model's facts and weekly counts up to date without rebuilding them."""
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
-from deskpulse.functions import fields
 from deskpulse.functions.columns import named, or_zero
 from deskpulse.jobs.increments import Increment, Ledger, batch_range
-from deskpulse.operators.versions import latest, load_order
+from deskpulse.operators.versions import load_order
 from deskpulse.plans import default
 from deskpulse.sources.batch_table import DELETED, BatchTable
 from deskpulse.sources.shared_folder import materialized
@@ -52,18 +50,10 @@ class IncrementalModel:
 
     def apply(self, batch: int, raw_conversations: DataFrame, raw_events: DataFrame) -> None:
         """Apply new rows of both raw tables. After a failure, call it again with the same batch number."""
-        changes = self.messages.write(batch, self._message_changes(batch, raw_events))
-        changes = changes.where(F.col("conversation_id").isNotNull())
-        touched = changes.select("conversation_id").union(raw_conversations.select("id"))
-        old_facts = materialized(self.conversations.read(batch - 1, touched))
-
-        arrived = default.stage_conversations(raw_conversations, load_order())
-        versions = arrived.union(old_facts.select(arrived.columns))
-        staged = latest(versions, ["conversation_id"], arrived.columns[1:], order="version")
-        joined = staged.join(self._first_messages(batch, old_facts, changes), "conversation_id", "full")
-        new_facts = self.conversations.write(batch, default.derive_facts(joined, self.roster, self.targets))
-
-        self.agent_weeks.write(batch, self._count_changes(batch, old_facts, new_facts.drop(DELETED)))
+        messages = self.messages.write(batch, self._message_changes(batch, raw_events))
+        touched = materialized(self._touched(batch, raw_conversations, messages.dropna(subset=["conversation_id"])))
+        facts = self.conversations.write(batch, self._new_facts(batch, touched))
+        self.agent_weeks.write(batch, self._count_changes(batch, touched.select("old.*"), facts.drop(DELETED)))
 
     def facts(self) -> DataFrame:
         """The facts of all conversations that have arrived."""
@@ -71,8 +61,8 @@ class IncrementalModel:
 
     def _message_changes(self, batch: int, raw: DataFrame) -> DataFrame:
         """The new and newer messages. A correction comes with what it replaces, flagged as deleted."""
-        known = self.messages.read(batch - 1, raw.select(F.col("id").alias("event_id")))
-        arrived = default.stage_messages(raw, load_order())
+        known = self.messages.versions(batch - 1, raw.select(F.col("id").alias("event_id")))
+        arrived = default.human_messages(raw).select("event_id", *_EVIDENCE, load_order())
         versions = known.withColumn(DELETED, F.lit(True)).unionByName(arrived.withColumn(DELETED, F.lit(False)))
         message = F.struct("version", DELETED, F.struct(*_EVIDENCE).alias("evidence"))
         winner, stored = F.col("winner"), F.col("stored")
@@ -85,22 +75,42 @@ class IncrementalModel:
             .select("event_id", "evidence.*", "version", DELETED)
         )
 
-    def _first_messages(self, batch: int, old_facts: DataFrame, changes: DataFrame) -> DataFrame:
-        """The touched conversations' first times: the stored ones, unless a changed message is earlier.
+    def _touched(self, batch: int, raw: DataFrame, messages: DataFrame) -> DataFrame:
+        """Per touched conversation: its `old` fact, its `latest` version, and the first times `gained` and `lost`."""
+        arrived = raw.select(F.col("id").alias("conversation_id"), *default.staged_columns(load_order()))
+        ids = arrived.select("conversation_id").union(messages.select("conversation_id"))
+        stored = self.conversations.read(batch - 1, ids).select(*arrived.columns, F.struct("*").alias("old"))
+        conversations = (
+            stored.unionByName(arrived, allowMissingColumns=True)
+            .groupBy("conversation_id")
+            .agg(F.max("old").alias("old"), F.max_by(F.struct(*arrived.columns[1:]), "version").alias("latest"))
+        )
+
+        def first_times(condition: Column) -> Column:
+            return F.struct(*named(default.first_times(F.when(condition, F.col("created_at")))))
+
+        changed_times = messages.groupBy("conversation_id").agg(
+            first_times(~F.col(DELETED)).alias("gained"), first_times(F.col(DELETED)).alias("lost")
+        )
+        return conversations.join(changed_times, "conversation_id", "full")
+
+    def _new_facts(self, batch: int, touched: DataFrame) -> DataFrame:
+        """The touched conversations' facts. A first time is the stored one, unless a gained message is earlier.
 
-        A conversation's older messages are read only if the very message that was first has been corrected, so a
-        runaway conversation is not read again with every batch.
+        Older messages are read only if the very message that was first has been corrected, so a runaway
+        conversation is not read again with every batch.
         """
-        ends = [F.col("first_user_at").alias(fields.CUSTOMER), F.col("first_admin_at").alias(fields.AGENT)]
-        withdrawn = changes.where(DELETED).select(*_EVIDENCE, DELETED).distinct()
-        stored = old_facts.unpivot("conversation_id", ends, "author_type", "created_at")
-        checked = stored.join(withdrawn, _EVIDENCE, "left")
-        evidence = [
-            checked.withColumn("created_at", F.when(F.col(DELETED).isNull(), F.col("created_at"))),
-            self.messages.read(batch, checked.where(DELETED).select("conversation_id")),
-            changes.where(~F.col(DELETED)),
-        ]
-        return default.find_first_messages(reduce(DataFrame.union, (rows.select(_EVIDENCE) for rows in evidence)))
+        old, gained, lost = F.col("old"), F.col("gained"), F.col("lost")
+        asked, answered = "first_user_at", "first_admin_at"
+        lost_a_first = (lost[asked] == old[asked]) | (lost[answered] == old[answered])
+        reread = self.messages.read(batch, touched.where(lost_a_first).select("conversation_id"))
+        firsts = {
+            name: F.when(lost_a_first, F.col(name)).otherwise(F.least(old[name], gained[name]))
+            for name in (asked, answered)
+        }
+        joined = touched.join(default.find_first_messages(reread), "conversation_id", "left")
+        updated = joined.select("conversation_id", "latest.*", *named(firsts))
+        return default.derive_facts(updated, self.roster, self.targets)
 
     def _count_changes(self, batch: int, old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
         """The counts of the weeks and agents that the touched conversations leave, stay in or enter."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import fields, times
-from deskpulse.functions.columns import ColumnLike, is_true
+from deskpulse.functions.columns import ColumnLike, as_column, is_true, named
 from deskpulse.functions.ratios import rounded_percent, rounded_ratio, tenths_of_minutes
 from deskpulse.operators import series
 from deskpulse.operators.joins import flag_team, team_only, with_agent
@@ -30,37 +30,42 @@ def raw_tags() -> Column:
     return F.col("tags").alias("tags_raw")
 
 
+def staged_columns(*extra: ColumnLike) -> list[ColumnLike]:
+    """What the model takes from a version of a conversation."""
+    return ["created_at", fields.assignee_id(), fields.whole_rating(), *extra, "priority", "state"]
+
+
 def stage_conversations(raw: DataFrame, *extra: ColumnLike) -> DataFrame:
     """One typed row per conversation id from its latest version, with any `extra` columns of that version."""
-    columns = ["created_at", fields.assignee_id(), fields.whole_rating(), *extra, "priority", "state"]
-    return latest(raw, [F.col("id").alias("conversation_id")], columns)
+    return latest(raw, [F.col("id").alias("conversation_id")], staged_columns(*extra))
 
 
-def stage_messages(raw: DataFrame, *extra: ColumnLike) -> DataFrame:
+def human_messages(raw: DataFrame) -> DataFrame:
+    """The raw rows that are messages with a readable author who is no bot, with `event_id` and `author_type`."""
+    messages = with_parsed(raw.where(fields.is_kind(fields.MESSAGE)), fields.author_type())
+    return messages.where(F.col("author_type") != fields.BOT).withColumnRenamed("id", "event_id")
+
+
+def stage_messages(raw: DataFrame) -> DataFrame:
     """One row per human message.
 
     Bots and other kinds of event go before versions are compared, so a message survives a reload that turns it
     into one of those.
     """
-    messages = with_parsed(raw.where(fields.is_kind(fields.MESSAGE)), fields.author_type())
-    return latest(
-        messages.where(F.col("author_type") != fields.BOT),
-        [F.col("id").alias("event_id")],
-        ["conversation_id", "created_at", "author_type", *extra],
-    )
+    return latest(human_messages(raw), ["event_id"], ["conversation_id", "created_at", "author_type"])
 
 
-def find_first_messages(messages: DataFrame) -> DataFrame:
-    """Per conversation, when the customer and when an agent first wrote."""
+def first_times(time: ColumnLike = "created_at") -> dict[str, Column]:
+    """Aggregates of staged messages: the earliest `time` of a customer and of an agent."""
+    return {
+        name: F.min(F.when(F.col("author_type") == author_type, as_column(time)))
+        for name, author_type in (("first_user_at", fields.CUSTOMER), ("first_admin_at", fields.AGENT))
+    }
 
-    def first(author_type: str) -> Column:
-        return F.min(F.when(F.col("author_type") == author_type, F.col("created_at")))
 
-    return (
-        messages.where(F.col("conversation_id").isNotNull())
-        .groupBy("conversation_id")
-        .agg(first(fields.CUSTOMER).alias("first_user_at"), first(fields.AGENT).alias("first_admin_at"))
-    )
+def find_first_messages(messages: DataFrame) -> DataFrame:
+    """Per conversation, when the customer and when an agent first wrote."""
+    return messages.where(F.col("conversation_id").isNotNull()).groupBy("conversation_id").agg(*named(first_times()))
 
 
 def derive_facts(conversations: DataFrame, roster: DataFrame, targets: Targets = DEFAULTS) -> DataFrame:

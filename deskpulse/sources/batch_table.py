@@ -58,6 +58,10 @@ class BatchTable:
         """
         return self._changes(self._spans(through), among).where(~F.col(DELETED)).drop(DELETED)
 
+    def versions(self, through: int, among: DataFrame) -> DataFrame:
+        """Like `read`, but without its shuffle: rows that have since been replaced may be there too."""
+        return self._rows(self._spans(through), among).where(~F.col(DELETED)).drop(DELETED, _BATCH)
+
     def superseded(self) -> list[str]:
         """The folders that neither reading nor repeating the newest batch needs any more."""
         finished = self._finished()
@@ -65,14 +69,16 @@ class BatchTable:
         needed = {*self._spans(newest), *self._spans(newest - 1)}
         return [self.warehouse.path(self._folder(span)) for span in sorted(set(finished) - needed)]
 
-    def _changes(self, spans: Sequence[_Span], among: DataFrame | None = None) -> DataFrame:
-        """What some folders change together, with deletions still as rows."""
+    def _rows(self, spans: Sequence[_Span], among: DataFrame | None) -> DataFrame:
         reader = self.warehouse.spark.read.schema(f"{self.schema}, {DELETED} boolean, {_BATCH} long")
         if not spans:
-            return reader.parquet().limit(0).drop(_BATCH)
+            return reader.parquet().limit(0)
         stored = reader.parquet(*(self.warehouse.path(self._folder(span)) for span in spans))
-        if among is not None:
-            stored = restrict(stored, among)
+        return stored if among is None else restrict(stored, among)
+
+    def _changes(self, spans: Sequence[_Span], among: DataFrame | None = None) -> DataFrame:
+        """What some folders change together, with deletions still as rows."""
+        stored = self._rows(spans, among)
         columns = [name for name in stored.columns if name != _BATCH]
         if self.keys and len(spans) > 1:
             values = [name for name in columns if name not in self.keys]
