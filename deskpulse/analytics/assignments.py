@@ -10,7 +10,7 @@ from deskpulse.operators import ordered
 from deskpulse.operators.joins import flag_team, team_only
 from deskpulse.operators.quantiles import summarize
 from deskpulse.plans import current
-from deskpulse.sources.shared_folder import materialized
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 
 

@@ -16,7 +16,7 @@ from deskpulse.operators.components import connected_components, renamed
 from deskpulse.operators.joins import flag_team, lookup
 from deskpulse.operators.spans import number_runs
 from deskpulse.plans import current
-from deskpulse.sources.shared_folder import materialized
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 
 FOLLOW_UP_SECONDS = times.WEEK

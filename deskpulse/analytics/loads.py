@@ -10,8 +10,8 @@ from deskpulse.functions.ratios import percent
 from deskpulse.operators import ordered
 from deskpulse.operators.joins import restrict, team_only
 from deskpulse.operators.versions import latest, load_order
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.schemas import DOCUMENTED_VALUES
-from deskpulse.sources.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.targets import DEFAULTS, Targets

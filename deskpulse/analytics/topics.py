@@ -10,7 +10,7 @@ from deskpulse.functions.ratios import percent
 from deskpulse.operators.joins import lookup
 from deskpulse.operators.quantiles import summarize
 from deskpulse.plans import current, default
-from deskpulse.sources.shared_folder import materialized
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.targets import DEFAULTS, Targets
 

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from deskpulse.catalog import Job, all_jobs
@@ -47,6 +48,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     live_jobs = {live.name: live for live in LiveJob.__subclasses__()}
     parser = _parser(list(jobs), sorted(live_jobs))
     options = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
 
     if options.command == "list":
         width = max(map(len, jobs))

@@ -36,9 +36,9 @@ def _read(column: str, cut_out: Column, parsed: Column) -> Column:
     return F.when(F.col(column).rlike(rf"\A{_PLAIN_LAYOUTS[column]}\z"), cut_out).otherwise(parsed)
 
 
-def _quoted(column: str, number: int) -> Column:
-    """The content of a plain value's first, second, ... pair of quotes, where names of members count too."""
-    return F.substring_index(F.substring_index(column, '"', 2 * number), '"', -1)
+def _piece(column: str, separator: str, number: int) -> Column:
+    """Like `split_part`, counting from the end if `number` is negative, but without splitting the whole text."""
+    return F.substring_index(F.substring_index(column, separator, number), separator, -1 if number > 0 else 1)
 
 
 def _party_id(column: str, accept_bare: bool) -> Column:
@@ -48,7 +48,7 @@ def _party_id(column: str, accept_bare: bool) -> Column:
 
 def assignee_id(accept_bare: bool = False) -> Column:
     """The id of the agent or inbox holding a conversation; `accept_bare` also reads a lone integer."""
-    digits = F.substring_index(F.substring_index("assignee", ",", 1), " ", -1).try_cast("long")
+    digits = F.substring_index(_piece("assignee", " ", 2), ",", 1).try_cast("long")
     return _read("assignee", digits, _party_id("assignee", accept_bare)).alias("assignee_id")
 
 
@@ -97,12 +97,12 @@ def topic() -> Column:
 
 def author_type() -> Column:
     """What kind of party wrote an event, with its case kept."""
-    return _read("author", _quoted("author", 4), json_text.string_member("author", "type")).alias("author_type")
+    return _read("author", _piece("author", '"', -2), json_text.string_member("author", "type")).alias("author_type")
 
 
 def author_id() -> Column:
     """The id of an event's author, as text."""
-    return _read("author", _quoted("author", 2), json_text.identifier_member("author", "id")).alias("author_id")
+    return _read("author", _piece("author", '"', 4), json_text.identifier_member("author", "id")).alias("author_id")
 
 
 def is_kind(*kinds: str) -> Column:

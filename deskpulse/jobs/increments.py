@@ -1,5 +1,6 @@
 """Applying the loader's batches in order, each exactly once."""
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,6 +12,8 @@ from deskpulse.functions import times
 from deskpulse.sources.batch_table import BatchTable
 from deskpulse.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -53,6 +56,7 @@ class Ledger:
                 done = Increment(0, None, cut) if done is None else Increment(done.number + 1, done.through, cut)
                 apply(done)
                 self._record(done)
+                _log.info("Applied increment %d, with the batches through %s", done.number, done.through)
         return done
 
     def _record(self, increment: Increment) -> None:

@@ -11,8 +11,8 @@ from deskpulse.functions.columns import ColumnLike, as_column, is_true, or_zero
 from deskpulse.operators.joins import restrict
 from deskpulse.operators.parsing import with_parsed
 from deskpulse.plans import default
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.schemas import DOCUMENTED_VALUES
-from deskpulse.sources.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse
 

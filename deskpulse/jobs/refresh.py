@@ -10,8 +10,8 @@ from deskpulse.functions.columns import named, or_zero
 from deskpulse.jobs.increments import Increment, Ledger, batch_range
 from deskpulse.operators.versions import load_order
 from deskpulse.plans import default
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.batch_table import DELETED, BatchTable
-from deskpulse.sources.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.targets import DEFAULTS, Targets

@@ -18,7 +18,7 @@ from deskpulse.functions.columns import or_zero
 from deskpulse.functions.ratios import percent
 from deskpulse.operators.joins import lookup
 from deskpulse.plans import current
-from deskpulse.sources.shared_folder import materialized
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.targets import DEFAULTS, Targets
 

@@ -11,8 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.columns import ColumnLike, as_column
-from deskpulse.sources.shared_folder import materialized
+from deskpulse.functions.columns import ColumnLike, as_column, or_zero
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.warehouse import Warehouse
 
 HELD_OUT_WEEKS = 4
@@ -21,8 +21,8 @@ UNINFORMED_RISK = 0.5
 # A trait gets a weight of its own once this many training examples, or a tenth of them, have it.
 MIN_EXAMPLES_PER_TRAIT = 20
 
-# The penalty on the weights counts as much as about this many examples without any signal.
-PRIOR_EXAMPLES = 400
+# The ridge penalty, relative to the summed loss: the more examples there are, the less it matters.
+PENALTY = 100
 
 # Tasks finish in any order, which moves sums in their last digits. Rounding keeps reruns equal.
 RISK_DIGITS = 5
@@ -39,7 +39,7 @@ def fit(training: DataFrame, size: int) -> PipelineModel:
     """Fit the model to `size` labelled examples."""
     min_examples = min(MIN_EXAMPLES_PER_TRAIT, size // 10 + 1)
     vectorizer = CountVectorizer(inputCol="traits", outputCol="features", binary=True, minDF=min_examples)
-    regression = LogisticRegression(regParam=PRIOR_EXAMPLES / 4 / size, maxIter=50, tol=1e-5)
+    regression = LogisticRegression(regParam=PENALTY / size, maxIter=50, tol=1e-5)
     return Pipeline(stages=[vectorizer, regression]).fit(training.withColumn("label", F.col("label").cast("double")))
 
 
@@ -54,19 +54,20 @@ def measure_quality(scored: DataFrame) -> DataFrame:
 
     The window runs over the distinct risks, which their rounding bounds.
     """
-    risks = (
+    yes, no, risk = F.col("yes"), F.col("no"), F.col("risk")
+    pairs = F.sum(yes).cast("double") * F.sum(no)
+    return (
         scored.where(F.col("label").isNotNull())
         .groupBy("risk")
-        .agg(F.count_if("label").alias("true"), F.count_if(~F.col("label")).alias("false"))
+        .agg(F.count_if("label").alias("yes"), F.count_if(~F.col("label")).alias("no"))
+        .withColumn("no_below", F.sum(no).over(Window.orderBy("risk")) - no / 2)
+        .agg(
+            or_zero(F.sum(yes + no)).alias("examples"),
+            or_zero(F.sum(yes)).alias("true_labels"),
+            F.try_divide(F.sum(yes * F.col("no_below")), pairs).alias("roc_auc"),
+            F.try_divide(F.sum(yes * (1 - risk) ** 2 + no * risk**2), F.sum(yes + no)).alias("brier_score"),
+        )
     )
-    true, false, risk = F.col("true"), F.col("false"), F.col("risk")
-    ranked = risks.withColumn("false_below", F.sum(false).over(Window.orderBy("risk")) - false / 2)
-    return ranked.agg(
-        F.sum(true + false).alias("examples"),
-        F.sum(true).alias("true_labels"),
-        F.try_divide(F.sum(true * F.col("false_below")), F.sum(true).cast("double") * F.sum(false)).alias("roc_auc"),
-        F.try_divide(F.sum(true * (1 - risk) ** 2 + false * risk**2), F.sum(true + false)).alias("brier_score"),
-    ).fillna(0, ["examples", "true_labels"])
 
 
 def train_and_test(

@@ -13,7 +13,7 @@ from deskpulse.functions import times
 from deskpulse.functions.columns import or_zero
 from deskpulse.plans import current
 from deskpulse.plans.opening_hours import find_holidays
-from deskpulse.sources.shared_folder import materialized
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.targets import DEFAULTS, Targets

@@ -14,7 +14,7 @@ from deskpulse.functions import fields, words
 from deskpulse.operators import series
 from deskpulse.operators.joins import lookup
 from deskpulse.plans import current
-from deskpulse.sources.shared_folder import materialized
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 
 THEMES = 40

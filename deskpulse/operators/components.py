@@ -6,13 +6,11 @@ constant share of the vertices goes per step, so even a long chain needs only lo
 on a smaller graph. No task ever holds a whole component or a whole neighbourhood.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.operators.joins import lookup
-from deskpulse.sources.shared_folder import spooled
+from deskpulse.shared_folder import spooled
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,10 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _simplified(edges)
     renamings = []
-    for step in count():
-        if edges.isEmpty():
-            break
-        renaming = spooled(_lowest_neighbours(edges, step))
+    while not edges.isEmpty():
+        renaming = spooled(_lowest_neighbours(edges, seed=len(renamings)))
         edges = _simplified(renamed(renamed(edges, "source", renaming), "target", renaming))
         renamings.append(renaming)
 

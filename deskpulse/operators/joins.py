@@ -7,7 +7,7 @@ Joins to the roster carry no broadcast hint. Spark broadcasts a side once it has
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.sources.shared_folder import materialized
+from deskpulse.shared_folder import materialized
 
 MAX_BROADCAST_KEYS = 1_000_000
 

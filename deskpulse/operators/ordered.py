@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskpulse.functions.columns import ColumnLike, named, or_zero
-from deskpulse.sources.shared_folder import materialized
+from deskpulse.shared_folder import materialized
 
 # The session setting for about how many rows make a key hot. It never changes a result.
 HOT_ROWS_SETTING = "spark.deskpulse.hotKeyRows"

@@ -23,7 +23,7 @@ class HelpDesk:
 
     def table(self, name: str) -> DataFrame:
         """One input table by name."""
-        if self.location.startswith(CATALOG_PREFIX):
+        if str(self.location).startswith(CATALOG_PREFIX):
             return self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}").to(SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")
 

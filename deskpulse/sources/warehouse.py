@@ -1,5 +1,6 @@
 """Stored tables and published views."""
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -8,10 +9,12 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.sources.shared_folder import new_run_folder
+from deskpulse.shared_folder import new_run_folder
 
 Result = TypeVar("Result")
 
+_log = logging.getLogger(__name__)
+
 _MARKER = "_SUCCESS"
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
@@ -42,6 +45,7 @@ class Warehouse:
     def replace(self, name: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a table in full and return the stored copy."""
         frame.write.save(self.path(name), file_format, mode="overwrite", **_WRITE_OPTIONS)
+        _log.info("Stored %s", self.path(name))
         return self.spark.read.load(self.path(name), file_format, frame.schema)
 
     def replace_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -10,8 +10,8 @@ from deskpulse.functions import fields, times
 from deskpulse.operators.joins import with_authoring_agent
 from deskpulse.operators.parsing import with_parsed
 from deskpulse.operators.spans import number_runs
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.batch_table import DELETED
-from deskpulse.sources.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming.live_job import LiveJob

@@ -14,13 +14,16 @@ from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming.live_job import LiveJob
 from deskpulse.targets import DEFAULTS, Targets
 
-_ALERT = "conversation_id string, agent_id long, agent_name string, stars int, remark string, alerted_at timestamp_ntz"
+_ALERT = """
+    conversation_id string, agent_id long, agent_name string, stars int, remark string, alerted_at timestamp_ntz,
+    _sdc_sequence long
+"""
 
 
 class LowRatingAlerts(LiveJob):
-    """One alert per team conversation, from the first row that shows one or two stars.
+    """One alert per team conversation, from the first row in the loader's order that shows one or two stars.
 
-    Alerts are only ever appended, so whoever follows the table's new folders sees each exactly once.
+    Later rows and copies write nothing. Only a first row that arrives out of order corrects the stored alert.
     """
 
     name = "live_low_ratings"
@@ -28,31 +31,30 @@ class LowRatingAlerts(LiveJob):
 
     def __init__(self, desk: HelpDesk, warehouse: Warehouse, targets: Targets = DEFAULTS) -> None:
         super().__init__(desk, warehouse, targets)
-        self.alerts = self.table("alerts", _ALERT)
+        self.alerts = self.table("alerts", _ALERT, "conversation_id")
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         rated = with_parsed(streams["raw_conversations"].dropna(subset=["id", "conversation_rating"]), fields.rating())
         low = with_parsed(rated.where(F.col("rating").isin(*fields.LOW_RATINGS)), fields.assignee_id())
-        alert = F.struct(
+        return with_agent(low, self.desk.roster).select(
+            F.col("id").alias("conversation_id"),
             "agent_id",
             "agent_name",
             F.col("rating").cast("int").alias("stars"),
             fields.remark(),
             F.col("_sdc_batched_at").alias("alerted_at"),
+            "_sdc_sequence",
         )
-        identified = with_agent(low, self.desk.roster).withColumnRenamed("id", "conversation_id")
-        return identified.select("conversation_id", "_sdc_sequence", alert.alias("alert"))
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        new_alerts = (
-            rows.groupBy("conversation_id")
-            .agg(F.min_by("alert", "_sdc_sequence").alias("alert"))
-            .join(self.alerts.read(batch - 1, rows.select("conversation_id")), "conversation_id", "left_anti")
-        )
-        self.alerts.write(batch, new_alerts.select("conversation_id", "alert.*"))
+        raised = self.alerts.versions(batch - 1, rows.select("conversation_id"))
+        candidates = rows.withColumn("is_new", F.lit(True)).unionByName(raised.withColumn("is_new", F.lit(False)))
+        first = F.min_by(F.struct(*candidates.columns), F.struct("_sdc_sequence", "is_new"))
+        firsts = candidates.groupBy("conversation_id").agg(first.alias("first")).select("first.*")
+        self.alerts.write(batch, firsts.where("is_new").drop("is_new"))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("_sdc_sequence")
 
 
 @job

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import times
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.batch_table import DELETED
-from deskpulse.sources.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming.live_job import LiveJob

@@ -30,12 +30,12 @@ class WeeklyKpis(LiveJob):
         self.model = IncrementalModel(warehouse, self.name, desk.roster, targets)
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        messages = streams["raw_parts"].where(fields.is_kind(fields.MESSAGE))
-        return streams["raw_conversations"].unionByName(messages, allowMissingColumns=True)
+        conversations = streams["raw_conversations"].withColumn("is_event", F.lit(False))
+        messages = streams["raw_parts"].where(fields.is_kind(fields.MESSAGE)).withColumn("is_event", F.lit(True))
+        return conversations.unionByName(messages, allowMissingColumns=True)
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        is_conversation = F.col("part_group").isNull()
-        self.model.apply(batch, rows.where(is_conversation).drop("conversation_id"), rows.where(~is_conversation))
+        self.model.apply(batch, rows.where(~F.col("is_event")), rows.where("is_event"))
 
     def result(self) -> DataFrame:
         return self.model.agent_weeks.read()

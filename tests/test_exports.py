@@ -9,7 +9,7 @@ from deskpulse import HelpDesk
 from deskpulse.jobs.ingest import conversations_csv_ingest
 from deskpulse.jobs.report_export import dashboard_report_export
 from deskpulse.sources import exports
-from tests.checks import assert_rows, defined
+from tests.checks import assert_rows, defined, settings
 from tests.desks import Desk, csv_record, rated
 
 
@@ -33,6 +33,14 @@ def test_files_read_like_the_table_of_records(spark, sample_dir, tmp_path, expor
     assert_rows(from_files.groupBy("status").count(), from_table.groupBy("status").count().collect())
 
 
+def test_a_file_of_one_line_records_is_split_between_tasks(spark, tmp_path):
+    path = write_csv(tmp_path / "csv", exports.EVENTS, [csv_record([number, 7, *[None] * 15]) for number in range(999)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        accepted = exports.accepted(exports.parse_files(spark, path, exports.EVENTS, multi_line=False))
+        assert accepted.rdd.getNumPartitions() > 1
+        assert_rows(accepted.select("conversation_id"), [("7",)] * 999)
+
+
 @pytest.mark.parametrize("from_files", [False, True])
 def test_ingest_quarantines_and_a_rerun_adds_nothing(spark, tmp_path, warehouse, from_files):
     def record(created_at):

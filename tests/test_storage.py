@@ -7,8 +7,8 @@ import pytest
 
 from deskpulse import HelpDesk, Warehouse
 from deskpulse.plans import default
+from deskpulse.shared_folder import shared_folder
 from deskpulse.sources.batch_table import DELETED, BatchTable
-from deskpulse.sources.shared_folder import shared_folder
 from tests.checks import assert_rows
 
 COLUMNS = "key string, value int"

@@ -66,7 +66,7 @@ def test_order_of_arrival_and_redeliveries_do_not_matter(spark, awkward_dir, war
             result = deliver(job_type(desk, warehouse), partial(some_rows, lots))
         assert_rows(result, defined(definition, awkward_dir).fetchall())
 
-    side_by_side(spark, *(partial(check, *case) for case in JOBS if case[0] is not LowRatingAlerts))
+    side_by_side(spark, *(partial(check, *case) for case in JOBS))
 
 
 def test_a_replay_follows_tables_that_have_grown(spark, tmp_path, warehouse):
