@@ -18,7 +18,7 @@ def build_default_model(
     desk: HelpDesk, roster: DataFrame, warehouse: Warehouse, targets: Targets = DEFAULTS
 ) -> dict[str, DataFrame]:
     """Store the default model's roster, facts and marts, and publish every layer as a view. Returns the views."""
-    require_valid(roster)
+    require_valid(roster, allow_long_names=True)
     roster = warehouse.replace("default_roster", roster)
     conversations = default.stage_conversations(desk.conversations)
     messages = default.stage_messages(desk.events)

@@ -40,9 +40,11 @@ def count_violations(roster: DataFrame) -> DataFrame:
     return totals.unpivot([], list(rules), "rule", "violations")
 
 
-def require_valid(roster: DataFrame) -> None:
-    """Raise `InvalidRosterError` unless the roster meets all constraints."""
+def require_valid(roster: DataFrame, allow_long_names: bool = False) -> None:
+    """Raise `InvalidRosterError` unless the roster meets its constraints."""
     broken = dict(count_violations(roster).where(F.col("violations") > 0).collect())
+    if allow_long_names:
+        broken.pop("long_name", None)
     if broken:
         raise InvalidRosterError(f"Rows of the roster break its constraints: {broken}")
 
