@@ -14,14 +14,16 @@ _ZONE = rf"(?:Z|[+-]{_CLOCK})"
 _TIME = rf"\A({_DATE}[ T]{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?){_ZONE}?\z"
 
 
-def is_record(text: ColumnLike, width: int) -> Column:
-    """Whether the text is one record of exactly `width` fields. `from_csv` would repair stray quotes."""
-    return as_column(text).rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}+(?:\r?\n)?\z")
+def split_record(text: ColumnLike) -> Column:
+    """The fields, still in their quotes, as far as the text is well-formed. `from_csv` would repair stray quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(rf"\G,({_FIELD})"), 1)
 
 
-def split_record(text: ColumnLike) -> Column:
-    """The fields of a well-formed record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
+def is_record(text: ColumnLike, fields: ColumnLike, width: int) -> Column:
+    """Whether the `split_record` fields number `width` and make up the whole text, but for a final line break."""
+    rejoined = F.array_join(fields, ",")
+    endings = [F.concat(rejoined, F.lit(ending)) for ending in ("\n", "\r\n")]
+    return (F.size(fields) == width) & as_column(text).isin(rejoined, *endings)
 
 
 def unquoted(field: Column) -> Column:

@@ -1,5 +1,7 @@
 """Loading the CSV exports into typed tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,26 @@ from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse
 
 
-def ingest(desk: HelpDesk, export: exports.Export, warehouse: Warehouse, csv_path: str | None = None) -> DataFrame:
-    """Store an export's accepted and rejected records, and return every record with its status.
+class Ingested(NamedTuple):
+    """An export's stored table of accepted records, and the headers and rejected records that are not in it."""
+
+    accepted: DataFrame
+    others: DataFrame
+
+    def records(self) -> DataFrame:
+        """Every record with its status."""
+        return self.others.unionByName(self.accepted.withColumn("status", F.lit("ok")))
+
+
+def ingest(desk: HelpDesk, export: exports.Export, warehouse: Warehouse, csv_path: str | None = None) -> Ingested:
+    """Parse an export once, store its accepted records and quarantine the rejected ones.
 
-    An export is a full copy, so it replaces the earlier one. Its text is parsed once.
+    An export is a full copy, so it replaces the earlier one.
     """
     parsed = materialized(exports.load(desk, export, csv_path))
-    accepted, _quarantine = warehouse.replace_all(
-        {f"{export.table}_accepted": exports.accepted(parsed), f"{export.table}_quarantine": exports.rejected(parsed)}
-    ).values()
-    others = parsed.where(F.col("status") != "ok").drop("csv_text")
-    return others.unionByName(accepted.withColumn("status", F.lit("ok")))
+    accepted, quarantine = f"{export.table}_accepted", f"{export.table}_quarantine"
+    stored = warehouse.replace_all({accepted: exports.accepted(parsed), quarantine: exports.rejected(parsed)})
+    return Ingested(stored[accepted], parsed.where(F.col("status") != "ok").drop("csv_text"))
 
 
 @job
@@ -28,7 +39,8 @@ def conversations_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, conversations_csv: str | None = None
 ) -> DataFrame:
     """Load the conversations export with normalized ids and UTC times, and quarantine unreadable records."""
-    return ingest(HelpDesk(spark, data_dir), exports.CONVERSATIONS, Warehouse(spark, output_dir), conversations_csv)
+    desk, warehouse = HelpDesk(spark, data_dir), Warehouse(spark, output_dir)
+    return ingest(desk, exports.CONVERSATIONS, warehouse, conversations_csv).records()
 
 
 @job
@@ -36,4 +48,4 @@ def events_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, events_csv: str | None = None
 ) -> DataFrame:
     """Load the event export with normalized ids, UTC times and author types, and quarantine unreadable records."""
-    return ingest(HelpDesk(spark, data_dir), exports.EVENTS, Warehouse(spark, output_dir), events_csv)
+    return ingest(HelpDesk(spark, data_dir), exports.EVENTS, Warehouse(spark, output_dir), events_csv).records()

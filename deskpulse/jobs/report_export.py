@@ -76,8 +76,8 @@ def dashboard_report_export(
         partial(ingest, desk, exports.CONVERSATIONS, warehouse, conversations_csv),
         partial(ingest, desk, exports.EVENTS, warehouse, events_csv),
     )
-    staged = dashboard.stage_conversations(exports.accepted(conversations), desk.roster, targets)
-    facts = dashboard.build_facts(dashboard.shown(staged), exports.accepted(events), targets)
+    staged = dashboard.stage_conversations(conversations.accepted, desk.roster, targets)
+    facts = dashboard.build_facts(dashboard.shown(staged), events.accepted, targets)
     weeks = write_report(warehouse.replace("dashboard_facts", facts), desk.roster, warehouse, targets)
     return weeks.select(
         "week_start",

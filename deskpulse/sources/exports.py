@@ -50,12 +50,11 @@ EVENTS = Export(
 def parse_records(records: DataFrame, export: Export) -> DataFrame:
     """Parse a frame of `record_id` and `csv_text`."""
     names = export.field_names
-    values = F.when(csv_text.is_record("csv_text", len(names)), csv_text.split_record("csv_text"))
-    split = with_parsed(records, values.alias("values")).select(
+    split = with_parsed(records, csv_text.split_record("csv_text").alias("values")).select(
         "record_id",
         "csv_text",
-        F.col("values").isNull().alias("is_malformed"),
-        *(csv_text.unquoted(F.col("values")[index]).alias(name) for index, name in enumerate(names)),
+        (~csv_text.is_record("csv_text", "values", len(names))).alias("is_malformed"),
+        *(csv_text.unquoted(F.get("values", index)).alias(name) for index, name in enumerate(names)),
     )
     return _typed(split, export)
 

@@ -1,5 +1,6 @@
 """Column expressions on hand-picked values. The broken JSON and CSV is made up for these tests."""
 
+import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from deskpulse import Band
 from deskpulse.functions import csv_text, fields, json_text, labels, ratios, times, words
 from tests.checks import evaluate
+from tests.desks import csv_record
 
 
 def check(spark, column, schema, cases):
@@ -137,15 +139,25 @@ def test_terms_ignore_case_and_unicode_form(spark):
     check(spark, words.distinct_terms(words.folded("text")), "text string", cases)
 
 
+def three_csv_values():
+    split = csv_text.split_record("text")
+    return F.when(csv_text.is_record("text", split, 3), F.transform(split, csv_text.unquoted))
+
+
+def test_csv_gives_back_what_was_written(spark):
+    chance = random.Random(6)
+    records = [["".join(chance.choices('"", \r\n\t\\#é\0', k=size)) for size in (1, 4, 2)] for _ in range(2000)]
+    check(spark, three_csv_values(), "text string", {csv_record(values): values for values in records})
+
+
 def test_csv_records(spark):
-    values = F.when(csv_text.is_record("text", 3), F.transform(csv_text.split_record("text"), csv_text.unquoted))
     cases = {
         'a,"b,""é""\r\nc", d ': ["a", 'b,"é"\r\nc', " d "],
         ',"",""""\n': [None, None, '"'],
         'a,b,"' + '""x' * 50_000 + '"': ["a", "b", '"x' * 50_000],
     }
     malformed = ["", "a,b", "a,b,c,", 'a,b,"c', 'a,"b"x,c', 'a,b"x,c', "a,b\n,c", "a,b,c\na,b,c"]
-    check(spark, values, "text string", cases | dict.fromkeys(malformed))
+    check(spark, three_csv_values(), "text string", cases | dict.fromkeys(malformed))
 
 
 def test_csv_ids(spark):
