@@ -1,20 +1,27 @@
-"""Lookups in the roster and in tables that grow with the data.
-
-Joins to the roster carry no broadcast hint. Spark broadcasts a side once it has checked its size against
-`spark.sql.autoBroadcastJoinThreshold`, which a stored roster passes easily, and shuffles it otherwise.
-"""
+"""Lookups in small tables, such as the roster, and in tables that grow with the data."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.shared_folder import materialized
 
+MAX_BROADCAST_BYTES = 4 << 20
 MAX_BROADCAST_KEYS = 1_000_000
 
 # Ids that differ only in this many final characters are neighbours.
 _NEIGHBOURHOOD_DIGITS = 4
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a table for broadcast if the size of its files allows it; otherwise Spark will shuffle it.
+
+    A few agents hold most conversations, so a join to the roster should not shuffle even on a cluster that has
+    turned automatic broadcasts off.
+    """
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if size <= max_bytes else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Add the columns of `table`, which has one row per key, to rows whose keys may be very skewed.
 
@@ -61,25 +68,28 @@ def _keep(rows: DataFrame, value: Column, allowed: DataFrame) -> DataFrame:
     return rows.join(allowed.toDF("_allowed"), value.eqNullSafe(F.col("_allowed")), "left_semi")
 
 
-def with_agent(rows: DataFrame, roster: DataFrame) -> DataFrame:
-    """Keep the rows whose `assignee_id` is in the roster, and add `agent_id` and `agent_name`."""
-    return rows.join(roster.select("agent_id", "agent_name"), F.col("assignee_id") == F.col("agent_id"))
+def with_agent(rows: DataFrame, roster: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the `agent_id` and `agent_name` of each row's `assignee_id`. By default only the team's rows stay."""
+    agents = broadcast_if_small(roster.select("agent_id", "agent_name"))
+    return rows.join(agents, F.col("assignee_id") == F.col("agent_id"), how)
 
 
 def with_authoring_agent(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Keep the rows whose `author_id` is a roster id written as text, and add that `agent_id`."""
-    return rows.join(roster.select("agent_id"), F.col("author_id") == F.col("agent_id").cast("string"))
+    members = broadcast_if_small(roster.select("agent_id"))
+    return rows.join(members, F.col("author_id") == F.col("agent_id").cast("string"))
 
 
 def team_only(rows: DataFrame, roster: DataFrame, id_column: str = "assignee_id") -> DataFrame:
     """Keep the rows whose `id_column` is in the roster."""
-    return rows.join(roster.select(F.col("agent_id").alias(id_column)), id_column, "left_semi")
+    members = broadcast_if_small(roster.select(F.col("agent_id").alias("_member")))
+    return rows.join(members, F.col(id_column) == F.col("_member"), "left_semi")
 
 
 def flag_team(
     rows: DataFrame, roster: DataFrame, id_column: str = "assignee_id", flag: str = "is_support"
 ) -> DataFrame:
     """Add a flag, never null, that says whether `id_column` is in the roster."""
-    members = roster.select(F.col("agent_id").alias("_member"))
+    members = broadcast_if_small(roster.select(F.col("agent_id").alias("_member")))
     matched = rows.join(members, F.col(id_column) == F.col("_member"), "left")
     return matched.withColumn(flag, F.col("_member").isNotNull()).drop("_member")

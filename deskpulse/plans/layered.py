@@ -14,7 +14,7 @@ from deskpulse.catalog import job
 from deskpulse.functions import fields, labels, times
 from deskpulse.functions.ratios import rounded_percent, rounded_ratio, tenths_of_minutes
 from deskpulse.operators import series
-from deskpulse.operators.joins import lookup, team_only
+from deskpulse.operators.joins import lookup, team_only, with_agent
 from deskpulse.operators.parsing import with_parsed
 from deskpulse.operators.quantiles import summarize
 from deskpulse.sources.tables import HelpDesk
@@ -63,8 +63,7 @@ def build_metrics(
         .groupBy("conversation_id")
         .agg(F.min("created_at").alias("first_response_at"), F.count("*").alias("replies"))
     )
-    with_agents = conversations.join(roster, F.col("assignee_id") == F.col("agent_id"), "left")
-    timed = lookup(with_agents, replies, "conversation_id").withColumn(
+    timed = lookup(with_agent(conversations, roster, "left"), replies, "conversation_id").withColumn(
         "first_response_seconds", times.whole_seconds_between("created_at", "first_response_at")
     )
     return timed.select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions import times
 from deskpulse.functions.columns import is_true, or_zero, whole_quotient
+from deskpulse.operators.joins import broadcast_if_small
 from deskpulse.operators.spans import number_runs
 
 
@@ -51,7 +52,7 @@ def with_business_clock(rows: DataFrame, calendar: DataFrame, **readings: str) -
     )
     for name, time in readings.items():
         clamped = F.when(F.col(time).isNotNull(), F.least(times.clock_seconds(time), final_close))
-        placed = rows.withColumn("_second", clamped).join(timeline, is_within, "left")
+        placed = rows.withColumn("_second", clamped).join(broadcast_if_small(timeline), is_within, "left")
         rows = placed.withColumn(name, reading).drop("_second", *timeline.columns)
     return rows
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.columns import is_true, named, or_zero
 from deskpulse.operators.joins import flag_team
-from deskpulse.sources.schemas import SCHEMAS
 
 MAX_NAME_LENGTH = 100
 UPSERT, REMOVE = "upsert", "remove"
@@ -19,7 +18,10 @@ class InvalidRosterError(ValueError):
 
 def roster_of(spark: SparkSession, names_by_id: Mapping[int, str]) -> DataFrame:
     """A roster from literal values, for teams that keep it in code rather than in a table."""
-    return spark.createDataFrame(list(names_by_id.items()), SCHEMAS["support_agents"])
+    ids = F.lit(list(names_by_id)).cast("array<long>").alias("agent_id")
+    names = F.lit(list(names_by_id.values())).cast("array<string>").alias("agent_name")
+    # Unlike a frame from `createDataFrame`, this one has a known size and can be broadcast.
+    return spark.range(1).select(F.inline(F.arrays_zip(ids, names)))
 
 
 def count_violations(roster: DataFrame) -> DataFrame:

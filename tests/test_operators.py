@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from deskpulse.functions import fields
 from deskpulse.operators import ordered, series
 from deskpulse.operators.components import connected_components
-from deskpulse.operators.joins import lookup, restrict
+from deskpulse.operators.joins import flag_team, lookup, restrict
 from deskpulse.operators.parsing import with_parsed
 from deskpulse.operators.quantiles import summarize
 from deskpulse.operators.spans import number_runs
 from deskpulse.operators.versions import latest
+from deskpulse.plans.roster import roster_of
 from tests.checks import assert_rows, final_plan, settings
 from tests.desks import at, party
 
@@ -120,6 +121,16 @@ def test_members_appear_in_every_observed_week(spark):
     assert_rows(series.in_every_week(observed, members, "name"), expected)
 
 
+def test_only_a_small_roster_is_broadcast(spark):
+    rows = spark.range(3).toDF("assignee_id")
+    small, large = roster_of(spark, {1: "Agent A"}), spark.range(1, 2_000_000, 2).toDF("agent_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for roster in (small, large):
+            flagged = flag_team(rows, roster)
+            assert ("BroadcastHashJoin" in final_plan(flagged)) == (roster is small)
+            assert_rows(flagged, [(0, False), (1, True), (2, False)])
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     rows = spark.range(0, 60_000, numPartitions=8).select(
         F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 10, F.col("id")).alias("key"),
