@@ -1,10 +1,11 @@
 """Who held each conversation when, rebuilt from the event log instead of from the final assignee."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import fields, times
+from deskpulse.functions.columns import named
 from deskpulse.functions.fields import ASSIGNMENT, CLOSE
 from deskpulse.operators import ordered
 from deskpulse.operators.joins import flag_team, team_only
@@ -46,20 +47,40 @@ def find_agent_spells(events: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def weekly_workload(spells: DataFrame) -> DataFrame:
-    """Assignments, conversations and hours held per week and agent. A spell is split where weeks change."""
-    monday = F.col("week_start")
-    held = times.exact_seconds_between(
-        F.greatest("started_at", times.midnight(monday)),
-        F.least("ended_at", times.midnight(F.date_add(monday, 7))),
+    """Assignments, conversations and hours held per week and agent.
+
+    A spell has at most three pieces: its first week, its last, and the whole weeks between. Those are spread over
+    their weeks only after aggregating. No other spell of the conversation falls in them, so their counts add up.
+    """
+    first_week, last_week = times.week_start("started_at"), times.week_start("ended_at")
+    second_week = F.date_add(first_week, 7)
+
+    def piece(from_week: Column, to_week: Column, is_start: bool) -> Column:
+        week_end = times.midnight(F.date_add(from_week, 7))
+        held = times.exact_seconds_between(
+            F.greatest("started_at", times.midnight(from_week)), F.least("ended_at", week_end)
+        )
+        return F.struct(*named({"from_week": from_week, "to_week": to_week, "is_start": F.lit(is_start), "held": held}))
+
+    pieces = F.array(
+        piece(first_week, first_week, is_start=True),
+        F.when(second_week < last_week, piece(second_week, F.date_sub(last_week, 7), is_start=False)),
+        F.when(first_week < last_week, piece(last_week, last_week, is_start=False)),
     )
     return (
-        spells.withColumn("week_start", F.explode(times.mondays("started_at", "ended_at")))
-        .withColumns({"is_start": monday == times.week_start("started_at"), "held": held})
+        spells.select("agent_id", "conversation_id", F.inline(pieces))
         .where(F.col("is_start") | (F.col("held") > 0))
-        .groupBy("week_start", "agent_id")
+        .groupBy("agent_id", "from_week", "to_week")
         .agg(
             F.count_if("is_start").alias("assignments"),
             F.count_distinct("conversation_id").alias("conversations"),
+            F.sum("held").alias("held"),
+        )
+        .withColumn("week_start", F.explode(times.mondays("from_week", "to_week")))
+        .groupBy("week_start", "agent_id")
+        .agg(
+            F.sum("assignments").alias("assignments"),
+            F.sum("conversations").alias("conversations"),
             (F.sum("held").cast("double") / times.HOUR).alias("held_hours"),
         )
     )

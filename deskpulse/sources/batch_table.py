@@ -93,7 +93,8 @@ class BatchTable:
         if len(spans) > 1:
             changes = self._changes(spans)
             kept = changes.where(~F.col(DELETED)) if length == batch else changes
-            self._store((batch - length, batch - 1), kept.orderBy(*(self.keys or kept.columns)))
+            in_order = kept.orderBy(*self.keys) if self.keys else kept.sortWithinPartitions(kept.columns[0])
+            self._store((batch - length, batch - 1), in_order)
 
     def _store(self, span: _Span, rows: DataFrame) -> DataFrame:
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))

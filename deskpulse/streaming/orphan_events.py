@@ -7,23 +7,22 @@ from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import times
-from deskpulse.shared_folder import materialized
 from deskpulse.sources.batch_table import DELETED
 from deskpulse.sources.tables import HelpDesk
-from deskpulse.sources.warehouse import Warehouse
+from deskpulse.sources.warehouse import Warehouse, side_by_side
 from deskpulse.streaming.live_job import LiveJob
 from deskpulse.targets import DEFAULTS, Targets
 
 _FIRST_BATCHES = "first_event_batch timestamp_ntz, first_conversation_batch timestamp_ntz"
-_ARRIVAL = f"conversation_id string, event_id string, {_FIRST_BATCHES}"
 _FINDING = f"conversation_id string, status string, {_FIRST_BATCHES}, event_count long"
 
 
 class OrphanEvents(LiveJob):
     """Finds conversations that are `missing` although they have events, or were loaded `late` after them.
 
-    A stream-stream join could neither wait for ever nor take a finding back. Both feeds go into one table of
-    arrivals instead, and a batch judges again the conversations that it mentions.
+    A stream-stream join could neither wait for ever nor take a finding back. Instead both feeds lower each
+    conversation's stored first batch times, and a batch assesses again the conversations that it mentions. Events
+    are counted only for findings.
     """
 
     name = "live_orphans"
@@ -32,7 +31,8 @@ class OrphanEvents(LiveJob):
 
     def __init__(self, desk: HelpDesk, warehouse: Warehouse, targets: Targets = DEFAULTS) -> None:
         super().__init__(desk, warehouse, targets)
-        self.arrivals = self.table("arrivals", _ARRIVAL)
+        self.events = self.table("events", "conversation_id string, event_id string")
+        self.first_batches = self.table("first_batches", f"conversation_id string, {_FIRST_BATCHES}", "conversation_id")
         self.findings = self.table("findings", _FINDING, "conversation_id")
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,26 +46,30 @@ class OrphanEvents(LiveJob):
         return events.dropna().unionByName(conversations.dropna(), allowMissingColumns=True)
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        mentioned = self.arrivals.write(batch, rows).select("conversation_id")
-        statuses = materialized(self._statuses(self.arrivals.read(batch, mentioned)))
-        orphaned = statuses.where(F.col("status").isNotNull())
+        mentioned, _events = side_by_side(
+            self.warehouse.spark,
+            lambda: self.first_batches.write(batch, self._first_batches(rows, batch)),
+            lambda: self.events.write(batch, rows.select("conversation_id", "event_id").dropna()),
+        )
+        self.findings.write(batch, self._changed_findings(mentioned, batch))
+
+    def _first_batches(self, rows: DataFrame, batch: int) -> DataFrame:
+        earliest = [F.min(name).alias(name) for name in ("first_event_batch", "first_conversation_batch")]
+        stored = self.first_batches.versions(batch - 1, rows.select("conversation_id"))
+        return stored.unionByName(rows.drop("event_id")).groupBy("conversation_id").agg(*earliest)
+
+    def _changed_findings(self, mentioned: DataFrame, batch: int) -> DataFrame:
+        delay = F.col("first_conversation_batch") - F.col("first_event_batch")
+        status = F.when(delay.isNull(), "missing").when(delay > times.seconds(self.grace_seconds), "late")
+        assessed = mentioned.dropna(subset=["first_event_batch"]).withColumn("status", status)
+        orphaned, in_time = assessed.where(status.isNotNull()), assessed.where(status.isNull())
         sizes = (
-            self.arrivals.read(batch, orphaned.select("conversation_id"))
+            self.events.read(batch, orphaned.select("conversation_id"))
             .groupBy("conversation_id")
             .agg(F.count_distinct("event_id").alias("event_count"))
         )
-        found = orphaned.join(sizes, "conversation_id").withColumn(DELETED, F.lit(False))
-        in_time = statuses.where(F.col("status").isNull()).select("conversation_id")
-        withdrawn = self.findings.read(batch - 1, in_time).withColumn(DELETED, F.lit(True))
-        self.findings.write(batch, withdrawn.unionByName(found))
-
-    def _statuses(self, arrivals: DataFrame) -> DataFrame:
-        """Per conversation with events, both first batches and a `status` that is null if all is well."""
-        firsts = [F.min(name).alias(name) for name in ("first_event_batch", "first_conversation_batch")]
-        delay = F.col("first_conversation_batch") - F.col("first_event_batch")
-        status = F.when(delay.isNull(), "missing").when(delay > times.seconds(self.grace_seconds), "late")
-        conversations = arrivals.groupBy("conversation_id").agg(*firsts)
-        return conversations.dropna(subset=["first_event_batch"]).withColumn("status", status)
+        withdrawn = self.findings.read(batch - 1, in_time.select("conversation_id")).withColumn(DELETED, F.lit(True))
+        return withdrawn.unionByName(orphaned.join(sizes, "conversation_id"))
 
     def result(self) -> DataFrame:
         return self.findings.read()
