@@ -110,7 +110,7 @@ def build_index(documents: DataFrame, trigrams: Sequence[str] | None = None) ->
     Blocks keep a trigram that is everywhere from gathering in one task. An index that is stored for later rules takes
     every trigram; one for rules that are already known needs only their `trigrams`. Rows without an id are left out.
     """
-    folded = documents.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")).dropna()
+    folded = documents.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
     if trigrams is None:
         present = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?=(\p{ASCII}{3}))")))
     else:

@@ -19,7 +19,7 @@ Triples = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and all its components are numbers."""
-    return F.coalesce(F.forall(vector, lambda x: F.abs(x) < float("inf")), F.lit(False))
+    return F.coalesce(F.forall(vector, lambda x: (x > -np.inf) & (x < np.inf)), F.lit(False))
 
 
 def usable(rows: DataFrame) -> DataFrame:
