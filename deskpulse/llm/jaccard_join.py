@@ -6,6 +6,7 @@ before its sets are compared. Shingles are compared by 64-bit hashes.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,13 @@ from deskpulse.operators.joins import broadcast_if_small, lookup
 _POSTINGS_PER_SLICE = 1000
 
 
+class Join(NamedTuple):
+    """The `links` (`source`, `target`, `similarity`), each once, and each `doc_id` with its `representative`."""
+
+    links: DataFrame
+    members: DataFrame
+
+
 def similarity_classes(documents: DataFrame, words: int = 5, threshold: float = 0.8, orders: int = 3) -> DataFrame:
     """Group documents (`doc_id`, `text`) that a chain of links connects.
 
@@ -34,18 +42,17 @@ def similarity_classes(documents: DataFrame, words: int = 5, threshold: float =
     that share an id are one document with the union of their sets, and rows without an id are left out. Other columns
     are ignored, and no rows give no rows.
     """
-    if not (words >= 1 and 0 < threshold <= 1 and orders >= 1):
-        raise ValueError("words and orders must be positive, and threshold above 0 and at most 1")
     least = Fraction(str(threshold))
     with scratch(documents.sparkSession) as store:
         sets = store(shingle_sets(documents, words, least, orders))
         linkable = sets.dropna(subset="digest")
-        originals = store(linkable.groupBy("digest").agg(F.min("doc_id").alias("original")))
+        originals = store(_originals(linkable))
         postings = store(_postings(linkable, originals))
 
         near_leaders = _verified(store(_pairs_with_leaders(postings, least)), linkable, least)
         groups = store(connected_components(near_leaders))
-        bridges = _verified(store(_pairs_across_groups(postings, groups, least, store)), linkable, least)
+        grouped = store(renamed(_each_alone(postings), "group", broadcast_if_small(groups)))
+        bridges = _verified(store(_pairs_across_groups(grouped, least, store)), linkable, least)
         merged = connected_components(renamed(renamed(bridges, "source", groups), "target", groups))
 
         members = lookup(sets.select("doc_id", "size", "digest"), originals, "digest")
@@ -56,18 +63,44 @@ def similarity_classes(documents: DataFrame, words: int = 5, threshold: float =
         return stored(lookup(members, names, "group").select("doc_id", size, "component_id"))
 
 
+def similar_pairs(documents: DataFrame, words: int = 5, threshold: float = 0.8, orders: int = 3) -> Join:
+    """Every link of `similarity_classes`, which also says how odd rows are treated.
+
+    Documents with equal sets are represented by the one with the smallest id. A large group of different near copies
+    has very many links; use `similarity_classes` where the groups are all that matters.
+    """
+    least = Fraction(str(threshold))
+    with scratch(documents.sparkSession) as store:
+        sets = store(shingle_sets(documents, words, least, orders))
+        linkable = sets.dropna(subset="digest")
+        originals = store(_originals(linkable))
+        candidates = _pairs_across_groups(_each_alone(store(_postings(linkable, originals))), least, store)
+        members = lookup(sets.select("doc_id", "digest"), originals, "digest")
+        return Join(
+            stored(_verified(store(candidates), linkable, least)),
+            stored(members.select("doc_id", F.coalesce("original", "doc_id").alias("representative"))),
+        )
+
+
 def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep of each group of `similarity_classes` the document with the smallest id, with all its columns.
 
-    Of rows that share that id, the one with the greatest text stays.
+    Of rows that share that id, one stays, chosen by a hash of its text.
     """
     classes = similarity_classes(documents, words, threshold)
     keepers = classes.where("doc_id = component_id").select("doc_id")
-    by_text = F.struct(F.col("text"))
-    rows = documents.groupBy("doc_id").agg(F.max_by(F.struct("*"), by_text).alias("row"))
+    rows = documents.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.xxhash64("text")).alias("row"))
     return rows.join(keepers, "doc_id", "left_semi").select("row.*")
 
 
+def _originals(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("digest").agg(F.min("doc_id").alias("original"))
+
+
+def _each_alone(postings: DataFrame) -> DataFrame:
+    return postings.withColumn("group", F.col("doc_id"))
+
+
 def _postings(sets: DataFrame, originals: DataFrame) -> DataFrame:
     """The inverted index of distinct sets. `rest` counts a set's tokens from this one on, in the main order."""
     distinct = sets.join(broadcast_if_small(originals), F.col("doc_id") == F.col("original"), "left_semi")
@@ -93,12 +126,11 @@ def _pairs_with_leaders(postings: DataFrame, least: Fraction) -> DataFrame:
     return pairs.select(F.col("doc_id").alias("source"), leader["doc_id"].alias("target")).distinct()
 
 
-def _pairs_across_groups(postings: DataFrame, groups: DataFrame, least: Fraction, store: Store) -> DataFrame:
+def _pairs_across_groups(postings: DataFrame, least: Fraction, store: Store) -> DataFrame:
     """The pairs from different groups that share a prefix token early enough in both sets to link.
 
     Under each token only the documents outside its largest group look for partners.
     """
-    postings = store(renamed(postings.withColumn("group", F.col("doc_id")), "group", broadcast_if_small(groups)))
     shares = postings.groupBy("token", "group").agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
     tokens = shares.groupBy("token").agg(
         F.count("*").alias("groups"),
@@ -128,4 +160,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     meetings = F.zip_with("source_other_prefixes", "target_other_prefixes", F.arrays_overlap)
     pairs = pairs.where(F.forall(meetings, lambda met: met)).join(side("source", "size", "shared"), "source")
     overlap = F.size(F.array_intersect("source_shared", "target_shared"))
-    return pairs.where(_enough(overlap, F.col("source_size"), F.col("target_size"), least)).select("source", "target")
+    size, other_size = F.col("source_size"), F.col("target_size")
+    similarity = (overlap / (size - overlap + other_size)).alias("similarity")
+    return pairs.where(_enough(overlap, size, other_size, least)).select("source", "target", similarity)

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from deskpulse.llm import jaccard_join
-from deskpulse.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from deskpulse.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from deskpulse.llm.queries import similar_documents
 from tests.checks import assert_rows
 from tests.llm.corpora import documents, edited, prose, sample_texts
@@ -62,6 +62,18 @@ def test_dense_sets_with_ties_at_the_threshold(spark, threshold, orders):
     assert_rows(similarity_classes(documents(spark, rows), 1, threshold, orders), brute_force(rows, 1, threshold))
 
 
+def test_the_join_lists_every_link_between_different_sets(spark):
+    base = prose(1, 200)
+    rows = [(n, edited(base, n, 1 + n % 5)) for n in range(60)] + [(60, None)]
+    links, members = similar_pairs(documents(spark, [*rows, (61, rows[0][1].replace(" ", "\n"))]))
+    sets = sets_of(rows, 5)
+    assert_rows(
+        [(*sorted(ends), similarity) for *ends, similarity in links.collect()],
+        [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links_of(sets, 0.8)],
+    )
+    assert_rows(members, [*((n, n) for n in range(61)), (61, 0)])
+
+
 def test_one_row_of_each_group_stays(spark):
     base = prose(1, 200)
     rows = [(2, base), (2, base), (3, edited(base, 1, 1)), (4, prose(2, 50)), (5, None), (6, None), (None, "no id")]
