@@ -83,7 +83,8 @@ class _Outline:
         titles = [block.element for block in self.blocks if block.element.tag == "h1"]
         self.title = next((title for title in titles if self.story[title]), titles[-1] if titles else None)
         if self.title:
-            self.centre = self.story[self.title] or self.container[self.title]
+            story = self.story[self.title]
+            self.centre = story if story and story.tag == "article" else self.container[self.title]
         else:
             self.centre = max(filter(None, self.story.values()), key=self.size.__getitem__, default=root)
         self.closeness = self._closeness()
@@ -146,7 +147,7 @@ def _paths(outline: _Outline) -> list[_Path]:
     """Each path's text and punctuation per occurrence. A path that is mostly links is left out.
 
     Occurrences are mostly counted by container, so that many short paragraphs in one article outweigh one long notice,
-    and that article outweighs many comments.
+    and that article outweighs many comments. One block in each of many containers is typical of those.
     """
     by_path: defaultdict[tuple, list[int]] = defaultdict(list)
     for place, block in enumerate(outline.blocks):
@@ -157,7 +158,10 @@ def _paths(outline: _Outline) -> list[_Path]:
         text = "".join(texts)
         if 3 * sum(unlinked) >= len(text):
             containers = len({outline.container[element] for element in elements})
-            occurrences = containers**0.75 * len(places) ** 0.25
+            frames = len({outline.frame[element] for element in elements})
+            occurrences = (containers**2 * frames * len(places)) ** 0.25
+            if 2 < containers == len(places):
+                occurrences /= _RECORDS
             ratios = sum(unlinked) / occurrences, sum(map(text.count, _PUNCTUATION)) / occurrences
             paths.append(_Path(places, elements[0], (outline.frame[elements[0]].path, zone), containers, *ratios))
     return paths

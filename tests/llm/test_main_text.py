@@ -16,6 +16,8 @@ BODY = "".join(f"<p>{line}</p>" for line in LINES)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(30)) + "</ul>"
 NOTICE, ADVERT, TEASER = prose(10, 35), prose(11, 20), prose(12, 40)
 REMARKS = "".join(f"<div><div>Reader {n}</div><p>{prose(20 + n, 70)}</p></div>" for n in range(12))
+NAMED_REMARKS = REMARKS.replace("<div><div>", '<div class="r"><div>')
+BARE_REMARKS = re.sub(r"<div>Reader \d+</div>", "", NAMED_REMARKS)
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header><h1>{TITLE}</h1></header>
@@ -41,6 +43,7 @@ LAYOUTS = {
         <div class="c">{ADVERT}</div><div class="b"><p>{LINES[2]}<p>{LINES[3]}</div></div>
         <div class="d">{NOTICE}</div>""",
     "remarks in the article": f"""<article><h1>{TITLE}</h1>{BODY}<section><h2>Talk</h2>{REMARKS}</section></article>""",
+    "remarks in main": f"""<main><div><h1>{TITLE}</h1>{BODY}</div><div class="a">{BARE_REMARKS}</div></main>""",
     "sections": f"""<article><h1>{TITLE}</h1><section><p>{LINES[0]}<p>{LINES[1]}</section>
         <section id="end"><p>{LINES[2]}<p>{LINES[3]}</section></article><article><h2>Next</h2><p>{TEASER}</article>""",
 }
@@ -56,6 +59,11 @@ def test_the_article_is_found_without_a_title(layout):
     assert main_text(re.sub("<h1>.*?</h1>", "", LAYOUTS[layout])).split("\n") == LINES
 
 
+def test_a_short_article_outweighs_longer_remarks():
+    page = f'<div class="a"><p>{LINES[1]}<p>{LINES[2]}</div><div class="b">{NAMED_REMARKS}</div>'
+    assert main_text(page).split("\n") == LINES[1:3]
+
+
 def test_short_parts_stay_with_their_article():
     page = f"""<div>{LINKS}</div><div class="x">{BODY}<h2>{HEADING}</h2><ul><li>one<li>two</ul>
         <div class="code"><pre>x = <span class="comment">1</span></pre></div><blockquote><p>said</blockquote>
