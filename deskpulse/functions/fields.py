@@ -13,6 +13,7 @@ from deskpulse.functions.columns import is_true
 MESSAGE = "Message"
 ASSIGNMENT = "Assignment"
 CLOSE = "Close"
+SNOOZE = "Snooze"
 
 # Author types.
 CUSTOMER = "user"
@@ -52,6 +53,12 @@ def assignee_id(accept_bare: bool = False) -> Column:
     return _read("assignee", digits, _party_id("assignee", accept_bare)).alias("assignee_id")
 
 
+def assignee_type() -> Column:
+    """What kind of party holds a conversation; a human agent has the same type as when they write."""
+    parsed = json_text.string_member("assignee", "type")
+    return _read("assignee", _piece("assignee", '"', -2), parsed).alias("assignee_type")
+
+
 def is_priority() -> Column:
     """Whether a conversation is marked as a priority; never null."""
     return F.col("priority").eqNullSafe("priority").alias("is_priority")

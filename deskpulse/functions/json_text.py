@@ -2,7 +2,8 @@
 
 Broken text, another shape, a missing member and a value of the wrong type all read as null. Parsing goes
 through variants because `get_json_object` and `from_json` accept single quotes, and `from_json` loses a whole
-array to one bad element.
+array to one bad element. Of members with the same name the last counts, given `REPEATED_MEMBERS_SETTING`, which
+`HelpDesk` and `build_session` turn on.
 """
 
 from pyspark.sql import Column
@@ -10,54 +11,64 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.columns import ColumnLike
 
-_VALUE_PATH = "$[0].value"
-_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,2})?\s*+\z"
+REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
+_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
-def _parse(text: ColumnLike) -> Column:
-    # Spark's parser stops after the first complete value. Inside an envelope, trailing junk is an error.
-    return F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
+
+def _enveloped(text: ColumnLike) -> Column:
+    """Spark's parser stops after the first complete value, so the text is parsed in an array that its hash ends."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
 def _read(text: ColumnLike, path: str, data_type: str) -> Column:
-    return F.try_variant_get(_parse(text), _VALUE_PATH + path, data_type)
+    return F.try_variant_get(_enveloped(text), f"$[0]{path}", data_type)
 
 
 def _if_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def _if_number(text: Column) -> Column:
+    return F.regexp_extract(text, _NUMBER, 0).try_cast("double")
+
+
 def is_json(text: ColumnLike) -> Column:
-    """Whether the text is a JSON value of any shape."""
-    return _parse(text).isNotNull()
+    """Whether the text is one JSON value of any shape. Only then does its hash come second in the envelope."""
+    return F.try_variant_get(_enveloped(text), "$[1]", "long").eqNullSafe(F.xxhash64(text))
 
 
 def string_member(text: ColumnLike, name: str) -> Column:
     """An object's member, decoded, if it is a string."""
-    return _if_string(_read(text, f".{name}", "variant"))
+    return F.when(is_json(text), _if_string(_read(text, f".{name}", "variant")))
 
 
 def identifier_member(text: ColumnLike, name: str) -> Column:
     """An object's member as text, if it is a string or a number."""
     value = _read(text, f".{name}", "variant")
-    return F.when(F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)"), value.cast("string"))
+    is_scalar = F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_json(text) & is_scalar, value.cast("string"))
 
 
 def integer_member(text: ColumnLike, name: str) -> Column:
     """An object's member, quoted or not, if it is a 64-bit integer."""
-    return _read(text, f".{name}", "string").try_cast("long")
+    return F.when(is_json(text), _read(text, f".{name}", "string").try_cast("long"))
 
 
 def number_member(text: ColumnLike, name: str) -> Column:
-    """An object's member, quoted or not, if it is a finite number. A plain cast would accept "NaN"."""
-    return F.regexp_extract(_read(text, f".{name}", "string"), _NUMBER, 0).try_cast("double")
+    """An object's member, quoted or not, if it is a finite number.
+
+    A plain cast would accept "NaN". The second test rejects a number that was too large and became infinite.
+    """
+    number = _if_number(_read(text, f".{name}", "string"))
+    return F.when(is_json(text), _if_number(number.cast("string")))
 
 
 def array_length(text: ColumnLike) -> Column:
     """The number of elements, if the text is an array."""
-    return F.array_size(_read(text, "", "array<variant>"))
+    return F.when(is_json(text), F.array_size(_read(text, "", "array<variant>")))
 
 
 def string_members(text: ColumnLike, name: str) -> Column:
     """One member of every element of an array, with null for elements that have no such string."""
-    return F.transform(_read(text, "", f"array<struct<{name}: variant>>")[name], _if_string)
+    return F.when(is_json(text), F.transform(_read(text, "", f"array<struct<{name}: variant>>")[name], _if_string))

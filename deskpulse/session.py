@@ -1,20 +1,18 @@
-"""A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
+"""A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from deskpulse.functions.json_text import REPEATED_MEMBERS_SETTING
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state grows with the number of conversations, so it belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    REPEATED_MEMBERS_SETTING: "true",
     # Every micro-batch runs the same stages, which are more than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan much slower.

@@ -65,6 +65,9 @@ SCHEMAS = {
         edit_id=_INTEGER, edited_at=_TIME, edit_kind=_TEXT, agent_id=_INTEGER, agent_name=_TEXT
     ),
     "business_calendar": _schema(local_date=DateType(), opens_at=_TIME, closes_at=_TIME, slot_label=_TEXT),
+    "agent_work_log": _schema(
+        work_id=_INTEGER, event_id=_TEXT, agent_id=_INTEGER, ended_at=_TIME, active_seconds=_INTEGER
+    ),
 }
 
 # The values that the help desk documents for its coded columns.

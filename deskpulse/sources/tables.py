@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskpulse.functions import json_text
 from deskpulse.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -21,6 +22,9 @@ class HelpDesk:
     spark: SparkSession
     location: str
 
+    def __post_init__(self) -> None:
+        self.spark.conf.set(json_text.REPEATED_MEMBERS_SETTING, "true")
+
     def table(self, name: str) -> DataFrame:
         """One input table by name."""
         if str(self.location).startswith(CATALOG_PREFIX):
@@ -51,3 +55,8 @@ class HelpDesk:
     def calendar(self) -> DataFrame:
         """The intervals in which the team is available."""
         return self.table("business_calendar")
+
+    @cached_property
+    def work_log(self) -> DataFrame:
+        """One row per stretch of work that an agent spent on an action."""
+        return self.table("agent_work_log")

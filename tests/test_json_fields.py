@@ -71,3 +71,29 @@ def test_fields_equal_a_strict_parser(spark, column, usual, readers, expected):
     for text, got in zip(texts, evaluate(spark, together, f"{column} string", texts), strict=True):
         value = parse(text)
         assert got == (value is BROKEN, *expected(value)), text
+
+
+@pytest.mark.parametrize(
+    ("column", "read", "cases"),
+    [
+        (
+            "conversation_rating",
+            fields.rating,
+            {
+                '{"rating": 5},"remark":"x"': None,
+                '{"rating": 5},1': None,
+                '{"rating": 5},1]': None,
+                '{"rating": 1, "rating": 4}': 4.0,
+                '{"rating": 1e100}': 1e100,
+                '{"rating": "-1E+100"}': -1e100,
+                '{"rating": 1e999}': None,
+                '{"rating": "1e999"}': None,
+            },
+        ),
+        ("assignee", fields.assignee_id, {'{"id": 101}}]junk': None, '{"id": 101}]': None, '{"id": 1, "id": 2}': 2}),
+        ("author", fields.author_type, {'{"type": "user"},"a":1': None, '{"type": "bot", "type": "user"}': "user"}),
+        ("tags", fields.tag_names, {'[{"name": "a"}]}]x': [], '[{"name": "a", "name": "b"}]': ["b"]}),
+    ],
+)
+def test_trailing_text_repeated_members_and_huge_numbers(spark, column, read, cases):
+    assert evaluate(spark, read(), f"{column} string", cases) == list(cases.values())
