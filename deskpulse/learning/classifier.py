@@ -1,12 +1,13 @@
 """Learning a risk from earlier weeks and testing it on the newest ones.
 
 An example has `conversation_id`, `week_start`, a boolean `label` that is null if unknown, and `traits`: texts such
-as `agent=7` or `tag=Billing`. The model is a logistic regression with one weight per common trait.
+as `agent=7` or `tag=Billing`. The model is a logistic regression on hashed traits, so every trait counts
+without a vocabulary, and the ridge penalty keeps rare ones from counting much.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +19,10 @@ from deskpulse.sources.warehouse import Warehouse
 HELD_OUT_WEEKS = 4
 UNINFORMED_RISK = 0.5
 
-# A trait gets a weight of its own once this many training examples, or a tenth of them, have it.
-MIN_EXAMPLES_PER_TRAIT = 20
+HASH_BUCKETS = 1 << 18
 
 # The ridge penalty, relative to the summed loss: the more examples there are, the less it matters.
-PENALTY = 100
+PENALTY = 5
 
 # Tasks finish in any order, which moves sums in their last digits. Rounding keeps reruns equal.
 RISK_DIGITS = 5
@@ -37,9 +37,8 @@ def traits(**values: ColumnLike) -> Column:
 
 def fit(training: DataFrame, size: int) -> PipelineModel:
     """Fit the model to `size` labelled examples."""
-    min_examples = min(MIN_EXAMPLES_PER_TRAIT, size // 10 + 1)
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", binary=True, minDF=min_examples)
-    regression = LogisticRegression(regParam=PENALTY / size, maxIter=50, tol=1e-5)
+    vectorizer = HashingTF(inputCol="traits", outputCol="features", binary=True, numFeatures=HASH_BUCKETS)
+    regression = LogisticRegression(regParam=PENALTY / size, standardization=False, maxIter=50, tol=1e-5)
     return Pipeline(stages=[vectorizer, regression]).fit(training.withColumn("label", F.col("label").cast("double")))
 
 

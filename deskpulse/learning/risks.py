@@ -58,8 +58,8 @@ def unhappiness_examples(conversations: DataFrame, events: DataFrame, targets: T
             priority="is_priority",
             first_wait=_magnitude("wait"),
             answered=F.col("replies") > 0,
-            assignments=F.least("assignments", F.lit(4)),
-            closures=F.least("closures", F.lit(3)),
+            assignments=_magnitude("assignments"),
+            closures=_magnitude("closures"),
             reopened="reopened",
         ),
     )

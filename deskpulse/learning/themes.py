@@ -1,39 +1,40 @@
 """Recurring themes in customers' remarks, found without a list of keywords or stop words.
 
 One remark often makes several points, so remarks are cut into clauses, and a remark has the themes of its clauses.
-A clause is a vector of its words, in which words that turn up in many different clauses weigh less. Clauses are
-clustered by spherical k-means, written as joins so that the vocabulary needs no limit. It starts from frequent
-clauses rather than from random ones, so the same remarks always give the same themes.
+A clause is a vector of its words, in which words that turn up in many different clauses weigh less. Every word and
+every pair of neighbouring words has a leader, the most mentioned clause that holds it. A clause follows the foremost
+of its terms' leaders that it resembles, and the clauses that lead to the same one form a theme. So the work grows with
+the words, not with clauses times themes, and neither the themes nor the vocabulary need a limit.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import fields, words
-from deskpulse.operators import series
+from deskpulse.operators import ordered
+from deskpulse.operators.components import connected_components, renamed
 from deskpulse.operators.joins import lookup
 from deskpulse.plans import current
 from deskpulse.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 
-THEMES = 40
+# The mentions from which a word or a theme counts as recurring.
+MIN_SUPPORT = 3
 OTHER = "(other)"
 
-_REFINEMENTS = 3
-_CANDIDATES_PER_THEME = 5
-
-# A theme is described by its heaviest words, which gives the themes a fixed size that is safe to broadcast.
-_WORDS_PER_THEME = 50
+# Clauses that make no point.
+COURTESIES = ("bonjour", "bonne journée", "cordialement", "gracias", "merci", "merci beaucoup", "thank you", "thanks")
 
-# Cosines from which a clause belongs to a theme, and from which it is too alike to start a theme of its own.
-_BELONGS = 0.3
+# The cosine from which two clauses say the same.
 _ALIKE = 0.5
 
 _CLAUSE = r"[^\s,.;:!?…()][^,.;:!?…()\r\n]*+"
 
 
-def split_clauses(conversations: DataFrame) -> DataFrame:
+def split_clauses(conversations: DataFrame, ignored: Sequence[str] = COURTESIES) -> DataFrame:
     """One row per conversation and different `wording` in its whole remark. `clause` is only its words."""
     wordings = F.array_distinct(F.regexp_extract_all("text", F.lit(_CLAUSE), 0))
     return (
@@ -41,98 +42,89 @@ def split_clauses(conversations: DataFrame) -> DataFrame:
         .withColumn("text", words.folded("remark"))
         .select("conversation_id", "week_start", "rating", F.explode(wordings).alias("wording"))
         .withColumn("clause", F.array_join(words.distinct_terms("wording"), " "))
-        .where(F.col("clause") != "")
-    )
-
-
-def vectorize(clauses: DataFrame) -> DataFrame:
-    """Each different clause with its `mentions`, its shortest `wording` and its unit `vector` of weighted words."""
-    shortest = F.trim(F.min_by("wording", F.struct(F.length("wording"), "wording")))
-    distinct = materialized(clauses.groupBy("clause").agg(F.count("*").alias("mentions"), shortest.alias("wording")))
-    uses = distinct.select(F.sha1("clause").alias("clause_id"), F.explode(F.split("clause", " ")).alias("word"))
-    weights = uses.groupBy("word").agg(F.log1p(distinct.count() / F.count("*")).alias("weight"))
-    vectors = _unit_vectors(lookup(uses, weights, "word"), "clause_id")
-    return distinct.join(vectors, F.sha1("clause") == F.col("clause_id"))
-
-
-def _unit_vectors(entries: DataFrame, key: str) -> DataFrame:
-    vectors = entries.groupBy(key).agg(
-        F.collect_list(F.struct("word", "weight")).alias("vector"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
+        .where(~F.col("clause").isin("", *ignored))
+        .withColumn("clause_id", F.sha1("clause"))
     )
-    scaled = F.transform("vector", lambda entry: entry.withField("weight", entry["weight"] / F.col("length")))
-    return vectors.select(key, scaled.alias("vector"))
 
 
-def _similarities(vectors: DataFrame, members: DataFrame) -> DataFrame:
-    """The cosine of each clause with the centre of each theme that shares a word with it.
+def vectorize(clauses: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """Each different clause with its `mentions`, its `vector` of weighted words, and a `name` for a theme it may lead.
 
-    Sums are rounded, so that ties fall the same way in whatever order their terms were added.
+    A word that does not recur says nothing about a theme. It gets the least weight and is left out of the name.
     """
-    # Spark applies a limit on row_number before the shuffle, so no task sees all words of a theme.
-    place = F.row_number().over(Window.partitionBy("theme_id").orderBy(F.desc("weight"), "word"))
-    heaviest = (
-        members.select("theme_id", "mentions", F.inline("vector"))
-        .groupBy("theme_id", "word")
-        .agg(F.round(F.sum(F.col("mentions") * F.col("weight")), 6).alias("weight"))
-        .withColumn("place", place)
-        .where(F.col("place") <= _WORDS_PER_THEME)
-    )
-    centres = _unit_vectors(heaviest, "theme_id").select("theme_id", F.inline("vector").alias("word", "centre"))
-    return (
-        vectors.select("clause_id", F.inline("vector"))
-        .join(F.broadcast(centres), "word")
-        .groupBy("clause_id", "theme_id")
-        .agg(F.round(F.sum(F.col("weight") * F.col("centre")), 6).alias("similarity"))
+    shortest = F.trim(F.min_by("wording", F.struct(F.length("wording"), "wording"))).alias("wording")
+    distinct = materialized(clauses.groupBy("clause_id", "clause").agg(F.count("*").alias("mentions"), shortest))
+    uses = distinct.select("clause_id", "mentions", F.posexplode(F.split("clause", " ")).alias("place", "word"))
+    recurs = F.sum("mentions") >= min_support
+    weight = F.log1p(F.when(recurs, distinct.count() / F.count("*")).otherwise(1.0))
+    weights = uses.groupBy("word").agg(weight.alias("weight"), recurs.alias("recurs"))
+    entries = F.sort_array(F.collect_list(F.struct("place", "word", "weight", "recurs"))).alias("entries")
+    described = distinct.join(lookup(uses, weights, "word").groupBy("clause_id").agg(entries), "clause_id")
+
+    recurring = F.array_join(F.filter("entries", lambda entry: entry["recurs"])["word"], " ")
+    return described.select(
+        "clause_id",
+        "mentions",
+        F.when(recurring.isin(F.col("clause"), ""), F.col("wording")).otherwise(recurring).alias("name"),
+        F.map_from_arrays("entries.word", "entries.weight").alias("vector"),
     )
 
 
-def _most_mentioned(vectors: DataFrame, limit: int) -> DataFrame:
-    order = [F.desc("mentions"), "wording"]
-    return vectors.orderBy(*order).limit(limit).withColumn("theme_id", series.position(*order))
+def _dot(left: str, right: str) -> Column:
+    products = F.map_zip_with(left, right, lambda _word, one, other: F.coalesce(one * other, F.lit(0.0)))
+    return F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
 
 
-def _first_members(vectors: DataFrame, themes: int) -> DataFrame:
-    """One clause per theme: the most mentioned ones that resemble no clause mentioned more."""
-    candidates = materialized(_most_mentioned(vectors.where(F.col("mentions") > 1), _CANDIDATES_PER_THEME * themes))
-    alike = _similarities(candidates, candidates).where(F.col("similarity") >= _ALIKE)
-    first_alike = alike.groupBy("clause_id").agg(F.min("theme_id").alias("theme_id"))
-    return _most_mentioned(candidates.join(first_alike, ["clause_id", "theme_id"]), themes)
+def _precedence() -> Column:
+    return F.struct((-F.col("mentions")).alias("rarity"), F.size("vector").alias("size"), "name", "clause_id")
 
 
-def cluster(vectors: DataFrame, themes: int = THEMES) -> DataFrame:
-    """The clauses that belong to one of at most `themes` themes, with its `theme_id`."""
-    members = _first_members(vectors, themes)
-    for _ in range(_REFINEMENTS):
-        closest = (
-            _similarities(vectors, members)
-            .where(F.col("similarity") >= _BELONGS)
-            .groupBy("clause_id")
-            .agg(F.min_by("theme_id", F.struct(-F.col("similarity"), "theme_id")).alias("theme_id"))
-        )
-        members = materialized(vectors.join(closest, "clause_id"))
-    return members
+def cluster(vectors: DataFrame) -> DataFrame:
+    """Add to each clause the `group` of clauses that say the same."""
+    single = F.map_keys("vector")
+    pairs = F.zip_with(single, F.slice(single, 2, F.size(single)), lambda one, other: F.concat(one, F.lit(" "), other))
+    terms = vectors.select("clause_id", _precedence().alias("own"), F.explode(F.concat(single, pairs)).alias("term"))
+    leaders = terms.groupBy("term").agg(F.min("own").alias("leader"))
+    offers = lookup(terms, leaders, "term", how="inner").where("leader < own").select("clause_id", "leader").distinct()
+
+    compared = lookup(
+        offers.join(vectors, "clause_id").withColumn("target", F.col("leader.clause_id")),
+        vectors.select(F.col("clause_id").alias("target"), F.col("vector").alias("other")),
+        "target",
+    )
+    cosine = _dot("vector", "other") / F.sqrt(_dot("vector", "vector") * _dot("other", "other"))
+    follows = compared.where(cosine >= _ALIKE).groupBy(F.col("clause_id").alias("source"))
+    groups = connected_components(follows.agg(F.min_by("target", "leader").alias("target")))
+    return renamed(vectors.withColumn("group", F.col("clause_id")), "group", groups)
 
 
-def weekly_themes(conversations: DataFrame, themes: int = THEMES) -> DataFrame:
+def weekly_themes(conversations: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Per week and theme, the remarks that touch it and their mean rating.
 
-    A theme is named after its most frequent clause. Clauses that fit no theme are reported together as theme 0.
+    Every group of clauses with `min_support` mentions is a theme, numbered by size and named after its most mentioned
+    clause. The remaining clauses are reported together as theme 0.
     """
     clauses = materialized(split_clauses(conversations))
-    members = cluster(materialized(vectorize(clauses)), themes)
-    names = members.groupBy("theme_id").agg(F.min_by("wording", F.struct(-F.col("mentions"), "wording")).alias("theme"))
-    weeks = (
-        lookup(clauses, members.select("clause", "theme_id"), "clause")
-        .select("week_start", "theme_id", "conversation_id", "rating")
+    members = materialized(cluster(materialized(vectorize(clauses, min_support))))
+    groups = members.groupBy("group").agg(F.sum("mentions").alias("support"), F.min(_precedence()).alias("first"))
+    themes = ordered.scan(
+        groups.where(F.col("support") >= min_support).withColumn("all", F.lit(True)),
+        ["all"],
+        [-F.col("support"), "first"],
+        larger=ordered.rows_before(),
+    ).select("group", (F.col("larger") + 1).cast("int").alias("theme_id"), F.col("first.name").alias("theme"))
+    return (
+        lookup(clauses, lookup(members.select("clause_id", "group"), themes, "group"), "clause_id")
+        .fillna({"theme_id": 0, "theme": OTHER})
+        .select("week_start", "theme_id", "theme", "conversation_id", "rating")
         .distinct()
-        .groupBy("week_start", "theme_id")
+        .groupBy("week_start", "theme_id", "theme")
         .agg(F.count("*").alias("remarks"), F.count("rating").alias("rated"), F.avg("rating").alias("avg_rating"))
     )
-    named = weeks.join(names, "theme_id", "left").fillna({"theme_id": 0, "theme": OTHER})
-    return named.select("week_start", "theme_id", "theme", "remarks", "rated", "avg_rating")
 
 
 @job
-def remark_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+def remark_themes(spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """The themes that recur in the remarks on the team's conversations, with weekly volume and mean rating."""
-    return weekly_themes(current.dated_team_conversations(HelpDesk(spark, data_dir), fields.rating(), fields.remark()))
+    conversations = current.dated_team_conversations(HelpDesk(spark, data_dir), fields.rating(), fields.remark())
+    return weekly_themes(conversations, min_support)
