@@ -18,29 +18,47 @@ from deskpulse.targets import DEFAULTS, Targets
 # The share of customers who should get their first reply within the target.
 SERVICE_GOAL = 0.8
 
-# The longest that an agent is taken to work on one message or action. The rest of a pause is idle time.
-ATTENTION_SECONDS = 5 * times.MINUTE
+# A pause of this length between two actions ends an agent's working session.
+BREAK_SECONDS = 30 * times.MINUTE
+
+# A timer that shows more than a working day for one stretch was left running.
+FORGOTTEN_TIMER_SECONDS = 8 * times.HOUR
 
 # A slot's handling time leans on the overall mean until it has about this many handled contacts.
 HANDLING_PRIOR = 20
 
 
-def find_contacts(events: DataFrame) -> DataFrame:
+def session_work(events: DataFrame, break_seconds: int = BREAK_SECONDS) -> DataFrame:
+    """The `work_seconds` of each agent's action: the time since their own previous one, in whichever conversation.
+
+    So each second of a working session counts once, and a customer's wait in the queue not at all. The action that
+    opens a session cannot be measured.
+    """
+    actions = events.where((F.col("author_type") == fields.AGENT) & F.col("author_id").isNotNull())
+    timeline = actions.select("author_id", *current.EVENT_ORDER)
+    placed = ordered.scan(timeline, ["author_id"], current.EVENT_ORDER, before=ordered.previous("created_at"))
+    gaps = placed.select("event_id", times.whole_seconds_between("before", "created_at").alias("work_seconds"))
+    return gaps.where(F.col("work_seconds") < break_seconds)
+
+
+def timed_work(work_log: DataFrame, forgotten_seconds: int = FORGOTTEN_TIMER_SECONDS) -> DataFrame:
+    """The `work_seconds` of each action by the desk's timer, without copies and impossible readings."""
+    stretches = work_log.where(F.col("event_id").isNotNull() & F.col("active_seconds").between(1, forgotten_seconds))
+    distinct = stretches.select("work_id", "event_id", "active_seconds").distinct()
+    return distinct.groupBy("event_id").agg(F.sum("active_seconds").alias("work_seconds"))
+
+
+def find_contacts(events: DataFrame, work: DataFrame) -> DataFrame:
     """One row per stretch of a conversation up to a closure, with its start and the agents' `work_seconds`.
 
-    `contact` is 0 for a new conversation and counts its reopenings. The work for an agent's action is the time
-    since the step before it, up to `ATTENTION_SECONDS`; it is null if no agent took a step.
+    `contact` is 0 for a new conversation and counts its reopenings. The work is null if none of it was measured.
     """
     is_close = fields.is_kind(fields.CLOSE)
-    steps = current.in_event_order(
-        events.where(is_close | F.col("author_type").isin(fields.CUSTOMER, fields.AGENT)),
-        before=ordered.previous("created_at"),
-        contact=ordered.sum_before(is_close.cast("int")),
-    )
-    effort = F.least(times.whole_seconds_between("before", "created_at"), F.lit(ATTENTION_SECONDS))
+    human = events.where(is_close | F.col("author_type").isin(fields.CUSTOMER, fields.AGENT))
+    measured = human.select("conversation_id", *current.EVENT_ORDER, "part_group").join(work, "event_id", "left")
+    steps = current.in_event_order(measured, contact=ordered.sum_before(is_close.cast("int")))
     return steps.groupBy("conversation_id", "contact").agg(
-        F.min("created_at").alias("started_at"),
-        F.sum(F.when(F.col("author_type") == fields.AGENT, effort)).alias("work_seconds"),
+        F.min("created_at").alias("started_at"), F.sum("work_seconds").alias("work_seconds")
     )
 
 
@@ -66,7 +84,10 @@ def smallest_team(load: Column, target_in_handling_times: Column, goal: float) -
 
 
 def measure_demand(conversations: DataFrame, contacts: DataFrame, calendar: DataFrame, zone: str) -> DataFrame:
-    """Per local weekday and hour: how much of it is open, how often work arrives and how long that takes."""
+    """Per local weekday and hour: how much of it is open, how often work arrives and how long that takes.
+
+    The handling time is null if no work was measured at all.
+    """
 
     def slot(time: ColumnLike) -> list[Column]:
         local = times.wall_time(time, zone)
@@ -95,7 +116,7 @@ def measure_demand(conversations: DataFrame, contacts: DataFrame, calendar: Data
 
     all_slots = Window.partitionBy()
     overall = F.try_divide(F.nullif(F.sum("work").over(all_slots), F.lit(0)), F.sum("handled").over(all_slots))
-    prior_work = F.coalesce(overall, F.lit(ATTENTION_SECONDS)) * HANDLING_PRIOR
+    prior_work = overall * HANDLING_PRIOR
     demand = slots.join(work, ["day_of_week_iso", "hour_of_day"], "left").fillna(0)
     return demand.select(
         *slots.drop("hours").columns,
@@ -121,10 +142,34 @@ def plan_staff(demand: DataFrame, targets: Targets = DEFAULTS, goal: float = SER
     )
 
 
+def _plan(desk: HelpDesk, events: DataFrame, work: DataFrame, targets: Targets, goal: float) -> DataFrame:
+    conversations, contacts = current.dated_team_conversations(desk), find_contacts(events, work)
+    return plan_staff(measure_demand(conversations, contacts, desk.calendar, targets.time_zone), targets, goal)
+
+
+@job
+def staffing_plan(
+    spark: SparkSession,
+    data_dir: str,
+    targets: Targets = DEFAULTS,
+    goal: float = SERVICE_GOAL,
+    break_seconds: int = BREAK_SECONDS,
+) -> DataFrame:
+    """The agents needed in each local weekday and hour to answer a share `goal` of customers within the target."""
+    desk = HelpDesk(spark, data_dir)
+    events = current.events(desk.events, "part_group", fields.author_type(), fields.author_id())
+    return _plan(desk, events, session_work(events, break_seconds), targets, goal)
+
+
 @job
-def staffing_plan(spark: SparkSession, data_dir: str, targets: Targets = DEFAULTS) -> DataFrame:
-    """The agents needed in each local weekday and hour to answer four in five customers within the target."""
+def timed_staffing_plan(
+    spark: SparkSession,
+    data_dir: str,
+    targets: Targets = DEFAULTS,
+    goal: float = SERVICE_GOAL,
+    forgotten_seconds: int = FORGOTTEN_TIMER_SECONDS,
+) -> DataFrame:
+    """The staffing plan with handling times from the work timer, which leaves out idle time between actions."""
     desk = HelpDesk(spark, data_dir)
-    contacts = find_contacts(current.events(desk.events, "part_group", fields.author_type()))
-    demand = measure_demand(current.dated_team_conversations(desk), contacts, desk.calendar, targets.time_zone)
-    return plan_staff(demand, targets)
+    events = current.events(desk.events, "part_group", fields.author_type())
+    return _plan(desk, events, timed_work(desk.work_log, forgotten_seconds), targets, goal)

@@ -68,6 +68,11 @@ class Desk:
         author = party("c0ffee" if sender == "user" else "101", sender)
         return self.event(conversation_id, "Message", time, **{"author": author} | columns)
 
+    def work(self, event: dict, *stretches: int | None) -> None:
+        log = self.tables["agent_work_log"]
+        for seconds in stretches:
+            log.append({"work_id": len(log), "event_id": event["id"], "active_seconds": seconds})
+
     def opening(self, opens_at: datetime, closes_at: datetime) -> None:
         interval = {"local_date": opens_at.date(), "opens_at": opens_at, "closes_at": closes_at}
         self.tables["business_calendar"].append(interval)

@@ -9,7 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from deskpulse import HelpDesk
+from deskpulse.functions import fields
 from deskpulse.learning import adjusted_ratings, forecast, risks, staffing, themes
+from deskpulse.plans import current
 from tests.checks import assert_rows, defined, evaluate, settings
 from tests.desks import Desk, at, party, rated
 
@@ -147,18 +150,39 @@ def test_smallest_team_equals_the_closed_formula(spark):
         assert agents - 1 <= load or erlang_service_level(agents - 1, load, 0.05) < 0.8
 
 
-def test_staffing_plan(spark, tmp_path):
+def desk_with_one_agent(queue_seconds):
+    """One agent works through each Monday's conversations, 360 seconds each, and later on a reopening of 150."""
     rows = desk_with_mondays([30, 10])
-    for conversation in list(rows.tables["raw_conversations"]):
-        key, start = conversation["id"], conversation["created_at"]
-        rows.message(key, "user", start)
-        rows.message(key, "admin", start + timedelta(hours=3))
-        rows.event(key, "Close", start + timedelta(hours=3, minutes=1))
+    for week, volume in enumerate([30, 10]):
+        rows.event("elsewhere", "Snooze", at(queue_seconds, days=7 * week))
+        for number in range(volume):
+            key, start = f"{week}-{number}", queue_seconds + 360 * number
+            rows.message(key, "user", at(days=7 * week))
+            rows.work(rows.message(key, "admin", at(start + 340, days=7 * week)), 300, 40)
+            rows.work(rows.event(key, "Close", at(start + 360, days=7 * week)), 20, -5, None, 200_000)
     rows.message("0-0", "user", at(days=1))
-    rows.message("0-0", "admin", at(150, days=1))
+    rows.event("elsewhere", "Snooze", at(queue_seconds, days=1))
+    rows.work(rows.message("0-0", "admin", at(queue_seconds + 150, days=1)), 150)
+    rows.tables["agent_work_log"] *= 2
     rows.opening(at(), at(1800))
+    return rows
 
-    slots = staffing.staffing_plan(spark, rows.save(tmp_path)).collect()
+
+def test_an_agents_work_is_their_time_in_sessions_even_with_parallel_chats(spark, tmp_path):
+    rows = Desk()
+    for key, second in (("1", 0), ("2", 100), ("1", 1899), ("2", 3699), ("1", 3700)):
+        rows.message(key, "admin", at(second))
+    rows.message("1", "admin", at(50), author=party("102"))
+    events = current.events(HelpDesk(spark, rows.save(tmp_path)).events, fields.author_type(), fields.author_id())
+    assert_rows(staffing.session_work(events).select("work_seconds"), [(100,), (1799,), (1,)])
+
+
+@pytest.mark.parametrize(
+    ("job", "queue_seconds"),
+    [(staffing.staffing_plan, 10), (staffing.staffing_plan, 10_800), (staffing.timed_staffing_plan, 10)],
+)
+def test_staffing_plan_does_not_depend_on_the_queue(spark, tmp_path, job, queue_seconds):
+    slots = job(spark, desk_with_one_agent(queue_seconds).save(tmp_path)).collect()
     prior_work = staffing.HANDLING_PRIOR * (40 * 360 + 150) / 41
     monday = (40 * 360 + prior_work) / (40 + staffing.HANDLING_PRIOR)
     tuesday = (150 + prior_work) / (1 + staffing.HANDLING_PRIOR)
@@ -189,3 +213,17 @@ def test_planted_themes_are_found_in_varied_wording(spark, tmp_path):
     expected = [(first, phrase, 60, 60, float(rating)) for phrase, rating in phrases.items()]
     expected += [(second, theme, 1, 0, None) for theme in [*phrases, themes.OTHER]]
     assert_rows(themes.remark_themes(spark, rows.save(tmp_path)).drop("theme_id"), expected)
+
+
+@pytest.mark.parametrize(("count", "remarks"), [(2, 100), (60, 4)])
+def test_every_planted_theme_is_found_without_an_exact_repeat(spark, tmp_path, count, remarks):
+    chance, rows = random.Random(5), Desk()
+
+    def word():
+        return "".join(chance.choices("bcdfghklmn", k=9))
+
+    phrases = [f"problème {word()} {word()}" for _ in range(count)]
+    for number, phrase in enumerate(phrases * remarks):
+        rows.conversation(str(number), conversation_rating=rated(2, f"Bonjour, {phrase} {word()}. Merci"))
+    found = themes.remark_themes(spark, rows.save(tmp_path)).select("theme", "remarks")
+    assert_rows(found, [(phrase, remarks) for phrase in phrases])
