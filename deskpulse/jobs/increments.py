@@ -1,76 +1,81 @@
-"""Applying the loader's batches in order, each exactly once."""
+"""Applying each of the loader's batches, whenever and in whatever order it arrives."""
 
 import logging
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions import times
+from deskpulse.operators.joins import restrict
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.batch_table import BatchTable
 from deskpulse.sources.warehouse import Warehouse
 
+BATCHED_AT = "_sdc_batched_at"
+
+_LOAD = ["table_name", BATCHED_AT, "count"]
+
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Increment:
-    """The rows that the loader batched after `after` (if any) and up to `through`."""
+class Increment(NamedTuple):
+    """One application of the loads that were batched up to `through` and had not been applied before."""
 
     number: int
-    after: datetime | None
     through: datetime
 
-    def of(self, raw: DataFrame) -> DataFrame:
-        """This increment's rows of a raw table."""
-        batched_at = F.col("_sdc_batched_at")
-        rows = raw.where(batched_at <= times.literal(self.through))
-        return rows if self.after is None else rows.where(batched_at > times.literal(self.after))
-
 
 class Ledger:
-    """The stored record of the increments that a job has applied.
+    """The stored record of the loads that a job has applied: per table and batch time, how many rows.
 
-    Rows batched at or before the last recorded time are taken as applied, so run a job only on loader batches
-    that have arrived completely.
+    No single mark says how far a job has come. A table may run behind another, and a batch may arrive late or in
+    parts. Any batch with another size than the recorded one is applied in full, so applying a row twice must be safe.
     """
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self.table = BatchTable(warehouse, name, "number int, after timestamp_ntz, through timestamp_ntz")
+        schema = f"table_name string, {BATCHED_AT} timestamp_ntz, count long, number int, through timestamp_ntz"
+        self.table = BatchTable(warehouse, name, schema)
+
+    def increments(self) -> list[Increment]:
+        """The applied increments, oldest first."""
+        return sorted(Increment(*row) for row in self.table.read().select(*Increment._fields).distinct().collect())
 
     def last(self) -> Increment | None:
         """The newest applied increment."""
-        row = self.table.read().orderBy(F.desc("number")).first()
-        return row and Increment(*row)
+        return max(self.increments(), default=None)
 
-    def catch_up(self, cuts: Iterable[datetime], apply: Callable[[Increment], None]) -> Increment | None:
-        """Apply one increment per cut that lies beyond the record, and return the newest applied one.
+    def catch_up(
+        self, tables: Mapping[str, DataFrame], cuts: Iterable[datetime], apply: Callable[..., None]
+    ) -> list[Increment]:
+        """For each cut with loads still due, call `apply` with a number and each table's rows. Returns all increments.
 
         An increment is recorded only after `apply` returns. After a stop, `apply` gets the same number again.
         """
-        done = self.last()
+        named = (raw.select(F.lit(name).alias("table_name"), BATCHED_AT) for name, raw in tables.items())
+        loads = reduce(DataFrame.union, named).groupBy("table_name", BATCHED_AT).count()
+        waiting = materialized(loads.join(self.table.read(), _LOAD, "left_anti"))
+        done = self.increments()
         for cut in sorted(cuts):
-            if done is None or cut > done.through:
-                done = Increment(0, None, cut) if done is None else Increment(done.number + 1, done.through, cut)
-                apply(done)
-                self._record(done)
-                _log.info("Applied increment %d, with the batches through %s", done.number, done.through)
+            is_due = F.col(BATCHED_AT) <= times.literal(cut)
+            due, waiting = waiting.where(is_due), waiting.where(~is_due)
+            if due.isEmpty():
+                continue
+            number = len(done)
+            batches = {name: due.where(F.col("table_name") == name).select(BATCHED_AT) for name in tables}
+            apply(number, *(restrict(raw, batches[name]) for name, raw in tables.items()))
+            self.table.write(number, due.withColumns({"number": F.lit(number), "through": times.literal(cut)}))
+            done.append(Increment(number, cut))
+            _log.info("Applied increment %d, with batches through %s", number, cut)
         return done
 
-    def _record(self, increment: Increment) -> None:
-        entry = self.table.warehouse.spark.range(0, 1, numPartitions=1).select(
-            F.lit(increment.number).alias("number"),
-            times.literal(increment.after).alias("after"),
-            times.literal(increment.through).alias("through"),
-        )
-        self.table.write(increment.number, entry)
-
 
 def batch_range(raw: DataFrame) -> tuple[datetime, datetime] | None:
     """The first and last batch time of a raw table; None if it is empty."""
-    first, last = raw.agg(F.min("_sdc_batched_at"), F.max("_sdc_batched_at")).first()
+    first, last = raw.agg(F.min(BATCHED_AT), F.max(BATCHED_AT)).first()
     return None if first is None else (first, last)
 
 

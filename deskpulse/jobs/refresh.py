@@ -1,13 +1,15 @@
 """Keeping the default model's facts and weekly counts up to date without rebuilding them."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
+from deskpulse.functions import fields, times
 from deskpulse.functions.columns import named, or_zero
-from deskpulse.jobs.increments import Increment, Ledger, batch_range
+from deskpulse.jobs.increments import BATCHED_AT, Ledger, batch_range
+from deskpulse.operators.joins import restrict
 from deskpulse.operators.versions import load_order
 from deskpulse.plans import default
 from deskpulse.shared_folder import materialized
@@ -53,12 +55,32 @@ class IncrementalModel:
         messages = self.messages.write(batch, self._message_changes(batch, raw_events))
         touched = materialized(self._touched(batch, raw_conversations, messages.dropna(subset=["conversation_id"])))
         facts = self.conversations.write(batch, self._new_facts(batch, touched))
-        self.agent_weeks.write(batch, self._count_changes(batch, touched.select("old.*"), facts.drop(DELETED)))
+        counts = self._recounted(self.agent_weeks.read(batch - 1), touched.select("old.*"), facts.drop(DELETED))
+        self.agent_weeks.write(batch, counts.where("is_touched").drop("is_touched"))
 
     def facts(self) -> DataFrame:
         """The facts of all conversations that have arrived."""
         return self.conversations.read().where(F.col("version").isNotNull()).drop("version")
 
+    def counts_at(self, cut: datetime, raw_conversations: DataFrame, raw_events: DataFrame) -> DataFrame:
+        """What `agent_weeks` was at an earlier batch time, once both raw tables have been applied in full.
+
+        Only the conversations that later rows touch are built again.
+        """
+        is_later = F.col(BATCHED_AT) > times.literal(cut)
+        messages = raw_events.where(fields.is_kind(fields.MESSAGE))
+
+        def all_versions(some: DataFrame) -> DataFrame:
+            return restrict(messages, materialized(some.select("id")))
+
+        rewritten = all_versions(messages.where(is_later)).select("conversation_id")
+        touched = materialized(rewritten.union(raw_conversations.where(is_later).select("id")).distinct())
+        staged = default.stage_conversations(restrict(raw_conversations, touched.toDF("id")).where(~is_later))
+        evidence = default.stage_messages(all_versions(restrict(messages, touched)).where(~is_later))
+        then = default.build_facts(staged, default.find_first_messages(evidence), self.roster, self.targets)
+        now = self.conversations.read(among=touched).drop("version")
+        return self._recounted(self.agent_weeks.read(), now, then).where(~F.col(DELETED)).drop(DELETED, "is_touched")
+
     def _message_changes(self, batch: int, raw: DataFrame) -> DataFrame:
         """The new and newer messages. A correction comes with what it replaces, flagged as deleted."""
         known = self.messages.versions(batch - 1, raw.select(F.col("id").alias("event_id")))
@@ -112,18 +134,17 @@ class IncrementalModel:
         updated = joined.select("conversation_id", "latest.*", *named(firsts))
         return default.derive_facts(updated, self.roster, self.targets)
 
-    def _count_changes(self, batch: int, old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
-        """The counts of the weeks and agents that the touched conversations leave, stay in or enter."""
+    def _recounted(self, counts: DataFrame, old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
+        """The counts once some facts are replaced. Those that the facts leave, stay in or enter are `is_touched`."""
         keys = self.agent_weeks.keys
         signed = new_facts.withColumn("sign", F.lit(1)).unionByName(old_facts.withColumn("sign", F.lit(-1)))
         steps = default.dated_team_facts(signed).groupBy(*keys, "sign").agg(*named(default.counts()))
         sums = {name: F.sum(F.col(name) * F.coalesce("sign", F.lit(1))) for name in default.COUNTS}
         return (
-            steps.unionByName(self.agent_weeks.read(batch - 1), allowMissingColumns=True)
+            steps.unionByName(counts, allowMissingColumns=True)
             .groupBy(*keys)
-            .agg(*named(sums), F.count("sign").alias("steps"))
-            .where(F.col("steps") > 0)
-            .select(*keys, *sums, (F.col("conversations") == 0).alias(DELETED))
+            .agg(*named(sums), (F.count("sign") > 0).alias("is_touched"))
+            .withColumn(DELETED, F.col("conversations") == 0)
         )
 
 
@@ -154,16 +175,22 @@ def weekly_marts_incremental_refresh(
 ) -> DataFrame:
     """Bring the stored facts and weekly counts up to date, and show which weeks the newest loads changed.
 
-    Loads that are older than `recent` and not applied yet go in first, as an increment of their own.
+    The weeks are compared with their state at a cut, `recent` before the newest batch of conversations. Loads up to
+    the cut that are not applied yet go in first, as an increment of their own.
     """
     desk, warehouse = HelpDesk(spark, data_dir), Warehouse(spark, output_dir)
     model = IncrementalModel(warehouse, "refreshed", desk.roster, targets)
-
-    def apply(increment: Increment) -> None:
-        model.apply(increment.number, increment.of(desk.conversations), increment.of(desk.events))
-
-    newest = [loaded[1] for raw in (desk.conversations, desk.events) if (loaded := batch_range(raw))]
-    cuts = [newest[0] - recent, max(newest)] if newest else []
-    last = Ledger(warehouse, "refreshed_increments").catch_up(cuts, apply)
-    batch = last.number if last else 0
-    return compare_weeks(model.agent_weeks.read(batch - 1), model.agent_weeks.read(batch))
+    tables = {"raw_conversations": desk.conversations, "raw_parts": desk.events}
+    newest = [loaded[1] for raw in tables.values() if (loaded := batch_range(raw))]
+    if not newest:
+        return compare_weeks(model.agent_weeks.read(), model.agent_weeks.read())
+
+    cut = newest[0] - recent
+    done = Ledger(warehouse, "refreshed_increments").catch_up(tables, [cut, max(newest)], model.apply)
+    early = [increment for increment in done if increment.through <= cut]
+    # The state at the cut is stored unless an earlier run had already gone past it.
+    if early and early[-1] == (len(early) - 1, cut):
+        before = model.agent_weeks.read(early[-1].number)
+    else:
+        before = model.counts_at(cut, *tables.values())
+    return compare_weeks(before, model.agent_weeks.read())

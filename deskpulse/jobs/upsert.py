@@ -49,16 +49,16 @@ class ConversationStore:
             )
             .select("conversation_id", "latest.*", "first_batched_at", "last_batched_at")
         )
+        nameless = raw.where(F.col("id").isNull()).exceptAll(self.quarantine.read(batch - 1))
         side_by_side(
             raw.sparkSession,
             lambda: self.table.write(batch, merged),
-            lambda: self.quarantine.write(batch, raw.where(F.col("id").isNull())),
+            lambda: self.quarantine.write(batch, nameless),
         )
 
     def catch_up(self, raw: DataFrame, increments: int = 1) -> None:
         """Apply what the raw table holds beyond the ledger, cutting its whole history into `increments`."""
-        cuts = even_cuts(raw, increments)
-        self.ledger.catch_up(cuts, lambda increment: self.apply(increment.number, increment.of(raw)))
+        self.ledger.catch_up({"raw_conversations": raw}, even_cuts(raw, increments), self.apply)
 
     def read(self) -> DataFrame:
         """One row per conversation, with the sequence number of its version and when it was loaded."""

@@ -1,5 +1,7 @@
 """Incremental jobs equal a full rebuild, wherever they are cut and wherever they are stopped."""
 
+from datetime import timedelta
+
 import pytest
 
 from deskpulse import HelpDesk
@@ -35,6 +37,28 @@ def test_refresh_resumes_and_repeats(spark, awkward_dir, warehouse, stop):
         assert_rows(weekly_marts_incremental_refresh(spark, awkward_dir, warehouse.root), expected)
 
 
+def test_a_rerun_misses_nothing_when_one_table_ran_ahead(spark, tmp_path, warehouse):
+    rows = Desk()
+    for key, day in (("old", 0), ("recent", 10), ("newest", 20)):
+        rows.conversation(key, _sdc_batched_at=at(days=day))
+    rows.message("old", "admin", at(), id="moves", _sdc_batched_at=at())
+    rows.message("recent", "admin", at(), id="moves", _sdc_batched_at=at(7200, days=20))
+    first = weekly_marts_incremental_refresh(spark, rows.save(tmp_path / "first"), warehouse.root)
+    assert_rows(first, [(at().date(), 3, 0, 0, 1, 0, 1, True)])
+
+    rows.conversation("behind the events", _sdc_batched_at=at(3600, days=20))
+    rows.message("newest", "admin", at(), _sdc_batched_at=at(7200, days=20))
+    rows.conversation("in an old batch", created_at=at(days=7), _sdc_batched_at=at(days=1))
+    second = weekly_marts_incremental_refresh(spark, rows.save(tmp_path / "second"), warehouse.root)
+    assert_rows(second, [(at().date(), 4, 0, 0, 2, 0, 1, True), (at(days=7).date(), 1, 0, 0, 0, 0, 1, False)])
+
+
+def test_counts_at_an_earlier_time_equal_a_build_of_the_rows_until_then(spark, awkward_dir, warehouse):
+    expected = defined("weekly_marts_incremental_refresh", awkward_dir).fetchall()
+    weekly_marts_incremental_refresh(spark, awkward_dir, warehouse.root, recent=timedelta(days=999))
+    assert_rows(weekly_marts_incremental_refresh(spark, awkward_dir, warehouse.root), expected)
+
+
 def test_a_batch_rewrites_only_what_it_touches(spark, tmp_path, warehouse):
     rows = Desk()
     for week, key in enumerate(["untouched", "leaves", "moves", "loses reply", "gains reply"]):
