@@ -58,7 +58,7 @@ class BatchTable:
         """
         return self._changes(self._spans(through), among).where(~F.col(DELETED)).drop(DELETED)
 
-    def versions(self, through: int, among: DataFrame) -> DataFrame:
+    def versions(self, through: int, among: DataFrame | None = None) -> DataFrame:
         """Like `read`, but without its shuffle: rows that have since been replaced may be there too."""
         return self._rows(self._spans(through), among).where(~F.col(DELETED)).drop(DELETED, _BATCH)
 

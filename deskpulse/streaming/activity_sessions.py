@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import fields, times
+from deskpulse.functions.columns import or_zero
 from deskpulse.operators.joins import with_authoring_agent
 from deskpulse.operators.parsing import with_parsed
 from deskpulse.operators.spans import number_runs
@@ -17,16 +18,21 @@ from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming.live_job import LiveJob
 from deskpulse.targets import DEFAULTS, Targets
 
-_ACTION = "period long, agent_id long, created_at timestamp_ntz, event_id string, conversation_id string"
-_SESSION = "agent_id long, started_at timestamp_ntz, ended_at timestamp_ntz, actions long, conversations long"
+_SESSION = """
+    session_id string, agent_id long, started_at timestamp_ntz, ended_at timestamp_ntz, actions long, conversations long
+"""
 _SPAN = ["agent_id", "started_at", "ended_at"]
 
+# Each figure and the column whose distinct values it counts.
+_FIGURES = {"actions": "event_id", "conversations": "conversation_id"}
+
 
 class ActivitySessions(LiveJob):
     """Runs of an agent's actions without a break. A late action may extend a session or unite two.
 
     `session_window` would need a watermark, and a session's ids in one task to count them. Here only spans of
-    time are merged per agent, and the sessions that a batch touches are counted again from the stored actions.
+    time are merged per agent. The ids already counted are kept in a table, and a batch adds its unseen ones to the
+    stored counts, however long the session is. When sessions unite, the smaller ones' ids move to the largest.
     """
 
     name = "live_activity"
@@ -35,8 +41,8 @@ class ActivitySessions(LiveJob):
 
     def __init__(self, desk: HelpDesk, warehouse: Warehouse, targets: Targets = DEFAULTS) -> None:
         super().__init__(desk, warehouse, targets)
-        self.actions = self.table("actions", _ACTION)
-        self.sessions = self.table("sessions", _SESSION, "agent_id", "started_at")
+        self.counted = self.table("counted", "member string, figure string, session_id string")
+        self.sessions = self.table("sessions", _SESSION, "session_id")
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         events = streams["raw_parts"].dropna(subset=["id", "created_at"])
@@ -50,43 +56,64 @@ class ActivitySessions(LiveJob):
         )
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        touched = materialized(self._touched_sessions(self.actions.write(batch, rows), self.sessions.read(batch - 1)))
-        ends = (times.period_number(end, self.break_seconds) for end in ("started_at", "ended_at"))
-        periods = touched.select(*_SPAN, F.explode(F.sequence(*ends)).alias("period"))
-        recounted = (
-            self.actions.read(batch, periods.select("period"))
-            .join(periods, ["period", "agent_id"])
-            .groupBy(*_SPAN)
-            .agg(
-                F.count_distinct("event_id").alias("actions"),
-                F.count_distinct("conversation_id").alias("conversations"),
-            )
+        touched = materialized(self._touched_sessions(rows, self._neighbours(rows, batch)))
+        absorbed = touched.select("session_id", F.explode("unites").alias("old_id")).where("old_id != session_id")
+        added = (
+            self.counted.write(batch, self._unseen(rows, touched, absorbed, batch))
+            .groupBy("session_id")
+            .agg(*(F.count_if(F.col("figure") == figure).alias(figure) for figure in _FIGURES))
         )
-        replaced = touched.select("agent_id", F.explode("replaces").alias("started_at"), F.lit(True).alias(DELETED))
-        changes = recounted.withColumn(DELETED, F.lit(False)).unionByName(replaced, allowMissingColumns=True)
-        self.sessions.write(batch, changes)
+        totals = [(or_zero(f"largest.{figure}") + or_zero(figure)).alias(figure) for figure in _FIGURES]
+        grown = touched.join(added, "session_id", "left").select("session_id", *_SPAN, *totals)
+        gone = absorbed.select(F.col("old_id").alias("session_id"), F.lit(True).alias(DELETED))
+        self.sessions.write(batch, grown.withColumn(DELETED, F.lit(False)).unionByName(gone, allowMissingColumns=True))
+
+    def _neighbours(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The stored sessions that come within a break of the time that a batch spans."""
+        first, last = map(times.literal, rows.agg(F.min("created_at"), F.max("created_at")).first())
+        gap = times.seconds(self.break_seconds)
+        is_near = (F.col("ended_at") > first - gap) & (F.col("started_at") < last + gap)
+        return self.sessions.read(batch - 1, self.sessions.versions(batch - 1).where(is_near).select("session_id"))
 
     def _touched_sessions(self, actions: DataFrame, stored: DataFrame) -> DataFrame:
-        """The spans of the sessions that hold a new action, with the starts of the stored ones that they replace."""
+        """The sessions that hold a new action, with the stored ones that each `unites` and their `largest`."""
         arrived = actions.groupBy("agent_id", "period").agg(
             F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at")
         )
-        spans = arrived.unionByName(stored.select(_SPAN), allowMissingColumns=True)
-        is_stored = F.col("period").isNull()
+        spans = arrived.unionByName(stored, allowMissingColumns=True)
         return (
             number_runs(spans, ["agent_id"], self.break_seconds, bridge_exact_gap=False)
             .groupBy("agent_id", "run")
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),
-                F.collect_list(F.when(is_stored, F.col("started_at"))).alias("replaces"),
-                F.bool_and(is_stored).alias("is_untouched"),
+                F.min("period").alias("period"),
+                F.collect_list("session_id").alias("unites"),
+                F.max(F.struct(*_FIGURES, "session_id")).alias("largest"),
             )
-            .where(~F.col("is_untouched"))
+            .where(F.col("period").isNotNull())
+            .withColumn("session_id", F.coalesce("largest.session_id", F.concat_ws("/", "period", "agent_id")))
+        )
+
+    def _unseen(self, rows: DataFrame, touched: DataFrame, absorbed: DataFrame, batch: int) -> DataFrame:
+        """The ids that the touched sessions gain. Roster and calendar bound the periods and sessions broadcast."""
+        ends = (times.period_number(end, self.break_seconds) for end in ("started_at", "ended_at"))
+        periods = touched.select("session_id", "agent_id", F.explode(F.sequence(*ends)).alias("period"))
+        members = F.explode(F.map_from_arrays(F.lit(list(_FIGURES)), F.array(*_FIGURES.values())))
+        placed = rows.join(F.broadcast(periods), ["agent_id", "period"])
+        arrived = placed.select("session_id", members.alias("figure", "member")).dropna()
+        moved = self.counted.read(batch - 1, absorbed.select(F.col("old_id").alias("session_id")))
+        moved = moved.withColumnRenamed("session_id", "old_id").join(F.broadcast(absorbed), "old_id").drop("old_id")
+        offered = materialized(moved.unionByName(arrived).distinct())
+        # Event ids and conversation ids lie in different ranges, and the table is read by range.
+        known = (
+            self.counted.read(batch - 1, offered.where(F.col("figure") == figure).select("member"))
+            for figure in _FIGURES
         )
+        return offered.join(DataFrame.union(*known), offered.columns, "left_anti")
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("session_id")
 
 
 @job

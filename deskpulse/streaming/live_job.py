@@ -10,11 +10,14 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from deskpulse.jobs.increments import BATCHED_AT
+from deskpulse.operators.joins import restrict
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.batch_table import BatchTable
 from deskpulse.sources.schemas import SCHEMAS
 from deskpulse.sources.tables import HelpDesk
@@ -77,23 +80,40 @@ class LiveJob(ABC):
     def replay(self, deliveries: int = DELIVERIES) -> DataFrame:
         """Feed the stored raw tables through the query in the loader's order, and return the result.
 
-        Only rows beyond the last sequence number that has landed are delivered. Running it again therefore resumes
-        a replay that was stopped, or follows tables that have grown.
+        Only rows that have not landed yet are delivered, whatever their sequence number. Running it again therefore
+        resumes a replay that was stopped, or follows tables that have grown.
         """
         landing = Warehouse(self.warehouse.spark, self.warehouse.path(f"{self.name}_landing"))
         cuts = {feed: _even_cuts(self.desk.table(feed), deliveries) for feed in self.feeds}
+        for feed in self.feeds:
+            self._land_stragglers(landing, feed)
         for number in range(deliveries):
             side_by_side(landing.spark, *(partial(self._land, landing, feed, cuts[feed][number]) for feed in cuts))
             self.start(self.read_feeds(landing.root)).awaitTermination()
         return self.result()
 
     def _land(self, landing: Warehouse, feed: str, through: int) -> None:
-        landed = max((int(folder.removeprefix(_THROUGH)) for folder in landing.finished_tables(feed)), default=None)
+        landed = _last_landed(landing, feed)
         if landed is None or landed < through:
             sequence = F.col("_sdc_sequence")
             is_due = sequence <= through if landed is None else sequence.between(landed + 1, through)
-            rows = self.desk.table(feed).where(is_due).select(*self.feeds[feed])
-            landing.replace(f"{feed}/{_THROUGH}{through}", rows)
+            landing.replace(f"{feed}/{_THROUGH}{through}", self._raw_rows(feed, is_due))
+
+    def _land_stragglers(self, landing: Warehouse, feed: str) -> None:
+        """Land the rows that came after ones with a higher sequence number. Only batches that grew are compared."""
+        if (through := _last_landed(landing, feed)) is None:
+            return
+        expected, folders = self._raw_rows(feed, F.col("_sdc_sequence") <= through), landing.finished_tables(feed)
+        paths = (landing.path(f"{feed}/{folder}") for folder in folders)
+        landed = landing.spark.read.schema(expected.schema).parquet(*paths)
+        grown = expected.groupBy(BATCHED_AT).count().subtract(landed.groupBy(BATCHED_AT).count())
+        grown = materialized(grown.select(BATCHED_AT))
+        if not grown.isEmpty():
+            missing = restrict(expected, grown).exceptAll(restrict(landed, grown))
+            landing.replace(f"{feed}/stragglers-{len(folders)}", missing)
+
+    def _raw_rows(self, feed: str, condition: Column) -> DataFrame:
+        return self.desk.table(feed).where(condition).select(*dict.fromkeys([*self.feeds[feed], BATCHED_AT]))
 
     def _process(self, rows: DataFrame, batch: int) -> None:
         rows.persist()
@@ -103,6 +123,11 @@ class LiveJob(ABC):
             rows.unpersist()
 
 
+def _last_landed(landing: Warehouse, feed: str) -> int | None:
+    folders = (folder for folder in landing.finished_tables(feed) if folder.startswith(_THROUGH))
+    return max((int(folder.removeprefix(_THROUGH)) for folder in folders), default=None)
+
+
 def _even_cuts(raw: DataFrame, count: int) -> list[int]:
     """The last sequence numbers of `count` equally wide ranges that cover a raw table."""
     first, last = (bound or 0 for bound in raw.agg(F.min("_sdc_sequence"), F.max("_sdc_sequence")).first())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import fields, times
-from deskpulse.plans import current
+from deskpulse.functions.columns import named
 from deskpulse.sources.batch_table import DELETED
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.sources.warehouse import Warehouse, side_by_side
@@ -24,9 +24,10 @@ def _waited_seconds(clock: DataFrame) -> Column:
 class SlaBreaches(LiveJob):
     """Raises a breach once a first wait exceeds the target, and withdraws it if a late row shows an answer.
 
-    Spark's state holds three times per conversation. The clock is the newest event of any conversation.
-    Customers who are waiting but not yet for too long are kept in a small table that every batch checks, so
-    their breach is raised even if nothing more happens in their conversation.
+    Each conversation's first question and answer are kept in a table, of which a batch reads the conversations that
+    it mentions and writes those that it changes. The clock is the newest event of any conversation. Customers who
+    are waiting but not yet for too long are kept in a small table that every batch checks, so their breach is raised
+    even if nothing more happens in their conversation.
     """
 
     name = "live_breaches"
@@ -35,33 +36,54 @@ class SlaBreaches(LiveJob):
     def __init__(self, desk: HelpDesk, warehouse: Warehouse, targets: Targets = DEFAULTS) -> None:
         super().__init__(desk, warehouse, targets)
         self.clock = self.table("clock", "now timestamp_ntz")
+        self.waits = self.table("waits", _WAIT, "conversation_id")
         self.not_yet_due = self.table("not_yet_due", _WAIT)
         self.breaches = self.table("list", _WAIT, "conversation_id")
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         events = streams["raw_parts"].dropna(subset=["conversation_id", "created_at"])
-        return (
-            events.select("conversation_id", "created_at", fields.sender())
-            .groupBy("conversation_id")
-            .agg(
-                times.whole_second(current.first_sent_by(fields.CUSTOMER)).alias("asked_at"),
-                times.whole_second(current.first_sent_by(fields.AGENT)).alias("answered_at"),
-                F.max("created_at").alias("now"),
-            )
-        )
+        return events.select("conversation_id", "created_at", fields.sender())
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        readings = self.clock.read(batch - 1).union(rows.select("now"))
-        clock = self.clock.replace(batch, readings.agg(F.max("now").alias("now")))
-        updated = rows.where(F.col("asked_at").isNotNull()).drop("now")
+        readings = self.clock.read(batch - 1).union(rows.select("created_at"))
+        clock, changed = side_by_side(
+            self.warehouse.spark,
+            lambda: self.clock.replace(batch, readings.agg(F.max("now").alias("now"))),
+            lambda: self.waits.write(batch, self._changed_waits(rows, batch)),
+        )
+        updated = changed.where(F.col("asked_at").isNotNull()).drop(DELETED)
         waits = self.not_yet_due.read(batch - 1).join(updated, "conversation_id", "left_anti").union(updated)
         is_in_time = _waited_seconds(clock) <= self.targets.sla_seconds
+
+        def list_changes() -> DataFrame:
+            withdrawn = self.breaches.read(batch - 1, updated.where(is_in_time).select("conversation_id"))
+            raised = waits.where(~is_in_time).withColumn(DELETED, F.lit(False))
+            return raised.union(withdrawn.withColumn(DELETED, F.lit(True)))
+
         side_by_side(
             self.warehouse.spark,
-            lambda: self.breaches.write(batch, waits.withColumn(DELETED, is_in_time)),
+            lambda: self.breaches.write(batch, list_changes()),
             lambda: self.not_yet_due.replace(batch, waits.where(F.col("answered_at").isNull() & is_in_time)),
         )
 
+    def _changed_waits(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The conversations whose first question or answer is new, or earlier than the stored one."""
+        senders = {"asked_at": fields.CUSTOMER, "answered_at": fields.AGENT}
+        ends = {end: F.when(fields.sent_by(party), times.whole_second("created_at")) for end, party in senders.items()}
+        arrived = rows.where(fields.sent_by(*senders.values())).select("conversation_id", *named(ends))
+        stored = self.waits.versions(batch - 1, arrived.select("conversation_id")).withColumn("is_stored", F.lit(True))
+
+        def earliest(condition: Column) -> Column:
+            return F.struct(*(F.min(F.when(condition, F.col(end))).alias(end) for end in ends))
+
+        return (
+            stored.unionByName(arrived, allowMissingColumns=True)
+            .groupBy("conversation_id")
+            .agg(earliest(F.lit(True)).alias("new"), earliest(F.col("is_stored")).alias("old"))
+            .where(F.col("new") != F.col("old"))
+            .select("conversation_id", "new.*")
+        )
+
     def result(self) -> DataFrame:
         # Open waits grow with the clock, so their length is worked out here instead of being rewritten.
         waited = _waited_seconds(self.clock.read())

@@ -77,6 +77,34 @@ def test_a_replay_follows_tables_that_have_grown(spark, tmp_path, warehouse):
     assert_rows(alerts.select("conversation_id"), [("1",), ("2",)])
 
 
+def test_a_replay_lands_a_late_row_with_a_lower_sequence_number(spark, tmp_path, warehouse):
+    rows = Desk()
+    for count, sequence in enumerate([10, 5], 1):
+        rows.message("1", "user", at(), _sdc_sequence=sequence, _sdc_batched_at=at())
+        volume = MessageVolume(HelpDesk(spark, rows.save(tmp_path / str(count))), warehouse).replay(deliveries=1)
+        assert_rows(volume, [(at(), "user", count, 1)])
+
+
+def test_a_timely_answer_leaves_no_trace_in_the_list_of_breaches(after, warehouse):
+    rows = Desk()
+    rows.message("1", "user", at())
+    rows.message("1", "admin", at(300))
+    assert_rows(after(SlaBreaches, rows), [])
+    assert warehouse.read("live_breaches_list/batches-0-0").isEmpty()
+
+
+def test_extending_a_session_counts_only_the_new_ids(after, warehouse):
+    long, more = Desk(), Desk()
+    for number in range(50):
+        long.event(str(number), "Close", at(1000 * number), id=f"e{number}")
+    more.event("7", "Close", at(-1799), id="new")
+    more.event("7", "Close", at(50_000), id="e7")
+
+    after(ActivitySessions, long)
+    assert_rows(after(ActivitySessions, more), [(101, at(-1799), at(50_000), 51, 50)])
+    assert_rows(warehouse.read("live_activity_counted/batches-1-1").select("member"), [("new",)])
+
+
 def test_a_silent_conversation_breaches_and_a_late_answer_withdraws_it(after):
     asked, elsewhere, answered = Desk(), Desk(), Desk()
     asked.message("1", "user", at())
