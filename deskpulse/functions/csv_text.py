@@ -26,6 +26,16 @@ def is_record(text: ColumnLike, fields: ColumnLike, width: int) -> Column:
     return (F.size(fields) == width) & as_column(text).isin(rejoined, *endings)
 
 
+def is_complete(line: Column) -> Column:
+    """Whether a line is well-formed fields, however many, perhaps with a carriage return after them."""
+    return line.rlike(rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z")
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line is well-formed up to a quoted field that is still open at its end."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
 def unquoted(field: Column) -> Column:
     """A field's value; null if it is empty."""
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -1,37 +1,24 @@
 """Loading the CSV exports into typed tables."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
-from deskpulse.shared_folder import materialized
 from deskpulse.sources import exports
 from deskpulse.sources.tables import HelpDesk
-from deskpulse.sources.warehouse import Warehouse
-
-
-class Ingested(NamedTuple):
-    """An export's stored table of accepted records, and the headers and rejected records that are not in it."""
-
-    accepted: DataFrame
-    others: DataFrame
-
-    def records(self) -> DataFrame:
-        """Every record with its status."""
-        return self.others.unionByName(self.accepted.withColumn("status", F.lit("ok")))
+from deskpulse.sources.warehouse import Warehouse, publish_views
 
 
-def ingest(desk: HelpDesk, export: exports.Export, warehouse: Warehouse, csv_path: str | None = None) -> Ingested:
-    """Parse an export once, store its accepted records and quarantine the rejected ones.
+def ingest(desk: HelpDesk, export: exports.Export, warehouse: Warehouse, csv_path: str | None = None) -> DataFrame:
+    """Parse an export and store its records in one write, with a folder per status. Returns the stored records.
 
-    An export is a full copy, so it replaces the earlier one.
+    The folder of `ok` is the typed table, and those of `malformed` and `bad_time` are the quarantine. Both are also
+    published as views. An export is a full copy, so it replaces the earlier one.
     """
-    parsed = materialized(exports.load(desk, export, csv_path))
-    accepted, quarantine = f"{export.table}_accepted", f"{export.table}_quarantine"
-    stored = warehouse.replace_all({accepted: exports.accepted(parsed), quarantine: exports.rejected(parsed)})
-    return Ingested(stored[accepted], parsed.where(F.col("status") != "ok").drop("csv_text"))
+    parsed = exports.load(desk, export, csv_path)
+    records = warehouse.replace(f"{export.table}_records", parsed, partition_by=["status"]).select(parsed.columns)
+    parts = {"accepted": exports.accepted(records), "quarantine": exports.rejected(records)}
+    publish_views({f"{export.table}_{name}": part for name, part in parts.items()})
+    return records
 
 
 @job
@@ -40,7 +27,7 @@ def conversations_csv_ingest(
 ) -> DataFrame:
     """Load the conversations export with normalized ids and UTC times, and quarantine unreadable records."""
     desk, warehouse = HelpDesk(spark, data_dir), Warehouse(spark, output_dir)
-    return ingest(desk, exports.CONVERSATIONS, warehouse, conversations_csv).records()
+    return ingest(desk, exports.CONVERSATIONS, warehouse, conversations_csv).drop("csv_text")
 
 
 @job
@@ -48,4 +35,4 @@ def events_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, events_csv: str | None = None
 ) -> DataFrame:
     """Load the event export with normalized ids, UTC times and author types, and quarantine unreadable records."""
-    return ingest(HelpDesk(spark, data_dir), exports.EVENTS, Warehouse(spark, output_dir), events_csv).records()
+    return ingest(HelpDesk(spark, data_dir), exports.EVENTS, Warehouse(spark, output_dir), events_csv).drop("csv_text")

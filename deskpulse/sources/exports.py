@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions import csv_text, fields
 from deskpulse.operators.parsing import with_parsed
+from deskpulse.sources.csv_files import read_records
 from deskpulse.sources.schemas import SCHEMAS
 from deskpulse.sources.tables import HelpDesk
 
@@ -59,30 +60,9 @@ def parse_records(records: DataFrame, export: Export) -> DataFrame:
     return _typed(split, export)
 
 
-def parse_files(spark: SparkSession, path: str, export: Export, multi_line: bool = True) -> DataFrame:
-    """Parse CSV files that start with a header. Record ids are unique but not consecutive.
-
-    A file whose fields may span lines cannot be split between tasks. Deliver such an export as many files, or
-    turn `multi_line` off if every record is one line.
-    """
-    names = export.field_names
-    # With column pruning, Spark would not notice that a record has too few or too many fields.
-    rows = spark.read.option("columnPruning", False).csv(
-        path,
-        schema=", ".join(f"`{name}` string" for name in [*names, "unparsed"]),
-        header=True,
-        escape='"',
-        multiLine=multi_line,
-        columnNameOfCorruptRecord="unparsed",
-    )
-    layout = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    numbered = rows.select(
-        F.monotonically_increasing_id().alias("record_id"),
-        F.coalesce("unparsed", F.to_csv(F.struct(*names), layout)).alias("csv_text"),
-        F.col("unparsed").isNotNull().alias("is_malformed"),
-        *names,
-    )
-    return _typed(numbered, export)
+def parse_files(spark: SparkSession, path: str, export: Export) -> DataFrame:
+    """Parse CSV files by the same rules as the table of records. Even a single file is shared between tasks."""
+    return parse_records(read_records(spark, path, export.field_names), export)
 
 
 def _typed(split: DataFrame, export: Export) -> DataFrame:

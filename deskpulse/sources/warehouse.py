@@ -1,7 +1,7 @@
 """Stored tables and published views."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
@@ -42,9 +42,11 @@ class Warehouse:
         """A stored Parquet table."""
         return self.spark.read.parquet(self.path(name))
 
-    def replace(self, name: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def replace(
+        self, name: str, frame: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] | None = None
+    ) -> DataFrame:
         """Replace a table in full and return the stored copy."""
-        frame.write.save(self.path(name), file_format, mode="overwrite", **_WRITE_OPTIONS)
+        frame.write.save(self.path(name), file_format, "overwrite", partition_by, **_WRITE_OPTIONS)
         _log.info("Stored %s", self.path(name))
         return self.spark.read.load(self.path(name), file_format, frame.schema)
 

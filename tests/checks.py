@@ -1,13 +1,14 @@
 """Comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from unittest import mock
 
 import duckdb
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from deskpulse import Warehouse
 from deskpulse.sources.schemas import SCHEMAS
@@ -55,6 +56,24 @@ def final_plan(frame: DataFrame) -> str:
     return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
+@contextmanager
+def inspecting_plans(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Show `inspect` the physical plan of every frame that is written or checkpointed inside the block."""
+
+    def spy(method: Callable) -> Callable:
+        def spied(target: DataFrame | DataFrameWriter, *arguments: object, **options: object) -> object:
+            frame = target._df if isinstance(target, DataFrameWriter) else target
+            inspect(frame._jdf.queryExecution().sparkPlan().toString())
+            return method(target, *arguments, **options)
+
+        return spied
+
+    with ExitStack() as patches:
+        for owner, name in ((DataFrameWriter, "save"), (DataFrameWriter, "parquet"), (ClassicFrame, "checkpoint")):
+            patches.enter_context(mock.patch.object(owner, name, spy(getattr(owner, name))))
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
@@ -73,10 +92,10 @@ def stopping_at(table_suffix: str) -> Iterator[None]:
     """Expect the block to be stopped by a failure just before it writes a table with such a name."""
     replace = Warehouse.replace
 
-    def failing(warehouse: Warehouse, name: str, *arguments: object) -> DataFrame:
+    def failing(warehouse: Warehouse, name: str, *arguments: object, **options: object) -> DataFrame:
         if name.endswith(table_suffix):
             raise OSError("stopped on purpose")
-        return replace(warehouse, name, *arguments)
+        return replace(warehouse, name, *arguments, **options)
 
     with mock.patch.object(Warehouse, "replace", failing), pytest.raises(Exception, match="stopped on purpose"):
         yield

@@ -33,12 +33,35 @@ def test_files_read_like_the_table_of_records(spark, sample_dir, tmp_path, expor
     assert_rows(from_files.groupBy("status").count(), from_table.groupBy("status").count().collect())
 
 
-def test_a_file_of_one_line_records_is_split_between_tasks(spark, tmp_path):
-    path = write_csv(tmp_path / "csv", exports.EVENTS, [csv_record([number, 7, *[None] * 15]) for number in range(999)])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        accepted = exports.accepted(exports.parse_files(spark, path, exports.EVENTS, multi_line=False))
-        assert accepted.rdd.getNumPartitions() > 1
-        assert_rows(accepted.select("conversation_id"), [("7",)] * 999)
+def with_priority(number, field):
+    return ",".join([str(number), *[""] * 8, field, *[""] * 8])
+
+
+def test_one_file_with_fields_of_several_lines_is_split_between_tasks(spark, tmp_path):
+    looks_like_a_record = with_priority(0, "inside")
+    values = ["plain", 'a "b"\nc', "\n", "x\r\n\n,\n", f"a\n{looks_like_a_record}\nb", "long\n" * 1000]
+    expected = [(str(number), values[number % 6 if number < 12 else number % 5]) for number in range(300)]
+    records = [with_priority(number, csv_record([value])) for number, value in expected]
+    path = write_csv(tmp_path / "csv", exports.CONVERSATIONS, records)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        rows = exports.parse_files(spark, path, exports.CONVERSATIONS).collect()
+    assert_rows([(row.conversation_id, row.priority) for row in rows], expected)
+    assert len({row.record_id for row in rows}) == 300
+    assert len({row.record_id >> 33 for row in rows}) > 3
+
+
+def test_bad_quotes_spoil_only_their_own_record(spark, tmp_path):
+    broken = [with_priority(1, field) for field in ('pri"ority', '"pri"ority', '"unclosed')]
+    good = [with_priority(2, field) for field in ("plain", '"quoted"', '"two\nlines"')]
+    # The last line of this record and the first of its copy would make a record of the right width too.
+    ambiguous = "," * 17 + '"' + "," * 17 + '\n"'
+    records = [record for bad in broken for record in (bad, *good)] + [ambiguous] * 3
+    path = write_csv(tmp_path / "csv", exports.CONVERSATIONS, [f"{record}\r" for record in records])
+
+    from_file = exports.parse_files(spark, path, exports.CONVERSATIONS).drop("record_id").collect()
+    table = spark.createDataFrame(list(enumerate(records)), "record_id long, csv_text string")
+    assert_rows(from_file, exports.parse_records(table, exports.CONVERSATIONS).drop("record_id").collect())
+    assert sorted(row.csv_text for row in from_file if row.status != "ok") == sorted(broken)
 
 
 @pytest.mark.parametrize("from_files", [False, True])
@@ -55,10 +78,10 @@ def test_ingest_quarantines_and_a_rerun_adds_nothing(spark, tmp_path, warehouse,
     for _ in range(2):
         conversations_csv_ingest(spark, rows.save(tmp_path), warehouse.root, path)
 
-    (accepted,) = warehouse.read("export_conversations_accepted").collect()
+    (accepted,) = warehouse.read("export_conversations_records/status=ok").collect()
     assert (accepted.conversation_id, str(accepted.created_at)) == ("42", "2025-01-05 23:00:00")
     assert accepted.conversation_rating == '{\n"remark": "é, \\""}'
-    quarantine = warehouse.read("export_conversations_quarantine").drop("record_id")
+    quarantine = spark.table("export_conversations_quarantine").drop("record_id")
     assert_rows(quarantine, zip(["bad_time", "malformed", "malformed"], records[1:], strict=True))
 
 
