@@ -15,12 +15,18 @@ from deskpulse.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 
 
+def _turns(events: DataFrame) -> DataFrame:
+    return events.where(fields.is_kind(ASSIGNMENT, CLOSE))
+
+
 def find_spells(events: DataFrame) -> DataFrame:
     """One row per assignment to an agent or inbox, lasting until the next assignment or closure."""
-    turns = current.in_event_order(
-        events.where(fields.is_kind(ASSIGNMENT, CLOSE)),
-        end=ordered.following(F.struct("created_at", "part_group")),
-    )
+    return _spells(materialized(_turns(events)))
+
+
+def _spells(stored_turns: DataFrame) -> DataFrame:
+    end = ordered.following(F.struct("created_at", "part_group"))
+    turns = ordered.scan_stored(stored_turns, ["conversation_id"], current.EVENT_ORDER, end=end)
     ending = F.col("end.part_group")
     end_reason = F.when(ending == ASSIGNMENT, "reassigned").when(ending == CLOSE, "closed").otherwise("open")
     return turns.where(F.col("target_id").isNotNull()).select(
@@ -36,9 +42,8 @@ def find_spells(events: DataFrame) -> DataFrame:
 
 def find_agent_spells(events: DataFrame, roster: DataFrame) -> DataFrame:
     """The spells of roster agents. Those still open end at the newest event of any kind."""
-    events = materialized(events)
-    now = events.agg(F.max("created_at")).scalar()
-    return team_only(find_spells(events), roster, "holder_id").select(
+    turns, now = current.stored_with_clock(events, _turns)
+    return team_only(_spells(turns), roster, "holder_id").select(
         "conversation_id",
         F.col("holder_id").alias("agent_id"),
         "started_at",

@@ -8,7 +8,7 @@ from deskpulse.functions import fields, times
 from deskpulse.functions.columns import is_true, or_zero
 from deskpulse.functions.fields import AGENT, CLOSE, CUSTOMER, MESSAGE
 from deskpulse.operators import ordered, series
-from deskpulse.operators.joins import flag_team
+from deskpulse.operators.joins import flag_team, lookup
 from deskpulse.operators.quantiles import summarize
 from deskpulse.plans import current
 from deskpulse.sources.tables import HelpDesk
@@ -48,13 +48,19 @@ def state_events(raw: DataFrame) -> DataFrame:
     return events.where(F.col("is_close") | fields.sent_by(CUSTOMER)).drop("sender")
 
 
+def _events_of(conversations: DataFrame, events: DataFrame) -> DataFrame:
+    """Only these conversations' events, so that the others are not stored and put in order for nothing."""
+    return lookup(events, conversations.select("conversation_id"), "conversation_id", how="left_semi")
+
+
 def _lives(conversations: DataFrame, events: DataFrame) -> DataFrame:
     """Each conversation's creation and its state events from then on, with `opened_at` and the state before.
 
     The creation joins the events as a row of its own. It has no event id, so it comes first within its instant.
     """
     creations = conversations.select("conversation_id", "created_at", "agent_id", F.lit(False).alias("is_close"))
-    rows = events.unionByName(creations, allowMissingColumns=True).withColumn("is_creation", F.col("event_id").isNull())
+    rows = _events_of(conversations, events).unionByName(creations, allowMissingColumns=True)
+    rows = rows.withColumn("is_creation", F.col("event_id").isNull())
     creation_time = F.when(F.col("is_creation"), F.col("created_at"))
     placed = current.in_event_order(
         rows, opened_at=ordered.min_before(creation_time), was_closed=ordered.previous("is_close")
@@ -65,7 +71,7 @@ def _lives(conversations: DataFrame, events: DataFrame) -> DataFrame:
 def workload_with_reopenings(conversations: DataFrame, events: DataFrame) -> DataFrame:
     """Weekly creations, and reopenings: customer messages that directly follow a closure."""
     reopenings = (
-        current.in_event_order(events, was_closed=ordered.previous("is_close"))
+        current.in_event_order(_events_of(conversations, events), was_closed=ordered.previous("is_close"))
         .where(F.col("was_closed") & ~F.col("is_close"))
         .groupBy("conversation_id", times.week_start())
         .count()

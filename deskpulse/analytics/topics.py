@@ -38,7 +38,7 @@ def service_by_tag(facts: DataFrame) -> DataFrame:
     """The team's satisfaction and response figures per tag, from facts that have `tag_names`."""
     identified = facts.where(F.col("is_support") & F.col("conversation_id").isNotNull())
     tagged = identified.withColumn("tag_name", F.explode("tag_names"))
-    return summarize(tagged, ["tag_name"], default.counts(), default.timed_seconds()).select(
+    return summarize(tagged, ["tag_name"], default.counts(), default.timed_seconds(), fine_grained=True).select(
         "tag_name",
         "conversations",
         "rated",

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import fields, json_text, times
-from deskpulse.functions.columns import ColumnLike, as_column, is_true, or_zero
-from deskpulse.operators.joins import restrict
+from deskpulse.functions.columns import ColumnLike, as_column, is_true, named, or_zero
+from deskpulse.operators.joins import broadcast_if_small, lookup
 from deskpulse.operators.parsing import with_parsed
+from deskpulse.operators.versions import load_order
 from deskpulse.plans import default
-from deskpulse.shared_folder import materialized
+from deskpulse.shared_folder import spooled
 from deskpulse.sources.schemas import DOCUMENTED_VALUES
 from deskpulse.sources.tables import HelpDesk
-from deskpulse.sources.warehouse import Warehouse
+from deskpulse.sources.warehouse import Warehouse, side_by_side
 
 CONVERSATION_RULES = (
     "conversation_null_id",
@@ -40,9 +41,8 @@ def _failing(rows: DataFrame, **rules: tuple[Column, ColumnLike]) -> DataFrame:
     return tested.where(F.col("rule").isNotNull())
 
 
-def _repeats(raw: DataFrame, rule: str) -> DataFrame:
-    ids = raw.where(F.col("id").isNotNull()).groupBy("id")
-    surplus = ids.agg(F.max("_sdc_sequence").alias("_sdc_sequence"), (F.count("*") - 1).alias("row_count"))
+def _repeats(ids: DataFrame, rule: str) -> DataFrame:
+    surplus = ids.where(F.col("id").isNotNull()).withColumn("row_count", F.col("rows") - 1)
     return _failing(surplus, **{rule: (F.col("row_count") > 0, "id")})
 
 
@@ -54,21 +54,46 @@ def _is_broken_json(name: str) -> Column:
     return (F.col(name) != "") & ~json_text.is_json(name)
 
 
-def find_failures(conversations: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per raw row and rule that it breaks, with the offending `value`.
+def tally_conversations(conversations: DataFrame) -> DataFrame:
+    """The `rows` and the last sequence number of each `id`."""
+    return conversations.groupBy("id").agg(F.count("*").alias("rows"), F.max("_sdc_sequence").alias("_sdc_sequence"))
+
+
+def tally_events(events: DataFrame) -> DataFrame:
+    """All that the rules across event rows need, from one scan and one shuffle of the log.
 
-    `id` and `_sdc_sequence` identify the raw row. The repeats of one id share a row; `row_count` says how many
-    raw rows a row stands for.
+    Each conversation id that occurs has a row with the first times of its messages. Each event `id` with several rows
+    has one of its own. The `rows` add up to those of the log.
     """
-    known = conversations.groupBy(F.col("id").alias("conversation_id")).agg(F.max("_sdc_sequence").alias("newest"))
-    responses = (
-        default.find_first_messages(default.stage_messages(events))
-        .join(known, "conversation_id")
-        .withColumnsRenamed({"conversation_id": "id", "newest": "_sdc_sequence"})
-        .withColumn("frt_seconds", times.whole_seconds_between("first_user_at", "first_admin_at"))
+    is_human = F.col("sender") != fields.BOT
+    message = F.struct(load_order(), "conversation_id", "created_at", F.col("sender").alias("author_type"))
+    parsed = with_parsed(events, fields.sender()).withColumn("message", F.when(is_human, message))
+    last_sequence = F.max("_sdc_sequence").alias("_sdc_sequence")
+    is_event = F.grouping("id") == 0
+    keys = parsed.groupingSets([["id"], ["conversation_id"]], "id", "conversation_id").agg(
+        F.when(is_event, F.count("*")).otherwise(0).alias("rows"),
+        F.when(is_event, F.max("message")).alias("latest"),
+        last_sequence,
     )
-    unknown = events.select("conversation_id").dropna().distinct().join(known, "conversation_id", "left")
-    orphans = restrict(events, materialized(unknown.where(F.col("newest").isNull()).drop("newest")))
+    return (
+        keys.select("*", "latest.created_at", "latest.author_type")
+        .groupBy(
+            F.coalesce("conversation_id", "latest.conversation_id").alias("conversation_id"),
+            F.when(F.col("rows") > 1, F.col("id")).alias("id"),
+        )
+        .agg(F.sum("rows").alias("rows"), last_sequence, *named(default.first_times()))
+    )
+
+
+def find_failures(conversations: DataFrame, events: DataFrame, ids: DataFrame, tallies: DataFrame) -> DataFrame:
+    """One row per raw row and rule that it breaks, with the offending `value`.
+
+    `ids` and `tallies` are the stored results of `tally_conversations` and `tally_events`. `id` and `_sdc_sequence`
+    identify the raw row. The repeats of one id share a row; `row_count` says how many raw rows a row stands for.
+    """
+    wait = times.whole_seconds_between(F.min("first_user_at"), F.min("first_admin_at"))
+    mentioned = tallies.groupBy(F.col("conversation_id").alias("id")).agg(wait.alias("frt_seconds"))
+    unknown = mentioned.join(ids, "id", "left_anti").selectExpr("id AS conversation_id", "true AS is_orphan")
     findings = [
         _failing(
             with_parsed(conversations, fields.rating()),
@@ -80,23 +105,23 @@ def find_failures(conversations: DataFrame, events: DataFrame) -> DataFrame:
             rating_out_of_range=(~F.col("rating").between(1, 5), "conversation_rating"),
         ),
         _failing(
-            events,
+            lookup(events, broadcast_if_small(spooled(unknown)), "conversation_id"),
+            event_orphan=(F.col("is_orphan"), "conversation_id"),
             event_null_key=(F.col("id").isNull() | F.col("conversation_id").isNull(), "conversation_id"),
             unknown_author_type=(_is_undocumented(fields.author_type(), "author_type"), "author"),
         ),
-        _repeats(conversations, "conversation_repeated_id"),
-        _repeats(events, "event_repeated_id"),
-        _failing(orphans, event_orphan=(F.lit(True), "conversation_id")),
-        _failing(responses, negative_frt=(F.col("frt_seconds") < 0, "frt_seconds")),
+        _repeats(ids, "conversation_repeated_id"),
+        _repeats(tallies, "event_repeated_id"),
+        _failing(mentioned.join(ids, "id"), negative_frt=(F.col("frt_seconds") < 0, "frt_seconds")),
     ]
     return reduce(DataFrame.union, findings)
 
 
-def summarize_failures(failures: DataFrame, conversations: DataFrame, events: DataFrame) -> DataFrame:
+def summarize_failures(failures: DataFrame, ids: DataFrame, tallies: DataFrame) -> DataFrame:
     """One row per rule, also if nothing breaks it, with the numbers of rows checked and failed."""
-    scopes = {CONVERSATION_RULES: conversations, EVENT_RULES: events, FACT_RULES: conversations.select("id").distinct()}
+    scopes = {CONVERSATION_RULES: ids, EVENT_RULES: tallies, FACT_RULES: ids.withColumn("rows", F.lit(1))}
     sizes = [
-        rows.agg(F.count("*").alias("checked")).select(F.explode(F.lit(list(rules))).alias("rule"), "checked")
+        rows.agg(or_zero(F.sum("rows")).alias("checked")).select(F.explode(F.lit(list(rules))).alias("rule"), "checked")
         for rules, rows in scopes.items()
     ]
     failed = failures.groupBy("rule").agg(F.sum("row_count").alias("failed"))
@@ -108,5 +133,8 @@ def summarize_failures(failures: DataFrame, conversations: DataFrame, events: Da
 def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test the raw tables for missing keys, repeats, broken JSON, odd values, orphans and negative waits."""
     desk, warehouse = HelpDesk(spark, data_dir), Warehouse(spark, output_dir)
-    failures = warehouse.replace("quality_failures", find_failures(desk.conversations, desk.events))
-    return warehouse.replace("quality_report", summarize_failures(failures, desk.conversations, desk.events))
+    ids, tallies = side_by_side(
+        spark, lambda: spooled(tally_conversations(desk.conversations)), lambda: spooled(tally_events(desk.events))
+    )
+    failures = warehouse.replace("quality_failures", find_failures(desk.conversations, desk.events, ids, tallies))
+    return warehouse.replace("quality_report", summarize_failures(failures, ids, tallies))

@@ -110,7 +110,11 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], **ou
 
     `rows` are computed once, when this is called.
     """
-    rows = materialized(rows)
+    return scan_stored(materialized(rows), keys, order, **outputs)
+
+
+def scan_stored(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], **outputs: Scan) -> DataFrame:
+    """`scan` for rows that are already stored, and so are cheap to read several times."""
     settings = rows.sparkSession.conf
     hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     key_hash = F.xxhash64(F.struct(*keys))

@@ -3,7 +3,9 @@
 Callers name the columns they need, so only those are read, parsed and shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from deskpulse.functions import fields, times
@@ -11,6 +13,7 @@ from deskpulse.functions.columns import ColumnLike
 from deskpulse.operators import ordered
 from deskpulse.operators.joins import with_agent
 from deskpulse.operators.versions import latest
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 
 EVENT_ORDER = ["created_at", "event_id"]
@@ -57,6 +60,15 @@ def messages(raw: DataFrame, *columns: ColumnLike) -> DataFrame:
     return events(raw, fields.sender(), *columns, keep=fields.is_kind(fields.MESSAGE))
 
 
+def stored_with_clock(all_events: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Column]:
+    """Store the events that `narrow` keeps, and learn in the same pass the time of the newest of them all."""
+    clock, newest = Observation(), F.max("created_at").cast("string").alias("now")
+    kept = materialized(narrow(all_events.observe(clock, newest)))
+    # Spark drops an observation along with any part of a plan that turns out empty.
+    now = all_events.agg(newest).first()[0] if kept.isEmpty() else clock.get["now"]
+    return kept, F.lit(now).cast("timestamp_ntz")
+
+
 def first_sent_by(*author_types: str) -> Column:
     """Aggregate: the time of the earliest message from one of these author types."""
     return F.min(F.when(fields.sent_by(*author_types), F.col("created_at")))
