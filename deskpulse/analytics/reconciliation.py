@@ -67,13 +67,14 @@ def check_roster(roster: DataFrame, conversations: DataFrame, messages: DataFram
     status = (
         F.when(is_listed & writes, "active_member")
         .when(is_listed, "silent_member")
-        .when(writes, "unlisted_agent")
+        .when(writes | F.col("is_human"), "unlisted_agent")
         .otherwise("inbox_or_bot")
     )
-    held = holders.agg(F.count("*").alias("conversations"))
+    is_human = F.bool_or(F.col("assignee_type") == fields.AGENT)
+    held = holders.agg(F.count("*").alias("conversations"), is_human.alias("is_human"))
     written = writers.agg(F.count("*").alias("messages"), F.max("created_at").alias("last_message_at"))
     parties = members.join(held, "party_id", "full").join(written, "party_id", "full")
-    return parties.dropna(subset=["party_id"]).fillna(0).withColumn("status", status)
+    return parties.dropna(subset=["party_id"]).fillna(0).withColumn("status", status).drop("is_human")
 
 
 @job
@@ -96,5 +97,5 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster checked against who really works, since an unlisted agent's work is in no team figure."""
     desk = HelpDesk(spark, data_dir)
-    conversations = current.conversations(desk.conversations, fields.assignee_id())
+    conversations = current.conversations(desk.conversations, fields.assignee_id(), fields.assignee_type())
     return check_roster(desk.roster, conversations, current.messages(desk.events, fields.author_id()))

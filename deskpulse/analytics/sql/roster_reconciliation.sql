@@ -1,6 +1,11 @@
 -- uses: current_conversations, current_events
 WITH holders AS (
-    SELECT assignee_id::VARCHAR AS party_id, count(*) AS held FROM current_conversations GROUP BY assignee_id
+    SELECT
+        assignee_id::VARCHAR AS party_id,
+        count(*) AS held,
+        bool_or(CASE WHEN json_valid(assignee) THEN (assignee ->> '$.type') = 'admin' END) AS is_human
+    FROM current_conversations
+    GROUP BY assignee_id
 ),
 writers AS (
     SELECT author_id AS party_id, count(*) AS written, max(created_at) AS last_message_at
@@ -16,7 +21,7 @@ SELECT
     last_message_at,
     CASE
         WHEN agent_name IS NOT NULL THEN if(written IS NULL, 'silent_member', 'active_member')
-        ELSE if(written IS NULL, 'inbox_or_bot', 'unlisted_agent')
+        ELSE if(written IS NOT NULL OR is_human, 'unlisted_agent', 'inbox_or_bot')
     END AS status
 FROM (SELECT agent_id::VARCHAR AS party_id, agent_name FROM support_agents)
 FULL JOIN holders USING (party_id)

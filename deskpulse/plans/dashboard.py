@@ -78,12 +78,15 @@ def shown(conversations: DataFrame) -> DataFrame:
 
 def _figures(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rounded figures per group; null where undefined."""
+    # Decimals add up exactly, so that halves round the right way. Ratings too large for them are added apart.
+    exact_rating = F.col("csat_rating").try_cast("decimal(20, 6)")
     totals = {
         "conv": F.count("*"),
         "rated": F.count("csat_rating"),
         "prio": F.count_if("is_priority"),
         "positive": F.count_if("is_csat_positive"),
-        "rating_sum": F.sum(F.col("csat_rating").try_cast("decimal(20, 6)")),
+        "rating_sum": F.sum(exact_rating),
+        "huge_sum": F.sum(F.when(exact_rating.isNull(), F.col("csat_rating"))),
         "replied": F.count_if("has_reply"),
         "within_sla": F.count_if("sla_met"),
     }
@@ -93,13 +96,14 @@ def _figures(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     micros = F.rint(F.col("frt_seconds") * times.MICROS_PER_SECOND)
     summary = summarize(shown(facts), keys, totals, micros, cell=F.floor(turns) + F.ceil(turns))
     minute = F.lit(times.MINUTE * times.MICROS_PER_SECOND)
+    tenths = (F.col("rating_sum") * 10).cast("double") + F.col("huge_sum") * 10
     return summary.select(
         *keys,
         "conv",
         "rated",
         "prio",
         rounded_percent("positive", "rated", 0, HALF_TO_EVEN).cast("int").alias("csat_pos"),
-        rounded_ratio("rating_sum", "rated", 1, HALF_TO_EVEN).alias("avg_score"),
+        (rounded_ratio(tenths, "rated", 0, HALF_TO_EVEN) / 10).alias("avg_score"),
         rounded_percent("within_sla", "replied", 0, HALF_TO_EVEN).cast("int").alias("frt_pct"),
         rounded_ratio("median", minute, 1, HALF_TO_EVEN).alias("med_frt"),
     )
@@ -159,7 +163,7 @@ def _is_busiest() -> Column:
 
 
 def office_grid(conversations: DataFrame, targets: Targets = DEFAULTS) -> DataFrame:
-    """Volume in every office hour (UTC) of every weekday, shaded against the busiest of those slots."""
+    """Volume in every office hour of every weekday, shaded against the busiest of those slots."""
     hours = F.sequence(F.lit(targets.first_office_hour), F.lit(targets.last_office_hour))
     slots = _weekdays(conversations.sparkSession).withColumn("hour_of_day", F.explode(hours))
     volumes = shown(conversations).groupBy(*slots.columns).count()
@@ -171,7 +175,7 @@ def office_grid(conversations: DataFrame, targets: Targets = DEFAULTS) -> DataFr
 
 
 def weekday_totals(conversations: DataFrame, targets: Targets = DEFAULTS) -> DataFrame:
-    """Volume on each of the seven weekdays, inside and outside office hours (UTC)."""
+    """Volume on each of the seven weekdays, inside and outside office hours."""
     in_office = F.col("hour_of_day").between(targets.first_office_hour, targets.last_office_hour)
     volumes = (
         shown(conversations)
