@@ -35,6 +35,30 @@ def time_in_business_hours(facts: DataFrame, calendar: DataFrame, targets: Targe
     )
 
 
+def service_in_business_hours(facts: DataFrame, calendar: DataFrame, targets: Targets = DEFAULTS) -> DataFrame:
+    """The weekly service level around the clock and in opening hours, per agent and, under a null agent, in all."""
+    team = default.dated_team_facts(facts)
+    clocked = with_business_clock(team, calendar, asked="first_user_at", answered="first_admin_at")
+    is_timed = F.col("frt_seconds") > 0
+    open_seconds = F.when(is_timed, F.col("answered.open_seconds") - F.col("asked.open_seconds"))
+    counts = default.counts()
+    totals = {
+        "conversations": counts["conversations"],
+        "replied": counts["replied"],
+        "asked_out_of_hours": F.count_if(is_timed & ~F.col("asked.is_open")),
+        "within_sla": counts["within_sla"],
+        "within_business_sla": F.count_if(open_seconds <= targets.sla_seconds),
+    }
+    keys = ["week_start", "agent_id"]
+    return summarize(clocked, keys, totals, open_seconds, subtotals=[keys, ["week_start"]], fine_grained=True).select(
+        *keys,
+        *totals,
+        percent("within_sla", "replied").alias("sla_pct"),
+        percent("within_business_sla", "replied").alias("business_sla_pct"),
+        F.col("median").alias("median_business_seconds"),
+    )
+
+
 def service_by_tier(facts: DataFrame, targets: Targets = DEFAULTS) -> DataFrame:
     """The weekly service level of priority and of standard conversations, each against its own target."""
     is_priority = fields.is_priority()
@@ -50,7 +74,7 @@ def service_by_tier(facts: DataFrame, targets: Targets = DEFAULTS) -> DataFrame:
         "replied": F.count_if("has_reply"),
         "within_target": F.count_if(default.timed_seconds() <= F.col("target_seconds")),
     }
-    return summarize(tiered, keys, totals, default.timed_seconds()).select(
+    return summarize(tiered, keys, totals, default.timed_seconds(), fine_grained=True).select(
         *keys,
         *totals,
         percent("within_target", "replied").alias("sla_pct"),
@@ -83,17 +107,25 @@ def sweep_targets(
 
 
 def service_by_asking_hour(facts: DataFrame, targets: Targets = DEFAULTS) -> DataFrame:
-    """The team's service level per local weekday and hour of the first customer message."""
+    """The team's service level per local weekday and hour of the first customer message.
+
+    A miss is a customer who was answered `late`, or is still `unanswered`.
+    """
     local = times.wall_time("first_user_at", targets.time_zone)
     asked = facts.where(F.col("is_support") & F.col("first_user_at").isNotNull())
     slots = asked.drop("hour_of_day").select("*", times.iso_weekday(local), times.hour_of_day(local))
     keys = ["day_of_week_iso", "hour_of_day"]
-    misses = F.col("replied") - F.col("within_sla")
-    return summarize(slots, keys, default.counts(), default.timed_seconds()).select(
+    failures = {
+        "late": F.count_if(F.col("frt_seconds") > targets.sla_seconds),
+        "unanswered": F.count_if(~F.col("has_reply")),
+    }
+    misses = F.col("late") + F.col("unanswered")
+    return summarize(slots, keys, default.counts() | failures, default.timed_seconds(), fine_grained=True).select(
         *keys,
         "conversations",
         "replied",
         "within_sla",
+        *failures,
         percent("within_sla", "replied").alias("sla_pct"),
         F.col("median").alias("median_frt_seconds"),
         percent(misses, F.sum(misses).over(Window.partitionBy())).alias("share_of_misses_pct"),
@@ -180,7 +212,7 @@ def credit_first_responders(
         "passed_on": F.count_if(~F.col("assignee_id").eqNullSafe(F.col("agent_id"))),
         "within_sla": F.count_if(default.timed_seconds() <= targets.sla_seconds),
     }
-    return summarize(credited, keys, totals, default.timed_seconds()).select(
+    return summarize(credited, keys, totals, default.timed_seconds(), fine_grained=True).select(
         *keys,
         *totals,
         percent("within_sla", "first_replies").alias("sla_pct"),
@@ -220,6 +252,13 @@ def business_hours_response(spark: SparkSession, data_dir: str, targets: Targets
     return time_in_business_hours(default.load_facts(desk, targets), desk.calendar, targets)
 
 
+@job
+def business_hours_weekly_sla(spark: SparkSession, data_dir: str, targets: Targets = DEFAULTS) -> DataFrame:
+    """The team's and each agent's weekly service level in opening hours, beside the round-the-clock figure."""
+    desk = HelpDesk(spark, data_dir)
+    return service_in_business_hours(default.load_facts(desk, targets), desk.calendar, targets)
+
+
 @job
 def sla_by_priority(spark: SparkSession, data_dir: str, targets: Targets = DEFAULTS) -> DataFrame:
     """The weekly service level with a stricter target for priority conversations."""

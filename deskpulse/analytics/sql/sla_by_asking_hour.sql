@@ -10,8 +10,10 @@ SELECT
     count(*) AS conversations,
     count(*) FILTER (has_reply) AS replied,
     count(*) FILTER (timed_seconds <= 300) AS within_sla,
+    count(*) FILTER (timed_seconds > 300) AS late,
+    count(*) FILTER (NOT has_reply) AS unanswered,
     100 * within_sla / nullif(replied, 0) AS sla_pct,
     median(timed_seconds) AS median_frt_seconds,
-    100 * (replied - within_sla) / nullif(sum(replied - within_sla) OVER (), 0) AS share_of_misses_pct
+    100 * (late + unanswered) / nullif(sum(late + unanswered) OVER (), 0) AS share_of_misses_pct
 FROM asked
 GROUP BY day_of_week_iso, hour_of_day
