@@ -2,11 +2,12 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import fields, times
+from deskpulse.functions.columns import or_zero, whole_quotient
 from deskpulse.functions.ratios import percent
 from deskpulse.operators import series
 from deskpulse.operators.joins import lookup
@@ -40,6 +41,38 @@ def count_local_slots(conversations: DataFrame, zone: str) -> DataFrame:
     return slots.agg(F.count("*").alias("conversations"))
 
 
+def fill_planning_grid(slots: DataFrame, targets: Targets = DEFAULTS) -> DataFrame:
+    """Every weekday's office hours from `count_local_slots`, with the peak slot and each weekday's bar."""
+    week = slots.sparkSession.range(0, 7 * 24, numPartitions=1).select(
+        whole_quotient(F.col("id"), 24).cast("int").alias("day_of_week"),
+        (F.col("id") % 24).cast("int").alias("hour_of_day"),
+    )
+    volumes = slots.groupBy((F.col("day_of_week_iso") - 1).alias("day_of_week"), "hour_of_day")
+    count = or_zero("count")
+    in_office = F.col("hour_of_day").between(targets.first_office_hour, targets.last_office_hour)
+
+    def day_total(hours: Column) -> Column:
+        return F.sum(F.when(hours, count).otherwise(0)).over(Window.partitionBy("day_of_week"))
+
+    def is_largest(figure: Column) -> Column:
+        return (figure > 0) & (figure == series.largest(figure))
+
+    return (
+        week.join(volumes.agg(F.sum("conversations").alias("count")), week.columns, "left")
+        .withColumns({"day_conversations": day_total(in_office), "day_other_hours": day_total(~in_office)})
+        .where(in_office)
+        .select(
+            *week.columns,
+            count.alias("conversations"),
+            F.try_divide(count, series.largest(count)).alias("intensity"),
+            is_largest(count).alias("is_peak"),
+            "day_conversations",
+            "day_other_hours",
+            is_largest(F.col("day_conversations")).alias("is_busiest_day"),
+        )
+    )
+
+
 def count_messages(conversations: DataFrame, messages: DataFrame) -> DataFrame:
     """Customers' and agents' messages in these conversations, per week in which they were written."""
     keys = ["week_start", "author_type"]
@@ -73,6 +106,7 @@ def build_cube(facts: DataFrame) -> DataFrame:
         default.counts() | {"rating_sum": F.sum("csat_rating")},
         default.timed_seconds(),
         subtotals=subsets,
+        fine_grained=True,
     )
     return cells.select(
         *CUBE_DIMENSIONS,
@@ -94,6 +128,12 @@ def local_time_heatmap(spark: SparkSession, data_dir: str, targets: Targets = DE
     return count_local_slots(current.dated_team_conversations(HelpDesk(spark, data_dir)), targets.time_zone)
 
 
+@job
+def local_planning_grid(spark: SparkSession, data_dir: str, targets: Targets = DEFAULTS) -> DataFrame:
+    """The full grid of office hours on the team's own clock, with its peak slot and the weekday bars."""
+    return fill_planning_grid(local_time_heatmap(spark, data_dir, targets), targets)
+
+
 @job
 def weekly_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team's weekly volume in messages, with the largest conversation to expose runaway loops."""
