@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from deskpulse.catalog import job
 from deskpulse.functions.columns import is_true
 from deskpulse.functions.labels import colour
-from deskpulse.functions.ratios import percent
+from deskpulse.functions.ratios import HALF_TO_EVEN, percent, rounded_percent
 from deskpulse.operators import series
 from deskpulse.plans.dashboard import dashboard_agent_weeks, dashboard_team_weeks
 from deskpulse.targets import DEFAULTS, Targets
 
 TREND_WEEKS = 8
 AGENT_METRICS = ["conv", "csat", "score", "frt_pct", "frt_med"]
-LOWER_IS_BETTER = ["frt_med"]
+TEAM_METRICS = ["csat_pos", "avg_score", "frt_pct", "med_frt", "rating_pct"]
+LOWER_IS_BETTER = ["frt_med", "med_frt"]
 
 
 def with_volume_change(team_weeks: DataFrame) -> DataFrame:
@@ -100,16 +101,32 @@ def trailing_weeks(team_weeks: DataFrame, targets: Targets = DEFAULTS, length: i
     )
 
 
+def _trend() -> Column:
+    gain = F.when(F.col("metric").isin(LOWER_IS_BETTER), -F.col("delta")).otherwise(F.col("delta"))
+    return F.when(gain > 0, "better").when(gain < 0, "worse").when(gain == 0, "stable")
+
+
+def compare_team_weeks(team_weeks: DataFrame) -> DataFrame:
+    """One row per week and metric, set against the previous observed week."""
+    figures = team_weeks.withColumn("rating_pct", rounded_percent("rated", "conv", 1, HALF_TO_EVEN))
+    return (
+        figures.unpivot("week_start", TEAM_METRICS, "metric", "value")
+        .withColumn("previous_week", series.week_before("week_start", "metric"))
+        .withColumn("previous", series.week_before("value", "metric"))
+        .withColumn("delta", F.round(F.col("value") - F.col("previous"), 1))
+        .withColumn("trend", _trend())
+    )
+
+
 def compare_agent_weeks(agent_weeks: DataFrame) -> DataFrame:
     """One row per week, agent and metric, set against the week before. An idle week is not judged."""
     values = agent_weeks.withColumn("is_active", F.col("conv") > 0).unpivot(
         ["week_start", "agent_id", "is_active"], AGENT_METRICS, "metric", "value"
     )
-    gain = F.when(F.col("metric").isin(LOWER_IS_BETTER), -F.col("delta")).otherwise(F.col("delta"))
     return (
         values.withColumn("previous", series.week_before("value", "agent_id", "metric"))
         .withColumn("delta", F.when(F.col("is_active"), F.round(F.col("value") - F.col("previous"), 1)))
-        .withColumn("trend", F.when(gain > 0, "better").when(gain < 0, "worse").when(gain == 0, "stable"))
+        .withColumn("trend", _trend())
         .drop("is_active")
     )
 
@@ -154,6 +171,12 @@ def trailing_week_trends(spark: SparkSession, data_dir: str, targets: Targets =
     return trailing_weeks(dashboard_team_weeks(spark, data_dir, targets), targets)
 
 
+@job
+def team_week_changes(spark: SparkSession, data_dir: str, targets: Targets = DEFAULTS) -> DataFrame:
+    """Whether the team's satisfaction, rating rate and response figures got better or worse since the week before."""
+    return compare_team_weeks(dashboard_team_weeks(spark, data_dir, targets))
+
+
 @job
 def agent_week_changes(spark: SparkSession, data_dir: str, targets: Targets = DEFAULTS) -> DataFrame:
     """Whether each agent's figures got better or worse since the week before."""

@@ -3,9 +3,9 @@
 import pytest
 
 from deskpulse import HelpDesk
-from deskpulse.jobs import builds, quality, roster_updates
+from deskpulse.jobs import builds, quality, roster_updates, topic_marts
 from deskpulse.plans import roster
-from tests.checks import assert_rows, defined, stopping_at
+from tests.checks import assert_rows, defined, inspecting_plans, stopping_at
 from tests.desks import Desk, at, rated
 
 MARTS = {
@@ -95,3 +95,20 @@ def test_failing_rows_are_stored_with_their_rule(spark, tmp_path, warehouse):
     ]
     assert_rows(warehouse.read("quality_failures"), expected)
     assert_rows(warehouse.read("quality_report"), report.collect())
+
+
+def test_the_data_tests_scan_the_event_log_twice(spark, awkward_dir):
+    plans = []
+    with inspecting_plans(plans.append):
+        quality.data_quality_report(spark, awkward_dir)
+    assert sum("FileScan" in line and "author#" in line for plan in plans for line in plan.splitlines()) == 2
+
+
+def test_topic_marts_recover_from_a_stop_and_are_published(spark, awkward_dir, warehouse):
+    with stopping_at("default_rating_weeks"):
+        topic_marts.topic_rating_marts_build(spark, awkward_dir, warehouse.root)
+    marts = topic_marts.topic_rating_marts_build(spark, awkward_dir, warehouse.root)
+
+    assert_rows(marts, defined("topic_rating_marts_build", awkward_dir).fetchall())
+    tags = defined("latest_conversations", awkward_dir, "conversation_id, unnest(list_distinct(tag_names))")
+    assert_rows(spark.table("default_conversation_tags").select("conversation_id", "tag_name"), tags.fetchall())
