@@ -8,16 +8,23 @@ from pyspark.sql import SparkSession
 
 from deskpulse.catalog import all_jobs
 from deskpulse.sql_definitions import has_definition
-from tests.checks import assert_rows, defined
+from tests.checks import assert_rows, defined, inspecting_plans
 
 JOBS = all_jobs()
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def assert_scales(plan: str) -> None:
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
 @pytest.fixture(scope="module")
 def runs(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected runs, several at a time, since a job on so little data mostly waits."""
+    """The selected runs, several at a time, since a job on so little data mostly waits.
+
+    A run fails if anything that it writes or checkpoints on the way has a slow plan.
+    """
 
     def run(name: str, data_dir: str) -> tuple[list[str], list, str]:
         frame = JOBS[name](spark, data_dir)
@@ -25,11 +32,12 @@ def runs(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[t
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with inspecting_plans(assert_scales):
+        yield {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -37,7 +45,7 @@ def runs(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[t
 def test_job(request, runs, tables, name):
     columns, rows, plan = runs[name, tables].result()
 
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert_scales(plan)
     assert rows or tables == "empty_dir"
     if has_definition(name):
         expected = defined(name, request.getfixturevalue(tables))
