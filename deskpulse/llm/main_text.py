@@ -150,18 +150,20 @@ def _paths(outline: _Outline) -> list[_Path]:
     and that article outweighs many comments. One block in each of many containers is typical of those.
     """
     by_path: defaultdict[tuple, list[int]] = defaultdict(list)
-    for place, block in enumerate(outline.blocks):
-        by_path[block.element.path, outline.zone(block.element)].append(place)
+    homes: defaultdict[int, Counter[Element]] = defaultdict(Counter)
+    for place, (element, _, _) in enumerate(outline.blocks):
+        by_path[element.path, outline.zone(element)].append(place)
+        homes[element.path][outline.container[element]] += 1
+    listed = {path for path, blocks in homes.items() if 2 < len(blocks) == blocks.total()}
+
     paths = []
-    for (_, zone), places in by_path.items():
+    for (path, zone), places in by_path.items():
         elements, texts, unlinked = zip(*(outline.blocks[place] for place in places), strict=True)
         text = "".join(texts)
         if 3 * sum(unlinked) >= len(text):
             containers = len({outline.container[element] for element in elements})
-            frames = len({outline.frame[element] for element in elements})
-            occurrences = (containers**2 * frames * len(places)) ** 0.25
-            if 2 < containers == len(places):
-                occurrences /= _RECORDS
+            wrappers = len({outline.frame[element] for element in elements}.difference(elements)) or 1
+            occurrences = (containers**2 * wrappers * len(places)) ** 0.25 / (_RECORDS if path in listed else 1)
             ratios = sum(unlinked) / occurrences, sum(map(text.count, _PUNCTUATION)) / occurrences
             paths.append(_Path(places, elements[0], (outline.frame[elements[0]].path, zone), containers, *ratios))
     return paths
