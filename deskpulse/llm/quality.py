@@ -20,6 +20,10 @@ from deskpulse.llm.words import bare_words, ngram_hashes
 FEATURE_BITS = 20
 
 _FEATURES = 1 << FEATURE_BITS
+
+# The first features are those of shapes. A text has few of them, and they would drown among its words.
+_SHAPES, _SHAPE_EMPHASIS = 1 << 17, 4
+
 _CHUNK_BYTES = 1 << 20
 _CHUNK_ROWS = 1 << (32 - FEATURE_BITS)
 
@@ -54,11 +58,13 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_new = changes(words.codes) | changes(owners(lengths))
     shapes = scrambled(shapes | ~is_new)
 
-    found = [ngram_hashes(hashes, words.offsets, size) for size in (1, 2)]
-    found += [ngram_hashes(shapes, words.offsets, size) for size in (1, 2, 4)]
-    found.append((scrambled(np.frexp(lengths)[1].astype(np.uint64) + 1), 1))
     rows = np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS
-    keys = np.concatenate([np.repeat(rows, counts) | grams.astype(np.uint32) % _FEATURES for grams, counts in found])
+    found = [rows + np.frexp(lengths)[1].astype(np.uint32)]
+    for units, sizes, low, high in ((shapes, (1, 2, 4), 0, _SHAPES), (hashes, (1, 2), _SHAPES, _FEATURES)):
+        for size in sizes:
+            grams, counts = ngram_hashes(units, words.offsets, size)
+            found.append(np.repeat(rows + low, counts) + grams.astype(np.uint32) % (high - low))
+    keys = np.concatenate(found)
     keys = np.sort(keys[changes(keys)])
     keys = keys[changes(keys)]
     return (keys % _FEATURES).view(np.int32), np.diff(np.searchsorted(keys, rows), append=len(keys))
@@ -127,6 +133,7 @@ def _fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, cost: flo
     fits = np.arange(len(labels)) % 5 != 4
     is_fitted = np.repeat(fits, counts)
     ratios = log_count_ratios(features[is_fitted], np.repeat(labels[fits], counts[fits]))
+    ratios[:_SHAPES] *= _SHAPE_EMPHASIS
     offsets, examples = offsets_of(counts), []
     for row in np.flatnonzero(fits):
         own = features[offsets[row] : offsets[row + 1]]
