@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -49,8 +49,13 @@ def shingle_sets(documents: DataFrame, words: int, threshold: Fraction, orders:
         raise ValueError("words and orders must be positive, and threshold above 0 and at most 1")
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     total = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    wide = min(shuffle_partitions(documents.sparkSession), total // _LEAST_BLOCK_BYTES)
-    blocks = max(math.ceil(total / BATCH_BYTES), wide)
+    tasks = min(shuffle_partitions(documents.sparkSession), math.ceil(total / _LEAST_BLOCK_BYTES))
+    blocks = tasks * math.ceil(total / BATCH_BYTES / tasks)
+
+    def dealt(rows: DataFrame, key: str) -> GroupedData:
+        """Give every task as many groups. Hashing so few large groups would leave some tasks several times more."""
+        numbered = rows.withColumn("task", (F.col(key) % tasks).cast("int"))
+        return numbered.repartitionById(tasks, "task").groupBy("task", key)
 
     def count_keys(tokens: np.ndarray) -> np.ndarray:
         """Shingles are counted under their bucket and 32 more bits. A collision only makes them seem commoner."""
@@ -85,9 +90,9 @@ def shingle_sets(documents: DataFrame, words: int, threshold: Fraction, orders:
             rows.append(row)
         return pa.Table.from_pylist(rows, _SETS)
 
-    by_block = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).groupBy("block")
-    totals = by_block.applyInArrow(count_in_block, _COUNTS).groupBy("bucket").applyInArrow(_add_up, _COUNTS)
-    return by_block.cogroup(totals.groupBy("block")).applyInArrow(describe, from_arrow_schema(_SETS))
+    by_block = dealt(texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))), "block")
+    totals = dealt(by_block.applyInArrow(count_in_block, _COUNTS), "bucket").applyInArrow(_add_up, _COUNTS)
+    return by_block.cogroup(dealt(totals, "block")).applyInArrow(describe, from_arrow_schema(_SETS))
 
 
 def _sets_of(block: pa.Table, words: int) -> tuple[list[int], list[np.ndarray]]:
