@@ -10,7 +10,7 @@ from deskpulse.shared_folder import new_run_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -18,7 +18,7 @@ _ROW_GROUP_BYTES = 16 << 20
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, hand Python 8 MB at a time. Working memory is a multiple of a batch."""
+    """Unless the session says otherwise, hand Python 4 MB at a time. Working memory is a multiple of a batch."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
