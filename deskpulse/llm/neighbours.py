@@ -3,11 +3,16 @@
 After Liao, Lopez and Leutenegger, "High dimensional similarity search with space filling curves" (2001). Spark sorts
 the vectors along each curve by range partitioning. A query looks at a window around its own key on every curve; the
 windows are merged and ranked by true distance.
+
+The index holds each vector once, with its position on every curve. The curves are then searched in passes, each of
+which stores its best finds. So only one pass's copy of the vectors is on disk at a time, and a lost executor costs a
+part of one pass.
 """
 
 import logging
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -66,36 +71,31 @@ def nearest_neighbours(
     spark = vectors.sparkSession
     limit_batches(spark)
     with scratch(spark) as store:
-        queries, vectors = (store(usable(_not_zero(side))) for side in (queries, vectors))
-        count, width = count_and_width(vectors, queries)
-        if count == 0:
-            return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-        fitted = fit_curves(matrix(_sample(vectors, sample_vectors)["embedding"], width), curves, seed)
-        places = _places(queries, vectors, fitted, width, store)
-        entries = places.where("is_vector = 1").select("curve", "vec_id", "position")
-        visits = places.where("is_vector = 0").selectExpr("curve", "vec_id AS query_id", "position AS centre")
+        with scratch(spark) as store_briefly:
+            queries, vectors = (store_briefly(usable(_not_zero(side))) for side in (queries, vectors))
+            count, width = count_and_width(vectors, queries)
+            if count == 0:
+                return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+            fitted = fit_curves(matrix(_sample(vectors, sample_vectors)["embedding"], width), curves, seed)
+            places = _places(queries, vectors, fitted, width, store_briefly)
+            queries = store(_indexed(queries, places.where("is_vector = 0")))
+            vectors = store(_indexed(vectors, places.where("is_vector = 1")))
 
         if window is None:
             truth = store(_brute_force(_sample(queries, sample_queries), vectors, k, width, skip_own_id))
-            window = _window_for(truth, entries, visits, target_recall)
-        window = max(window, k + 1)
-
-        zone_rows = max(TILE_COMPONENTS // width, 1)
-        first = F.col("curve").cast("long") * count
-        low, high = F.greatest(F.col("centre") - window, first), F.least(F.col("centre") + window, first + count)
-        zones = F.sequence(whole_quotient(low, zone_rows), whole_quotient(high - 1, zone_rows))
-        probes = visits.select("query_id", low.alias("low"), high.alias("high"), F.explode(zones).alias("zone"))
-        probes = probes.join(broadcast_if_small(queries.toDF("query_id", "query")), "query_id")
-        zoned = entries.join(vectors, "vec_id").withColumn("zone", whole_quotient(F.col("position"), zone_rows))
-
-        def search(zone: pa.Table, visitors: pa.Table) -> pa.Table:
-            zone, visitors = zone.sort_by("position"), visitors.sort_by("low")
-            ends = [np.searchsorted(zone["position"].to_numpy(), visitors[end].to_numpy()) for end in ("low", "high")]
-            asked = visitors["query_id"].to_numpy(), matrix(visitors["query"], width)
-            return _nearest(*asked, *ends, zone["vec_id"].to_numpy(), matrix(zone["embedding"], width), k, skip_own_id)
+            window = _window_for(truth, queries, vectors, target_recall)
+        windows = _windows(queries, max(window, k + 1), count)
 
-        found = search_zones(zoned, probes, search, "double", zone_rows, store)
-        return stored(best_per_query(found, k, F.asc("score")))
+        # A pass takes as few curves as give every core a zone.
+        at_once = math.ceil(spark.sparkContext.defaultParallelism * TILE_COMPONENTS / (count * width))
+        passes = []
+        for first in range(0, curves, at_once):
+            last = min(first + at_once, curves) - 1
+            position = F.explode(F.slice("positions", first + 1, last - first + 1)).alias("position")
+            entries = vectors.select("vec_id", "embedding", position)
+            probes = windows.where(F.col("curve").between(first, last))
+            passes.append(store(_search_windows(entries, probes, k, width, skip_own_id, store)))
+        return stored(best_per_query(reduce(DataFrame.union, passes), k, F.asc("score")))
 
 
 def _not_zero(rows: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def _not_zero(rows: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toArrow()
+    return rows.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toArrow()
 
 
 def _places(queries: DataFrame, vectors: DataFrame, curves: list[Curve], width: int, store: Store) -> DataFrame:
@@ -117,9 +117,43 @@ def _places(queries: DataFrame, vectors: DataFrame, curves: list[Curve], width:
                 yield numbered.append_column("key", pa.array(curve.keys(points)))
 
     both = vectors.withColumn("is_vector", F.lit(1)).union(queries.withColumn("is_vector", F.lit(0)))
-    entries = store(both.mapInArrow(keyed, "vec_id long, is_vector int, curve int, key long"))
     order = "curve", "key", "vec_id", "is_vector"
-    return with_positions(entries.repartitionByRange(*order).sortWithinPartitions(*order), "is_vector", store)
+    with scratch(vectors.sparkSession) as store_briefly:
+        entries = store_briefly(both.mapInArrow(keyed, "vec_id long, is_vector int, curve int, key long"))
+        ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+        return with_positions(ordered.select("vec_id", "is_vector"), "is_vector", store)
+
+
+def _indexed(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Add `positions`, one per curve. They run on from curve to curve, so sorting puts them in the curves' order."""
+    positions = F.sort_array(F.collect_list("position")).alias("positions")
+    return rows.join(places.repartition("vec_id").groupBy("vec_id").agg(positions), "vec_id")
+
+
+def _windows(queries: DataFrame, window: int, count: int) -> DataFrame:
+    """The positions from `low` up to `high` that each query sees on each `curve` of `count` vectors."""
+    visits = queries.selectExpr("vec_id AS query_id", "embedding AS query", "posexplode(positions) AS (curve, centre)")
+    first, centre = F.col("curve").cast("long") * count, F.col("centre")
+    ends = {"low": F.greatest(centre - window, first), "high": F.least(centre + window, first + count)}
+    return visits.withColumns(ends).drop("centre")
+
+
+def _search_windows(
+    entries: DataFrame, windows: DataFrame, k: int, width: int, skip_own_id: bool, store: Store
+) -> DataFrame:
+    """Cut the curves into zones, send each window to the zones that it touches, and keep each query's nearest."""
+
+    def search(zone: pa.Table, visitors: pa.Table) -> pa.Table:
+        zone, visitors = zone.sort_by("position"), visitors.sort_by("low")
+        ends = [np.searchsorted(zone["position"].to_numpy(), visitors[end].to_numpy()) for end in ("low", "high")]
+        asked = visitors["query_id"].to_numpy(), matrix(visitors["query"], width)
+        return _nearest(*asked, *ends, zone["vec_id"].to_numpy(), matrix(zone["embedding"], width), k, skip_own_id)
+
+    zone_rows = max(TILE_COMPONENTS // width, 1)
+    touched = F.sequence(whole_quotient(F.col("low"), zone_rows), whole_quotient(F.col("high") - 1, zone_rows))
+    zoned = entries.withColumn("zone", whole_quotient(F.col("position"), zone_rows))
+    found = search_zones(zoned, windows.withColumn("zone", F.explode(touched)), search, "double", zone_rows, store)
+    return best_per_query(found, k, F.asc("score"))
 
 
 def _brute_force(queries: pa.Table, vectors: DataFrame, k: int, width: int, skip_own_id: bool) -> DataFrame:
@@ -132,16 +166,15 @@ def _brute_force(queries: pa.Table, vectors: DataFrame, k: int, width: int, skip
             members = batch["vec_id"].to_numpy(), matrix(batch["embedding"], width)
             yield from _nearest(*asked, *ends, *members, k, skip_own_id).to_batches()
 
-    return best_per_query(vectors.mapInArrow(scan, _FOUND), k, F.asc("score"))
+    return best_per_query(vectors.select("vec_id", "embedding").mapInArrow(scan, _FOUND), k, F.asc("score"))
 
 
-def _window_for(truth: DataFrame, entries: DataFrame, visits: DataFrame, recall: float) -> int:
+def _window_for(truth: DataFrame, queries: DataFrame, vectors: DataFrame, recall: float) -> int:
     """The smallest window that holds a share `recall` of the sample's true neighbours on at least one curve."""
-    pairs = visits.join(F.broadcast(truth.select("query_id", "vec_id")), "query_id")
-    ahead = F.col("position") - F.col("centre")
-    located = entries.join(F.broadcast(pairs), ["curve", "vec_id"])
-    closest = located.groupBy("query_id", "vec_id").agg(F.min(F.greatest(ahead + 1, -ahead)).alias("gap"))
-    gaps = sorted(row.gap for row in closest.collect())
+    centres = queries.selectExpr("vec_id AS query_id", "positions AS centres")
+    pairs = centres.join(F.broadcast(truth.select("query_id", "vec_id")), "query_id")
+    apart = F.zip_with("positions", "centres", lambda place, centre: F.greatest(place - centre + 1, centre - place))
+    gaps = sorted(gap for (gap,) in vectors.join(F.broadcast(pairs), "vec_id").select(F.array_min(apart)).collect())
     window = gaps[math.ceil(recall * len(gaps)) - 1] if gaps else 0
     _log.info("A window of %d holds %d of %d true neighbours", window, sum(gap <= window for gap in gaps), len(gaps))
     return window

@@ -1,6 +1,7 @@
 """Both vector searches, against brute force."""
 
 import math
+from functools import partial
 from itertools import product
 
 import duckdb
@@ -78,12 +79,15 @@ def test_the_curve_visits_every_cell_in_single_steps(axes, bits):
     assert set(np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1)) == {1}
 
 
-def test_narrow_windows_suffice_for_clustered_data(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_COMPONENTS", 4000)
+def test_narrow_windows_suffice_for_clustered_data_in_any_number_of_passes(spark, monkeypatch):
     rows = list(enumerate(clustered(3000, 8, 0.2).tolist()))
     vectors = embeddings(spark, rows)
-    found = nearest_neighbours(vectors.where("vec_id < 50"), vectors, 5, curves=6, window=30).collect()
+    search = partial(nearest_neighbours, vectors.where("vec_id < 50"), vectors, 5, curves=6, window=30)
+    in_one_pass = search().collect()
+    monkeypatch.setattr(neighbours, "TILE_COMPONENTS", 4000)
+    found = search().collect()
     assert recall(found, brute_force(rows, range(50), 5, by_distance=True)) >= 0.9
+    assert sorted(found) == sorted(in_one_pass)
 
 
 @pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
