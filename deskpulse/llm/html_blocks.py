@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+STORY_TAGS = frozenset(("article", "main"))
 
 # Elements that structure a text, as opposed to the page around it.
 TEXT_TAGS = HEADINGS | frozenset(
@@ -31,6 +32,12 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NAME = re.compile(r"<title(?:\s[^<>]*+)?>([^<]*+)", re.IGNORECASE)
+
+# Classes of inline elements whose text is an advert, or is meant for screen readers only.
+_UNREAD_CLASSES = frozenset(
+    "ad ads adsbygoogle advert advertisement screen-reader-text sponsored sr-only visually-hidden".split()
+)
 
 
 @dataclass(eq=False)
@@ -52,9 +59,10 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The visible `blocks` of a page and its block `elements`, both in page order."""
+    """The `name` in a page's head, and its visible `blocks` and block `elements`, both in page order."""
 
     def __init__(self, markup: str) -> None:
+        self.name = " ".join(html.unescape(name[1]).split()) if (name := _NAME.search(markup)) else ""
         self.elements = [Element("body", "", None, 0)]
         self.blocks: list[Block] = []
         self._paths: dict[tuple[int, str, str], int] = {}
@@ -77,7 +85,7 @@ class Page:
 
     def _read(self, text: str) -> None:
         _, _, is_link, is_unread = self._open[-1]
-        if not is_unread:
+        if not is_unread and (self._pieces or not text.isspace()):
             text = html.unescape(text)
             self._pieces.append(text)
             self._linked += len(" ".join(text.split())) if is_link else 0
@@ -94,32 +102,44 @@ class Page:
                 self._finish_block()
             return
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)} if source else {}
-        if tag in _BLOCK_TAGS:
+        is_block = tag in _BLOCK_TAGS or ("-" in tag and self._is_between_blocks())
+        if is_block:
             self._finish_block()
             while (inner := self._open[-1][1].tag) == "p" or inner in HEADINGS or inner in _ENDED_BY.get(tag, ()):
                 self._end(inner)
 
         _, element, is_link, is_unread = self._open[-1]
-        if tag in _BLOCK_TAGS:
-            classes = attributes.get("class", "")
-            step = element.path, tag, classes and "".join(filter(str.isalpha, classes))
-            names = f"{classes} {attributes.get('id', '')} {attributes.get('role', '')}" if attributes else ""
-            element = Element(tag, names, element, self._paths.setdefault(step, len(self._paths) + 1))
-            self.elements.append(element)
+        if is_block:
+            element = self._new_element(tag, attributes, element)
         if attributes:
+            is_unread |= not is_block and not _UNREAD_CLASSES.isdisjoint(attributes.get("class", "").split())
             is_link |= tag == "a" and "href" in attributes
             is_unread |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
             is_unread |= "style" in attributes and bool(_INVISIBLE.search(attributes["style"]))
         self._depths[tag].append(len(self._open))
         self._open.append((tag, element, is_link, is_unread or tag in _UNREAD_TAGS))
 
+    def _is_between_blocks(self) -> bool:
+        """A custom element is a block here, and inline within a text."""
+        return self._open[-1][1].tag not in TEXT_TAGS and not self._pieces
+
+    def _new_element(self, tag: str, attributes: dict[str, str], parent: Element) -> Element:
+        classes, role = attributes.get("class", ""), attributes.get("role", "")
+        step = parent.path, tag, classes and "".join(filter(str.isalpha, classes))
+        names = f"{classes} {attributes.get('id', '')} {role} {tag if '-' in tag else ''}".strip()
+        kind = role if role in STORY_TAGS and tag in ("div", "section") else tag
+        self.elements.append(Element(kind, names, parent, self._paths.setdefault(step, len(self._paths) + 1)))
+        return self.elements[-1]
+
     def _end(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
+        depths = self._depths[tag]
+        is_block = tag in _BLOCK_TAGS or (depths and self._open[depths[-1]][1] is not self._open[depths[-1] - 1][1])
+        if is_block:
             self._finish_block()
-        if not (depths := self._depths[tag]):
+        if not depths:
             return
         depth = depths[-1]
         # The end of an inline element does not end the visible blocks that began inside it.
-        if tag in _BLOCK_TAGS or self._open[depth][1] is self._open[-1][1] or self._open[depth][3]:
+        if is_block or self._open[depth][1] is self._open[-1][1] or self._open[depth][3]:
             while len(self._open) > depth:
                 self._depths[self._open.pop()[0]].pop()

@@ -14,21 +14,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.html_blocks import HEADINGS, TEXT_TAGS, Element, Page
+from deskpulse.llm.html_blocks import HEADINGS, STORY_TAGS, TEXT_TAGS, Element, Page
 from deskpulse.llm.runtime import limit_batches
 
 # Elements, and words in a class, id or role, that mark what surrounds an article. Their text counts for nothing.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion footer gdpr login masthead menu meta
-    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply
-    responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer gdpr
+    login masthead menu meta modal nav navbar navigation newsletter notice pager pagination popup promo recommended
+    related replies reply respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
 
 # Classes such as `has-sidebar` or `category-social` do not say what an element is.
 _NOT_A_ROLE = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_BOXES = frozenset("article div footer header".split())
 _PUNCTUATION = ".,;:!?。，、；：！？،।"
 
 # A Gaussian kernel over the two blocks on either side.
@@ -59,29 +61,44 @@ class _Outline:
             count[element.parent] += count[element]
             if element in titled:
                 titled.add(element.parent)
+        self.last_child = {element.parent: element for element in inner}
+        opening = {element.parent: element.tag for element in reversed(inner)}
+        alike = Counter((element.parent, element.path) for element in inner if opening.get(element) in HEADINGS)
+        headed: set[Element] = set()
+
+        def structures_text(element: Element, story: Element | None) -> bool:
+            tag, parent = element.tag, element.parent
+            if tag in TEXT_TAGS:
+                # A cell of several blocks lays out the page, and an item that opens with a box is a record.
+                return count[element] < 2 or not (tag == "td" or (tag == "li" and opening.get(element) in _BOXES))
+            if tag == "header":
+                return story is not None
+            if tag == "section" and not element.names and story is not None and story.tag == "article":
+                return True
+            is_chapter = tag == "section" or (tag == "div" and opening.get(element) == "h2")
+            return is_chapter and alike[parent, element.path] > 1 and self.frame[parent] in headed
 
         self.frame, self.container, self.story = {root: root}, {root: root}, {root: None}
         for element in inner:
             tag, parent = element.tag, element.parent
             if parent not in self.frame or tag in FURNITURE_TAGS:
                 continue
-            story = element if tag in ("article", "main") else self.story[parent]
+            story = element if tag in STORY_TAGS else self.story[parent]
             # Some pages wrap everything in a form, or in an element whose class mentions the sidebar.
             share = self.size[element] / max(self.size[root], 1)
             is_wrapper = count[element] > 2 and (share == 1 or (element in titled and share > 0.25))
             if not is_wrapper and _is_furniture(element, story):
                 continue
-            is_layout_cell = tag == "td" and count[element] > 1
-            is_text = (tag in TEXT_TAGS and not is_layout_cell) or (tag == "header" and story is not None)
-            is_text |= tag == "section" and not element.names.strip() and story is not None and story.tag == "article"
+            is_text = structures_text(element, story)
             self.frame[element] = self.frame[parent] if is_text else element
             is_passed = is_text or (count[element] < 2 and story is not element)
             self.container[element] = self.container[parent] if is_passed else element
             self.story[element] = story
+            if tag == "h1" and self.frame[element] is not root:
+                headed.add(self.frame[element])
 
         self.blocks = [block for block in page.blocks if block.element in self.frame]
-        titles = [block.element for block in self.blocks if block.element.tag == "h1"]
-        self.title = next((title for title in titles if self.story[title]), titles[-1] if titles else None)
+        self.title = self._title(page.name)
         if self.title:
             story = self.story[self.title]
             self.centre = story if story and story.tag == "article" else self.container[self.title]
@@ -89,6 +106,18 @@ class _Outline:
             self.centre = max(filter(None, self.story.values()), key=self.size.__getitem__, default=root)
         self.closeness = self._closeness()
 
+    def _title(self, page_name: str) -> Element | None:
+        """Of each `h1`, and each `h2` that names the page: the first in a story, or the one that most text follows."""
+        following: dict[Element, int] = {}
+        latest = None
+        for element, text, unlinked in self.blocks:
+            names_page = element.tag == "h2" and page_name.startswith(text) and 3 * len(text) > len(page_name)
+            if element.tag == "h1" or names_page:
+                latest = element
+            if latest:
+                following[latest] = following.get(latest, 0) + unlinked
+        return next(filter(self.story.get, following), None) or max(following, key=following.get, default=None)
+
     def _closeness(self) -> dict[Element, float]:
         """1 within the centre, and less with each wider element that adds text."""
         weights, element = {self.centre: 1.0}, self.centre
@@ -103,19 +132,27 @@ class _Outline:
         """Equal paths in different parts of a page count apart. Parts without a class are told by their container."""
         container, closeness = self.container[element], self.closeness[element]
         is_central = closeness == 1 and self.centre.parent is not None
-        return closeness if is_central or container.names.strip() else container
+        return closeness if is_central or container.names else container
+
+    def kinship(self, element: Element, core: Element, has_links: bool) -> float:
+        """How much a block gains from standing next to the blocks of the best frame, one of which is `core`.
 
-    def kinship(self, element: Element, core: Element) -> float:
-        """How much a block gains from standing next to the blocks of the best frame, one of which is `core`."""
+        A paragraph in a box of its own gains less, and little if it has links, as adverts do.
+        """
         frame, home, story = self.frame[element], self.container[core], self.story[core]
         if element.tag not in TEXT_TAGS or home.parent is None:
             return 0
         if frame is home:
             return 1
         if frame.parent is home or (story and story.tag == "article" and self.story[element] is story):
-            return 0.5 if element.tag == "p" else 1
+            return 1 if element.tag != "p" else 0.1 if has_links else 0.5
         return 0
 
+    def is_beside(self, element: Element, core: Element) -> bool:
+        """Whether the containers of two blocks are the same, siblings, or parent and child."""
+        own, home = self.container[element], self.container[core]
+        return not {own, own.parent}.isdisjoint((home, home.parent))
+
     def is_titled(self, core: Element) -> bool:
         """Whether the title is the article's and not the site's: the two share an element smaller than the page."""
         if self.title is None or self.story[self.title]:
@@ -133,12 +170,17 @@ def _is_furniture(element: Element, story: Element | None) -> bool:
 
 
 class _Path(NamedTuple):
-    """A tag path: where its blocks stand, the element of the first, its frame, and its two ratios."""
+    """A tag path: where its blocks stand, the element of the first, its frame, and its two ratios.
+
+    It `is_list` if it recurs in more than two containers, as the path of comments or teasers does.
+    """
 
     places: list[int]
     element: Element
     frame: tuple[int, Element | float]
     containers: int
+    is_list: bool
+    has_links: bool
     text: float
     punctuation: float
 
@@ -155,6 +197,7 @@ def _paths(outline: _Outline) -> list[_Path]:
         by_path[element.path, outline.zone(element)].append(place)
         homes[element.path][outline.container[element]] += 1
     listed = {path for path, blocks in homes.items() if 2 < len(blocks) == blocks.total()}
+    siblings = Counter((path, home.parent) for path in homes for home in homes[path] if home.parent)
 
     paths = []
     for (path, zone), places in by_path.items():
@@ -163,12 +206,41 @@ def _paths(outline: _Outline) -> list[_Path]:
         if 3 * sum(unlinked) >= len(text):
             containers = len({outline.container[element] for element in elements})
             wrappers = len({outline.frame[element] for element in elements}.difference(elements)) or 1
-            occurrences = (containers**2 * wrappers * len(places)) ** 0.25 / (_RECORDS if path in listed else 1)
+            home = outline.container[elements[0]]
+            is_record = path in listed and (outline.title is None or home is not outline.centre)
+            occurrences = (containers**2 * wrappers * len(places)) ** 0.25 / (_RECORDS if is_record else 1)
             ratios = sum(unlinked) / occurrences, sum(map(text.count, _PUNCTUATION)) / occurrences
-            paths.append(_Path(places, elements[0], (outline.frame[elements[0]].path, zone), containers, *ratios))
+            frame = outline.frame[elements[0]].path, zone
+            is_list = containers > 2 or (siblings[path, home.parent] > 2 and home.parent.parent is not None)
+            paths.append(_Path(places, elements[0], frame, containers, is_list, sum(unlinked) < len(text), *ratios))
     return paths
 
 
+def _standings(paths: list[_Path], outline: _Outline) -> list[float]:
+    """What each path's place on the page leaves of its ratios.
+
+    Once the centre has a paragraph, however short, a lone block or a list of records elsewhere is rarely the article.
+    Nor is what stands before the title, or a list of records after other paragraphs.
+    """
+    centre, closeness = outline.centre, outline.closeness
+    paragraphs = [path for path in paths if path.element.tag == "p" and path.containers == 1]
+    central = [path for path in paragraphs if centre.parent and closeness[path.element] == 1]
+    bodies = central or [path for path in paragraphs if len(path.places) > 1 and not path.is_list]
+    body_start = min((path.places[0] for path in bodies), default=math.inf)
+    title_place = next((place for place, block in enumerate(outline.blocks) if block.element is outline.title), 0)
+    is_declared = centre.tag == "main" or (centre.tag == "article" and outline.title is not None)
+
+    def standing(path: _Path) -> float:
+        steps = int(path.places[-1] < title_place)
+        if not central:
+            steps += path.is_list and path.places[0] > body_start
+        elif closeness[path.element] < 1:
+            steps += 2 * (path.is_list + is_declared) + (len(path.places) == 1)
+        return closeness[path.element] * _AWAY**steps
+
+    return list(map(standing, paths))
+
+
 def _values(paths: list[_Path], outline: _Outline) -> tuple[list[float], _Path]:
     """Each path's smoothed and fused ratios as a share of the best, and the best path."""
     # Paths under one frame pool their ratios, so that headings, lists and tables stay with their paragraphs.
@@ -176,24 +248,23 @@ def _values(paths: list[_Path], outline: _Outline) -> tuple[list[float], _Path]:
     for path in paths:
         text[path.frame] += path.text
         punctuation[path.frame] += path.punctuation
-    fused = [
-        text[path.frame] ** 0.75 * (1 + punctuation[path.frame]) ** 0.25 * outline.closeness[path.element]
-        for path in paths
-    ]
-    best = max(fused)
-    core = paths[fused.index(best)]
+    fused = [text[path.frame] ** 0.75 * (1 + punctuation[path.frame]) ** 0.25 for path in paths]
+    rated = list(zip(paths, fused, _standings(paths, outline), strict=True))
+    core, best, core_standing = max(rated, key=lambda rating: rating[1] * rating[2])
     core_places = {place for path in paths if path.frame == core.frame for place in path.places}
 
-    def smoothed(path: _Path, share: float) -> float:
+    def smoothed(path: _Path, value: float, standing: float) -> float:
         if path.frame == core.frame:
             return 1.0
-        share *= _RECORDS if path.containers > 1 else 1
-        if not (kinship := outline.kinship(path.element, core.element)):
-            return share * _ELSEWHERE
+        standing = min(standing / core_standing, 1)
+        share = value / best * standing * (_RECORDS if path.containers > 1 else 1)
+        if not (kinship := outline.kinship(path.element, core.element, path.has_links)):
+            may_continue = standing == 1 and outline.is_beside(path.element, core.element)
+            return share * _ELSEWHERE * (1 if may_continue or len(core.places) < len(path.places) else _AWAY)
         near = sum(weight for place in path.places for step, weight in _KERNEL.items() if place + step in core_places)
         return share + kinship * near / min(len(path.places), 2)
 
-    return [smoothed(path, value / best) for path, value in zip(paths, fused, strict=True)], core
+    return [smoothed(*rating) for rating in rated], core
 
 
 def main_text(markup: str | None, threshold: float = 0.3) -> str:
@@ -204,10 +275,16 @@ def main_text(markup: str | None, threshold: float = 0.3) -> str:
     values, core = _values(paths, outline)
     chosen = {place for path, value in zip(paths, values, strict=True) if value >= threshold for place in path.places}
     title = outline.title if outline.is_titled(core.element) else None
+    end = max((place for place in chosen if outline.blocks[place].element.tag not in HEADINGS), default=math.inf)
+
+    def heads_dropped_blocks(place: int, heading: Element) -> bool:
+        if heading.parent.tag == "section":
+            return place + 1 not in chosen
+        return place > end and outline.last_child[heading.parent] is not heading
 
     def is_content(place: int, element: Element) -> bool:
-        heads_a_section = element.tag in HEADINGS and element.parent.tag == "section"
-        return element is title or (place in chosen and (place + 1 in chosen or not heads_a_section))
+        is_left_over = element.tag in HEADINGS and heads_dropped_blocks(place, element)
+        return element is title or (place in chosen and not is_left_over)
 
     return "\n".join([block.text for place, block in enumerate(outline.blocks) if is_content(place, block.element)])
 

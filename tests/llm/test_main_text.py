@@ -46,6 +46,20 @@ LAYOUTS = {
     "remarks in main": f"""<main><div><h1>{TITLE}</h1>{BODY}</div><div class="a">{BARE_REMARKS}</div></main>""",
     "sections": f"""<article><h1>{TITLE}</h1><section><p>{LINES[0]}<p>{LINES[1]}</section>
         <section id="end"><p>{LINES[2]}<p>{LINES[3]}</section></article><article><h2>Next</h2><p>{TEASER}</article>""",
+    "one long remark": f"""<div class="a"><h1>{TITLE}</h1>{BODY}</div>
+        <div class="b"><h3>Talk</h3><div><b>Reader</b><p>{prose(30, 400)}</p></div></div>""",
+    "remarks as list items": f"""<div class="a"><h1>{TITLE}</h1>{BODY}
+        <ol>{REMARKS.replace("<div><div>", "<li><div>").replace("</p></div>", "</li>")}</ol></div>""",
+    "second-level title": f"""<title>{TITLE} | Site</title><div class="a"><h1>Site</h1><p>{ADVERT}</p></div>
+        <div class="b"><h2>{TITLE}</h2>{BODY}</div><div class="c"><p>{NOTICE}</p></div>""",
+    "title in the sidebar": f"""<div class="a"><h1>{TITLE}</h1>{BODY}</div>
+        <div class="b"><h1>About</h1><p>{TEASER}</p></div>""",
+    "links under a heading": f"<article><h1>{TITLE}</h1>{BODY}<h3>Read on</h3>{LINKS}</article>",
+    "adverts among paragraphs": f"""<article><h1>{TITLE}</h1><p>{LINES[0]}<p>{LINES[1]}
+        <div class="a"><p>{ADVERT} <a href="/">Buy</a></p></div><p>{LINES[2]}<p>{LINES[3]}</p>
+        <span class="ad">{ADVERT}</span></article>""",
+    "custom elements": f"""<site-header><p>{NOTICE}</p></site-header> <app-story><h1>{TITLE}</h1>{BODY}</app-story>
+        <app-comments><p>{TEASER}</p></app-comments>""",
 }
 
 
@@ -64,6 +78,27 @@ def test_a_short_article_outweighs_longer_remarks():
     assert main_text(page).split("\n") == LINES[1:3]
 
 
+@pytest.mark.parametrize("box", ["article", 'div role="main"', 'div class="x"', "div"])
+def test_one_sentence_under_the_title_outweighs_its_surroundings(box):
+    sentence = prose(4, 8)
+    page = f"""<div><p>{NOTICE}</p></div><{box}><h1>{TITLE}</h1><p>{sentence}</p></{box.split()[0]}>
+        <div>{REMARKS.replace("</p>", f"</p><p>{TEASER}</p>")}</div><div><h3>More</h3><p>{TEASER}</p></div>"""
+    assert main_text(page).split("\n") == [TITLE, sentence]
+
+
+def test_a_summary_beside_the_title_does_not_displace_the_body():
+    page = f"""<div class="a"><div class="b"><h1>{TITLE}</h1><p>{prose(5, 25)}</p></div>
+        <div class="c">{BODY}</div></div><div class="d"><p>{TEASER}</p></div>"""
+    lines = main_text(page).split("\n")
+    assert (lines[0], lines[-len(LINES) :]) == (TITLE, LINES)
+
+
+def test_chapters_are_one_article():
+    chapters = "".join(f'<section class="b"><h2>{HEADING}</h2><p>{line}</p></section>' for line in LINES)
+    page = f'<div class="a"><h1>{TITLE}</h1>{chapters}</div><div class="c"><p>{TEASER}</p></div>'
+    assert main_text(page) == f"\n{HEADING}\n".join([TITLE, *LINES])
+
+
 def test_short_parts_stay_with_their_article():
     page = f"""<div>{LINKS}</div><div class="x">{BODY}<h2>{HEADING}</h2><ul><li>one<li>two</ul>
         <div class="code"><pre>x = <span class="comment">1</span></pre></div><blockquote><p>said</blockquote>
@@ -79,10 +114,11 @@ def test_short_parts_stay_with_their_article():
         ("<p title='>'>1 < 2<script>x = '</p><p>no'</script><style>p{}</style><!-- <p>no --> yes", "1 < 2 yes"),
         ('<p>a<span hidden>no</span><button>no</button><svg/>b<p style="display: none">no', "ab"),
         ("<title>no</title></div>bare</b> text<p", "bare text"),
+        ('<p>at <local-time>noon</local-time><span class="sr-only">no</span> today', "at noon today"),
         ("<p>cut off<!-- never closed <p>no", "cut off"),
         (f"<nav>{NOTICE}</nav><div>{LINKS}</div><footer>{NOTICE}</footer>", ""),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup(markup, text):
     assert main_text(markup) == text
