@@ -71,6 +71,7 @@ def test_odd_rows_and_overlapping_candidates(spark):
     rows += [(4, "secret=abcdefghijk")] * 2 + [(5, prose(1, 20_000) + " é 0123456789abcdef" * 3000)]
     rows += [(6, f"ghp_{'x' * 36} xoxb-{'y' * 12} eyJ{'x' * 9}.eyJ{'y' * 9}.z")]
     rows += [(7, "-----BEGIN TEST PRIVATE KEY-----\nbWFkZSB1cA==\n-----END TEST PRIVATE KEY-----")]
+    rows += [(8, "eyJ-" * 100_000 + " .eyJ")]
     found = find_secrets(documents(spark, rows, "passes row secrets block")).collect()
     assert_rows(
         [(row.doc_id, [tuple(secret) for secret in row.secrets], row.passes) for row in found],
