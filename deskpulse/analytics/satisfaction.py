@@ -7,6 +7,7 @@ from deskpulse.catalog import job
 from deskpulse.functions import fields, times, words
 from deskpulse.functions.columns import named
 from deskpulse.functions.ratios import percent
+from deskpulse.operators.joins import lookup
 from deskpulse.plans import current, default
 from deskpulse.sources.tables import HelpDesk
 from deskpulse.targets import DEFAULTS, Targets
@@ -33,7 +34,8 @@ def prepare_for_review(conversations: DataFrame, events: DataFrame) -> DataFrame
         "remark",
         "tag_names",
     )
-    activity = events.groupBy("conversation_id").agg(*named(counts))
+    own_events = lookup(events, listed.select("conversation_id"), "conversation_id", how="left_semi")
+    activity = own_events.groupBy("conversation_id").agg(*named(counts))
     return listed.join(activity, "conversation_id", "left").fillna(0, list(counts))
 
 
