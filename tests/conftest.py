@@ -18,12 +18,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session.
 
     Its zone has clock changes and is neither UTC nor the team's. Keys count as hot early, so that small tables take
-    the same routes as large ones.
+    the same routes as large ones. A failed task is tried once more, as on a cluster.
     """
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
