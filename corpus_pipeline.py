@@ -25,7 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 percent of its five-word shingles. Rows without an id go."""
+    """Keep one document of each group that shares 80 percent of its five-word shingles."""
     return drop_near_duplicates(docs, words=5, threshold=0.8)
 
 

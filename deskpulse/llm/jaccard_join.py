@@ -85,12 +85,15 @@ def similar_pairs(documents: DataFrame, words: int = 5, threshold: float = 0.8,
 def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep of each group of `similarity_classes` the document with the smallest id, with all its columns.
 
-    Of rows that share that id, one stays, chosen by a hash of its text.
+    Of rows that share that id, one stays, chosen by a hash of its text. Rows without an id are in no group, so one of
+    them stays for each distinct text.
     """
     classes = similarity_classes(documents, words, threshold)
     keepers = classes.where("doc_id = component_id").select("doc_id")
-    rows = documents.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.xxhash64("text")).alias("row"))
-    return rows.join(keepers, "doc_id", "left_semi").select("row.*")
+    chosen = F.max_by(F.struct("*"), F.xxhash64("text")).alias("row")
+    rows = documents.where("doc_id IS NOT NULL").groupBy("doc_id").agg(chosen)
+    nameless = documents.where("doc_id IS NULL").dropDuplicates(["text"])
+    return rows.join(keepers, "doc_id", "left_semi").select("row.*").union(nameless)
 
 
 def _originals(sets: DataFrame) -> DataFrame:

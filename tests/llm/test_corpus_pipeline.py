@@ -38,7 +38,7 @@ def test_each_stage_takes_effect(spark, sample_dir):
     assert {row.doc_id for row in STAGES[-1][1](spark, docs, sample_dir).select("doc_id").collect()} == set(masked)
 
 
-@pytest.mark.parametrize(("stage", "count"), list(zip(dict(STAGES).values(), [5, 3, 5, 5, 5], strict=True)))
+@pytest.mark.parametrize(("stage", "count"), list(zip(dict(STAGES).values(), [5, 4, 5, 5, 5], strict=True)))
 def test_odd_rows_without_labels(spark, sample_dir, stage, count):
     rows = [(-1, None), (-2, ""), (None, "no id"), (-3, "twice"), (-3, "twice")]
     assert len(stage(spark, documents(spark, rows, CLASHING), sample_dir).collect()) == count

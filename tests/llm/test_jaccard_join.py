@@ -77,8 +77,8 @@ def test_the_join_lists_every_link_between_different_sets(spark):
 def test_one_row_of_each_group_stays(spark):
     base = prose(1, 200)
     rows = [(2, base), (2, base), (3, edited(base, 1, 1)), (4, prose(2, 50)), (5, None), (6, None), (None, "no id")]
-    kept = drop_near_duplicates(documents(spark, rows, "row"))
-    assert_rows(kept, [(2, base, "extra"), (4, prose(2, 50), "extra"), (5, None, "extra"), (6, None, "extra")])
+    kept = drop_near_duplicates(documents(spark, [*rows, (None, "no id"), (None, "another")], "row"))
+    assert_rows(kept, [(*row, "extra") for row in [rows[0], *rows[3:], (None, "another")]])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
