@@ -1,6 +1,7 @@
 """Main-text extraction from pages in several layouts, all made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -124,6 +125,16 @@ def test_markup(markup, text):
     assert main_text(markup) == text
 
 
+def test_any_soup_of_tags_gives_words_in_page_order():
+    tags = "a article aside b div form h1 h2 header li main my-box ol p section span td title".split()
+    marks = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", '<{} class="x" href="/" role="main">')]
+    for seed in range(2000):
+        draw = random.Random(seed)
+        page = "".join(f"{draw.choice(marks)}{draw.choice(['', f' {n} '])}" for n in range(60))
+        numbers = list(map(int, main_text(page).split()))
+        assert numbers == sorted(set(numbers))
+
+
 def test_odd_rows(spark):
     long = [prose(n, 12) for n in range(20_000)]
     rows = [(1, None, ""), (2, "", ""), (None, "<p>x", "x"), *[(3, "<p>twice", "twice")] * 2]
