@@ -34,8 +34,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, max_anchor_bytes:
     as byte offsets (`start`, `end`), and the `kept` bytes. The new `text` is the same as `kept`, except that it keeps
     the whole of a character that a span's edge cuts.
 
-    Null and short texts stay as they are. Rows are told apart by `doc_id` and text, so null or shared ids do no
-    harm; repeated rows are copies of each other. No rows give no rows.
+    Null and short texts stay as they are. Rows are told apart by `doc_id` and a 64-bit hash of the text, so null or
+    shared ids do no harm; repeated rows are copies of each other. No rows give no rows.
 
     An anchor with more than `max_anchor_bytes` of distinct segments is split by longer anchors. That bounds a task's
     memory and never changes the result.
@@ -44,7 +44,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, max_anchor_bytes:
         raise ValueError("min_bytes must be positive")
     spark = documents.sparkSession
     limit_batches(spark)
-    key = F.struct(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("version"))
+    key = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"))
     content = F.coalesce("text", F.lit("")).cast("binary")
     texts = documents.select(F.struct("*").alias("row"), key.alias("key"), content.alias("bytes"))
 

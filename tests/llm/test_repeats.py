@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from deskpulse.llm.arrays import offsets_of
 from deskpulse.llm.bwt import RunLengthBwt, common_prefixes, repeated_ranges, suffix_array
@@ -96,6 +97,14 @@ def test_text_keeps_a_character_that_is_only_partly_repeated(spark):
     assert [(row.text, row.kept) for row in result.collect()] == [("aéüb", b"a\xc3\xbcb"), ("c©öd", b"c\xc2\xb6d")]
 
 
+def test_rows_without_ids_whose_short_hashes_collide_keep_their_own_spans(spark):
+    texts = spark.range(300_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    alike = texts.groupBy(F.hash("text")).agg(F.min("text").alias("copied"), F.max("text").alias("single"))
+    _, copied, single = alike.where("copied != single").first()
+    result = remove_repeats(documents(spark, [(None, copied), (None, single), (1, copied)]), 60)
+    assert_rows(result.select("doc_id", "text"), [(None, ""), (None, single), (1, "")])
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
