@@ -46,8 +46,9 @@ class Curve(NamedTuple):
 
 
 def fit_curves(sample: np.ndarray, count: int, seed: int) -> list[Curve]:
-    """Draw curves whose grids suit a sample of the vectors."""
+    """Draw curves whose grids suit a sample of the vectors. Copies count once, since no grid can part them."""
     random = np.random.default_rng(seed)
+    sample = np.unique(sample, axis=0)
     width = sample.shape[1]
     curves = []
     for _ in range(count):

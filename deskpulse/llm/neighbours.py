@@ -107,7 +107,10 @@ def _sample(rows: DataFrame, size: int) -> pa.Table:
 
 
 def _places(queries: DataFrame, vectors: DataFrame, curves: list[Curve], width: int, store: Store) -> DataFrame:
-    """Sort vectors and queries along one curve after the other. `position` counts the vectors before an entry."""
+    """Sort vectors and queries along one curve after the other. `position` counts the vectors before an entry.
+
+    A query stands before all vectors with its key. However many copies it has, those that win the tie are next to it.
+    """
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +120,7 @@ def _places(queries: DataFrame, vectors: DataFrame, curves: list[Curve], width:
                 yield numbered.append_column("key", pa.array(curve.keys(points)))
 
     both = vectors.withColumn("is_vector", F.lit(1)).union(queries.withColumn("is_vector", F.lit(0)))
-    order = "curve", "key", "vec_id", "is_vector"
+    order = "curve", "key", "is_vector", "vec_id"
     with scratch(vectors.sparkSession) as store_briefly:
         entries = store_briefly(both.mapInArrow(keyed, "vec_id long, is_vector int, curve int, key long"))
         ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -90,6 +90,15 @@ def test_narrow_windows_suffice_for_clustered_data_in_any_number_of_passes(spark
     assert sorted(found) == sorted(in_one_pass)
 
 
+def test_a_narrow_window_finds_the_first_of_very_many_copies(spark):
+    points = clustered(3000, 16, 0.2)
+    points[::3] = points[0]
+    rows = list(enumerate(points.tolist()))
+    vectors = embeddings(spark, rows)
+    found = nearest_neighbours(vectors.where("vec_id % 300 = 0"), vectors, 5, curves=2, window=6)
+    assert_rows(found, brute_force(rows, range(0, 3000, 300), 5, by_distance=True))
+
+
 @pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
 def test_fewer_candidates_than_wanted(spark, search):
     rows = [(1, [1.0, 0.0]), (2, [-1.0, 2.0]), (3, [-1.0, 2.0]), (4, [1.0, 0.0])]
