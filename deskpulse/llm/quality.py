@@ -6,6 +6,8 @@ which kinds of characters a word has and whether it repeats the word before, whi
 """
 
 import string
+from collections.abc import Iterable
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.llm.arrays import changes, chunks, flat_bytes, lists, offsets_of, owners, scrambled, whole
+from deskpulse.llm.arrays import changes, chunks, flat_bytes, lists, offsets_of, owners, scrambled
 from deskpulse.llm.runtime import limit_batches, scratch
 from deskpulse.llm.words import bare_words, ngram_hashes
 
@@ -75,12 +77,14 @@ def _in_chunks(texts: pa.Array) -> list[pa.Array]:
     return [texts[chunk] for chunk in chunks(sizes, _CHUNK_BYTES)] or [texts]
 
 
-def log_count_ratios(features: np.ndarray, is_good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
-    """How much likelier each feature is in good texts than in bad ones, given the class of each occurrence.
+def log_count_ratios(texts: Iterable[np.ndarray], is_good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
+    """How much likelier each feature is in good texts than in bad ones, given each text's distinct features and class.
 
     A feature that was never seen tells nothing.
     """
-    good, bad = (np.bincount(features[side], minlength=_FEATURES) + smoothing for side in (is_good, ~is_good))
+    good, bad = np.full((2, _FEATURES), smoothing, np.float64)
+    for features, label in zip(texts, is_good, strict=True):
+        (good if label else bad)[features] += 1
     return np.where(good + bad > 2 * smoothing, np.log(good / good.sum() / (bad / bad.sum())), 0).astype(np.float32)
 
 
@@ -128,20 +132,24 @@ def _calibration(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return fitted
 
 
-def _fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, cost: float) -> QualityModel:
-    """Four of five examples fit the ratios and the machine, and the fifth calibrates it."""
+def _fit(texts: list[np.ndarray], labels: np.ndarray, cost: float) -> QualityModel:
+    """Four of five examples fit the ratios and the machine, and the fifth calibrates it.
+
+    The work goes text by text, so that the sample's features are never copied.
+    """
     fits = np.arange(len(labels)) % 5 != 4
-    is_fitted = np.repeat(fits, counts)
-    ratios = log_count_ratios(features[is_fitted], np.repeat(labels[fits], counts[fits]))
+    fitted = list(compress(texts, fits))
+    ratios = log_count_ratios(fitted, labels[fits])
     ratios[:_SHAPES] *= _SHAPE_EMPHASIS
-    offsets, examples = offsets_of(counts), []
-    for row in np.flatnonzero(fits):
-        own = features[offsets[row] : offsets[row + 1]]
-        values = ratios[own]
-        examples.append((own, values / max(np.linalg.norm(values), 1e-12)))
+    offsets = offsets_of(list(map(len, fitted)))
+    examples = list(zip(fitted, np.split(np.empty(offsets[-1], np.float32), offsets[1:]), strict=False))
+    for own, values in examples:
+        values[:] = ratios[own]
+        values /= max(np.linalg.norm(values), 1e-12)
     weights, bias = fit_hinge(examples, np.where(labels[fits], 1.0, -1.0), _FEATURES, cost)
 
-    margins = QualityModel(ratios, weights, bias).margins(features[~is_fitted], counts[~fits])
+    machine = QualityModel(ratios, weights, bias)
+    margins = np.array([machine.margins(own, np.array([len(own)]))[0] for own in compress(texts, ~fits)])
     slope, intercept = _calibration(margins, labels[~fits])
     return QualityModel(ratios, (slope * weights).astype(np.float32), float(slope * bias + intercept))
 
@@ -179,11 +187,11 @@ def train(
         entries = F.sum("size").over(Window.orderBy("draw"))
         sizes = sample.select("draw", F.size("features").alias("size")).withColumn("entries", entries)
         last_draw = sizes.where(F.col("entries") <= max_entries).agg(F.max("draw")).first()[0]
-        table = sample.where(F.col("draw") <= F.lit(last_draw)).toArrow().sort_by("draw")
+        table = sample.where(F.col("draw") <= F.lit(last_draw)).toArrow()
 
-    features = whole(table["features"])
-    counts = features.value_lengths().to_numpy()
-    return _fit(features.flatten().to_numpy(), counts, table["label"].to_numpy().astype(bool), cost)
+    order = np.argsort(table["draw"].to_pylist(), kind="stable")
+    features = [row.values.to_numpy() for row in table["features"]]
+    return _fit([features[at] for at in order], np.array(table["label"].to_pylist(), bool)[order], cost)
 
 
 def score(documents: DataFrame, model: QualityModel, target: str = "score") -> DataFrame:

@@ -39,7 +39,8 @@ def test_no_nearby_point_has_a_lower_hinge_objective():
 
 
 def test_ratios_favour_the_class_that_has_a_feature():
-    ratios = quality.log_count_ratios(np.array([0, 0, 2, 1, 1, 2]), np.array([True] * 3 + [False] * 3))
+    texts = map(np.array, [[0], [0, 2], [1], [1, 2]])
+    ratios = quality.log_count_ratios(texts, np.array([True, True, False, False]))
     assert ratios[:4] == pytest.approx([np.log(3), -np.log(3), 0, 0])
 
 
