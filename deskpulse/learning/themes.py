@@ -1,15 +1,15 @@
 """Recurring themes in customers' remarks, found without a list of keywords or stop words.
 
 One remark often makes several points, so remarks are cut into clauses, and a remark has the themes of its clauses.
-A clause is a vector of its words, in which words that turn up in many different clauses weigh less. Every word and
-every pair of neighbouring words has a leader, the most mentioned clause that holds it. A clause follows the foremost
-of its terms' leaders that it resembles, and the clauses that lead to the same one form a theme. So the work grows with
-the words, not with clauses times themes, and neither the themes nor the vocabulary need a limit.
+A clause is a vector of its words, in which words that turn up in many different clauses weigh less. A clause follows
+the foremost of all the clauses that it resembles, and the clauses so linked form a theme. Every word and every pair of
+neighbouring words has a leader, the most mentioned clause that holds it. Leaders are tried first, but only to save
+work: an exact search then finds whatever they missed. Neither themes, words nor comparisons have a limit.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
@@ -18,7 +18,7 @@ from deskpulse.operators import ordered
 from deskpulse.operators.components import connected_components, renamed
 from deskpulse.operators.joins import lookup
 from deskpulse.plans import current
-from deskpulse.shared_folder import materialized
+from deskpulse.shared_folder import materialized, spooled
 from deskpulse.sources.tables import HelpDesk
 
 # The mentions from which a word or a theme counts as recurring.
@@ -31,6 +31,15 @@ COURTESIES = ("bonjour", "bonne journée", "cordialement", "gracias", "merci", "
 # The cosine from which two clauses say the same.
 _ALIKE = 0.5
 
+# What a bound on the squared cosine must reach. The slack keeps rounding from losing a tie.
+_WITHIN_REACH = _ALIKE**2 - 1e-9
+
+# Each pass of the exact search takes so many times as many of a word's clauses as the pass before.
+_GROWTH = 8
+
+# A longer list of one word's clauses is shared between tasks.
+_POSTINGS_PER_SLICE = 1000
+
 _CLAUSE = r"[^\s,.;:!?…()][^,.;:!?…()\r\n]*+"
 
 
@@ -79,23 +88,90 @@ def _precedence() -> Column:
     return F.struct((-F.col("mentions")).alias("rarity"), F.size("vector").alias("size"), "name", "clause_id")
 
 
-def cluster(vectors: DataFrame) -> DataFrame:
-    """Add to each clause the `group` of clauses that say the same."""
+def cluster(vectors: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """Add to each clause the `group` of clauses that say the same, just as comparing every pair would.
+
+    A clause follows the foremost other clause that it resembles. With `min_support` mentions it is a theme by itself
+    and follows no clause behind it, so that a stray sentence that makes two points does not merge their themes.
+    """
+    ranked = ordered.scan(vectors.withColumn("all", F.lit(True)), ["all"], [_precedence()], rank=ordered.rows_before())
+    ranked = spooled(ranked.drop("all"))
+    themselves = ranked.where(F.col("mentions") >= min_support).select("rank", "rank").toDF("source", "target")
+    follows = _improved(themselves, _pairs_with_leaders(ranked), ranked)
+    groups = connected_components(_completed(follows, ranked))
+    return renamed(ranked.withColumnRenamed("rank", "group"), "group", groups)
+
+
+def _pairs_with_leaders(ranked: DataFrame) -> DataFrame:
     single = F.map_keys("vector")
     pairs = F.zip_with(single, F.slice(single, 2, F.size(single)), lambda one, other: F.concat(one, F.lit(" "), other))
-    terms = vectors.select("clause_id", _precedence().alias("own"), F.explode(F.concat(single, pairs)).alias("term"))
-    leaders = terms.groupBy("term").agg(F.min("own").alias("leader"))
-    offers = lookup(terms, leaders, "term", how="inner").where("leader < own").select("clause_id", "leader").distinct()
-
-    compared = lookup(
-        offers.join(vectors, "clause_id").withColumn("target", F.col("leader.clause_id")),
-        vectors.select(F.col("clause_id").alias("target"), F.col("vector").alias("other")),
-        "target",
-    )
+    terms = ranked.select(F.col("rank").alias("source"), F.explode(F.concat(single, pairs)).alias("term"))
+    leaders = terms.groupBy("term").agg(F.min("source").alias("target"))
+    return lookup(terms, leaders, "term", how="inner").where("target < source").select("source", "target")
+
+
+def _improved(follows: DataFrame, pairs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each `source` with its foremost `target`, of the one that it follows and those in `pairs` that it resembles."""
+    vectors = ranked.select("rank", "vector")
+    compared = lookup(pairs.distinct(), vectors.toDF("source", "vector"), "source", how="inner")
+    compared = lookup(compared, vectors.toDF("target", "other"), "target", how="inner")
     cosine = _dot("vector", "other") / F.sqrt(_dot("vector", "vector") * _dot("other", "other"))
-    follows = compared.where(cosine >= _ALIKE).groupBy(F.col("clause_id").alias("source"))
-    groups = connected_components(follows.agg(F.min_by("target", "leader").alias("target")))
-    return renamed(vectors.withColumn("group", F.col("clause_id")), "group", groups)
+    alike = compared.where(cosine >= _ALIKE).select("source", "target")
+    return spooled(follows.union(alike).groupBy("source").agg(F.min("target").alias("target")))
+
+
+def _postings(ranked: DataFrame) -> DataFrame:
+    """The inverted index of the clauses' prefixes, with each clause's `place` by rank under the word.
+
+    Words are ordered from rare to common, and `rest` is the share of a vector's squared length from this word on. The
+    squared cosine of two clauses is at most the product of their rests at the first word that they share.
+    """
+    uses = ranked.select("rank", F.explode("vector").alias("word", "weight"))
+    uses = lookup(uses, uses.groupBy("word").agg(F.count("*").alias("holders")), "word")
+    clause, squares = Window.partitionBy("rank"), F.sum(F.col("weight") * F.col("weight"))
+    rest = squares.over(clause.orderBy(F.desc("holders"), "word")) / squares.over(clause)
+    prefixes = uses.withColumn("rest", rest).where((F.col("holders") > 1) & (F.col("rest") >= _WITHIN_REACH))
+    return ordered.scan(prefixes.select("word", "rank", "rest"), ["word"], ["rank"], place=ordered.rows_before())
+
+
+def _promising(rank: str, rest: str) -> Column:
+    """Whether a partner with this rank and rest could resemble a posting's clause and come before its `target`."""
+    sooner = F.col("target").isNull() | (F.col(rank) < F.col("target"))
+    return sooner & (F.col("rest") * F.col(rest) >= _WITHIN_REACH)
+
+
+def _completed(follows: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Improve `follows` until no clause resembles one that comes before its target.
+
+    Each word's clauses are tried in order of rank, in ever larger passes. A clause stops seeking only when none of the
+    untried ones could be better, so a large group of near copies is settled without being expanded into pairs.
+    """
+    postings = spooled(_postings(ranked))
+    seekers = postings.select("word", F.col("rank").alias("source"), "rest")
+    start, width = 0, _GROWTH
+    while True:
+        untried = postings.where(F.col("place") >= start)
+        lists = untried.groupBy("word").agg(
+            F.min("rank").alias("first_rank"),
+            F.max("rest").alias("largest_rest"),
+            F.ceil(F.least(F.count("*"), F.lit(width)) / _POSTINGS_PER_SLICE).alias("slices"),
+        )
+        seekers = lookup(seekers.select("word", "source", "rest"), follows, "source")
+        seekers = spooled(lookup(seekers, lists, "word", how="inner").where(_promising("first_rank", "largest_rest")))
+        if seekers.isEmpty():
+            return follows
+
+        partners = untried.where(F.col("place") < start + width).select(
+            "word",
+            F.floor((F.col("place") - start) / _POSTINGS_PER_SLICE).alias("slice"),
+            "rank",
+            F.col("rest").alias("other_rest"),
+        )
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+        pairs = seekers.withColumn("slice", every_slice).join(partners, ["word", "slice"])
+        pairs = pairs.where((F.col("rank") != F.col("source")) & _promising("rank", "other_rest"))
+        follows = _improved(follows, pairs.select("source", F.col("rank").alias("target")), ranked)
+        start, width = start + width, width * _GROWTH
 
 
 def weekly_themes(conversations: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
@@ -105,7 +181,7 @@ def weekly_themes(conversations: DataFrame, min_support: int = MIN_SUPPORT) -> D
     clause. The remaining clauses are reported together as theme 0.
     """
     clauses = materialized(split_clauses(conversations))
-    members = materialized(cluster(materialized(vectorize(clauses, min_support))))
+    members = materialized(cluster(vectorize(clauses, min_support), min_support))
     groups = members.groupBy("group").agg(F.sum("mentions").alias("support"), F.min(_precedence()).alias("first"))
     themes = ordered.scan(
         groups.where(F.col("support") >= min_support).withColumn("all", F.lit(True)),

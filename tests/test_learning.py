@@ -227,3 +227,48 @@ def test_every_planted_theme_is_found_without_an_exact_repeat(spark, tmp_path, c
         rows.conversation(str(number), conversation_rating=rated(2, f"Bonjour, {phrase} {word()}. Merci"))
     found = themes.remark_themes(spark, rows.save(tmp_path)).select("theme", "remarks")
     assert_rows(found, [(phrase, remarks) for phrase in phrases])
+
+
+def test_one_repeated_wording_does_not_dissolve_its_theme(spark, tmp_path):
+    # Made-up remarks: one of two phrases and a word of their own. The first remark is given three times.
+    chance, rows = random.Random(5), Desk()
+
+    def word():
+        return "".join(chance.choices("bcdfghklmn", k=9))
+
+    phrases = [f"problème {word()} {word()}" for _ in range(2)]
+    wordings = [f"{phrase} {word()}" for phrase in phrases * 100]
+    for number, wording in enumerate(wordings + wordings[:1] * 2):
+        rows.conversation(str(number), conversation_rating=rated(2, f"Bonjour, {wording}. Merci"))
+    found = themes.remark_themes(spark, rows.save(tmp_path)).select("theme", "remarks")
+    # The repeated remark's own word recurs and outweighs its phrase, which makes it a theme apart.
+    assert_rows(found, [(phrases[0], 99), (wordings[0], 3), (phrases[1], 100)])
+
+
+@pytest.mark.parametrize("vocabulary", [15, 300])
+def test_groups_of_clauses_equal_comparing_every_pair(spark, monkeypatch, vocabulary):
+    # Short slices make so few clauses take the same route as many. Whole weights give cosines of exactly one half.
+    monkeypatch.setattr(themes, "_POSTINGS_PER_SLICE", 5)
+    chance, clauses = random.Random(5), []
+    for number in range(300):
+        held = chance.sample(range(vocabulary), chance.randint(2, 6))
+        vector = {f"word{word}": float(chance.choice([1, 1, 1, 2, 3])) for word in held}
+        clauses.append((str(number), chance.choice([1, 1, 1, 2, 3, 9]), str(number), vector))
+    clauses.sort(key=lambda clause: (-clause[1], len(clause[3]), clause[2]))
+
+    def dot(left, right):
+        return sum(weight * right.get(word, 0) for word, weight in left.items())
+
+    def cosine(left, right):
+        return dot(left, right) / math.sqrt(dot(left, left) * dot(right, right))
+
+    expected = {key: frozenset([key]) for key, *_ in clauses}
+    for key, mentions, _, vector in clauses:
+        alike = [name for name, *_, other in clauses if cosine(vector, other) >= 0.5]
+        followed = next((name for name in alike if name != key or mentions >= themes.MIN_SUPPORT), key)
+        merged = expected[key] | expected[followed]
+        expected |= dict.fromkeys(merged, merged)
+
+    vectors = spark.createDataFrame(clauses, "clause_id string, mentions long, name string, vector map<string, double>")
+    groups = themes.cluster(vectors).groupBy("group").agg(F.collect_list("clause_id")).collect()
+    assert sorted(sorted(keys) for _, keys in groups) == sorted(map(sorted, set(expected.values())))
