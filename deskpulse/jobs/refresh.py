@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import fields, times
-from deskpulse.functions.columns import named, or_zero
+from deskpulse.functions.columns import is_true, named, or_zero
 from deskpulse.jobs.increments import BATCHED_AT, Ledger, batch_range
 from deskpulse.operators.joins import restrict
 from deskpulse.operators.versions import load_order
@@ -31,6 +31,8 @@ _AGENT_WEEK = "week_start date, agent_id long, " + ", ".join(f"{name} long" for
 # What a message contributes to the facts. A reload that changes any of it is a correction.
 _EVIDENCE = ["conversation_id", "created_at", "author_type"]
 
+_FIRST_TIMES = ("first_user_at", "first_admin_at")
+
 
 class IncrementalModel:
     """The default model as three stored tables, of which a batch rewrites only the rows that it touches.
@@ -53,8 +55,9 @@ class IncrementalModel:
     def apply(self, batch: int, raw_conversations: DataFrame, raw_events: DataFrame) -> None:
         """Apply new rows of both raw tables. After a failure, call it again with the same batch number."""
         messages = self.messages.write(batch, self._message_changes(batch, raw_events))
-        touched = materialized(self._touched(batch, raw_conversations, messages.dropna(subset=["conversation_id"])))
-        facts = self.conversations.write(batch, self._new_facts(batch, touched))
+        changes = materialized(_conversation_changes(raw_conversations, messages))
+        touched = materialized(self._touched(batch, changes))
+        facts = self.conversations.write(batch, self._new_facts(batch, touched, changes.where(DELETED)))
         counts = self._recounted(self.agent_weeks.read(batch - 1), touched.select("old.*"), facts.drop(DELETED))
         self.agent_weeks.write(batch, counts.where("is_touched").drop("is_touched"))
 
@@ -97,41 +100,46 @@ class IncrementalModel:
             .select("event_id", "evidence.*", "version", DELETED)
         )
 
-    def _touched(self, batch: int, raw: DataFrame, messages: DataFrame) -> DataFrame:
+    def _touched(self, batch: int, changes: DataFrame) -> DataFrame:
         """Per touched conversation: its `old` fact, its `latest` version, and the first times `gained` and `lost`."""
-        arrived = raw.select(F.col("id").alias("conversation_id"), *default.staged_columns(load_order()))
-        ids = arrived.select("conversation_id").union(messages.select("conversation_id"))
-        stored = self.conversations.read(batch - 1, ids).select(*arrived.columns, F.struct("*").alias("old"))
-        conversations = (
-            stored.unionByName(arrived, allowMissingColumns=True)
-            .groupBy("conversation_id")
-            .agg(F.max("old").alias("old"), F.max_by(F.struct(*arrived.columns[1:]), "version").alias("latest"))
-        )
+        staged = F.struct(*changes.select("staged.*").columns).alias("staged")
+        stored = self.conversations.read(batch - 1, changes.select("conversation_id"))
 
         def first_times(condition: Column) -> Column:
-            return F.struct(*named(default.first_times(F.when(condition, F.col("created_at")))))
+            return F.struct(*named({name: F.min(F.when(condition, F.col(name))) for name in _FIRST_TIMES}))
 
-        changed_times = messages.groupBy("conversation_id").agg(
-            first_times(~F.col(DELETED)).alias("gained"), first_times(F.col(DELETED)).alias("lost")
+        return (
+            stored.select("conversation_id", staged, F.struct("*").alias("old"))
+            .unionByName(changes, allowMissingColumns=True)
+            .groupBy("conversation_id")
+            .agg(
+                F.max("old").alias("old"),
+                F.max_by("staged", "staged.version").alias("latest"),
+                first_times(~F.col(DELETED)).alias("gained"),
+                first_times(F.col(DELETED)).alias("lost"),
+            )
         )
-        return conversations.join(changed_times, "conversation_id", "full")
 
-    def _new_facts(self, batch: int, touched: DataFrame) -> DataFrame:
+    def _new_facts(self, batch: int, touched: DataFrame, deleted: DataFrame) -> DataFrame:
         """The touched conversations' facts. A first time is the stored one, unless a gained message is earlier.
 
-        Older messages are read only if the very message that was first has been corrected, so a runaway
+        Older messages are read only if the very message that was first is among the `deleted`, so a runaway
         conversation is not read again with every batch.
         """
         old, gained, lost = F.col("old"), F.col("gained"), F.col("lost")
-        asked, answered = "first_user_at", "first_admin_at"
-        lost_a_first = (lost[asked] == old[asked]) | (lost[answered] == old[answered])
-        reread = self.messages.read(batch, touched.where(lost_a_first).select("conversation_id"))
-        firsts = {
-            name: F.when(lost_a_first, F.col(name)).otherwise(F.least(old[name], gained[name]))
-            for name in (asked, answered)
-        }
-        joined = touched.join(default.find_first_messages(reread), "conversation_id", "left")
-        updated = joined.select("conversation_id", "latest.*", *named(firsts))
+        asked, answered = _FIRST_TIMES
+        lost_a_first = is_true((lost[asked] == old[asked]) | (lost[answered] == old[answered]))
+        intact = touched.where(~lost_a_first).withColumns({name: old[name] for name in _FIRST_TIMES})
+        corrected = touched.where(lost_a_first)
+
+        # As a struct, the key also matches where the event id is null.
+        key = F.struct(*self.messages.keys).alias("key")
+        older = self.messages.read(batch - 1, corrected.select("conversation_id"))
+        remaining = older.select("*", key).join(deleted.select(key), "key", "left_anti")
+        reread = corrected.join(default.find_first_messages(remaining), "conversation_id", "left")
+
+        firsts = {name: F.least(name, gained[name]) for name in _FIRST_TIMES}
+        updated = intact.unionByName(reread).select("conversation_id", "latest.*", *named(firsts))
         return default.derive_facts(updated, self.roster, self.targets)
 
     def _recounted(self, counts: DataFrame, old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
@@ -148,6 +156,19 @@ class IncrementalModel:
         )
 
 
+def _conversation_changes(raw: DataFrame, messages: DataFrame) -> DataFrame:
+    """All that a batch says about conversations, so that later steps need not read its rows again.
+
+    Each arrived version is a row with its `staged` columns. The other rows have first times: one row for all the
+    messages that a conversation gains, and one with the `event_id` for each message that is deleted.
+    """
+    staged = F.struct(*default.staged_columns(load_order())).alias("staged")
+    deleted_id = F.when(F.col(DELETED), F.col("event_id")).alias("event_id")
+    placed = messages.dropna(subset=["conversation_id"])
+    firsts = placed.groupBy("conversation_id", DELETED, deleted_id).agg(*named(default.first_times()))
+    return raw.select(F.col("id").alias("conversation_id"), staged).unionByName(firsts, allowMissingColumns=True)
+
+
 def compare_weeks(before: DataFrame, after: DataFrame) -> DataFrame:
     """The team's weekly counts after a refresh, and whether it changed them, from two states of `agent_weeks`."""
 

@@ -8,7 +8,7 @@ from deskpulse import HelpDesk
 from deskpulse.jobs.refresh import IncrementalModel, weekly_marts_incremental_refresh
 from deskpulse.jobs.upsert import ConversationStore, conversations_upsert
 from deskpulse.plans import default
-from tests.checks import assert_rows, defined, stopping_at
+from tests.checks import assert_rows, defined, inspecting_plans, settings, stopping_at
 from tests.desks import Desk, at, party
 
 
@@ -96,3 +96,43 @@ def test_messages_can_leave_a_conversation_before_it_arrives(spark, tmp_path, wa
         in_batch = f"_sdc_table_version = {batch}"
         model.apply(batch, desk.conversations.where(in_batch), desk.events.where(in_batch))
     assert_rows(model.facts().select("conversation_id", "first_user_at", "has_reply"), [("1", None, False)])
+
+
+def test_a_batch_scans_its_conversations_and_its_stored_messages_once(spark, tmp_path, warehouse):
+    rows = Desk()
+    for batch in range(2):
+        rows.conversation("1", _sdc_table_version=batch)
+        rows.message("1", "admin", at(batch), id="corrected", _sdc_table_version=batch)
+    desk = HelpDesk(spark, rows.save(tmp_path))
+
+    model = IncrementalModel(warehouse, "model", desk.roster)
+    for batch in range(2):
+        in_batch, plans = f"_sdc_table_version = {batch}", []
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), inspecting_plans(plans.append):
+            model.apply(batch, desk.conversations.where(in_batch), desk.events.where(in_batch))
+        for table in ("raw_conversations.parquet", f"model_messages/batches-{batch}-{batch}"):
+            assert "".join(plans).count(table) == 1
+
+
+def test_corrected_first_messages_give_way_to_the_next(spark, tmp_path, warehouse):
+    rows = Desk()
+    for key in ("1", "2", "2", None):
+        rows.conversation(key, _sdc_table_version=0)
+    batches = [
+        [("1", "a", 1), ("1", "b", 2), ("1", "c", 3), ("2", None, 1), ("2", "d", 5), ("2", "e", 5), (None, "f", 0)],
+        [("1", "a", 9), ("1", "a", 9), ("1", "b", None), ("2", None, 7)],
+        [("1", "g", 4), (None, "c", 3), ("1", "d", 5)],
+        [],
+        [("2", "e", 8), ("1", "g", 10), ("1", "d", 11)],
+    ]
+    for batch, messages in enumerate(batches):
+        for key, event_id, second in messages:
+            rows.message(key, "admin", None if second is None else at(second), id=event_id, _sdc_table_version=batch)
+    desk = HelpDesk(spark, rows.save(tmp_path))
+
+    model = IncrementalModel(warehouse, "model", desk.roster)
+    for batch, (one, two) in enumerate([(1, 1), (3, 5), (4, 5), (4, 5), (9, 7)]):
+        in_batch = f"_sdc_table_version = {batch}"
+        model.apply(batch, desk.conversations.where(in_batch), desk.events.where(in_batch))
+        replies = model.facts().select("conversation_id", "first_admin_at")
+        assert_rows(replies, [("1", at(one)), ("2", at(two)), (None, None)])

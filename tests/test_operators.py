@@ -161,6 +161,15 @@ def test_restrict_broadcasts_only_within_its_limit(spark, max_broadcast, broadca
     assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (broadcasts, shuffles)
 
 
+@pytest.mark.parametrize("keys", [["b"], ["b", None], [None]])
+def test_restrict_scans_for_null_keys_only_if_one_is_wanted(spark, warehouse, keys):
+    rows = warehouse.replace("rows", spark.createDataFrame([("a",), ("b",), (None,)], "key string"))
+    wanted = [(key,) for key in keys]
+    kept = restrict(rows, spark.createDataFrame(wanted, "key string"))
+    assert_rows(kept, wanted)
+    assert ("IsNull(key)" in final_plan(kept)) == (None in keys)
+
+
 def test_parsed_columns_are_not_parsed_again_by_filters(spark):
     rows = spark.createDataFrame([(party("1", "user"),)], "author string")
     parsed = with_parsed(rows, fields.author_type()).where(F.col("author_type") != "bot")
