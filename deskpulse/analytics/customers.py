repeat_contact_rate: shuffle only possible follow-ups

Symptom: The job shuffled 208 MB for 81 MB of input.
Evidence: 101 MB went into comparing every conversation tag by tag, though only a third lie within a week of another by the same customer. Another 73 MB went into choosing event versions, with the authors of agent and bot messages in tow.
Fix: Filter before those shuffles. One pass in customer order finds the conversations worth comparing and counts weekly customers, and only customer messages keep their columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 582 s, shuffle 2.32 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 386 -> 369 MB; at 6 GB of input CPU 1881 -> 1460 s, shuffle 14.19 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 736 -> 606 s, shuffle 1.95 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,17 +1,18 @@
 """Customers who come back.
 
-One customer may own a large share of all conversations, so a customer's conversations are never compared with
+One customer may own a large share of all conversations, so a customer's conversations are never paired with
 each other. They are reduced to periods as long as the follow-up time: conversations within one period are
 always close enough, and beyond it only the neighbouring period can matter.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.catalog import job
 from deskpulse.functions import fields, times
-from deskpulse.functions.columns import ColumnLike, is_true
+from deskpulse.functions.columns import ColumnLike
 from deskpulse.functions.ratios import percent
+from deskpulse.operators import ordered
 from deskpulse.operators.components import connected_components, renamed
 from deskpulse.operators.joins import flag_team, lookup
 from deskpulse.operators.spans import number_runs
@@ -41,31 +42,68 @@ def _mentions(contacts: DataFrame, tags: ColumnLike, period_seconds: int) -> Dat
     )
 
 
-def repeat_contacts(
-    conversations: DataFrame, customers: DataFrame, roster: DataFrame, within_seconds: int = FOLLOW_UP_SECONDS
-) -> DataFrame:
-    """Per week, the team's conversations after which the same customer soon opened another one."""
-    contacts = materialized(flag_team(conversations, roster).join(customers, "conversation_id"))
-    mentions = _mentions(contacts, F.array_append("tag_names", _ANY_TAG), within_seconds)
+def _in_customer_order(contacts: DataFrame, within_seconds: int) -> DataFrame:
+    """Add whether a contact is `near_next` of its customer's contacts, and whether it is `near_any` of them.
+
+    Among the team's contacts, `opens_week` marks a customer's first of each week.
+    """
+    week = F.struct("week_start")
+    placed = ordered.scan(
+        contacts,
+        ["customer_id"],
+        ["created_at", "conversation_id"],
+        previous_at=ordered.previous("created_at"),
+        next_at=ordered.following("created_at"),
+        last_team_week=ordered.max_before(F.when(F.col("is_support"), week)),
+    )
+    near_previous = F.col("created_at") <= F.col("previous_at") + times.seconds(within_seconds)
+    near_next = F.col("next_at") <= F.col("created_at") + times.seconds(within_seconds)
+    return placed.select(
+        *contacts.columns,
+        near_next.alias("near_next"),
+        (near_previous | near_next).alias("near_any"),
+        (F.col("customer_id").isNotNull() & ~week.eqNullSafe(F.col("last_team_week"))).alias("opens_week"),
+    )
+
+
+def _followed(contacts: DataFrame, within_seconds: int) -> DataFrame:
+    """The team's contacts that are followed, and whether `on_same_tag`.
+
+    A contact that is near no other can neither follow nor be followed, so its tags are not compared.
+    """
+    mentions = _mentions(contacts.where("near_any"), F.array_append("tag_names", _ANY_TAG), within_seconds)
+
+    def is_followed(time: str) -> Column:
+        return (F.col("last_at") > F.col(time)) | (F.col("next_at") <= F.col(time) + times.seconds(within_seconds))
+
     periods = (
         mentions.groupBy(*_SUBJECT, "period")
         .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
         .withColumn("next_at", F.lead("first_at").over(Window.partitionBy(*_SUBJECT).orderBy("period")))
+        .where(is_followed("first_at"))
+    )
+    return (
+        lookup(mentions.where(F.col("is_support") & F.col("near_next")), periods, *_SUBJECT, "period", how="inner")
+        .where(is_followed("created_at"))
+        .groupBy("conversation_id", "week_start")
+        .agg(F.bool_or(F.col("tag") != _ANY_TAG).alias("on_same_tag"))
     )
-    deadline = F.col("created_at") + times.seconds(within_seconds)
-    is_followed = is_true((F.col("last_at") > F.col("created_at")) | (F.col("next_at") <= deadline))
+
+
+def repeat_contacts(
+    conversations: DataFrame, customers: DataFrame, roster: DataFrame, within_seconds: int = FOLLOW_UP_SECONDS
+) -> DataFrame:
+    """Per week, the team's conversations after which the same customer soon opened another one."""
+    joined = flag_team(conversations, roster).drop("assignee_id").join(customers, "conversation_id")
+    contacts = materialized(_in_customer_order(joined, within_seconds).where(F.col("is_support") | F.col("near_any")))
     weeks = (
-        lookup(mentions.where("is_support"), periods, *_SUBJECT, "period")
-        .groupBy("conversation_id", "week_start", "customer_id")
-        .agg(
-            F.bool_or(is_followed).alias("on_any_tag"),
-            F.bool_or(is_followed & (F.col("tag") != _ANY_TAG)).alias("on_same_tag"),
-        )
+        contacts.where("is_support")
+        .unionByName(_followed(contacts, within_seconds), allowMissingColumns=True)
         .groupBy("week_start")
         .agg(
-            F.count("*").alias("conversations"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.count_if("on_any_tag").alias("followed"),
+            F.count_if("is_support").alias("conversations"),
+            F.count_if("opens_week").alias("customers"),
+            F.count("on_same_tag").alias("followed"),
             F.count_if("on_same_tag").alias("followed_same_tag"),
         )
     )
@@ -115,7 +153,8 @@ def group_issues(conversations: DataFrame, customers: DataFrame, within_seconds:
 
 
 def _load_customers(desk: HelpDesk) -> DataFrame:
-    return find_customers(current.messages(desk.events, fields.author_id()))
+    by_customer = fields.author_type() == fields.CUSTOMER
+    return find_customers(current.messages(desk.events, fields.author_id(), keep=by_customer))
 
 
 @job

@@ -55,9 +55,10 @@ def events(raw: DataFrame, *columns: ColumnLike, keep: Column | None = None) ->
     )
 
 
-def messages(raw: DataFrame, *columns: ColumnLike) -> DataFrame:
-    """The current events that are messages, with their `sender`."""
-    return events(raw, fields.sender(), *columns, keep=fields.is_kind(fields.MESSAGE))
+def messages(raw: DataFrame, *columns: ColumnLike, keep: Column | None = None) -> DataFrame:
+    """The current events that are messages and pass `keep`, with their `sender`."""
+    is_message = fields.is_kind(fields.MESSAGE)
+    return events(raw, fields.sender(), *columns, keep=is_message if keep is None else is_message & keep)
 
 
 def stored_with_clock(all_events: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Column]:

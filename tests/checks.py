@@ -7,6 +7,7 @@ from unittest import mock
 
 import duckdb
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
@@ -56,6 +57,24 @@ def final_plan(frame: DataFrame) -> str:
     return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
+def shuffled(run: Callable[[], DataFrame], metric: str = "shuffleRecordsWritten") -> int:
+    """Run a job and add up a metric of its shuffles, including those behind its checkpoints."""
+
+    def total(node: JavaObject) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(number)) for number in range(node.children().size()))
+
+    with mock.patch.object(ClassicFrame, "checkpoint", autospec=True, side_effect=ClassicFrame.checkpoint) as spy:
+        result = run()
+    result.collect()
+    frames = [result, *(call.args[0] for call in spy.call_args_list)]
+    return sum(total(frame._jdf.queryExecution().executedPlan()) for frame in frames)
+
+
 @contextmanager
 def inspecting_plans(inspect: Callable[[str], None]) -> Iterator[None]:
     """Show `inspect` the physical plan of every frame that is written or checkpointed inside the block."""

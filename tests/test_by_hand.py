@@ -196,6 +196,40 @@ def test_exactly_168_hours_is_a_follow_up(run):
     assert_rows(run("recurring_issue_groups", rows), issues)
 
 
+def test_follow_ups_among_ties_reloads_and_missing_values(run):
+    rows = Desk()
+    for key, customer, day, agent, tags in (
+        ("other team first", "a", 0, 900, "A"),
+        ("tie 1", "a", 1, 101, "A"),
+        ("tie 2", "a", 1, 101, "B"),
+        ("other team later", "a", 8, 900, "B"),
+        ("last tie 1", "b", 0, 101, "A"),
+        ("last tie 2", "b", 0, 101, "A"),
+        ("untagged", "c", 7, 101, ""),
+        ("between", "c", 8, 900, ""),
+        ("untagged again", "c", 9, 101, ""),
+        ("anonymous", None, 1, 101, "A"),
+        ("undated", "b", None, 101, "A"),
+        (None, "b", 1, 101, "A"),
+        ("corrected", "b", 2, 101, "A"),
+    ):
+        created_at = None if day is None else at(days=day)
+        for _ in range(2):
+            rows.conversation(key, created_at=created_at, assignee=party(agent), tags=tagged(*tags) if tags else None)
+            rows.message(key, "user", at(), id=key, author=party(customer, "user"))
+    rows.message("corrected", "admin", at(), id="corrected")
+    assert_rows(run("repeat_contact_rate", rows), [(WEEK, 4, 2, 2, 1, 50), (NEXT_WEEK, 2, 1, 1, 0, 50)])
+
+
+def test_a_customer_who_writes_twice_a_day_counts_once_a_week(run):
+    rows = Desk()
+    for number in range(42):
+        rows.conversation(str(number), created_at=at(days=number / 2), tags=tagged(str(number % 14)))
+        rows.message(str(number), "user", at())
+    weeks = [(WEEK, 14, 1, 14, 14, 100), (NEXT_WEEK, 14, 1, 14, 14, 100), (THIRD_WEEK, 14, 1, 13, 0, 1300 / 14)]
+    assert_rows(run("repeat_contact_rate", rows), weeks)
+
+
 def test_slots_around_a_clock_change(run):
     rows, before, after = Desk(), date(2025, 3, 24), date(2025, 3, 31)
     for key, clock in enumerate([(30, 0, 59, 59), (30, 1), (30, 22), (31, 5), (31, 5), (31, 17)]):
