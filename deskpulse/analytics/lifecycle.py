@@ -11,6 +11,7 @@ from deskpulse.operators import ordered, series
 from deskpulse.operators.joins import flag_team, lookup
 from deskpulse.operators.quantiles import summarize
 from deskpulse.plans import current
+from deskpulse.shared_folder import materialized
 from deskpulse.sources.tables import HelpDesk
 
 OLD_AFTER_DAYS = 7
@@ -43,9 +44,10 @@ def find_waits(messages: DataFrame) -> DataFrame:
 
 def state_events(raw: DataFrame) -> DataFrame:
     """The current events that decide whether a conversation is open: closures and customer messages."""
-    is_close = fields.is_kind(CLOSE).alias("is_close")
-    events = current.events(raw, is_close, fields.sender(), keep=fields.is_kind(CLOSE, MESSAGE))
-    return events.where(F.col("is_close") | fields.sent_by(CUSTOMER)).drop("sender")
+    # One flag, null for other senders, stands for kind and author while the versions are sorted and shuffled.
+    is_close = F.when(fields.is_kind(CLOSE), True).when(fields.sent_by(CUSTOMER), False)
+    flagged = raw.select("*", fields.sender()).withColumn("is_close", is_close)
+    return current.events(flagged, "is_close", keep=fields.is_kind(CLOSE, MESSAGE)).dropna(subset=["is_close"])
 
 
 def _events_of(conversations: DataFrame, events: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def _lives(conversations: DataFrame, events: DataFrame) -> DataFrame:
     The creation joins the events as a row of its own. It has no event id, so it comes first within its instant.
     """
     creations = conversations.select("conversation_id", "created_at", "agent_id", F.lit(False).alias("is_close"))
-    rows = _events_of(conversations, events).unionByName(creations, allowMissingColumns=True)
+    rows = events.unionByName(creations, allowMissingColumns=True)
     rows = rows.withColumn("is_creation", F.col("event_id").isNull())
     creation_time = F.when(F.col("is_creation"), F.col("created_at"))
     placed = current.in_event_order(
@@ -91,17 +93,33 @@ def workload_with_reopenings(conversations: DataFrame, events: DataFrame) -> Dat
     return weeks.withColumn("workload", F.col("created") + F.col("carried_in"))
 
 
+def _closures_and_last_message(events: DataFrame) -> DataFrame:
+    """Each conversation's closures and its last customer message.
+
+    Closures of one instant are merged, so an event's kind is enough for its `event_id`.
+    """
+    closed_at = F.when(F.col("is_close"), F.col("created_at"))
+    kind = F.when(F.col("is_close"), CLOSE).otherwise(MESSAGE)
+    return (
+        events.groupBy("conversation_id", "is_close", closed_at)
+        .agg(F.max("created_at").alias("created_at"))
+        .select("conversation_id", "created_at", "is_close", kind.alias("event_id"))
+    )
+
+
 def time_to_close(conversations: DataFrame, events: DataFrame) -> DataFrame:
     """Per creation week and agent, the time to the first closure and whether the customer came back."""
+    created = materialized(conversations.select("conversation_id", "created_at", "agent_id"))
+    # With the scan's key as the only grouping key, Spark can aggregate the sorted rows as they pass.
     resolutions = (
-        _lives(conversations, events)
-        .groupBy("conversation_id", "opened_at")
+        _lives(created, _closures_and_last_message(_events_of(created, events)))
+        .groupBy("conversation_id")
         .agg(
-            F.max("agent_id").alias("agent_id"),
+            F.max(F.when(F.col("is_creation"), F.struct("opened_at", "agent_id"))).alias("creation"),
             F.min(F.when(F.col("is_close"), F.col("created_at"))).alias("closed_at"),
             F.max(F.when(~F.col("is_close"), F.col("created_at"))).alias("last_asked_at"),
         )
-        .select("*", times.week_start("opened_at"))
+        .select("creation.*", "closed_at", "last_asked_at", times.week_start("creation.opened_at"))
     )
     totals = {
         "conversations": F.count("*"),
@@ -125,7 +143,7 @@ def backlog_by_day(conversations: DataFrame, events: DataFrame) -> DataFrame:
     old_from = F.greatest(date, F.date_add(times.day("opened_at"), OLD_AFTER_DAYS + 1))
     entries = F.stack(F.lit(2), date, is_creation, step, F.lit(0), old_from, F.lit(False), F.lit(0), step)
     dates = (
-        _lives(conversations, events)
+        _lives(conversations, _events_of(conversations, events))
         .select(entries.alias("date", "is_creation", "step", "old_step"))
         .groupBy("date")
         .agg(F.count_if(is_creation).alias("created"), F.sum("step").alias("step"), F.sum("old_step").alias("old_step"))

@@ -185,6 +185,31 @@ def test_a_conversations_life(run, name):
     assert_rows(run(name, desk_of_one_life()), LIFE[name])
 
 
+def test_resolutions_among_ties_reloads_and_missing_values(run):
+    rows = Desk()
+    for key, closures, messages in (
+        ("closed at once", [0, 0], [0, -5]),
+        ("closed early and twice more", [-60, 600, 1200], [10, 700]),
+        ("closed only before creation", [-60], [10]),
+        ("asked while closing", [None, 1200], [None, 5, 1200]),
+        ("no events", [], []),
+        (None, [60], [120]),
+    ):
+        rows.conversation(key)
+        for kind, seconds in (("Close", closures), ("Message", messages)):
+            for second in seconds:
+                rows.event(key, kind, None if second is None else at(second), author=party("c0ffee", "user"))
+    rows.conversation("undated", created_at=None)
+    rows.event("no events", "Close", at(60), id=None)
+    rows.event("asked while closing", "Message", at(1300), author=None)
+    for kind, sender in (("Close", "user"), ("Snooze", "bot")):
+        rows.event("closed only before creation", kind, at(60), id="no closure after all")
+        rows.message("asked while closing", sender, at(1300), id="no customer after all")
+    for table in ("raw_conversations", "raw_parts"):
+        rows.tables[table] *= 2
+    assert_rows(run("resolution_times", rows), [(WEEK, 101, 5, 3, 2, 10, 18)])
+
+
 def test_exactly_168_hours_is_a_follow_up(run):
     rows = Desk()
     for key, second, tags in (("1", 0, "A"), ("2", 7 * DAY, "AB"), ("3", 14 * DAY + 1, "B"), ("4", 14 * DAY + 2, "C")):

@@ -3,7 +3,8 @@
 import pytest
 
 from deskpulse.analytics.customers import repeat_contact_rate
-from tests.checks import settings, shuffled
+from deskpulse.analytics.lifecycle import resolution_times
+from tests.checks import inspecting_plans, settings, shuffled
 from tests.desks import Desk, at, party, tagged
 
 
@@ -39,3 +40,23 @@ def test_finding_customers_shuffles_no_other_authors(cost):
 
     short, long = (cost(repeat_contact_rate, desk("7" * digits), metric="dataSize") for digits in (1, 1000))
     assert short == long > 0
+
+
+def test_earlier_customer_messages_go_no_further_than_the_join_to_their_conversation(cost):
+    def desk(earlier):
+        rows = Desk()
+        rows.conversation("1")
+        rows.event("1", "Close", at(600))
+        for second in range(earlier + 1):
+            rows.message("1", "user", at(second))
+        return rows
+
+    # Each crosses one shuffle for its latest version and one for the join.
+    assert cost(resolution_times, desk(100)) - cost(resolution_times, desk(0)) == 2 * 100
+
+
+def test_resolution_times_scan_the_conversations_once(spark, awkward_dir):
+    plans = []
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), inspecting_plans(plans.append):
+        resolution_times(spark, awkward_dir)
+    assert "".join(plans).count("raw_conversations.parquet") == 1
